@@ -3,7 +3,9 @@
 import math
 import os
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -14,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelake import statements
+from zonelake.lake import Lake
 from zonelake.schemas import RAW_TABLES, Schema, ddl
 
 NOON = datetime(2025, 4, 1, 12)
@@ -39,6 +42,23 @@ def sample_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def next_run(lake: Lake) -> Lake:
+    """The same lake under a new run ID."""
+    return replace(lake, run_id=uuid.uuid4().hex)
+
+
 def arrow_table(schema: Schema, rows: Iterable[Mapping]) -> pa.Table:
     """Rows given as mappings; columns that a row leaves out are null."""
     fields = [(name, _ARROW_TYPES[kind]) for name, kind in schema.items()]

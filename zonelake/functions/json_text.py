@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from zonelake.functions.binding import let
-from zonelake.schemas import Schema
+from zonelake.schemas import Schema, ddl
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
@@ -23,6 +23,10 @@ def _sealed(text: Column | str) -> Column:
     return F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))
 
 
+def _objects(fields: Schema) -> str:
+    return f"array<struct<{ddl(fields)}, _seal bigint>>"
+
+
 def is_json(text: Column | str) -> Column:
     """Whether the text is exactly one JSON value."""
     values = F.from_json(_sealed(text), "array<string>", _STRICT)
@@ -31,13 +35,31 @@ def is_json(text: Column | str) -> Column:
 
 def parse_object(text: Column | str, fields: Schema) -> Column:
     """A struct of the given keys if the text is exactly one JSON object, else null."""
-    members = "".join(f"`{name}`: {kind}, " for name, kind in fields.items())
     return let(
-        F.from_json(_sealed(text), f"array<struct<{members}_seal: bigint>>", _STRICT),
+        F.from_json(_sealed(text), _objects(fields), _STRICT),
         lambda values: F.when(F.get(values, 1)["_seal"] == F.xxhash64(text), F.get(values, 0)),
     )
 
 
+def parse_objects(text: Column | str, fields: Schema) -> Column:
+    """Structs for a document that is one object or an array; null for elements that are no objects.
+
+    A text that is not valid JSON as a whole gives no array at all.
+    """
+
+    def one_by_one(values: Column) -> Column:
+        def parse(element: Column, index: Column) -> Column:
+            is_text = F.isnotnull(json_string(F.get(values, index)))
+            return F.when(~is_text, parse_object(element, fields))
+
+        return F.transform(F.from_json(text, "array<string>"), parse)
+
+    # The direct reading gives up on an array as soon as one element is not an object.
+    direct = F.from_json(text, _objects(fields))
+    mixed = let(F.from_json(text, "array<variant>"), one_by_one)
+    return F.when(is_json(text), F.coalesce(direct, mixed))
+
+
 def parse_document(text: Column | str) -> Column:
     """A variant if the text is exactly one JSON value without a repeated key, else null."""
     return let(

@@ -13,6 +13,7 @@ from zonelake.catalog import EXPLOITATION
 from zonelake.lake import Lake
 from zonelake.models.words import word_stages
 from zonelake.storage.scratch import materialize
+from zonelake.trusted.articles import clean_scholar
 
 log = logging.getLogger(__name__)
 
@@ -47,9 +48,9 @@ def predict(model: PipelineModel | None, articles: DataFrame) -> DataFrame:
     return model.transform(articles).select(*articles.columns, "predicted")
 
 
-def train_and_test(lake: Lake, papers: DataFrame) -> DataFrame:
+def train_and_test(lake: Lake) -> DataFrame:
     """Train on the labelled papers, store the model, and return its held-out predictions."""
-    labelled = with_disorder(papers, lake.source.vocabulary)
+    labelled = with_disorder(clean_scholar(lake.feed("scholar_papers")), lake.source.vocabulary)
     examples = materialize(labelled.select("paper_id", "title", "abstract", "disorder"))
     is_held_out = F.right("paper_id", F.lit(1)).isin(HELD_OUT_ENDINGS)
     model = train(examples.where(~is_held_out))

@@ -6,14 +6,13 @@ from zonelake.lake import Lake
 from zonelake.models import classifier, clusters, regression, topics
 from zonelake.schemas import DISORDER_COLUMNS
 from zonelake.sources.tables import TableSource
-from zonelake.trusted.articles import clean_feeds, clean_scholar
+from zonelake.trusted.articles import clean_feeds
 from zonelake.trusted.merges import current_prevalence
 
 
 def paper_disorder_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a paper's disorder from its text, and predict it for the held-out papers."""
-    lake = Lake.scratch(spark, data_dir)
-    return classifier.train_and_test(lake, clean_scholar(lake.feed("scholar_papers")))
+    return classifier.train_and_test(Lake.scratch(spark, data_dir))
 
 
 def suicide_rate_regression(spark: SparkSession, data_dir: str) -> DataFrame:

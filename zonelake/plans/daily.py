@@ -65,6 +65,11 @@ COLD_PATH: Stages = (
     ),
 )
 HOT_PATH: Stages = ((Job("snapshot_mention_counts", "hot", store_snapshots),),)
+PATHS = (COLD_PATH, HOT_PATH)
+
+
+def jobs_of(paths: Sequence[Stages]) -> list[Job]:
+    return [job for stages in paths for stage in stages for job in stage]
 
 
 def refresh(
@@ -73,7 +78,7 @@ def refresh(
     trusted: str,
     exploitation: str,
     run_date: date,
-    paths: Sequence[Stages] = (COLD_PATH, HOT_PATH),
+    paths: Sequence[Stages] = PATHS,
 ) -> DataFrame:
     """Run the day's jobs and return the `row_count` of each.
 
@@ -83,8 +88,7 @@ def refresh(
     lake = Lake(source, landing, trusted, exploitation, run_id=run_date.isoformat())
     lake.run_together(*(partial(_run_stages, stages) for stages in paths))
 
-    jobs = [job for stages in paths for stage in stages for job in stage]
-    row_counts = finished_jobs(lake)
+    jobs, row_counts = jobs_of(paths), finished_jobs(lake)
     report = {
         "job": [job.name for job in jobs],
         "zone": [job.zone for job in jobs],

@@ -24,4 +24,5 @@ def build_session(
     if local_cores:
         builder = builder.master(f"local[{local_cores}]")
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+        builder = builder.config("spark.driver.memory", f"{local_cores}g")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()

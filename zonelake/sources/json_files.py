@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelake.functions.binding import fields_of, let
-from zonelake.functions.json_text import is_json, parse_object
+from zonelake.functions.json_text import is_json, parse_object, parse_objects
 from zonelake.functions.text import ASCII_WHITE_SPACE, utf8_text
+from zonelake.schemas import Schema
 
 
 class Key(NamedTuple):
@@ -40,14 +41,8 @@ def read_documents(files: DataFrame, file_id: str, keys: Mapping[str, Key]) -> D
 
     A file that is not valid as a whole gives no rows, not even its complete leading objects.
     """
-
-    def top_level_values(text: Column) -> Column:
-        is_array = text.rlike(r"\A\s*\[")
-        values = F.when(is_array, F.from_json(text, "array<string>")).otherwise(F.array(text))
-        return F.when(is_json(text), values)
-
-    values = files.select(file_id, F.explode(let(utf8_text("payload"), top_level_values)).alias("text"))
-    records = values.select(file_id, fields_of(F.struct(_record(F.col("text"), keys).alias("record"))))
+    objects = let(utf8_text("payload"), lambda text: parse_objects(text, _fields(keys)))
+    records = files.select(file_id, F.explode(objects).alias("record"))
     return records.where("record IS NOT NULL").select(file_id, *_columns(keys))
 
 
@@ -64,7 +59,7 @@ def read_lines(
 
     def read_line(line: Column) -> Column:
         text = utf8_text(F.encode(F.btrim(line, F.lit(ASCII_WHITE_SPACE)), "ISO-8859-1"))
-        record = let(text, lambda bound: _record(bound, keys))
+        record = let(text, lambda bound: parse_object(bound, _fields(keys)))
         return F.struct(record.alias("record"), line.rlike(r"\S").alias("is_filled"))
 
     def with_first_error(lines: Column) -> Column:
@@ -89,11 +84,9 @@ def read_lines(
     return rows.where("before_first_error") if on_error == ABANDON_FILE else rows
 
 
-def _record(text: Column, keys: Mapping[str, Key]) -> Column:
+def _fields(keys: Mapping[str, Key]) -> Schema:
     """Text takes any JSON value. Other types go through a variant, so a misfit costs one cell."""
-    return parse_object(
-        text, {key.name: "string" if key.kind == "string" else "variant" for key in keys.values()}
-    )
+    return {key.name: "string" if key.kind == "string" else "variant" for key in keys.values()}
 
 
 def _columns(keys: Mapping[str, Key]) -> list[Column]:

@@ -15,6 +15,7 @@ from zonelake.functions.text import empty_as_null
 from zonelake.lake import Lake
 from zonelake.operators.ranking import Order, keep_greatest
 from zonelake.schemas import PREVALENCE_MEASURES
+from zonelake.storage.scratch import materialize
 from zonelake.storage.tables import Table
 from zonelake.storage.versioned import VersionedTable
 from zonelake.trusted.articles import file_recency, newest_hits, usable_records
@@ -36,7 +37,7 @@ def current_prevalence(raw: DataFrame) -> DataFrame:
 
 def merge_releases(lake: Lake, raw_batch: DataFrame) -> None:
     """Merge raw prevalence rows into the current table."""
-    dated = _dated(raw_batch)
+    dated = materialize(_dated(raw_batch))
     _merge(
         lake.versioned(catalog.CURRENT_PREVALENCE),
         candidates=dated,
@@ -63,7 +64,21 @@ def merge_papers(lake: Lake, raw_batch: DataFrame) -> None:
     )
 
 
-def in_batches(backlog: DataFrame, file_column: str, count: int) -> Iterator[DataFrame]:
+def merge_release_feed(lake: Lake, batches: int = 1) -> DataFrame:
+    """Merge every release that the source holds, and return the current table."""
+    for batch in _in_batches(lake.feed("prevalence_rows"), "source_file", batches):
+        merge_releases(lake, batch)
+    return lake.versioned(catalog.CURRENT_PREVALENCE).read()
+
+
+def merge_paper_feed(lake: Lake, batches: int = 1) -> DataFrame:
+    """Merge every landed file of search hits, and return the paper table."""
+    for batch in _in_batches(lake.feed("scholar_papers"), "file_path", batches):
+        merge_papers(lake, batch)
+    return lake.versioned(catalog.MERGED_PAPERS).read().drop("file_path")
+
+
+def _in_batches(backlog: DataFrame, file_column: str, count: int) -> Iterator[DataFrame]:
     """Deal all the files of a backlog into batches, so that a stop costs at most one of them."""
     batch_of_file = F.pmod(F.xxhash64(file_column), F.lit(count))
     return (backlog.where(batch_of_file == batch) for batch in range(count))

@@ -24,8 +24,9 @@ def latest_versions(posts: DataFrame) -> DataFrame:
     )
 
 
-def compact_posts(lake: Lake, posts: DataFrame) -> DataFrame:
+def compact_posts(lake: Lake) -> DataFrame:
     """Replace the compacted table: a folder per month of creation, sorted by time within files."""
     table = lake.table(catalog.COMPACTED_POSTS)
-    table.replace(latest_versions(posts).withColumn("created_month", F.trunc("created_date", "month")))
+    latest = latest_versions(lake.feed("forum_posts"))
+    table.replace(latest.withColumn("created_month", F.trunc("created_date", "month")))
     return table.read().drop("created_month")

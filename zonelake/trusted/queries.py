@@ -6,7 +6,6 @@ call them with a `Lake` of your own.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonelake import catalog
 from zonelake.lake import Lake
 from zonelake.sources.tables import TableSource
 from zonelake.trusted import articles, csv_downloads, datasets, merges, posts, quality, statistics
@@ -51,24 +50,17 @@ def refresh_changed_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_scholar_papers(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Merge all search hits, batch by batch, into one paper table."""
-    lake = Lake.scratch(spark, data_dir)
-    for batch in merges.in_batches(lake.feed("scholar_papers"), "file_path", batches):
-        merges.merge_papers(lake, batch)
-    return lake.versioned(catalog.MERGED_PAPERS).read().drop("file_path")
+    return merges.merge_paper_feed(Lake.scratch(spark, data_dir), batches)
 
 
 def upsert_prevalence_releases(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Merge all releases of the statistics, batch by batch, into one current table."""
-    lake = Lake.scratch(spark, data_dir)
-    for batch in merges.in_batches(lake.feed("prevalence_rows"), "source_file", batches):
-        merges.merge_releases(lake, batch)
-    return lake.versioned(catalog.CURRENT_PREVALENCE).read()
+    return merges.merge_release_feed(Lake.scratch(spark, data_dir), batches)
 
 
 def compact_post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the latest version of each forum post, laid out by creation time."""
-    lake = Lake.scratch(spark, data_dir)
-    return posts.compact_posts(lake, lake.feed("forum_posts"))
+    return posts.compact_posts(Lake.scratch(spark, data_dir))
 
 
 def cleaning_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
