@@ -7,6 +7,7 @@ import pytest
 from tests import brute_force
 from tests.support import assert_same_rows, frame, rows_of, session_settings, tuples
 from zonelake.analytics import coauthors
+from zonelake.operators import pagerank
 from zonelake.operators.components import connected_components
 from zonelake.operators.intervals import join_days_to_periods, merge_intervals
 from zonelake.operators.joins import without_keys
@@ -90,8 +91,9 @@ def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
     assert found == sorted(item for item in least.items() if item[0] != item[1])
 
 
-@pytest.mark.parametrize("max_direct_team", [3, 100])
-def test_influence_is_exact_with_and_without_hubs(spark, max_direct_team):
+@pytest.mark.parametrize("max_direct_team, max_broadcast", [(3, 1_000), (100, 1_000), (100, 0)])
+def test_influence_is_exact_by_every_route(spark, monkeypatch, max_direct_team, max_broadcast):
+    monkeypatch.setattr(pagerank, "MAX_BROADCAST_VALUES", max_broadcast)
     rng = random.Random(3)
     names = [f"Author {number}" for number in range(40)]
     lists = [", ".join(rng.sample(names, rng.choice([1, 2, 2, 3, 8, 15]))) for _ in range(25)]

@@ -94,6 +94,23 @@ def test_a_reader_keeps_its_version_while_the_table_moves_on(spark, folder):
     assert (tuples(opened), tuples(table.read())) == ([("a", 1)], [("b", 2)])
 
 
+def test_a_null_key_is_replaced_like_any_other(spark, folder):
+    table = VersionedTable(folder, KEYED)
+    for value in (1, 2):
+        table.upsert(frame(spark, PAIRS, [{"key": None, "value": value}]))
+    assert tuples(table.read()) == [(None, 2)]
+
+
+def test_a_writer_expires_only_its_own_old_versions(spark, folder, monkeypatch):
+    monkeypatch.setattr(versioned, "GRACE_VERSIONS", 1)
+    VersionedTable(folder, KEYED).replace(pairs(spark, a=0))
+    table = VersionedTable(folder, KEYED)
+    for value in range(1, 5):
+        table.replace(pairs(spark, a=value))
+    assert sorted(folder.names()) == ["_commits", "version=0", "version=3", "version=4"]
+    assert tuples(table.read()) == [("a", 4)]
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     stored = materialize(pairs(spark, a=1))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())

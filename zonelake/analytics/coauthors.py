@@ -48,7 +48,7 @@ def influence(
     is_small = F.size("team") <= max_direct_team
     direct, large = _direct_links(shared.where(is_small)), shared.where(~is_small)
     hops = [direct] if large.isEmpty() else _hops_through_circles(authors, direct, large)
-    return page_rank(authors, hops, iterations).toDF("author", "coauthor_count", "score")
+    return page_rank(hops, iterations).toDF("author", "coauthor_count", "score")
 
 
 def _direct_links(small_teams: DataFrame) -> DataFrame:

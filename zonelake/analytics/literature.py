@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from zonelake.functions.text import normalize_label, split_names
 from zonelake.operators.ranking import top_k
+from zonelake.session import shuffle_width
 from zonelake.storage.scratch import materialize
 from zonelake.vocabulary import Vocabulary
 
@@ -91,6 +92,4 @@ def _in_shards(titled: DataFrame, feed: str, cells: DataFrame, shard: list[str])
     shards = F.when(F.col("longer_side") == feed, own_shard).otherwise(F.expr("sequence(0, shards - 1)"))
     # Inside a struct, a null year equals a null year.
     placed = titled.withColumn(f"{feed}_when", F.struct(f"{feed}_year")).join(cells, ["title", f"{feed}_when"])
-    # A fixed count keeps Spark from merging shards whose input is small but whose output is not.
-    tasks = int(titled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return placed.withColumn("shard", F.explode(shards)).repartition(tasks, *shard)
+    return placed.withColumn("shard", F.explode(shards)).repartition(shuffle_width(titled), *shard)

@@ -12,7 +12,7 @@ from zonelake.schemas import (
     THERAPY_MEASURES,
     typed,
 )
-from zonelake.storage.tables import TableSpec
+from zonelake.storage.tables import Gather, TableSpec
 
 LANDING, TRUSTED, EXPLOITATION = "landing", "trusted", "exploitation"
 
@@ -119,6 +119,7 @@ PREVALENCE = TableSpec(
     "csv",
     {"source_file": "string", **PREVALENCE_FIELDS, "source": "string"},
     partition_by=("source",),
+    gather=Gather.BY_SIZE,
 )
 THERAPY = TableSpec(
     TRUSTED,
@@ -126,6 +127,7 @@ THERAPY = TableSpec(
     "csv",
     {"source_file": "string", **THERAPY_FIELDS, "source": "string"},
     partition_by=("source",),
+    gather=Gather.BY_SIZE,
 )
 DOWNLOADED_PREVALENCE = TableSpec(
     TRUSTED,
@@ -184,6 +186,7 @@ MENTION_SNAPSHOTS = TableSpec(
     "parquet",
     {"snapshot_date": "date", "disorder": "string", "mention_count": "bigint"},
     partition_by=("snapshot_date",),
+    gather=Gather.BY_RANGE,
 )
 COMPACTED_POSTS = TableSpec(
     TRUSTED,
@@ -197,6 +200,7 @@ COMPACTED_POSTS = TableSpec(
         "created_month": "date",
     },
     partition_by=("created_month",),
+    gather=Gather.BY_SIZE,
     sort_by=("created_utc",),
 )
 
@@ -275,9 +279,15 @@ ARTICLES_BY_DISORDER = TableSpec(
         "disorder": "string",
     },
     partition_by=("disorder",),
+    gather=Gather.BY_SIZE,
 )
 DATASETS_BY_DISORDER = TableSpec(
-    EXPLOITATION, "by_disorder/datasets", "json", _TAGGED_STUDY, partition_by=("folder", "disorder")
+    EXPLOITATION,
+    "by_disorder/datasets",
+    "json",
+    _TAGGED_STUDY,
+    partition_by=("folder", "disorder"),
+    gather=Gather.BY_SIZE,
 )
 PREVALENCE_BY_GEOGRAPHY = TableSpec(
     EXPLOITATION,
@@ -293,6 +303,7 @@ PREVALENCE_BY_GEOGRAPHY = TableSpec(
         "record_count": "bigint",
     },
     partition_by=("continent", "year"),
+    gather=Gather.BY_RANGE,
 )
 THERAPY_BY_GEOGRAPHY = TableSpec(
     EXPLOITATION,
@@ -300,6 +311,7 @@ THERAPY_BY_GEOGRAPHY = TableSpec(
     "csv",
     {"continent": "string", "year": "int", "source_file": "string", **THERAPY_FIELDS},
     partition_by=("continent", "year"),
+    gather=Gather.BY_SIZE,
 )
 
 # Appended to by streams.

@@ -84,7 +84,8 @@ def first_stamp(path: Column | str) -> Column:
 
 def stamp_before(path: Column | str, extension: str) -> Column:
     """The stamp just before the extension, else '', which sorts before every stamp."""
-    return F.regexp_extract(path, rf"({STAMP}){re.escape(extension)}\z", 1)
+    ending = F.right(path, F.lit(len("yyyyMMdd_HHmmss") + len(extension)))
+    return F.regexp_extract(ending, rf"({STAMP}){re.escape(extension)}", 1)
 
 
 def search_keyword(path: Column | str) -> Column:

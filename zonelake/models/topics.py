@@ -30,8 +30,8 @@ def article_themes(articles: DataFrame, themes: int = 12, seed: int = 1) -> Data
     mix, names = F.array_repeat(F.lit(0.0), themes), F.lit(None).cast("array<array<string>>")
     if known:
         documents = CountVectorizerModel.from_vocabulary(known, "words", "features").transform(documents)
-        # Over all iterations, the mini-batches add up to at least two passes through the corpus.
-        batch_share = min(1.0, max(2 / _ITERATIONS, _ARTICLES_PER_ITERATION / total))
+        # Over all iterations, the mini-batches add up to at least the size of the corpus.
+        batch_share = min(1.0, max(1 / _ITERATIONS, _ARTICLES_PER_ITERATION / total))
         model = LDA(
             k=themes, seed=seed, maxIter=_ITERATIONS, subsamplingRate=batch_share, learningOffset=1.0
         ).fit(documents)

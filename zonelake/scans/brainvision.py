@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from zonelake.functions import paths
 from zonelake.functions.binding import fields_of, let
 from zonelake.functions.cells import parse_decimal, parse_integer
+from zonelake.operators.joins import look_up
 from zonelake.operators.ranking import keep_greatest
 from zonelake.scans.verdicts import not_positive, verdict
 
@@ -26,13 +27,15 @@ def with_verdicts(files: DataFrame, scan_files: DataFrame) -> DataFrame:
     """
     is_header = F.col("file_path").endswith(EXTENSION)
     header = F.when(is_header, let(F.make_valid_utf8("payload"), _read_header))
-    # Other files go through the join under their own names, which spreads them evenly.
-    data_file = F.when(is_header, F.col("header.data_file")).otherwise(F.col("file_path"))
-    return (
+    # Files that name no sample file are spread evenly, under a name that none can have.
+    data_file = F.coalesce("header.data_file", F.concat(F.lit("/"), "file_path"))
+    wanting = (
         files.withColumn("header", header)
         .drop("payload")
         .withColumns({"directory": paths.directory("file_path"), "data_file": data_file})
-        .join(_sample_files(scan_files), _PAIRING, "left")
+    )
+    return (
+        look_up(wanting, _sample_files(scan_files), _PAIRING)
         .withColumn("verdict", F.when(is_header, _judge(F.col("header"), F.col("data_bytes"))))
         .drop("header", "data_bytes", *_PAIRING)
     )

@@ -1,8 +1,8 @@
-"""The Spark session used by the command line."""
+"""Building a Spark session, and reading the settings of one."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -26,3 +26,12 @@ def build_session(
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
         builder = builder.config("spark.driver.memory", f"{local_cores}g")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """The session's number of shuffle tasks.
+
+    Naming it in a repartition keeps Spark from merging tasks whose input is small but whose work
+    is not.
+    """
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -40,6 +40,11 @@ class Folder:
         file_system, path = (self / name)._resolve()
         file_system.create(path, False).close()
 
+    def remove(self, name: str) -> None:
+        """Remove one entry, which the caller must itself have created."""
+        file_system, path = (self / name)._resolve()
+        file_system.delete(path, True)
+
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
         settings = self.spark._jsparkSession.sessionState().newHadoopConf()

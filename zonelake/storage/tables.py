@@ -1,11 +1,13 @@
 """Plain tables: a folder of CSV, JSON Lines or Parquet files under a declared schema."""
 
 from dataclasses import dataclass
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from zonelake.schemas import Schema, ddl
+from zonelake.session import shuffle_width
 from zonelake.storage.folders import Folder
 
 # RFC 4180 with day-first dates. Null is written as an empty cell and '' as "". Spark reads the
@@ -23,6 +25,17 @@ _WRITE_OPTIONS = {
 }
 
 
+class Gather(Enum):
+    """How the rows of a partitioned table are brought together before they are written."""
+
+    # For a handful of folders: each task writes the rows that it has, and nothing is shuffled.
+    NOT_AT_ALL = auto()
+    # Small folders share a task and a huge one is spread over many, by the size of the rows.
+    BY_SIZE = auto()
+    # For very many small folders, where creating files is the cost: all tasks take an equal range.
+    BY_RANGE = auto()
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """Where in the lake a table lives and how it is laid out."""
@@ -32,6 +45,7 @@ class TableSpec:
     format: str
     columns: Schema
     partition_by: tuple[str, ...] = ()
+    gather: Gather = Gather.NOT_AT_ALL
     sort_by: tuple[str, ...] = ()
     keys: tuple[str, ...] = ()
 
@@ -74,9 +88,11 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
         spec = self.spec
         rows = rows.select(*spec.columns)
-        if spec.partition_by:
-            # Gathers small folders into few files and spreads a huge one over many tasks.
+        if spec.gather is Gather.BY_SIZE:
             rows = rows.hint("rebalance", *spec.partition_by)
+        elif spec.gather is Gather.BY_RANGE:
+            row_hash = F.hash(*spec.columns)
+            rows = rows.repartitionByRange(shuffle_width(rows), *spec.partition_by, row_hash)
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))
         if spec.sort_by:

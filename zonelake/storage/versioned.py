@@ -1,5 +1,6 @@
 """Tables that are updated in place while others read them."""
 
+from collections import deque
 from functools import reduce
 from typing import NamedTuple
 
@@ -7,16 +8,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonelake.storage.folders import Folder
+from zonelake.storage.scratch import materialize
 from zonelake.storage.tables import Table, TableSpec, no_rows
 
 # Readers merge at most this many versions; the next upsert writes the table out in full.
 MAX_LIVE_VERSIONS = 10
+# A superseded version is kept for this many further versions, for readers that still use it.
+GRACE_VERSIONS = 200
 
 
 class _Commit(NamedTuple):
     version: int
     kind: str
 
+    @property
+    def marker(self) -> str:
+        return f"{self.version}.{self.kind}"
+
 
 class VersionedTable:
     """A table whose updates appear whole or not at all.
@@ -24,14 +32,15 @@ class VersionedTable:
     Each update writes a new folder `version=<n>` and then a marker in `_commits`. Readers follow
     the markers, so a stop in between leaves the previous version in force. A version is either
     `full` or holds the `changes` of one upsert, which therefore costs as much as its own rows.
-    Superseded versions stay in place for readers that are still using them.
 
-    A table has one writer at a time.
+    A table has one writer at a time. So that a long-running stream does not fill the store, a
+    writer removes long superseded versions, but only those that it has written itself.
     """
 
     def __init__(self, folder: Folder, spec: TableSpec) -> None:
         self.folder = folder
         self.spec = spec
+        self._own_commits: deque[_Commit] = deque()
 
     def last_version(self) -> int:
         """The number of the newest complete version, or -1 if there is none."""
@@ -57,14 +66,19 @@ class VersionedTable:
         if len(commits) < MAX_LIVE_VERSIONS:
             self._commit(rows, version, "changes" if commits else "full")
             return self._files(version).read()
-        staged = Table(self.folder / f"_staged/version={version}", self.spec)
-        staged.replace(rows)
-        self._commit(self._overlay(self.read(), staged.read()), version, "full")
-        return staged.read()
+        changes = materialize(rows.select(*self.spec.columns))
+        self._commit(self._overlay(self.read(), changes), version, "full")
+        return changes
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
+        commit, markers = _Commit(version, kind), self.folder / "_commits"
         self._files(version).replace(rows)
-        (self.folder / "_commits").mark(f"{version}.{kind}")
+        markers.mark(commit.marker)
+        self._own_commits.append(commit)
+        while kind == "full" and self._own_commits[0].version < version - GRACE_VERSIONS:
+            expired = self._own_commits.popleft()
+            markers.remove(expired.marker)
+            self.folder.remove(f"version={expired.version}")
 
     def _live_commits(self) -> list[_Commit]:
         """The last full version and the changes that follow it."""
@@ -93,5 +107,6 @@ class VersionedTable:
         return rows.where("_age = 1").drop("_age", "_version")
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes, list(self.spec.keys), "left_anti")
+        same_key = [F.expr(f"old.`{key}` <=> new.`{key}`") for key in self.spec.keys]
+        untouched = rows.alias("old").join(changes.alias("new"), same_key, "left_anti")
         return changes.unionByName(untouched)
