@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from zonelake.functions.text import or_empty
 from zonelake.functions.times import epoch_to_date
+from zonelake.storage.scratch import materialize
 from zonelake.vocabulary import Vocabulary
 
 # Sketches of 2**14 entries count exactly up to that many authors, and to about 1 % beyond.
@@ -60,30 +61,21 @@ def comentions(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Posts are first counted by their set of disorders. Everything after that is bounded by the
     vocabulary, not by the posts.
     """
-    sets = posts.groupBy(mentioned_disorders(vocabulary).alias("disorders")).count()
-    # Null stands for "any post", so the margins and the grand total are cells of the same table.
-    side = F.explode(F.array_append("disorders", F.lit(None).cast("string")))
-    cells = (
-        sets.withColumn("disorder_a", side)
-        .withColumn("disorder_b", side)
+    sets = materialize(posts.groupBy(mentioned_disorders(vocabulary).alias("disorders")).count())
+    post_count = sets.agg(F.sum("count")).scalar()
+    members = sets.withColumn("disorder_a", F.explode("disorders"))
+    singles = members.groupBy("disorder_a").agg(F.sum("count").alias("a_count"))
+    pairs = (
+        members.withColumn("disorder_b", F.explode("disorders"))
+        .where("disorder_a < disorder_b")
         .groupBy("disorder_a", "disorder_b")
         .agg(F.sum("count").alias("both_count"))
     )
-
-    def margin(count: str, shared: str, any_post: str) -> Column:
-        return F.max(F.when(F.isnull(any_post), F.col(count))).over(Window.partitionBy(shared))
-
+    lift = F.col("both_count") / F.col("a_count") * post_count / F.col("b_count")
     return (
-        cells.withColumn("a_count", margin("both_count", "disorder_a", "disorder_b"))
-        .withColumns(
-            {
-                "b_count": margin("both_count", "disorder_b", "disorder_a"),
-                "post_count": margin("a_count", "disorder_b", "disorder_a"),
-            }
-        )
-        .where("disorder_a < disorder_b")
-        .withColumn("lift", F.expr("(both_count / a_count) * (post_count / b_count)"))
-        .drop("post_count")
+        pairs.join(F.broadcast(singles), "disorder_a")
+        .join(F.broadcast(singles.toDF("disorder_b", "b_count")), "disorder_b")
+        .select(*pairs.columns, "a_count", "b_count", lift.alias("lift"))
     )
 
 

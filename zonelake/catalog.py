@@ -83,7 +83,7 @@ LANDED_PAPERS = TableSpec(
         "run_id": "string",
     },
     partition_by=("run_id",),
-    keys=("reply_id", "list_pos", "object_key"),
+    keys=("reply_id", "object_key"),
 )
 LANDED_DATASETS = TableSpec(
     LANDING,
@@ -103,6 +103,20 @@ PLANNED_DOWNLOADS = TableSpec(
     typed("string", ["dataset_id", "folder", "subject", "repo_path", "file_name"]),
 )
 MISSING_DOWNLOADS = replace(PLANNED_DOWNLOADS, path="to_fetch/started_datasets")
+COMPANION_DOWNLOADS = replace(PLANNED_DOWNLOADS, path="to_fetch/companions")
+FAILING_REQUESTS = TableSpec(
+    LANDING,
+    "to_fetch/failing_requests",
+    "parquet",
+    {
+        **typed("string", ["endpoint", "request"]),
+        "failed_attempts": "bigint",
+        "last_tried_at": "timestamp_ntz",
+        "http_status": "int",
+        **typed("string", ["problem", "next_step"]),
+        "retry_at": "timestamp_ntz",
+    },
+)
 
 # Trusted zone. `source` is the folder of a source file.
 
@@ -226,12 +240,6 @@ MERGED_PAPERS = TableSpec(
     },
     keys=("paper_id",),
 )
-PAPER_SIGHTINGS = TableSpec(
-    TRUSTED,
-    "merged_papers/sightings",
-    "parquet",
-    typed("string", ["paper_id", "file_path"]),
-)
 CURRENT_PREVALENCE = TableSpec(
     TRUSTED,
     "merged_prevalence/current",
@@ -245,11 +253,33 @@ CURRENT_PREVALENCE = TableSpec(
     },
     keys=("entity", "year"),
 )
-PREVALENCE_SIGHTINGS = TableSpec(
+DAILY_MENTIONS = TableSpec(
+    TRUSTED,
+    "daily_mentions",
+    "parquet",
+    {
+        "arrival_date": "date",
+        "disorder": "string",
+        **typed("bigint", ["mention_count", "message_count"]),
+    },
+    keys=("arrival_date",),
+)
+
+# The files that each version of a merged table took in.
+
+MERGED_PAPER_FILES = TableSpec(
+    TRUSTED,
+    "merged_papers/ledger",
+    "parquet",
+    {"file_path": "string", "version": "int"},
+    partition_by=("version",),
+)
+MERGED_RELEASES = TableSpec(
     TRUSTED,
-    "merged_prevalence/sightings",
+    "merged_prevalence/ledger",
     "parquet",
-    {"entity": "string", "year": "int", "source_file": "string"},
+    {"source_file": "string", "version": "int"},
+    partition_by=("version",),
 )
 
 # Exploitation zone.
@@ -313,6 +343,21 @@ THERAPY_BY_GEOGRAPHY = TableSpec(
     partition_by=("continent", "year"),
     gather=Gather.BY_SIZE,
 )
+CSV_BY_GEOGRAPHY = TableSpec(
+    EXPLOITATION,
+    "by_geography/downloaded_csv",
+    "parquet",
+    {
+        "continent": "string",
+        "year": "int",
+        "download_id": "bigint",
+        "record_no": "int",
+        "place": "string",
+        **typed("array<string>", ["header", "cells"]),
+    },
+    partition_by=("continent", "year"),
+    gather=Gather.BY_RANGE,
+)
 
 # Appended to by streams.
 

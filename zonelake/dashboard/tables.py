@@ -4,15 +4,17 @@ Either way each row carries its published label as `disorder`, and a caller may
 some labels only.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelake import catalog
 from zonelake.analytics.forum import mention_totals
 from zonelake.exploitation import by_disorder
+from zonelake.functions.paths import folder_name
 from zonelake.lake import Lake
 from zonelake.sources.tables import TableSource
 from zonelake.trusted import articles, datasets, statistics
@@ -20,6 +22,17 @@ from zonelake.vocabulary import Vocabulary
 
 Labels = Sequence[str] | None
 
+_BY_DISORDER = (
+    catalog.PREVALENCE_BY_DISORDER,
+    catalog.ARTICLES_BY_DISORDER,
+    catalog.DATASETS_BY_DISORDER,
+)
+
+
+def label_key(label: Column) -> Column:
+    """A value that is the same for a label in any case and for the name of its folder."""
+    return folder_name(F.lower(label))
+
 
 @dataclass(frozen=True)
 class PublishedTables:
@@ -40,6 +53,10 @@ class PublishedTables:
     def datasets(self, labels: Labels = None) -> DataFrame:
         return _under(self.lake.table(catalog.DATASETS_BY_DISORDER).read(), labels)
 
+    def label_keys(self) -> DataFrame:
+        """The key of every label in use, from folder names alone, however large the tables are."""
+        return _label_keys(self.lake.table(spec).partition_values() for spec in _BY_DISORDER)
+
     def mentions(self) -> DataFrame:
         """The totals that the live counter published last."""
         return self.lake.versioned(catalog.MENTION_TOTALS).read()
@@ -66,10 +83,19 @@ class DerivedTables:
         tagged = datasets.tag_records(self.source.read("dataset_records"), self.vocabulary)
         return _under(by_disorder.datasets_by_disorder(tagged), labels)
 
+    def label_keys(self) -> DataFrame:
+        """The key of every label in use."""
+        return _label_keys([self.prevalence(), self.articles(), self.datasets()])
+
     def mentions(self) -> DataFrame:
         """The totals recounted from the whole post history."""
         return mention_totals(self.source.read("forum_posts"), self.vocabulary)
 
 
+def _label_keys(tables: Iterable[DataFrame]) -> DataFrame:
+    labels = reduce(DataFrame.union, (rows.select("disorder") for rows in tables)).distinct()
+    return labels.select(label_key(F.col("disorder")).alias("label_key"))
+
+
 def _under(rows: DataFrame, labels: Labels) -> DataFrame:
     return rows if labels is None else rows.where(F.col("disorder").isin(list(labels)))

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.dashboard.tables import DerivedTables, Labels, PublishedTables
+from zonelake.dashboard.tables import DerivedTables, Labels, PublishedTables, label_key
 from zonelake.functions.text import capitalize_words, comma_list, or_empty
 from zonelake.operators.ranking import Order, number_rows, top_k
 
@@ -22,8 +22,10 @@ class Dashboard:
 
     def available_disorders(self) -> DataFrame:
         """The sorted list of disorders that have any statistics, articles or datasets."""
-        disorders = self.tables.vocabulary.canonicals_in_any_case(F.col("label"))
-        found = self._labels().distinct().select(F.explode(disorders).alias("disorder")).distinct()
+        disorders = self.tables.vocabulary.disorders_where(
+            lambda term: label_key(term) == F.col("label_key")
+        )
+        found = self.tables.label_keys().select(F.explode(disorders).alias("disorder")).distinct()
         return self._list_disorders(found, ["disorder"])
 
     def published_labels(self) -> DataFrame:

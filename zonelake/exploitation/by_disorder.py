@@ -40,9 +40,8 @@ def datasets_by_disorder(tagged: DataFrame) -> DataFrame:
 
 def publish_prevalence(lake: Lake) -> DataFrame:
     """Replace the published statistics by those of the trusted zone."""
-    published = lake.table(catalog.PREVALENCE_BY_DISORDER)
-    published.replace(prevalence_by_disorder(lake.table(catalog.PREVALENCE).read()))
-    return published.read()
+    prevalence = lake.table(catalog.PREVALENCE).read()
+    return lake.replace(catalog.PREVALENCE_BY_DISORDER, prevalence_by_disorder(prevalence))
 
 
 def publish_articles(lake: Lake) -> DataFrame:
@@ -50,16 +49,15 @@ def publish_articles(lake: Lake) -> DataFrame:
     pmc = replace(catalog.PMC_ARTICLES, columns=catalog.SCHOLAR_PAPERS.columns)
     articles = unite_feeds(lake.table(pmc).read(), lake.table(catalog.SCHOLAR_PAPERS).read())
     labelled = articles_by_disorder(articles).withColumnRenamed("disorder", "label")
-    published = lake.table(catalog.ARTICLES_BY_DISORDER)
-    published.replace(labelled.withColumn("disorder", folder_name(F.col("label"))))
+    filed = labelled.withColumn("disorder", folder_name(F.col("label")))
+    lake.replace(catalog.ARTICLES_BY_DISORDER, filed)
     return read_articles(lake)
 
 
 def publish_datasets(lake: Lake) -> DataFrame:
     """Replace the published MRI and EEG datasets by those of the trusted zone."""
-    published = lake.table(catalog.DATASETS_BY_DISORDER)
-    published.replace(datasets_by_disorder(lake.versioned(catalog.TAGGED_DATASETS).read()))
-    return published.read()
+    tagged = lake.versioned(catalog.TAGGED_DATASETS).read()
+    return lake.replace(catalog.DATASETS_BY_DISORDER, datasets_by_disorder(tagged))
 
 
 def read_articles(lake: Lake, labels: Sequence[str] | None = None) -> DataFrame:

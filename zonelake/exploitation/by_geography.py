@@ -5,9 +5,19 @@ from pyspark.sql import functions as F
 
 from zonelake import catalog
 from zonelake.functions.cells import first_four_digits
+from zonelake.functions.text import empty_as_null, normalize_text
 from zonelake.lake import Lake
+from zonelake.sources import csv_files
+from zonelake.sources.downloads import ending_in
+from zonelake.storage.scratch import materialize
 
 COUNTRY, STATE = "country", "state"
+UNKNOWN_CONTINENT = "Unknown"
+
+# Header names that can place a record of any CSV file, in order of preference.
+PLACE_HEADERS = ["State", "Entity", "Code"]
+
+_PLACE = ["place_kind", "place"]
 
 
 def with_continent(rows: DataFrame, place: str, places: DataFrame, kind: str) -> DataFrame:
@@ -16,7 +26,7 @@ def with_continent(rows: DataFrame, place: str, places: DataFrame, kind: str) ->
     A name can be both a country and a state, so the caller says which kind is meant.
     """
     lookup = places.where(F.col("place_kind") == kind).select(F.col("place").alias(place), "continent")
-    return rows.join(lookup, place, "left").fillna({"continent": "Unknown"})
+    return rows.join(lookup, place, "left").fillna({"continent": UNKNOWN_CONTINENT})
 
 
 def country_year_summary(prevalence: DataFrame) -> DataFrame:
@@ -32,10 +42,42 @@ def country_year_summary(prevalence: DataFrame) -> DataFrame:
     )
 
 
-def files_without_years(rows: DataFrame) -> DataFrame:
-    """The source files in which no row has a `year`, with that as the reason to skip them."""
-    dated = rows.groupBy("source_file").agg(F.count("year").alias("dated_rows"))
-    return dated.where("dated_rows = 0").select("source_file", F.lit("no row has a year"))
+def unmapped_places(prevalence: DataFrame, therapy: DataFrame, places: DataFrame) -> DataFrame:
+    """The names that the lookup lacks, with the rows and files that they send to 'Unknown'."""
+    countries = prevalence.select(F.lit(COUNTRY), "entity", "source_file")
+    states = therapy.select(F.lit(STATE), "state_name", "source_file")
+    return (
+        countries.union(states)
+        .toDF(*_PLACE, "source_file")
+        .where("place IS NOT NULL")
+        .groupBy(_PLACE)
+        .agg(F.count("*").alias("row_count"), F.count_distinct("source_file").alias("file_count"))
+        .join(places, _PLACE, "left_anti")
+    )
+
+
+def placed_records(parsed: DataFrame, places: DataFrame) -> DataFrame:
+    """The records of CSV files of any layout, unchanged, with their `year` and `continent`."""
+    place_header = csv_files.first_header(PLACE_HEADERS)
+    files = parsed.withColumns(
+        {
+            "place_kind": F.when(place_header == "State", STATE).otherwise(COUNTRY),
+            "place_position": csv_files.position_of(place_header),
+        }
+    )
+    return (
+        csv_files.dated_records(files)
+        .withColumn("place", normalize_text(empty_as_null(F.get("cells", "place_position"))))
+        .join(places, _PLACE, "left")
+        .fillna({"continent": UNKNOWN_CONTINENT})
+        .select(*catalog.CSV_BY_GEOGRAPHY.columns)
+    )
+
+
+def files_without_years(rows: DataFrame, file_id: str = "source_file") -> DataFrame:
+    """The files in which no row has a `year`, with that as the reason to skip them."""
+    dated = rows.groupBy(file_id).agg(F.count("year").alias("dated_rows"))
+    return dated.where("dated_rows = 0").select(file_id, F.lit("no row has a year"))
 
 
 def publish_prevalence(lake: Lake) -> DataFrame:
@@ -43,9 +85,8 @@ def publish_prevalence(lake: Lake) -> DataFrame:
     prevalence = lake.table(catalog.PREVALENCE).read()
     lake.set_aside("publish_prevalence_by_geography", files_without_years(prevalence))
     summary = country_year_summary(prevalence)
-    published = lake.table(catalog.PREVALENCE_BY_GEOGRAPHY)
-    published.replace(with_continent(summary, "entity", lake.feed("places"), COUNTRY))
-    return published.read()
+    located = with_continent(summary, "entity", lake.feed("places"), COUNTRY)
+    return lake.replace(catalog.PREVALENCE_BY_GEOGRAPHY, located)
 
 
 def publish_therapy(lake: Lake) -> DataFrame:
@@ -53,6 +94,13 @@ def publish_therapy(lake: Lake) -> DataFrame:
     therapy = lake.table(catalog.THERAPY).read().withColumn("year", first_four_digits("period_text"))
     lake.set_aside("publish_therapy_by_geography", files_without_years(therapy))
     dated = therapy.where("year IS NOT NULL")
-    published = lake.table(catalog.THERAPY_BY_GEOGRAPHY)
-    published.replace(with_continent(dated, "state_name", lake.feed("places"), STATE))
-    return published.read()
+    located = with_continent(dated, "state_name", lake.feed("places"), STATE)
+    return lake.replace(catalog.THERAPY_BY_GEOGRAPHY, located)
+
+
+def publish_downloads(lake: Lake) -> DataFrame:
+    """Replace the published records of all downloaded CSV files, whatever their layout."""
+    parsed = csv_files.parse_files(ending_in(lake.feed("downloads"), ".csv"))
+    records = materialize(placed_records(parsed, lake.feed("places")))
+    lake.set_aside("publish_csv_by_geography", files_without_years(records, "download_id"))
+    return lake.replace(catalog.CSV_BY_GEOGRAPHY, records.where("year IS NOT NULL"))

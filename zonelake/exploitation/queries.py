@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonelake.exploitation import by_disorder, by_geography
 from zonelake.lake import Lake
+from zonelake.sources.tables import TableSource
 from zonelake.trusted import articles, datasets, statistics
 
 
@@ -44,3 +45,24 @@ def publish_therapy_by_geography(spark: SparkSession, data_dir: str) -> DataFram
     lake = Lake.scratch(spark, data_dir)
     statistics.store_therapy(lake)
     return by_geography.publish_therapy(lake)
+
+
+def publish_csv_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dated records of every downloaded CSV file by continent and year.
+
+    Header and cells pass through as they are, so that tables of a layout which the trusted zone
+    does not know, and columns which it drops, can still be found by place and time.
+    """
+    return by_geography.publish_downloads(Lake.scratch(spark, data_dir))
+
+
+def unmapped_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the countries and states of the statistics that the continent lookup lacks.
+
+    Their rows are published under the continent 'Unknown'. The counts of rows and files show
+    which additions to the lookup would help most.
+    """
+    source = TableSource(spark, data_dir)
+    prevalence = statistics.clean_prevalence(source.read("prevalence_rows"))
+    therapy = statistics.clean_therapy(source.read("therapy_rows"))
+    return by_geography.unmapped_places(prevalence, therapy, source.read("places"))

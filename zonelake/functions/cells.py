@@ -28,6 +28,11 @@ def _finite(literal: Column) -> Column:
     return F.nullif(F.nullif(literal.cast("double"), F.lit(math.inf)), F.lit(-math.inf))
 
 
+def null_if_token(cell: Column) -> Column:
+    """The cell, or null if it is exactly one of `NULL_TOKENS`."""
+    return F.when(~F.array_contains(F.lit(NULL_TOKENS), cell), cell)
+
+
 def parse_integer(cell: Column | str) -> Column:
     """ASCII digits with an optional sign and padding spaces, as an int."""
     return _whole_cell(cell, r"[+-]?\d+", " *").try_cast("int")

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from zonelake.functions.binding import let
 from zonelake.functions.text import utf8_text
 
+# Why a file cannot be read.
+NOT_UTF8, OPEN_QUOTE, NO_HEADER = "not UTF-8", "a quote is left open", "no header"
+LONG_RECORD = "a record has more fields than the header"
+
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _BARE_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
 # A quote is special only at the start of a cell.
@@ -17,9 +21,9 @@ _CELL = rf'(?:"{_QUOTED_TEXT}"|(?!")){_BARE_TEXT}'
 _RECORD = rf"{_CELL}(?:,{_CELL})*+"
 
 
-def quotes_are_closed(text: Column | str) -> Column:
+def quotes_are_closed(text: Column) -> Column:
     """Whether every quoted cell of a CSV text ends."""
-    return F.regexp_like(text, F.lit(rf"\A{_RECORD}(?:\r?\n{_RECORD})*+\z"))
+    return ~text.contains('"') | text.rlike(rf"\A{_RECORD}(?:\r?\n{_RECORD})*+\z")
 
 
 def split_records(text: Column | str) -> Column:
@@ -34,6 +38,13 @@ def split_cells(record: Column) -> Column:
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
+def cell_count(record: Column) -> Column:
+    """The number of cells of one record."""
+    quoted = F.regexp_count(F.concat(record, F.lit(",")), F.lit(rf"\G{_CELL},"))
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(record.contains('"'), quoted).otherwise(commas + 1)
+
+
 def _unquote(cell: Column) -> Column:
     parts = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
     inside = F.replace(F.regexp_extract(cell, parts, 1), F.lit('""'), F.lit('"'))
@@ -51,13 +62,10 @@ def parse_csv(payload: Column | str) -> Column:
     def describe(text: Column, records: Column, header: Column) -> Column:
         width = F.array_size(header)
         problem = (
-            F.when(F.isnull(text), "not UTF-8")
-            .when(F.isnull(records), "a quote is left open")
-            .when(F.isnull(header), "no header")
-            .when(
-                F.exists(records, lambda record: _cell_count(record) > width),
-                "a record has more fields than the header",
-            )
+            F.when(F.isnull(text), NOT_UTF8)
+            .when(F.isnull(records), OPEN_QUOTE)
+            .when(F.isnull(header), NO_HEADER)
+            .when(F.exists(records, lambda record: cell_count(record) > width), LONG_RECORD)
         )
         body = F.slice(records, 2, F.array_size(records))
         return F.struct(header.alias("header"), body.alias("records"), problem.alias("problem"))
@@ -70,7 +78,3 @@ def parse_csv(payload: Column | str) -> Column:
         return let(records, lambda bound: from_records(text, bound))
 
     return let(F.regexp_replace(utf8_text(payload), r"\A\x{FEFF}", ""), from_text)
-
-
-def _cell_count(record: Column) -> Column:
-    return F.regexp_count(F.concat(record, F.lit(",")), F.lit(rf"\G{_CELL},"))

@@ -1,17 +1,18 @@
 """The handle that every job takes: where raw data comes from and where the zones are."""
 
 import logging
+import re
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelake import catalog
-from zonelake.schemas import RAW_TABLES, typed
+from zonelake.schemas import RAW_TABLES
 from zonelake.sources.tables import TableSource
 from zonelake.storage.folders import Folder
 from zonelake.storage.scratch import scratch_folder
@@ -41,6 +42,12 @@ class Lake:
     trusted: str
     exploitation: str
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    # By table path, the rows that `replace` counted while it wrote them.
+    rows_written: dict[str, int] = field(default_factory=dict, init=False, compare=False)
+
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"[\w.-]+", self.run_id, re.ASCII):
+            raise ValueError("A run ID names folders: use only letters, digits, '.', '-' and '_'.")
 
     @classmethod
     def under(cls, root: str, source: TableSource) -> "Lake":
@@ -74,6 +81,13 @@ class Lake:
         landed = self.table(spec).read().withColumnRenamed("object_key", "file_path")
         return rows.unionByName(landed.select(*RAW_TABLES[name]))
 
+    def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Make the rows the whole of a table, and return them as stored."""
+        table = self.table(spec)
+        self.rows_written[spec.path] = count = table.replace(rows)
+        log.info("Wrote %d rows to %s", count, table.folder.uri)
+        return table.read()
+
     def land(self, spec: TableSpec, new_rows: DataFrame) -> DataFrame:
         """Append to a landing table and return all that the current run has put there."""
         table = self.table(spec)
@@ -83,11 +97,10 @@ class Lake:
 
     def set_aside(self, job: str, items: DataFrame) -> None:
         """Record the inputs that a job skipped, given as two columns: the item and the reason."""
-        spec = replace(catalog.SET_ASIDE, columns=typed("string", ["item", "reason"]), partition_by=())
-        folder = self.table(spec).folder / f"job={job}" / f"run_id={self.run_id}"
+        table = self.table(catalog.SET_ASIDE).partition(job=job, run_id=self.run_id)
         rows = items.toDF("item", "reason").selectExpr("CAST(item AS STRING) AS item", "reason")
-        count = Table(folder, spec).replace(rows)
-        log.info("%s set %d inputs aside; they are listed in %s", job, count, folder.uri)
+        count = table.replace(rows)
+        log.info("%s set %d inputs aside; they are listed in %s", job, count, table.folder.uri)
 
     def run_together(self, *jobs: Callable[["Lake"], object]) -> None:
         """Run jobs that do not depend on each other side by side, sharing the cluster.

@@ -9,10 +9,15 @@ from zonelake.functions.json_text import parse_document
 from zonelake.lake import Lake
 from zonelake.landing.datasets import DATASET, occupied_directories
 from zonelake.landing.replies import body_list, newest_per_request, successful
+from zonelake.storage.scratch import materialize
 
 # Endings of structural MRI scans, and the folder of processed data that is never fetched.
 STRUCTURAL_SCANS = ("T1w.nii.gz", "T2w.nii.gz")
 DERIVED_DATA = "derivatives/"
+# Header, samples and markers of a recording that is kept in three files.
+RECORDING_PARTS = (".vhdr", ".eeg", ".vmrk")
+
+_SUBJECT = ["dataset_id", "folder", "subject"]
 
 
 def newest_listings(replies: DataFrame) -> DataFrame:
@@ -21,8 +26,8 @@ def newest_listings(replies: DataFrame) -> DataFrame:
     return newest.selectExpr("request AS dataset_id", "body")
 
 
-def choose_files(listings: DataFrame) -> DataFrame:
-    """For each subject, the first structural MRI scan and the first EEG file in listing order."""
+def listed_files(listings: DataFrame) -> DataFrame:
+    """The structural MRI scans and the EEG files of each listing, with their `index` in it."""
     path = F.col("repo_path")
     is_structural = path.contains("/anat/") & paths.has_extension(path, STRUCTURAL_SCANS)
     is_recording = paths.has_extension(F.lower(path), paths.EEG_EXTENSIONS)
@@ -30,17 +35,27 @@ def choose_files(listings: DataFrame) -> DataFrame:
     return (
         listings.select("dataset_id", F.posexplode(entries).alias("index", "repo_path"))
         .where(~path.startswith(DERIVED_DATA))
-        .withColumns(
-            {
-                "folder": F.when(is_structural, "nii").when(is_recording, "eeg"),
-                "subject": F.substring_index(path, "/", 1),
-            }
-        )
+        .withColumn("folder", F.when(is_structural, "nii").when(is_recording, "eeg"))
         .where("folder IS NOT NULL")
-        .groupBy("dataset_id", "folder", "subject")
-        .agg(F.min_by(path, "index").alias("repo_path"))
-        .withColumn("file_name", paths.file_name(path))
+        .withColumn("subject", F.substring_index(path, "/", 1))
+    )
+
+
+def choose_files(listed: DataFrame) -> DataFrame:
+    """For each subject, the first MRI scan and the first EEG file in listing order."""
+    first = listed.groupBy(_SUBJECT).agg(F.min_by("repo_path", "index").alias("repo_path"))
+    return first.withColumn("file_name", paths.file_name("repo_path"))
+
+
+def companion_files(listed: DataFrame) -> DataFrame:
+    """The other parts of each chosen recording that is kept in several files of the same name."""
+    stem = F.regexp_substr("repo_path", F.lit(rf"(?is).+(?={paths.any_of(RECORDING_PARTS)}\z)"))
+    chosen = choose_files(listed).select(
+        *_SUBJECT, stem.alias("stem"), F.col("repo_path").alias("chosen_path")
     )
+    parts = listed.select(*_SUBJECT, stem.alias("stem"), "repo_path").distinct()
+    others = parts.join(chosen, [*_SUBJECT, "stem"]).where("repo_path <> chosen_path")
+    return others.select(*_SUBJECT, "repo_path", paths.file_name("repo_path").alias("file_name"))
 
 
 def stored_names(scan_files: DataFrame) -> DataFrame:
@@ -66,19 +81,26 @@ def plan_downloads(lake: Lake) -> DataFrame:
 
     unlisted = listings.where(F.isnull(parse_document("body")))
     lake.set_aside("plan_dataset_downloads", unlisted.select("dataset_id", F.lit("no usable listing")))
-    plan = lake.table(catalog.PLANNED_DOWNLOADS)
-    plan.replace(choose_files(listings))
-    return plan.read()
+    return lake.replace(catalog.PLANNED_DOWNLOADS, choose_files(listed_files(listings)))
 
 
 def plan_missing_downloads(lake: Lake) -> DataFrame:
     """List the chosen files that datasets already started in the landing zone still lack."""
-    missing = (
-        choose_files(newest_listings(lake.feed("api_replies")))
-        .withColumn("directory", paths.dataset_directory(*DATASET))
+    chosen = choose_files(listed_files(newest_listings(lake.feed("api_replies"))))
+    return lake.replace(catalog.MISSING_DOWNLOADS, _lacking(lake, chosen))
+
+
+def plan_companions(lake: Lake) -> DataFrame:
+    """List the files without which the chosen recordings of started datasets cannot be read."""
+    listed = listed_files(newest_listings(lake.feed("api_replies"))).where("folder = 'eeg'")
+    companions = companion_files(materialize(listed))
+    return lake.replace(catalog.COMPANION_DOWNLOADS, _lacking(lake, companions))
+
+
+def _lacking(lake: Lake, wanted: DataFrame) -> DataFrame:
+    """The wanted files whose dataset folder is started but does not hold them."""
+    return (
+        wanted.withColumn("directory", paths.dataset_directory(*DATASET))
         .join(occupied_directories(lake), "directory", "left_semi")
         .join(stored_names(lake.feed("scan_files")), ["directory", "file_name"], "left_anti")
     )
-    plan = lake.table(catalog.MISSING_DOWNLOADS)
-    plan.replace(missing)
-    return plan.read()

@@ -1,6 +1,6 @@
 """Land the hits of paper searches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelake import catalog
@@ -8,6 +8,7 @@ from zonelake.functions.cells import parse_iso_date
 from zonelake.functions.times import time_to_stamp
 from zonelake.lake import Lake
 from zonelake.landing.replies import body_list, successful, unusable
+from zonelake.operators.joins import without_keys
 from zonelake.operators.ranking import keep_first, top_k
 
 NO_ID, NO_TITLE = "No ID available", "No title available"
@@ -30,14 +31,9 @@ def flatten_hits(replies: DataFrame) -> DataFrame:
         F.expr(f"if(hit.{key} IS NULL, '{missing}', try_cast(hit.{key} AS STRING)) AS {column}")
         for column, (key, missing) in HIT_KEYS.items()
     ]
-    object_key = F.format_string(
-        "data/json/semantic_scholar/semantic_scholar_%s_%s.json",
-        "request",
-        time_to_stamp(F.col("fetched_at")),
-    )
     return (
         successful(replies, "paper_search")
-        .withColumn("object_key", object_key)
+        .withColumn("object_key", _object_key())
         .select("*", F.posexplode(hits).alias("index", "hit"))
         .where("hit IS NOT NULL")
         .select(
@@ -70,9 +66,16 @@ def recent_hits(hits: DataFrame, days: int = 7, per_day: int = 10) -> DataFrame:
 
 
 def ingest_papers(lake: Lake) -> DataFrame:
-    """Land the search hits that are not stored yet, and report the useless replies."""
-    replies = lake.feed("api_replies")
-    lake.set_aside("ingest_scholar_papers", unusable(replies, "paper_search"))
+    """Land the hits of the replies that are not stored yet, and report the useless replies."""
+    replies = lake.feed("api_replies").where("endpoint = 'paper_search'")
     stored = lake.table(catalog.LANDED_PAPERS)
-    new_hits = flatten_hits(replies).join(stored.read_or_empty(), list(stored.spec.keys), "left_anti")
-    return lake.land(stored.spec, new_hits)
+    if stored.folder.exists():
+        keyed = replies.withColumn("object_key", _object_key())
+        replies = without_keys(keyed, stored.read(), stored.spec.keys)
+    lake.set_aside("ingest_scholar_papers", unusable(replies))
+    return lake.land(stored.spec, flatten_hits(replies))
+
+
+def _object_key() -> Column:
+    pattern = "data/json/semantic_scholar/semantic_scholar_%s_%s.json"
+    return F.format_string(pattern, "request", time_to_stamp(F.col("fetched_at")))

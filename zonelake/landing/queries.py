@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from zonelake.lake import Lake
-from zonelake.landing import articles, datasets, downloads, manifests, packages, papers
+from zonelake.landing import articles, datasets, downloads, manifests, packages, papers, retries
 from zonelake.sources.tables import TableSource
 
 
@@ -80,3 +80,21 @@ def plan_dataset_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_dataset_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that interrupted downloads of datasets left unfetched."""
     return manifests.plan_missing_downloads(Lake.scratch(spark, data_dir))
+
+
+def plan_companion_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the missing parts of EEG recordings that are kept in several files.
+
+    One file is fetched per subject, but a `.vhdr` header, its `.eeg` samples and its `.vmrk`
+    markers are useless apart. A row for each other part that a started dataset lists and lacks.
+    """
+    return manifests.plan_companions(Lake.scratch(spark, data_dir))
+
+
+def plan_request_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the requests whose newest reply is useless, and whether and when to send them again.
+
+    Rate limits, server errors and garbled bodies are retried after a pause that grows with each
+    failure, up to five attempts. A request that the service refuses is not sent again.
+    """
+    return retries.plan_retries(Lake.scratch(spark, data_dir))

@@ -27,10 +27,17 @@ def body_list(path: str, element_type: str) -> Column:
     return F.try_variant_get(parse_document("body"), path, f"array<{element_type}>")
 
 
-def unusable(replies: DataFrame, endpoint: str) -> DataFrame:
-    """`reply_id` and `reason` of a JSON endpoint's failed and unparsable replies."""
-    reason = F.when(~F.expr(_SUCCEEDED), F.format_string("HTTP status %s", "http_status")).when(
-        F.isnull(parse_document("body")), "the body is not JSON"
+def problem() -> Column:
+    """Why a reply is of no use, or null. Every endpoint but that for links answers in JSON."""
+    is_garbled = (F.col("endpoint") != "article_link") & F.isnull(parse_document("body"))
+    return (
+        F.when(F.isnull("http_status"), "no answer")
+        .when(~F.expr(_SUCCEEDED), F.format_string("HTTP status %s", "http_status"))
+        .when(F.isnull("body"), "no body")
+        .when(is_garbled, "the body is not JSON")
     )
-    judged = replies.where(F.col("endpoint") == endpoint).select("reply_id", reason.alias("reason"))
-    return judged.where("reason IS NOT NULL")
+
+
+def unusable(replies: DataFrame) -> DataFrame:
+    """`reply_id` and `reason` of the failed and unparsable replies."""
+    return replies.select("reply_id", problem().alias("reason")).where("reason IS NOT NULL")

@@ -1,5 +1 @@
-SELECT * FROM {{chosen_files}}
-WHERE {{is_started}} AND NOT EXISTS (
-    SELECT 1 FROM scan_files
-    WHERE regexp_extract(file_path, '^.*/') = 'data/' || folder || '/' || dataset_id || '/'
-        AND starts_with(regexp_extract(file_path, '/[^/_]*_([^/]*)$', 1), file_name))
+SELECT * FROM {{chosen_files}} WHERE {{is_started}} AND NOT {{is_fetched}}

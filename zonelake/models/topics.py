@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelake.models.words import word_stages
+from zonelake.session import shuffle_width
 from zonelake.storage.scratch import materialize
 
 # The model knows this many words at most, which bounds its size on any corpus.
@@ -23,7 +24,11 @@ def article_themes(articles: DataFrame, themes: int = 12, seed: int = 1) -> Data
     An abstract without any word that the model knows has an even mix and no main theme.
     """
     tokenizer = PipelineModel(word_stages("abstract", "words"))
-    documents = materialize(tokenizer.transform(articles).select("feed", "paper_id", "words"))
+    # Inferring themes costs far more than an abstract's size suggests, so all tasks get a share.
+    abstracts = articles.select("feed", "paper_id", "abstract")
+    abstracts = abstracts.repartition(shuffle_width(articles), "feed", "paper_id")
+    ordered = abstracts.sortWithinPartitions("feed", "paper_id")
+    documents = materialize(tokenizer.transform(ordered).select("feed", "paper_id", "words"))
     total = documents.count()
     known = _telling_words(documents, total)
 

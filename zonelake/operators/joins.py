@@ -22,5 +22,5 @@ def without_keys(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> Da
     The history is first narrowed, by keys alone, to those that occur in `rows`: usually few.
     """
     keys = list(keys)
-    clashes = history.select(*keys).join(rows.select(*keys), keys, "left_semi")
+    clashes = history.select(*keys).join(rows.select(*keys), keys, "left_semi").distinct()
     return rows.join(materialize(clashes), keys, "left_anti")

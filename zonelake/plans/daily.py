@@ -9,6 +9,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from zonelake import catalog
 from zonelake.catalog import EXPLOITATION, LANDING, TRUSTED
 from zonelake.exploitation import by_disorder, by_geography
 from zonelake.lake import Lake
@@ -20,6 +21,7 @@ from zonelake.landing.papers import ingest_papers
 from zonelake.scans.inventories import store_eeg_inventory, store_mri_inventory
 from zonelake.sources.tables import TableSource
 from zonelake.storage.folders import Folder
+from zonelake.storage.tables import TableSpec
 from zonelake.streaming.snapshots import store_snapshots
 from zonelake.trusted.articles import store_pmc, store_scholar
 from zonelake.trusted.csv_downloads import store_csv_downloads
@@ -30,9 +32,16 @@ log = logging.getLogger(__name__)
 
 
 class Job(NamedTuple):
+    """A step of the refresh.
+
+    If the rows that it returns are a table that it `replaces`, they were counted during the write
+    and are not read again for the report.
+    """
+
     name: str
     zone: str
     run: Callable[[Lake], DataFrame]
+    replaces: TableSpec | None = None
 
 
 Stages = Sequence[Sequence[Job]]
@@ -45,23 +54,48 @@ COLD_PATH: Stages = (
         Job("ingest_scholar_papers", LANDING, ingest_papers),
         Job("ingest_dataset_metadata", LANDING, ingest_metadata),
     ),
-    (Job("plan_dataset_downloads", LANDING, plan_downloads),),
+    (Job("plan_dataset_downloads", LANDING, plan_downloads, catalog.PLANNED_DOWNLOADS),),
     (
         Job("clean_csv_folder", TRUSTED, store_csv_downloads),
-        Job("clean_prevalence", TRUSTED, store_prevalence),
-        Job("clean_therapy", TRUSTED, store_therapy),
-        Job("clean_pmc_articles", TRUSTED, store_pmc),
-        Job("clean_scholar_papers", TRUSTED, store_scholar),
+        Job("clean_prevalence", TRUSTED, store_prevalence, catalog.PREVALENCE),
+        Job("clean_therapy", TRUSTED, store_therapy, catalog.THERAPY),
+        Job("clean_pmc_articles", TRUSTED, store_pmc, catalog.PMC_ARTICLES),
+        Job("clean_scholar_papers", TRUSTED, store_scholar, catalog.SCHOLAR_PAPERS),
         Job("tag_datasets", TRUSTED, store_tagged),
-        Job("eeg_inventory", TRUSTED, store_eeg_inventory),
-        Job("mri_inventory", TRUSTED, store_mri_inventory),
+        Job("eeg_inventory", TRUSTED, store_eeg_inventory, catalog.EEG_INVENTORY),
+        Job("mri_inventory", TRUSTED, store_mri_inventory, catalog.MRI_INVENTORY),
     ),
     (
-        Job("publish_prevalence_by_disorder", EXPLOITATION, by_disorder.publish_prevalence),
-        Job("publish_articles_by_disorder", EXPLOITATION, by_disorder.publish_articles),
-        Job("publish_datasets_by_disorder", EXPLOITATION, by_disorder.publish_datasets),
-        Job("publish_prevalence_by_geography", EXPLOITATION, by_geography.publish_prevalence),
-        Job("publish_therapy_by_geography", EXPLOITATION, by_geography.publish_therapy),
+        Job(
+            "publish_prevalence_by_disorder",
+            EXPLOITATION,
+            by_disorder.publish_prevalence,
+            catalog.PREVALENCE_BY_DISORDER,
+        ),
+        Job(
+            "publish_articles_by_disorder",
+            EXPLOITATION,
+            by_disorder.publish_articles,
+            catalog.ARTICLES_BY_DISORDER,
+        ),
+        Job(
+            "publish_datasets_by_disorder",
+            EXPLOITATION,
+            by_disorder.publish_datasets,
+            catalog.DATASETS_BY_DISORDER,
+        ),
+        Job(
+            "publish_prevalence_by_geography",
+            EXPLOITATION,
+            by_geography.publish_prevalence,
+            catalog.PREVALENCE_BY_GEOGRAPHY,
+        ),
+        Job(
+            "publish_therapy_by_geography",
+            EXPLOITATION,
+            by_geography.publish_therapy,
+            catalog.THERAPY_BY_GEOGRAPHY,
+        ),
     ),
 )
 HOT_PATH: Stages = ((Job("snapshot_mention_counts", "hot", store_snapshots),),)
@@ -118,7 +152,8 @@ def _run_stages(stages: Stages, lake: Lake) -> None:
 
 def _run_job(job: Job, lake: Lake) -> None:
     lake.spark.sparkContext.setJobDescription(job.name)
-    row_count = job.run(lake).count()
+    rows = job.run(lake)
+    row_count = lake.rows_written[job.replaces.path] if job.replaces else rows.count()
     _progress(lake).mark(f"{job.name}={row_count}")
     log.info("%s finished with %d rows", job.name, row_count)
 

@@ -1,7 +1,5 @@
 """The trusted inventories of EEG and MRI files, with the metadata of their studies."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +11,6 @@ from zonelake.operators.joins import look_up
 from zonelake.operators.ranking import keep_first, keep_greatest
 from zonelake.scans import brainvision, edf, nifti, verdicts
 
-log = logging.getLogger(__name__)
-
 # Marker files (.vmrk) are landed with a recording but are not recordings themselves.
 RECORDING_EXTENSIONS = tuple(name for name in paths.EEG_EXTENSIONS if name != ".vmrk")
 SUBJECT = ["dataset", "subject_id"]
@@ -63,19 +59,15 @@ def with_study_metadata(files: DataFrame, dataset_records: DataFrame, folder: st
 def store_eeg_inventory(lake: Lake) -> DataFrame:
     """Replace the EEG inventory. Invalid files and older versions are listed too."""
     files = eeg_files(lake.feed("scan_files"))
-    inventory = lake.table(catalog.EEG_INVENTORY)
-    listed = inventory.replace(with_study_metadata(files, lake.feed("dataset_records"), "eeg"))
-    log.info("The EEG inventory lists %d files", listed)
-    return inventory.read()
+    described = with_study_metadata(files, lake.feed("dataset_records"), "eeg")
+    return lake.replace(catalog.EEG_INVENTORY, described)
 
 
 def store_mri_inventory(lake: Lake) -> DataFrame:
-    """Replace the MRI inventory, which holds at most one scan per subject."""
+    """Replace the MRI inventory, of at most one scan per subject, and log how many it keeps."""
     scans = current_scans(lake.feed("scan_files"))
-    inventory = lake.table(catalog.MRI_INVENTORY)
-    kept = inventory.replace(with_study_metadata(scans, lake.feed("dataset_records"), "nii"))
-    log.info("The MRI inventory keeps %d scans", kept)
-    return inventory.read()
+    described = with_study_metadata(scans, lake.feed("dataset_records"), "nii")
+    return lake.replace(catalog.MRI_INVENTORY, described)
 
 
 def _path_fields() -> dict[str, Column]:

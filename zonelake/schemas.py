@@ -80,6 +80,14 @@ POST_FIELDS = {
     "url": "string",
 }
 
+# The columns of Spark's binaryFile source.
+BINARY_FILES = {
+    "path": "string",
+    "modificationTime": "timestamp",
+    "length": "bigint",
+    "content": "binary",
+}
+
 RAW_TABLES: dict[str, Schema] = {
     "forum_posts": {**POST_FIELDS, "received_at": "timestamp_ntz"},
     "topic_messages": {"message_id": "bigint", "arrived_at": "timestamp_ntz", "payload": "binary"},

@@ -1,6 +1,6 @@
 """Tables out of CSV files that each have their own header."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,23 +21,35 @@ YEAR_HEADERS = ["Year", "Period", "Start", "End"]
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Add `header`, `records`, `problem` and `layout` to a table of files with a `payload`."""
+    return with_layout(files.select("*", fields_of(parse_csv("payload"))))
+
+
+def with_layout(files: DataFrame) -> DataFrame:
+    """Add the `layout` that the `header` of each file shows, unless the file has a `problem`."""
     layout = F.when(F.isnotnull("problem"), UNREADABLE)
     for name, signature in SIGNATURES.items():
         layout = layout.when(F.size(F.array_except(F.lit(signature), "header")) == 0, name)
-    parsed = files.select("*", fields_of(parse_csv("payload")))
-    return parsed.withColumn("layout", layout.otherwise(REJECTED))
+    return files.withColumn("layout", layout.otherwise(REJECTED))
 
 
-def explode_cells(parsed: DataFrame, file_id: str, headers: Mapping[str, str]) -> DataFrame:
-    """One row per record: its `cells`, the `width` of its file and the `positions` of `headers`.
+def first_header(names: Iterable[str]) -> Column:
+    """The first of the names that a file's `header` has, or null."""
+    return F.get(F.array_intersect(F.lit(list(names)), "header"), 0)
 
-    Names are looked up once per file. Of two equal headers the first counts.
-    """
-    positions = F.transform(
-        F.lit(list(headers.values())),
-        lambda name: (F.array_position("header", name) - 1).cast("int"),
-    )
-    files = parsed.withColumns({"positions": positions, "width": F.size("header")})
+
+def position_of(name: Column) -> Column:
+    """Where a name stands in a file's `header`, from 0, or -1. Of two equal ones the first counts."""
+    return (F.array_position("header", name) - 1).cast("int")
+
+
+def positions_of(headers: Mapping[str, str]) -> Column:
+    """The position of each wanted header, so that names are looked up once per file."""
+    return F.transform(F.lit(list(headers.values())), position_of)
+
+
+def explode_cells(parsed: DataFrame, file_id: str, headers: Mapping[str, str]) -> DataFrame:
+    """One row per record: its `cells`, the `width` of its file and the `positions` of `headers`."""
+    files = parsed.withColumns({"positions": positions_of(headers), "width": F.size("header")})
     records = files.select(file_id, "positions", "width", F.explode("records").alias("cells"))
     return records.withColumn("cells", split_cells(F.col("cells")))
 
@@ -59,25 +71,30 @@ def read_by_header(
     return name_cells(explode_cells(files, file_id, headers), file_id, headers)
 
 
-def year_coverage(parsed: DataFrame, file_id: str) -> DataFrame:
-    """The years that each readable file covers, by the first of `YEAR_HEADERS` that it has.
+def dated_records(parsed: DataFrame) -> DataFrame:
+    """Each record of a readable file with its `record_no`, its `cells` and its `year`, if any.
 
-    A file is `publishable` by year only if at least one of its records has a year.
+    The year comes from `year_source`, the first of `YEAR_HEADERS` that the file has, even where
+    that cell is empty. A file without records keeps one row, whose `record_no` is null.
     """
-    year_header = F.get(F.array_intersect(F.lit(YEAR_HEADERS), "header"), 0)
-    files = parsed.where("problem IS NULL").withColumns(
-        {
-            "year_source": F.coalesce(year_header, F.lit("none")),
-            "position": (F.array_position("header", year_header) - 1).cast("int"),
-        }
-    )
-    dated = (
-        files.select(file_id, "year_source", "position", F.explode_outer("records").alias("record"))
-        .withColumn("cell", normalize_text(F.get(split_cells(F.col("record")), "position")))
-        .withColumn("year", _year_of(F.col("cell"), F.col("year_source")))
+    year_header = first_header(YEAR_HEADERS)
+    return (
+        parsed.where("problem IS NULL")
+        .withColumn("year_source", F.coalesce(year_header, F.lit("none")))
+        .withColumn("year_position", position_of(year_header))
+        .select("*", F.posexplode_outer("records").alias("index", "record"))
+        .withColumns({"record_no": F.col("index") + 1, "cells": split_cells(F.col("record"))})
+        .withColumn("year", normalize_text(F.get("cells", "year_position")))
+        .withColumn("year", _year_of(F.col("year"), F.col("year_source")))
+        .drop("payload", "records", "index", "record", "year_position")
     )
-    return dated.groupBy(file_id, "year_source").agg(
-        F.count("record").alias("record_count"),
+
+
+def year_coverage(parsed: DataFrame, file_id: str) -> DataFrame:
+    """The years that each readable file covers. It is `publishable` by year only if it has any."""
+    files = dated_records(parsed).groupBy(file_id, "year_source")
+    return files.agg(
+        F.count("record_no").alias("record_count"),
         F.count("year").alias("dated_count"),
         F.sort_array(F.collect_set("year")).alias("years"),
         (F.count("year") > 0).alias("publishable"),

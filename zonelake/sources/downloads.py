@@ -26,6 +26,5 @@ def load_paper_documents(lake: Lake) -> DataFrame:
     """The papers of all downloaded JSON documents. Invalid documents are quarantined."""
     files = ending_in(lake.feed("downloads"), ".json")
     invalid = files.where(~json_files.is_document("payload"))
-    quarantine = lake.table(catalog.QUARANTINED_JSON)
-    quarantine.replace(invalid.withColumn("reason", F.lit(json_files.INVALID)))
+    lake.replace(catalog.QUARANTINED_JSON, invalid.withColumn("reason", F.lit(json_files.INVALID)))
     return json_files.read_documents(files, "download_id", json_files.PAPER_KEYS)

@@ -2,20 +2,17 @@
 
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.functions.text import percent_decode
-from zonelake.functions.times import utc_time
-from zonelake.schemas import PREVALENCE_HEADERS, RAW_TABLES, THERAPY_HEADERS
+from zonelake.schemas import PREVALENCE_HEADERS, THERAPY_HEADERS
 from zonelake.sources import csv_files, json_files
+from zonelake.sources.csv_folder import CsvFolder
+from zonelake.sources.files import FileSet
 from zonelake.sources.json_files import Key
 from zonelake.sources.tables import TableSource
 from zonelake.storage.folders import Folder
-from zonelake.storage.tables import no_rows
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _CSV_FILES = "data/csv/*.csv"
 _CSV_FEEDS = {
     "prevalence_rows": (csv_files.PREVALENCE, PREVALENCE_HEADERS),
@@ -70,70 +67,39 @@ class FolderSource(TableSource):
     The remaining feeds, such as the vocabulary, are Parquet tables next to `data/`.
     """
 
+    # A CSV file above this size is split among several tasks.
+    split_bytes: int = 64 * 2**20
+
     def read(self, name: str) -> DataFrame:
         if name in _CSV_FEEDS:
-            files = self.files(_CSV_FILES).withColumnRenamed("file_path", "source_file")
-            parsed = csv_files.parse_files(files)
-            return csv_files.read_by_header(parsed, "source_file", *_CSV_FEEDS[name])
+            records = self._csv_folder().records(*_CSV_FEEDS[name])
+            return records.withColumnRenamed("file_path", "source_file")
         if name in _JSON_FEEDS:
             glob, keys = _JSON_FEEDS[name]
-            return json_files.read_documents(self.files(glob), "file_path", keys)
+            return json_files.read_documents(self._files(glob).contents(), "file_path", keys)
         if name == "scan_files":
-            return _scans_only(self.files(_DATASET_FILES, with_empty=True))
+            files = self._files(_DATASET_FILES)
+            return _scans_only(files.contents().union(files.empty_files()))
         return super().read(name)
 
     def stream(self, name: str) -> DataFrame:
-        if name != "scan_files":
-            return super().stream(name)
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-        reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
-        return _scans_only(_file_rows(reader.load(f"{self.folder}/{_DATASET_FILES}"), _DATASET_FILES))
-
-    def files(self, glob: str, with_empty: bool = False) -> DataFrame:
-        """`file_path`, `modified_at`, `size_bytes` and `payload` of the files that match.
-
-        Contents are read only if `payload` is used. Spark's scan passes over files of no bytes;
-        `with_empty` adds them from its listing, without a time.
-        """
-        parents, _, names = glob.rpartition("/")
-        if not Folder(self.spark, self.folder).has_match(parents):
-            return no_rows(self.spark, RAW_TABLES["scan_files"])
-        reader = self.spark.read.format("binaryFile").option("pathGlobFilter", names)
-        scan = reader.load(f"{self.folder}/{parents}")
-        files = _file_rows(scan, glob)
-        if not with_empty:
-            return files
-        listing = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
-        empty = (
-            self.spark.createDataFrame(listing)
-            .select(_relative_path(F.col("uri"), glob).alias("file_path"))
-            .join(files, "file_path", "left_anti")
-            .selectExpr("file_path", "0L AS size_bytes", "X'' AS payload")
-        )
-        return files.unionByName(empty, allowMissingColumns=True)
+        if name == "scan_files":
+            return _scans_only(self._files(_DATASET_FILES).stream(self.batch_bytes))
+        return super().stream(name)
 
     def damaged_files(self) -> DataFrame:
         """`file_path` and `reason` of every CSV or JSON file that the feeds skip as unreadable."""
-        parsed = csv_files.parse_files(self.files(_CSV_FILES))
-        damaged = parsed.where("problem IS NOT NULL").selectExpr("file_path", "problem AS reason")
+        damaged = self._csv_folder().unreadable_files().withColumnRenamed("problem", "reason")
         for glob, _ in _JSON_FEEDS.values():
-            invalid = self.files(glob).where(~json_files.is_document("payload"))
+            invalid = self._files(glob).contents().where(~json_files.is_document("payload"))
             damaged = damaged.union(invalid.select("file_path", F.lit(json_files.INVALID)))
         return damaged
 
+    def _files(self, glob: str) -> FileSet:
+        return FileSet(Folder(self.spark, self.folder), glob)
 
-def _file_rows(scan: DataFrame, glob: str) -> DataFrame:
-    # Filters on a path that comes from `_metadata` are applied to the listing, before any read.
-    return scan.select(
-        _relative_path(F.col("_metadata.file_path"), glob).alias("file_path"),
-        utc_time("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        F.col("content").alias("payload"),
-    )
-
-
-def _relative_path(uri: Column, glob: str) -> Column:
-    return percent_decode(F.substring_index(uri, "/", -len(glob.split("/"))))
+    def _csv_folder(self) -> CsvFolder:
+        return CsvFolder(self._files(_CSV_FILES), self.split_bytes)
 
 
 def _scans_only(files: DataFrame) -> DataFrame:

@@ -1,23 +1,4 @@
-WITH files AS (
-    SELECT *, coalesce(
-        list_filter(['Year', 'Period', 'Start', 'End'], lambda name: name IN header)[1],
-        'none') AS year_source
-    FROM {{csv_downloads}}
-    WHERE layout <> 'unreadable'
-), raw_cells AS (
-    SELECT download_id, year_source, unnest(records)[list_position(header, year_source)] AS raw_cell
-    FROM files
-), cells AS (
-    SELECT *, {{normalized(raw_cell)}} AS cell FROM raw_cells
-), dated AS (
-    SELECT download_id, {{number(cell)}} AS amount,
-        CASE year_source
-            WHEN 'Year' THEN CASE WHEN amount = floor(amount) THEN try_cast(amount AS INTEGER) END
-            WHEN 'Period' THEN try_cast(regexp_extract(cell, '\d{4}') AS INTEGER)
-            ELSE year({{calendar_date(cell)}})::INTEGER END AS year
-    FROM cells
-)
 SELECT download_id, year_source, len(records) AS record_count, count(year) AS dated_count,
     list_sort(list_distinct(list(year))) AS years, count(year) > 0 AS publishable
-FROM files LEFT JOIN dated USING (download_id)
+FROM {{readable_csv}} LEFT JOIN {{dated_csv_records}} USING (download_id)
 GROUP BY download_id, year_source, record_count

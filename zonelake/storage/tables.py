@@ -1,12 +1,13 @@
 """Plain tables: a folder of CSV, JSON Lines or Parquet files under a declared schema."""
 
+import dataclasses
 from dataclasses import dataclass
 from enum import Enum, auto
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from zonelake.schemas import Schema, ddl
+from zonelake.schemas import BINARY_FILES, Schema, ddl
 from zonelake.session import shuffle_width
 from zonelake.storage.folders import Folder
 
@@ -21,7 +22,10 @@ _WRITE_OPTIONS = {
         "ignoreTrailingWhiteSpace": False,
         # Files with quoted line breaks cannot be split among readers, so they are kept short.
         "maxRecordsPerFile": 1_000_000,
-    }
+    },
+    # By default Parquet buffers a hundred rows before it looks at their size, and a hundred
+    # scans do not fit one page.
+    "parquet": {"parquet.page.size.row.check.min": 1},
 }
 
 
@@ -75,7 +79,20 @@ class Table:
             return self.read()
         return no_rows(self.folder.spark, self.spec.columns)
 
+    def partition_values(self) -> DataFrame:
+        """The distinct values of the partition columns, from folder names. No file is opened."""
+        columns = {name: self.spec.columns[name] for name in self.spec.partition_by}
+        reader = self.folder.spark.read.format("binaryFile").schema(ddl(BINARY_FILES | columns))
+        return reader.load(self.folder.uri).select(*columns).distinct()
+
+    def partition(self, **values: str | int) -> "Table":
+        """One folder as a table of its own. The values must need no escaping in a path."""
+        folder = self.folder / "/".join(f"{name}={values[name]}" for name in self.spec.partition_by)
+        columns = {name: kind for name, kind in self.spec.columns.items() if name not in values}
+        return Table(folder, dataclasses.replace(self.spec, columns=columns, partition_by=()))
+
     def replace(self, rows: DataFrame) -> int:
+        """Make the rows the whole table."""
         return self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame) -> int:
@@ -83,6 +100,7 @@ class Table:
         return self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def append(self, rows: DataFrame) -> int:
+        """Add the rows to those stored."""
         return self._write(rows, "append")
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> int:

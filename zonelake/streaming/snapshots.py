@@ -1,8 +1,12 @@
-"""Daily copies of the running mention totals."""
+"""Daily copies of the running mention totals.
+
+The totals are sums over a small stored table of counts per day. A run decodes messages only from
+the first day whose stored count of messages is out of date, which is normally the last one.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonelake import catalog
@@ -12,28 +16,55 @@ from zonelake.streaming.messages import decode
 from zonelake.vocabulary import Vocabulary
 
 
-def running_totals(messages: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The live counter's totals at the end of each date on which any message arrived.
+def daily_counts(messages: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """A row for every disorder on every `arrival_date`, with that day's mentions and messages.
 
-    Each date gets a row for every disorder, so the window holds one row per day.
+    Messages are first counted by their set of disorders, so only those few counts are multiplied.
     """
     mentioned = F.when(F.isnotnull("post_id"), mentioned_disorders(vocabulary))
-    that_day = F.expr("sum(if(array_contains(mentioned, disorder), count, 0))")
-    so_far = F.sum(that_day).over(Window.partitionBy("disorder").orderBy("snapshot_date"))
     return (
         decode(messages)
-        .groupBy(F.col("arrived_at").cast("date").alias("snapshot_date"), mentioned.alias("mentioned"))
+        .groupBy(_arrival_date(), mentioned.alias("mentioned"))
         .count()
         .withColumn("disorder", F.explode(vocabulary.for_posts().disorder_array()))
-        .groupBy("snapshot_date", "disorder")
-        .agg(so_far.alias("mention_count"))
-        .where("mention_count > 0")
+        .groupBy("arrival_date", "disorder")
+        .agg(
+            F.expr("sum(if(array_contains(mentioned, disorder), count, 0)) AS mention_count"),
+            F.expr("sum(count) AS message_count"),
+        )
     )
 
 
+def running_totals(daily: DataFrame) -> DataFrame:
+    """The live counter's totals at the end of each day. The window holds one row per day."""
+    so_far = F.sum("mention_count").over(Window.partitionBy("disorder").orderBy("arrival_date"))
+    totals = daily.select(
+        F.col("arrival_date").alias("snapshot_date"), "disorder", so_far.alias("mention_count")
+    )
+    return totals.where("mention_count > 0")
+
+
+def first_uncounted_day(messages: DataFrame, daily: DataFrame) -> date | None:
+    """The first day with messages that `daily` has not counted. No payload is read for this."""
+    arrivals = messages.groupBy(_arrival_date()).agg(F.count("*").alias("message_count"))
+    uncounted = arrivals.join(daily, ["arrival_date", "message_count"], "left_anti")
+    return uncounted.agg(F.min("arrival_date")).first()[0]
+
+
 def store_snapshots(lake: Lake, day: date | None = None) -> DataFrame:
     """Take the snapshot of one day, or of all days, and return every stored snapshot."""
-    totals = running_totals(lake.feed("topic_messages"), lake.source.vocabulary)
+    messages, daily = lake.feed("topic_messages"), lake.versioned(catalog.DAILY_MENTIONS)
+    if since := first_uncounted_day(messages, daily.read()):
+        recent = messages.where(F.col("arrived_at") >= since)
+        daily.upsert(daily_counts(recent, lake.source.vocabulary))
+
+    totals = running_totals(daily.read())
+    if day is not None:
+        totals = totals.where(F.col("snapshot_date") == day)
     table = lake.table(catalog.MENTION_SNAPSHOTS)
-    table.replace_partitions(totals if day is None else totals.where(F.col("snapshot_date") == day))
+    table.replace_partitions(totals)
     return table.read_or_empty()
+
+
+def _arrival_date() -> Column:
+    return F.col("arrived_at").cast("date").alias("arrival_date")

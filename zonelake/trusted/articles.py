@@ -13,7 +13,7 @@ from zonelake.functions.text import comma_list, normalize_text, or_empty
 from zonelake.lake import Lake
 from zonelake.operators.ranking import keep_greatest
 from zonelake.sources.tables import TableSource
-from zonelake.storage.tables import Table
+from zonelake.storage.tables import TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -76,13 +76,13 @@ def clean_feeds(source: TableSource) -> DataFrame:
 def store_pmc(lake: Lake) -> DataFrame:
     """Replace the trusted table of full-text articles."""
     raw = lake.feed("pmc_articles")
-    return _store(lake.table(catalog.PMC_ARTICLES), raw, clean_pmc(raw))
+    return _store(lake, catalog.PMC_ARTICLES, raw, clean_pmc(raw))
 
 
 def store_scholar(lake: Lake) -> DataFrame:
     """Replace the trusted table of searched papers."""
     raw = lake.feed("scholar_papers")
-    return _store(lake.table(catalog.SCHOLAR_PAPERS), raw, clean_scholar(raw))
+    return _store(lake, catalog.SCHOLAR_PAPERS, raw, clean_scholar(raw))
 
 
 def _with_clean_texts(records: DataFrame) -> DataFrame:
@@ -90,7 +90,8 @@ def _with_clean_texts(records: DataFrame) -> DataFrame:
     return flat.withColumns({name: normalize_text(name) for name in _TEXTS})
 
 
-def _store(table: Table, raw: DataFrame, cleaned: DataFrame) -> DataFrame:
-    kept = table.replace(cleaned)
-    log.info("%s: %d raw rows, %d cleaned rows", table.spec.path, raw.count(), kept)
-    return table.read()
+def _store(lake: Lake, spec: TableSpec, raw: DataFrame, cleaned: DataFrame) -> DataFrame:
+    stored = lake.replace(spec, cleaned)
+    kept = lake.rows_written[spec.path]
+    log.info("%s: %d raw rows, %d cleaned rows", spec.path, raw.count(), kept)
+    return stored

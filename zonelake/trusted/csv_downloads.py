@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelake import catalog
-from zonelake.functions.cells import NULL_TOKENS
+from zonelake.functions.cells import null_if_token
 from zonelake.lake import Lake
 from zonelake.schemas import PREVALENCE_HEADERS, THERAPY_HEADERS
 from zonelake.sources import csv_files
@@ -37,11 +37,8 @@ def clean_layout(parsed: DataFrame, layout: Layout) -> DataFrame:
     Repeats are judged on all the cells of a record, those of extra columns included.
     """
     files = parsed.where(F.col("layout") == layout.name)
-    padded = F.zip_with(
-        "cells",
-        F.array_repeat(F.lit(0), F.col("width")),
-        lambda cell, _: F.when(~cell.isin(NULL_TOKENS), cell),
-    )
+    full_width = F.array_repeat(F.lit(0), F.col("width"))
+    padded = F.zip_with("cells", full_width, lambda cell, _: null_if_token(cell))
     records = csv_files.explode_cells(files, "download_id", layout.headers)
     distinct = records.withColumn("cells", padded).distinct()
     return layout.type_records(csv_files.name_cells(distinct, "download_id", layout.headers))
@@ -58,11 +55,10 @@ def store_csv_downloads(lake: Lake) -> DataFrame:
         .withColumn("rows_read", F.when(F.isnull("problem"), F.size("records").cast("bigint")))
         .select("download_id", "url", "layout", "header", "records", "rows_read", "reason", "payload")
     )
-    lake.table(catalog.QUARANTINED_CSV).replace(parsed.where("reason IS NOT NULL"))
-    for layout in LAYOUTS:
-        lake.table(layout.table).replace(clean_layout(parsed, layout))
+    lake.replace(catalog.QUARANTINED_CSV, parsed.where("reason IS NOT NULL"))
+    stored = [lake.replace(layout.table, clean_layout(parsed, layout)) for layout in LAYOUTS]
 
-    stored = (lake.table(layout.table).read().select("download_id") for layout in LAYOUTS)
-    kept = reduce(DataFrame.union, stored).groupBy("download_id").agg(F.count("*").alias("rows_kept"))
+    kept_rows = reduce(DataFrame.union, (rows.select("download_id") for rows in stored))
+    kept = kept_rows.groupBy("download_id").agg(F.count("*").alias("rows_kept"))
     files = parsed.select("download_id", "layout", "rows_read")
     return files.join(kept, "download_id", "left").fillna({"rows_kept": 0})

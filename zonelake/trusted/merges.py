@@ -1,10 +1,12 @@
 """Merging newly landed files into current tables instead of rebuilding them.
 
-Several files may speak of the same key. The newest file wins, and the table also tells which
-files spoke. Batches may come in any order, overlap, or come again: the table ends up the same.
+Several files may speak of the same key. The newest file wins, and the table also tells how many
+files spoke. A batch consists of whole files, which do not change once they are landed. A ledger
+names the files that each version of the table took in, so batches may come in any order, overlap
+or come again, and a merge cleans and shuffles only the rows of files that are new to the table.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ from zonelake.storage.versioned import VersionedTable
 from zonelake.trusted.articles import file_recency, newest_hits, usable_records
 from zonelake.trusted.statistics import prevalence_with_repeats
 
+_ENTITY_YEAR = ["entity", "year"]
+
 
 def release_order() -> list[Column | str]:
     """What makes one release of the statistics later than another."""
@@ -32,47 +36,43 @@ def current_prevalence(raw: DataFrame) -> DataFrame:
 
     These are the figures that merging all of `raw` would store, computed in a single pass.
     """
-    return keep_greatest(_dated(raw), ["entity", "year"], _prevalence_precedence())
+    return keep_greatest(_dated(raw), _ENTITY_YEAR, _prevalence_precedence())
 
 
 def merge_releases(lake: Lake, raw_batch: DataFrame) -> None:
     """Merge raw prevalence rows into the current table."""
-    dated = materialize(_dated(raw_batch))
     _merge(
         lake.versioned(catalog.CURRENT_PREVALENCE),
-        candidates=dated,
-        precedence=_prevalence_precedence(),
-        history=lake.table(catalog.PREVALENCE_SIGHTINGS),
-        sightings=dated,
-        summaries=[F.count("*").alias("release_count")],
+        lake.table(catalog.MERGED_RELEASES),
+        raw_batch,
+        summarize=_summarize_releases,
+        recency=release_order(),
+        totals={"release_count": F.sum("release_count")},
     )
 
 
 def merge_papers(lake: Lake, raw_batch: DataFrame) -> None:
     """Merge raw search hits into the paper table, keeping every keyword that found a paper."""
-    keyword = empty_as_null(F.lower(search_keyword("file_path")))
+    all_labels = F.sort_array(F.array_distinct(F.flatten(F.collect_list("labels"))))
     _merge(
         lake.versioned(catalog.MERGED_PAPERS),
-        candidates=newest_hits(raw_batch),
-        precedence=file_recency(),
-        history=lake.table(catalog.PAPER_SIGHTINGS),
-        sightings=usable_records(raw_batch, "paper_id"),
-        summaries=[
-            F.sort_array(F.collect_set(keyword)).alias("labels"),
-            F.count("*").alias("file_count"),
-        ],
+        lake.table(catalog.MERGED_PAPER_FILES),
+        raw_batch,
+        summarize=_summarize_hits,
+        recency=file_recency(),
+        totals={"labels": all_labels, "file_count": F.sum("file_count")},
     )
 
 
 def merge_release_feed(lake: Lake, batches: int = 1) -> DataFrame:
-    """Merge every release that the source holds, and return the current table."""
+    """Merge every release that is not merged yet, and return the current table."""
     for batch in _in_batches(lake.feed("prevalence_rows"), "source_file", batches):
         merge_releases(lake, batch)
     return lake.versioned(catalog.CURRENT_PREVALENCE).read()
 
 
 def merge_paper_feed(lake: Lake, batches: int = 1) -> DataFrame:
-    """Merge every landed file of search hits, and return the paper table."""
+    """Merge every file of search hits that is not merged yet, and return the paper table."""
     for batch in _in_batches(lake.feed("scholar_papers"), "file_path", batches):
         merge_papers(lake, batch)
     return lake.versioned(catalog.MERGED_PAPERS).read().drop("file_path")
@@ -92,24 +92,63 @@ def _prevalence_precedence() -> list[Column | str]:
     return [*release_order(), *PREVALENCE_MEASURES, "entity_code"]
 
 
+def _summarize_releases(raw: DataFrame) -> DataFrame:
+    latest = F.max(F.struct(*_prevalence_precedence())).alias("latest")
+    releases = F.count_distinct("source_file").alias("release_count")
+    return _dated(raw).groupBy(_ENTITY_YEAR).agg(latest, releases).select("*", "latest.*")
+
+
+def _summarize_hits(raw: DataFrame) -> DataFrame:
+    keyword = empty_as_null(F.lower(search_keyword("file_path")))
+    sightings = usable_records(raw, "paper_id").select("paper_id", "file_path").distinct()
+    searches = sightings.groupBy("paper_id").agg(
+        F.sort_array(F.collect_set(keyword)).alias("labels"), F.count("*").alias("file_count")
+    )
+    return newest_hits(raw).join(searches, "paper_id")
+
+
 def _merge(
     table: VersionedTable,
-    candidates: DataFrame,
-    precedence: Order,
-    history: Table,
-    sightings: DataFrame,
-    summaries: Sequence[Column],
+    ledger: Table,
+    raw_batch: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    recency: Order,
+    totals: Mapping[str, Column],
 ) -> None:
-    """Rewrite the rows of the keys that the batch speaks of, and no others.
+    """Rewrite the rows of the keys that the batch's new files speak of, and no others.
 
-    `history` holds each pair of key and file once. Summaries are recounted from it rather than
-    added up, which makes it safe to repeat a merge that stopped between its two writes.
+    `summarize` reduces raw rows to one table row per key. Where that row meets a stored one,
+    `totals` combines the two, and all other columns come from the greater by `recency`.
+    """
+    version = table.last_version() + 1
+    new_rows = _claim_new_files(ledger, raw_batch, version)
+    if new_rows is None:
+        return
+    changes = summarize(new_rows).select(*table.spec.columns)
+    if version > 0:
+        keys, changes = list(table.spec.keys), materialize(changes)
+        copied = F.struct(*changes.drop(*keys, *totals).columns)
+        changes = (
+            changes.unionByName(table.read().join(changes, keys, "left_semi"))
+            .groupBy(keys)
+            .agg(
+                F.max_by(copied, F.struct(*recency)).alias("newest"),
+                *(total.alias(name) for name, total in totals.items()),
+            )
+            .select("*", "newest.*")
+        )
+    table.upsert(changes)
+
+
+def _claim_new_files(ledger: Table, raw_batch: DataFrame, version: int) -> DataFrame | None:
+    """Enter the batch's unmerged files in the ledger and return their rows; None without any.
+
+    An entry counts only once its version of the table is complete. After a stop, the next merge
+    makes that version, and overwrites the entry with its own files.
     """
-    keys, pair = list(table.spec.keys), list(history.spec.columns)
-    seen = sightings.select(pair).distinct()
-    history.append(seen.join(history.read_or_empty(), pair, "left_anti"))
-
-    touched = seen.select(keys).distinct()
-    summary = history.read().join(touched, keys, "left_semi").groupBy(keys).agg(*summaries)
-    stored = table.read().join(touched, keys, "left_semi").select(candidates.columns)
-    table.upsert(keep_greatest(stored.union(candidates), keys, precedence).join(summary, keys))
+    entry = ledger.partition(version=version)
+    [file] = entry.spec.columns
+    merged = ledger.read_or_empty().where(F.col("version") < version)
+    if not entry.replace(raw_batch.select(file).distinct().join(merged, file, "left_anti")):
+        return None
+    return raw_batch.join(entry.read(), file, "left_semi")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from zonelake import catalog
 from zonelake.functions.cells import (
-    NULL_TOKENS,
     clamp_percentage,
+    null_if_token,
     parse_date,
     parse_number,
     whole_number,
@@ -22,12 +22,12 @@ from zonelake.schemas import (
     THERAPY_HEADERS,
     THERAPY_MEASURES,
 )
-from zonelake.storage.tables import Table
+from zonelake.storage.tables import TableSpec
 
 
 def blank_null_tokens(raw: DataFrame, cells: Iterable[str]) -> DataFrame:
     """Turn cells such as 'NA' and '' into null."""
-    return raw.replace(NULL_TOKENS, None, list(cells))
+    return raw.withColumns({name: null_if_token(F.col(name)) for name in cells})
 
 
 def distinct_records(raw: DataFrame, cells: Iterable[str]) -> DataFrame:
@@ -87,14 +87,14 @@ def clean_therapy(raw: DataFrame) -> DataFrame:
 def store_prevalence(lake: Lake) -> DataFrame:
     """Replace the trusted prevalence table."""
     cleaned = clean_prevalence(lake.feed("prevalence_rows"))
-    return _store_by_source(lake.table(catalog.PREVALENCE), cleaned)
+    return _store_by_source(lake, catalog.PREVALENCE, cleaned)
 
 
 def store_therapy(lake: Lake) -> DataFrame:
     """Replace the trusted therapy table."""
-    return _store_by_source(lake.table(catalog.THERAPY), clean_therapy(lake.feed("therapy_rows")))
+    return _store_by_source(lake, catalog.THERAPY, clean_therapy(lake.feed("therapy_rows")))
 
 
-def _store_by_source(table: Table, rows: DataFrame) -> DataFrame:
-    table.replace(rows.withColumn("source", folder_name(file_name("source_file"))))
-    return table.read().drop("source")
+def _store_by_source(lake: Lake, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    filed = rows.withColumn("source", folder_name(file_name("source_file")))
+    return lake.replace(spec, filed).drop("source")

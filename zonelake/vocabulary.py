@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -65,20 +65,13 @@ class Vocabulary:
         mapping = {term.term: term.canonical for term in self.terms}
         return F.try_element_at(_constant(mapping, "map<string, string>"), label)
 
-    def canonicals_in_any_case(self, label: Column) -> Column:
-        """The disorders that have a term which equals the label, ignoring case."""
-        return F.filter(
-            self._groups(),
-            lambda group: F.exists(group["terms"], lambda term: F.lower(term) == F.lower(label)),
-        )["disorder"]
+    def disorders_where(self, holds: Callable[[Column], Column]) -> Column:
+        """The disorders, ascending, that have a term for which the condition holds."""
+        return F.filter(self._groups(), lambda group: F.exists(group["terms"], holds))["disorder"]
 
     def mentioned_in(self, text: Column) -> Column:
         """The disorders, ascending, that have a term which is a substring of the text."""
-
-        def search(bound: Column) -> Column:
-            return F.filter(self._groups(), lambda group: F.exists(group["terms"], _in(bound)))
-
-        return let(text, search)["disorder"]
+        return let(text, lambda bound: self.disorders_where(_in(bound)))
 
     def matches_in(self, text: Column) -> Column:
         """Like `mentioned_in`, as structs of `disorder` and its ascending `matched_terms`."""
@@ -110,7 +103,7 @@ def terms_in(text: Column, terms: Iterable[str]) -> Column:
     return let(text, lambda bound: F.filter(_constant(list(terms), "array<string>"), _in(bound)))
 
 
-def _in(text: Column):
+def _in(text: Column) -> Callable[[Column], Column]:
     return lambda term: F.contains(text, term)
 
 
