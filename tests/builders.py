@@ -40,7 +40,9 @@ def study(folder: str, dataset_id: str, name: str | None, **columns) -> dict:
     return {"file_path": path, "dataset_id": dataset_id, "dataset_name": name, **columns}
 
 
-def paper(paper_id: str, keyword: str = "anxiety", stamp: str = "20250101_000000", **columns) -> dict:
+def paper(
+    paper_id: str, keyword: str = "anxiety", stamp: str = "20250101_000000", **columns
+) -> dict:
     path = f"data/json/semantic_scholar/semantic_scholar_{keyword}_{stamp}.json"
     return {"file_path": path, "paper_id": paper_id, "abstract": "text", **columns}
 

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.events import log_settings
 from tests.support import add_rows, sample_dir
 from zonelake.lake import Lake
 from zonelake.schemas import RAW_TABLES
@@ -35,6 +36,7 @@ def spark(tmp_path_factory) -> SparkSession:
         # A zone with daylight saving shows that results do not depend on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.log.level": "ERROR",
+        **log_settings(tmp_path_factory.mktemp("events")),
     }
     return build_session(local_cores=4, settings=settings)
 

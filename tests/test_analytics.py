@@ -43,10 +43,15 @@ def test_a_constant_side_has_no_correlation(spark):
 
 
 def test_a_period_across_new_year_counts_in_both_years(spark):
-    periods = [(date(2020, 12, 31), date(2021, 1, 3), 10.0), (date(2021, 1, 4), date(2021, 1, 4), 50.0)]
+    periods = [
+        (date(2020, 12, 31), date(2021, 1, 3), 10.0),
+        (date(2021, 1, 4), date(2021, 1, 4), 50.0),
+    ]
     periods.append((date(2021, 1, 6), date(2021, 1, 9), None))
     columns = ["state_name", "start_date", "end_date", "therapy"]
-    rows = frame(spark, catalog.THERAPY_FIELDS, (dict(zip(columns, ("s", *row))) for row in periods))
+    rows = frame(
+        spark, catalog.THERAPY_FIELDS, (dict(zip(columns, ("s", *row))) for row in periods)
+    )
     summary = therapy.state_year_summary(rows)
     assert tuples(summary) == [("s", 2020, 1, None, 10.0, None), ("s", 2021, 3, None, 20.0, None)]
     assert tuples(therapy.coverage_spans(rows)) == [
@@ -106,7 +111,9 @@ def test_sample_author_estimates(spark, sample):
             for label in (month, "All") if row["author"] is not None else ():
                 authors[disorder, label].append(row["author"])
     estimates = tuples(queries.approx_distinct_authors(spark, sample))
-    assert [row[:3] for row in estimates] == sorted((*key, len(found)) for key, found in authors.items())
+    assert [row[:3] for row in estimates] == sorted(
+        (*key, len(found)) for key, found in authors.items()
+    )
     for disorder, label, _, estimate in estimates:
         assert estimate == pytest.approx(len(set(authors[disorder, label])), rel=0.05, abs=2)
 
@@ -126,7 +133,8 @@ def test_author_estimates_hold_beyond_the_sketch_size_and_ignore_repeats(spark,
 
 def check_frequent_authors(reported: list[tuple], counts: Counter) -> None:
     total = counts.total()
-    assert {name for name, n in counts.items() if n >= 0.005 * total} <= {row[0] for row in reported}
+    frequent = {name for name, n in counts.items() if n >= 0.005 * total}
+    assert frequent <= {row[0] for row in reported}
     for author, estimate, total_posts in reported:
         assert counts[author] >= 0.004 * total
         assert abs(estimate - counts[author]) <= 0.001 * total
@@ -153,7 +161,9 @@ def test_sample_quantiles_are_within_their_rank_error(spark, sample):
         if row["year"] is not None and row["percentage"] is not None:
             bisect.insort(values[row["disorder"], row["year"]], row["percentage"])
     estimates = tuples(queries.approx_prevalence_quantiles(spark, sample))
-    assert [row[:3] for row in estimates] == sorted((*key, len(found)) for key, found in values.items())
+    assert [row[:3] for row in estimates] == sorted(
+        (*key, len(found)) for key, found in values.items()
+    )
     for disorder, year, count, *found in estimates:
         for share, estimate in zip((0.05, 0.5, 0.95), found):
             ranks = [n for n, value in enumerate(values[disorder, year], 1) if value == estimate]

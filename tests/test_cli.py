@@ -1,9 +1,12 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.builders import message, prevalence
+from tests.support import tuples
 from zonelake import cli
+from zonelake.queries import QUERIES
 
 
 @pytest.fixture
@@ -18,7 +21,11 @@ def run(lake, capsys):
 
 
 def test_a_refresh_feeds_the_dashboard(run, feed):
-    feed("prevalence_rows", prevalence("Spain", 2001, anxiety_disorders=4.25), prevalence("Chad", 2001))
+    feed(
+        "prevalence_rows",
+        prevalence("Spain", 2001, anxiety_disorders=4.25),
+        prevalence("Chad", 2001),
+    )
     assert "publish_prevalence_by_disorder" in run("refresh", "2025-04-14")
     trend = run("show", "prevalence_trend", "--disorder", "anxiety", "--entity", "spain")
     assert "4.25" in trend and "chad" not in trend
@@ -39,3 +46,24 @@ def test_a_stream_feeds_the_leaderboard(run, feed):
 def test_an_option_that_does_not_apply_is_refused(run):
     with pytest.raises(SystemExit, match="takes no entity"):
         run("show", "latest_articles", "--entity", "spain")
+
+
+def test_a_run_id_that_could_not_name_a_folder_is_refused(run):
+    with pytest.raises(ValueError, match="run ID"):
+        run("job", "land_downloads", "--run-id", "../elsewhere")
+
+
+def test_a_query_writes_its_result_but_never_over_other_files(spark, lake, feed, tmp_path):
+    feed("prevalence_rows", prevalence("Atlantis", 2001))
+    output = str(tmp_path / "result")
+    command = ["--source", lake.source.folder, "query", "unmapped_places", "--output", output]
+    cli.main(command)
+    assert tuples(spark.read.parquet(output), "place") == [("atlantis",)]
+    with pytest.raises(PySparkException, match="PATH_ALREADY_EXISTS"):
+        cli.main(command)
+
+
+def test_every_query_is_described(capsys):
+    cli.main(["describe"])
+    printed = capsys.readouterr().out
+    assert all(f"{name}\n    " in printed for name in QUERIES)

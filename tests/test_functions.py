@@ -95,7 +95,9 @@ def test_times_ignore_the_session_zone(spark):
     check(spark, times.time_to_epoch, {skipped: seconds}, "timestamp_ntz")
     check(spark, times.epoch_to_time, {seconds: skipped, 1e300: None}, "double")
     check(spark, times.epoch_to_hour, {seconds: datetime(2025, 3, 9, 2)}, "double")
-    check(spark, times.epoch_to_date, {seconds: date(2025, 3, 9), -0.5: date(1969, 12, 31)}, "double")
+    check(
+        spark, times.epoch_to_date, {seconds: date(2025, 3, 9), -0.5: date(1969, 12, 31)}, "double"
+    )
 
 
 def test_path_fields(spark):
@@ -176,7 +178,10 @@ def test_a_long_csv_file_is_parsed_whole(spark):
 
 
 def test_mentions_are_substrings_and_count_once(spark, vocabulary):
-    cases = {"ptsd and anxiety": ["anxiety"], "agoraphobia addiction": ["anxiety", "substance abuse"]}
+    cases = {
+        "ptsd and anxiety": ["anxiety"],
+        "agoraphobia addiction": ["anxiety", "substance abuse"],
+    }
     check(spark, vocabulary.for_posts().mentioned_in, cases | {"parkinson": []})
     matches = [{"disorder": "anxiety", "matched_terms": ["anxiety", "ptsd"]}]
     check(spark, vocabulary.matches_in, {"ptsd and anxiety": matches, "": []})

@@ -2,7 +2,7 @@
 
 import gzip
 import json
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -19,6 +19,7 @@ from tests.builders import (
     tree_reply,
 )
 from tests.support import (
+    NOON,
     assert_same_rows,
     frame,
     next_run,
@@ -28,7 +29,16 @@ from tests.support import (
     tuples,
 )
 from zonelake import catalog
-from zonelake.landing import articles, datasets, downloads, manifests, packages, papers, queries
+from zonelake.landing import (
+    articles,
+    datasets,
+    downloads,
+    manifests,
+    packages,
+    papers,
+    queries,
+    retries,
+)
 
 LATER = datetime(2025, 4, 2)
 
@@ -128,14 +138,17 @@ def test_sample_ingest_and_ledger_match_a_plain_run(spark, sample):
         article = fetch and brute_force.article(fetch["payload"])
         outcome = "landed" if article else "unusable" if fetch else "not_fetched"
         if outcomes.setdefault(pmc_id, outcome) == "landed":
+            stamp = fetch["fetched_at"].strftime("%Y%m%d_%H%M%S")
             records.append(
                 {
                     "pmc_id": pmc_id,
                     "title": article["title"],
                     "abstract": article["abstract"],
-                    "disorders_found": ["anxiety"] * ("anxiety" in " ".join(article.values()).lower()),
+                    "disorders_found": ["anxiety"] * (
+                        "anxiety" in " ".join(article.values()).lower()
+                    ),
                     "year_text": article["year_text"],
-                    "object_key": f"data/json/pmc/pmc_{pmc_id}_{fetch['fetched_at']:%Y%m%d_%H%M%S}.json",
+                    "object_key": f"data/json/pmc/pmc_{pmc_id}_{stamp}.json",
                 }
             )
     for row in sample_rows(sample, "api_replies"):
@@ -155,8 +168,12 @@ def test_sample_ingest_and_ledger_match_a_plain_run(spark, sample):
 @pytest.fixture
 def article_searches(feed):
     """Articles 1 to 5: stored already, new, without a link, never fetched, and corrupt."""
-    links = [reply(n, "article_link", str(n), f"x ftp://h/{n}.tar.gz y.tar.gz") for n in (1, 2, 4, 5)]
-    search = reply(9, "article_search", "anxiety", {"esearchresult": {"idlist": ["1", 2, "2", 3, 4, 5]}})
+    links = [
+        reply(n, "article_link", str(n), f"x ftp://h/{n}.tar.gz y.tar.gz") for n in (1, 2, 4, 5)
+    ]
+    search = reply(
+        9, "article_search", "anxiety", {"esearchresult": {"idlist": ["1", 2, "2", 3, 4, 5]}}
+    )
     good = article_package(titled("Calm"), "<body><anxiety>PTSD</anxiety></body>")
     feed("api_replies", search, *links)
     feed("pmc_articles", {"file_path": "old.json", "pmc_id": " 1 "})
@@ -179,7 +196,9 @@ def test_articles_land_once_and_failures_are_retried(lake, feed, article_searche
     assert tuples(articles.ingest_articles(next_run(lake)), "pmc_id") == [("4",)]
 
 
-def test_a_stop_before_the_ledger_is_written_lands_nothing_twice(lake, article_searches, monkeypatch):
+def test_a_stop_before_the_ledger_is_written_lands_nothing_twice(
+    lake, article_searches, monkeypatch
+):
     with monkeypatch.context() as patch, pytest.raises(TypeError):
         patch.setattr(articles, "advance_ledger", None)
         articles.ingest_articles(lake)
@@ -207,7 +226,14 @@ def test_missing_keys_get_stand_ins_and_nulls_do_not(lake, feed):
 
 
 def test_recent_hits_are_distinct_and_within_the_week(spark):
-    found = [("a", "03-25"), ("b", "03-24"), ("a", "03-30"), ("c", "04-02"), ("d", "4-1"), ("e", "04-01")]
+    found = [
+        ("a", "03-25"),
+        ("b", "03-24"),
+        ("a", "03-30"),
+        ("c", "04-02"),
+        ("d", "4-1"),
+        ("e", "04-01"),
+    ]
     hits = [{"paperId": key, "publicationDate": f"2025-{day}"} for key, day in found]
     replies = frame(spark, "api_replies", [reply(1, "paper_search", "ocd", {"data": hits})])
     recent = papers.recent_hits(papers.flatten_hits(replies))
@@ -245,7 +271,41 @@ def test_only_datasets_new_to_their_folder_land_and_get_a_plan(lake, feed):
 
 
 def test_resuming_lists_what_started_datasets_lack(lake, feed):
-    feed("api_replies", tree_reply(1, "d", "s1/a.set.edf", "s2/b.EDF", "s3/c.edf", "s4/anat/T1w.nii.gz"))
+    feed(
+        "api_replies",
+        tree_reply(1, "d", "s1/a.set.edf", "s2/b.EDF", "s3/c.edf", "s4/anat/T1w.nii.gz"),
+    )
     stored = ["src_a.set.edf_20250101_000000.edf", "src_b.edf_1.edf", "sub/src_c.edf", "x_y_c.edf"]
     feed("scan_files", *(scan(f"data/eeg/d/{name}", b"") for name in stored))
     assert tuples(manifests.plan_missing_downloads(lake), "file_name") == [("b.EDF",), ("c.edf",)]
+
+
+def test_a_recording_in_parts_gets_its_missing_companions(lake, feed):
+    listing = ["s1/a.eeg", "s1/a.VHDR", "s1/a.vmrk", "s1/a.vmrk", "s1/a.edf", "s1/b.vhdr"]
+    listing += ["s2/c.edf", "s2/c.vhdr", "s3/d.vhdr", "s3/d.eeg"]
+    feed("api_replies", tree_reply(1, "started", *listing), tree_reply(2, "unknown", *listing))
+    feed("scan_files", scan("data/eeg/started/src_d.eeg_20250101_000000.eeg", b""))
+    assert tuples(manifests.plan_companions(lake), "dataset_id", "repo_path") == [
+        ("started", "s1/a.VHDR"),
+        ("started", "s1/a.vmrk"),
+    ]
+
+
+def test_only_requests_that_still_fail_are_planned_again(lake, feed):
+    statuses = {
+        "recovered": [429, 200],
+        "limited": [500, 200, None, 429],
+        "gone": [404],
+        "hopeless": [503] * 5,
+    }
+    attempts = [(request, status) for request, series in statuses.items() for status in series]
+    for number, (request, status) in enumerate(attempts):
+        feed("api_replies", reply(number, "file_tree", request, {}, http_status=status))
+    feed("api_replies", reply(99, "paper_search", "cut off", '{"data": [', fetched_at=LATER))
+    planned = retries.plan_retries(lake)
+    assert tuples(planned, "request", "failed_attempts", "next_step", "retry_at") == [
+        ("cut off", 1, "retry", LATER + timedelta(seconds=2)),
+        ("gone", 1, "refused", None),
+        ("hopeless", 5, "exhausted", None),
+        ("limited", 2, "retry", NOON + timedelta(seconds=4)),
+    ]

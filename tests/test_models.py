@@ -49,7 +49,8 @@ def test_a_fit_that_is_not_unique_gives_nulls(spark, points):
 def test_sample_clusters_are_settled_and_repeatable(spark, sample, current):
     means = current.groupby("entity")[list(DISORDER_COLUMNS)].mean().dropna()
     profiles = (means - means.mean()) / means.std(ddof=0)
-    result = pd.DataFrame(rows_of(queries.entity_profile_clusters(spark, sample))).set_index("entity")
+    clustered = rows_of(queries.entity_profile_clusters(spark, sample))
+    result = pd.DataFrame(clustered).set_index("entity")
     assert sorted(result.index) == list(profiles.index)
     assert set(result["cluster_id"]) == set(range(5))
 
@@ -89,7 +90,9 @@ def test_the_stored_model_scores_other_articles_and_never_saw_held_out_ones(spar
     )
     tested = classifier.train_and_test(lake)
     assert tuples(tested) == [("c0", "depression", "substance abuse")]
-    other = frame(spark, typed("string", ["title", "abstract"]), [{"title": "dread", "abstract": ""}])
+    other = frame(
+        spark, typed("string", ["title", "abstract"]), [{"title": "dread", "abstract": ""}]
+    )
     assert tuples(classifier.predict(classifier.load(lake), other), "predicted") == [("anxiety",)]
 
 
@@ -101,7 +104,9 @@ def test_hardly_any_training_examples(lake, feed, training):
 
 
 def themes_of(spark, abstracts: list[str], themes: int) -> list[dict]:
-    rows = ({"feed": "pmc", "paper_id": f"{n:03}", "abstract": text} for n, text in enumerate(abstracts))
+    rows = (
+        {"feed": "pmc", "paper_id": f"{n:03}", "abstract": text} for n, text in enumerate(abstracts)
+    )
     articles = frame(spark, typed("string", ["feed", "paper_id", "abstract"]), rows)
     return sorted(rows_of(topics.article_themes(articles, themes)), key=lambda row: row["paper_id"])
 
@@ -120,7 +125,8 @@ def test_planted_themes_are_recovered(spark):
 
 
 def test_abstracts_without_common_words_have_an_even_mix(spark):
-    assert [row["theme_mix"] for row in themes_of(spark, ["", "lonely"], themes=2)] == [[0.5, 0.5]] * 2
+    rows = themes_of(spark, ["", "lonely"], themes=2)
+    assert [row["theme_mix"] for row in rows] == [[0.5, 0.5]] * 2
 
 
 def test_every_sample_article_gets_a_mix_of_themes(spark, sample):

@@ -72,6 +72,8 @@ def test_days_meet_each_period_that_holds_them_once(spark):
 def test_without_keys(spark):
     rows, history = pairs(spark, [("a", 1), ("b", 2)]), pairs(spark, [("a", 5), ("a", 6), ("z", 0)])
     assert tuples(without_keys(rows, history, ["key"])) == [("b", 2)]
+    mostly_known = rows.union(pairs(spark, [("z", 3)]))
+    assert tuples(without_keys(mostly_known, history, ["key"])) == [("b", 2)]
 
 
 def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):

@@ -4,12 +4,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import paper, prevalence, study
+from tests.builders import download, paper, prevalence, study
+from tests.events import watch
 from tests.support import tuples
 from zonelake import catalog
 from zonelake.dashboard.tables import DerivedTables, PublishedTables
 from zonelake.dashboard.views import Dashboard
-from zonelake.exploitation import by_disorder, by_geography
+from zonelake.exploitation import by_disorder, by_geography, queries
 from zonelake.trusted import articles, datasets, statistics
 
 
@@ -24,8 +25,23 @@ def publish_articles(lake):
 
 
 def test_any_label_comes_back_as_it_went_in(lake, feed):
-    labels = ["grief/loss", "100% a%20b", "sleep+mood", "café", "x" * 300, "..", "007", "ocd", "ocd"]
-    article = {"file_path": "a.json", "pmc_id": "1", "abstract": "A", "disorders_found": [*labels, " "]}
+    labels = [
+        "grief/loss",
+        "100% a%20b",
+        "sleep+mood",
+        "café",
+        "x" * 300,
+        "..",
+        "007",
+        "ocd",
+        "ocd",
+    ]
+    article = {
+        "file_path": "a.json",
+        "pmc_id": "1",
+        "abstract": "A",
+        "disorders_found": [*labels, " "],
+    }
     feed("pmc_articles", article, {"file_path": "b.json", "pmc_id": "2", "abstract": "B"})
     published = tuples(publish_articles(lake), "paper_id", "disorder")
     assert published == [("1", None), *(("1", label) for label in sorted(labels)), ("2", None)]
@@ -66,14 +82,62 @@ def test_countries_are_summarised_per_file_and_year(lake, feed):
 
 
 def test_therapy_takes_its_year_from_the_period_and_its_continent_from_states(lake, feed):
-    row = {"source_file": "t", "state_name": "Georgia", "start_text": "1/1/1999", "end_text": "1/2/1999"}
-    feed("therapy_rows", row | {"period_text": "Dec 2020 - Jan 2021"}, row | {"period_text": "Week 3"})
+    row = {
+        "source_file": "t",
+        "state_name": "Georgia",
+        "start_text": "1/1/1999",
+        "end_text": "1/2/1999",
+    }
+    feed(
+        "therapy_rows",
+        row | {"period_text": "Dec 2020 - Jan 2021"},
+        row | {"period_text": "Week 3"},
+    )
     statistics.store_therapy(lake)
     by_geography.publish_therapy(lake)
     assert by_geography.publish_therapy(lake).count() == 1
     assert folders(lake, catalog.THERAPY_BY_GEOGRAPHY) == ["continent=North America/year=2020"]
 
 
+def test_csv_files_of_any_layout_pass_through_by_place_and_year(lake, feed):
+    feed(
+        "downloads",
+        download(
+            1, "a.csv", "Entity,State,End,Beds\nSpain, GEORGIA,13/1/2020,7\nSpain,Ohio,soon,8"
+        ),
+        download(2, "b.csv", "Year,Entity\n2001,Georgia\n2002"),
+        download(3, "c.csv", "Entity\nSpain"),
+    )
+    published = by_geography.publish_downloads(lake)
+    assert tuples(published, "continent", "year", "record_no", "place", "cells") == [
+        ("Asia", 2001, 1, "georgia", ["2001", "Georgia"]),
+        ("North America", 2020, 1, "georgia", ["Spain", " GEORGIA", "13/1/2020", "7"]),
+        ("Unknown", 2002, 2, None, ["2002"]),
+    ]
+    assert tuples(lake.table(catalog.SET_ASIDE).read(), "item") == [("3",)]
+
+
+def test_a_place_is_unmapped_unless_it_is_known_as_its_own_kind(spark, lake, feed):
+    atlantis = [prevalence("Atlantis", 2001), prevalence("ATLANTIS", 2001)]
+    feed("prevalence_rows", *atlantis, prevalence("Spain", 2001), prevalence(None, 2001))
+    period = {"start_text": "1/1/2020", "end_text": "1/2/2020"}
+    feed("therapy_rows", {"source_file": "t", "state_name": "Spain", **period})
+    assert tuples(queries.unmapped_places(spark, lake.source.folder)) == [
+        ("country", "atlantis", 2, 1),
+        ("state", "spain", 1, 1),
+    ]
+
+
+def test_the_list_of_disorders_comes_from_folders_not_rows(spark, lake, feed):
+    feed("disorder_terms", {"term": "Dépression", "canonical": "depression", "in_stream": False})
+    feed("scholar_papers", *(paper(str(number), "D%C3%89PRESSION") for number in range(500)))
+    lake.run_together(statistics.store_prevalence, datasets.store_tagged, publish_articles)
+    lake.run_together(by_disorder.publish_prevalence, by_disorder.publish_datasets)
+    listed = Dashboard(PublishedTables(lake)).available_disorders()
+    assert watch(spark, listed.collect).rows_scanned < 10
+    assert tuples(listed) == [("depression", 1)]
+
+
 @pytest.mark.parametrize("is_published", [True, False])
 def test_dashboard_answers_for_one_disorder(lake, feed, is_published):
     feed(
@@ -99,7 +163,10 @@ def test_dashboard_answers_for_one_disorder(lake, feed, is_published):
         ("parkinson", 2),
         ("substance abuse", 3),
     ]
-    assert tuples(dashboard.entity_options("anxiety")) == [("anxiety", "chad", 1), ("anxiety", "spain", 2)]
+    assert tuples(dashboard.entity_options("anxiety")) == [
+        ("anxiety", "chad", 1),
+        ("anxiety", "spain", 2),
+    ]
     trend = dashboard.prevalence_trend("substance abuse", "spain")
     assert tuples(trend, "point_no", "year", "percentage") == [
         (1, 2001, 1.0),

@@ -19,10 +19,14 @@ FIGURES = ["sampling_rate", "channel_count", "duration_sec"]
 INVALID = (None, None, None)
 
 
-def verdicts(spark, validate, extension: str, payloads: list[bytes], columns=FIGURES) -> list[tuple]:
+def verdicts(
+    spark, validate, extension: str, payloads: list[bytes], columns=FIGURES
+) -> list[tuple]:
     """The figures that a validator gives for each payload, in the order given."""
     files = [scan(f"{index:02}{extension}", payload) for index, payload in enumerate(payloads)]
-    rows = sorted(rows_of(validate(frame(spark, "scan_files", files))), key=lambda r: r["file_path"])
+    rows = sorted(
+        rows_of(validate(frame(spark, "scan_files", files))), key=lambda r: r["file_path"]
+    )
     assert all(row["is_valid"] == (row["error_msg"] is None) for row in rows)
     assert all(row["is_valid"] == (row[columns[0]] is not None) for row in rows)
     return [tuple(row[name] for name in columns) for row in rows]
@@ -30,7 +34,13 @@ def verdicts(spark, validate, extension: str, payloads: list[bytes], columns=FIG
 
 def test_edf_figures_and_faults(spark):
     good = [builders.edf(), builders.edf("2", "0.5", ("10", "50"))]
-    bad = [builders.edf(data_bytes=3_999), builders.edf("-1"), builders.edf("1.5"), b"", b"\xff" * 900]
+    bad = [
+        builders.edf(data_bytes=3_999),
+        builders.edf("-1"),
+        builders.edf("1.5"),
+        b"",
+        b"\xff" * 900,
+    ]
     bad += [builders.edf(seconds="0"), builders.edf(samples=()), builders.edf(samples=("5", "x"))]
     bad.append(builders.edf("99999999", "1", ("99999999",) * 2_000))
     expected = [(100.0, 2, 9.99), (100.0, 2, 0.99)] + [INVALID] * len(bad)
@@ -114,7 +124,11 @@ def test_only_the_mri_header_is_checked(spark):
         gzip.compress(header[:100]) + gzip.compress(header[100:]),
     ]
     bad = [header, b"", gzip.compress(header[:-1]), builders.nifti(magic=b"ni1\0")]
-    bad += [builders.nifti(shape=(4, 0)), builders.nifti(shape=()), gzip.compress(b"\1" + header[1:])]
+    bad += [
+        builders.nifti(shape=(4, 0)),
+        builders.nifti(shape=()),
+        gzip.compress(b"\1" + header[1:]),
+    ]
     expected = [([4, 5, 6],)] * len(good) + [(None,)] * len(bad)
     assert verdicts(spark, nifti.validate, ".nii.gz", good + bad, ["shape"]) == expected
 
@@ -127,7 +141,9 @@ def test_an_invalid_newest_scan_has_no_fallback(lake, feed):
         "d1/a_sub-02_20250101_000000": builders.nifti(),
         "d2/x_sub-01": builders.nifti(),
     }
-    feed("scan_files", *(scan(f"data/nii/{name}.nii.gz", content) for name, content in files.items()))
+    feed(
+        "scan_files", *(scan(f"data/nii/{name}.nii.gz", content) for name, content in files.items())
+    )
     feed("dataset_records", study("nii", "d1", "Study", modalities=[]), study("eeg", "d2", "Other"))
     inventory = inventories.store_mri_inventory(lake)
     assert tuples(inventory, "dataset", "subject_id", "dataset_name", "modality") == [
@@ -147,21 +163,32 @@ def kept(subjects) -> dict:
 
 
 def test_sample_mri_headers(spark, sample):
-    files = [row for row in sample_rows(sample, "scan_files") if row["file_path"].endswith(".nii.gz")]
-    expected = [{"file_path": row["file_path"], **brute_force.geometry(row["payload"])} for row in files]
-    assert_same_rows(rows_of(queries.validate_mri_headers(spark, sample).drop("error_msg")), expected)
+    files = [
+        row for row in sample_rows(sample, "scan_files") if row["file_path"].endswith(".nii.gz")
+    ]
+    expected = [
+        {"file_path": row["file_path"], **brute_force.geometry(row["payload"])} for row in files
+    ]
+    assert_same_rows(
+        rows_of(queries.validate_mri_headers(spark, sample).drop("error_msg")), expected
+    )
 
 
 def test_sample_mri_inventory(spark, sample, kept):
     records = sorted(sample_rows(sample, "dataset_records"), key=lambda row: row["file_path"])
-    studies = {row["dataset_id"]: row for row in records if row["file_path"].startswith("data/nii/")}
+    studies = {
+        row["dataset_id"]: row for row in records if row["file_path"].startswith("data/nii/")
+    }
     expected = []
     for (dataset, subject_id), file in kept.items():
         about = studies.get(dataset, {})
         expected.append(
             {"dataset": dataset, "subject_id": subject_id}
             | {name: value for name, value in file.items() if name != "is_valid"}
-            | {"metadata_date": about.get("created_text"), "dataset_name": about.get("dataset_name")}
+            | {
+                "metadata_date": about.get("created_text"),
+                "dataset_name": about.get("dataset_name"),
+            }
             | {"modality": (about.get("modalities") or [None])[0]}
             | {name: about.get(name) for name in ("study_design", "study_domain", "species")}
         )
@@ -193,7 +220,9 @@ def test_sample_geometry_check(spark, sample, kept):
 
 
 def test_sample_multimodal_cohort(spark, sample, kept):
-    tags = {(r["folder"], r["dataset_id"]): r["disorder"] for r in run_statement("tag_datasets", sample)}
+    tags = {
+        (r["folder"], r["dataset_id"]): r["disorder"] for r in run_statement("tag_datasets", sample)
+    }
     durations = defaultdict(list)
     for row in run_statement("eeg_inventory", sample):
         if row["is_valid"] and row["subject_id"]:

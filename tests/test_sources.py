@@ -8,7 +8,7 @@ import pytest
 
 from tests import builders
 from tests.builders import download
-from tests.support import frame, tuples
+from tests.support import frame, session_settings, tuples
 from zonelake import catalog
 from zonelake.scans import inventories
 from zonelake.schemas import RAW_TABLES
@@ -45,7 +45,9 @@ def test_csv_cells_are_taken_by_header_name(lake, feed):
         (1, " A,\nB ", None, "2001", None),
         (2, "C", "NA", "2003", "4"),
     ]
-    assert tuples(lake.table(catalog.SET_ASIDE).read(), "job", "item") == [("read_csv_by_header", "3")]
+    assert tuples(lake.table(catalog.SET_ASIDE).read(), "job", "item") == [
+        ("read_csv_by_header", "3")
+    ]
 
 
 def test_only_the_preferred_column_dates_a_file(spark):
@@ -70,7 +72,9 @@ def test_only_the_preferred_column_dates_a_file(spark):
 def test_invalid_documents_give_no_rows_and_are_quarantined(lake, feed):
     feed(
         "downloads",
-        download(1, "a.json", '\n[{"paperId": "a", "year": 2001}, 4, null, "{}", {"x": {"year": 1}}]'),
+        download(
+            1, "a.json", '\n[{"paperId": "a", "year": 2001}, 4, null, "{}", {"x": {"year": 1}}]'
+        ),
         download(2, "b.json", '{"paperId": "b", "year": "soon"}'),
         download(3, "c.json", '[{"paperId": "c"}, {"paperId"'),
         download(4, "d.json", '{"paperId": "d"} {"paperId": "e"}'),
@@ -83,7 +87,14 @@ def test_invalid_documents_give_no_rows_and_are_quarantined(lake, feed):
 
 
 def test_bad_lines_are_skipped_or_end_the_file(spark):
-    lines = [b'{"paperId": "a\xe2\x80\xa8"}\r', b" \t", b'{"paperId": "\xff"}', b"7", b"{} {}", b" {} "]
+    lines = [
+        b'{"paperId": "a\xe2\x80\xa8"}\r',
+        b" \t",
+        b'{"paperId": "\xff"}',
+        b"7",
+        b"{} {}",
+        b" {} ",
+    ]
     files = frame(spark, "downloads", [download(1, "a.jsonl", b"\n".join(lines))])
 
     def read(policy: str) -> list[tuple]:
@@ -109,21 +120,70 @@ def test_statistics_are_cleaned_from_a_folder_of_csv_files(file_lake):
     put(file_lake, "data/csv/t.csv", b"End,Start,Period,Therapy\n3/5/2020,3/4/2020,x,120\n")
     put(file_lake, "data/csv/broken.csv", b'Entity,Code,Year\n"open')
     put(file_lake, "data/csv/notes.txt", b"Entity,Code,Year\nChad,TCD,2003\n")
-    assert tuples(statistics.store_prevalence(file_lake), "source_file", "entity", "unemployment") == [
+    cleaned = statistics.store_prevalence(file_lake)
+    assert tuples(cleaned, "source_file", "entity", "unemployment") == [
         ("data/csv/a b.csv", "spain", None),
         ("data/csv/c.csv", "peru", 4.0),
     ]
     assert tuples(statistics.store_therapy(file_lake), "therapy") == [(100.0,)]
-    assert tuples(file_lake.source.damaged_files()) == [("data/csv/broken.csv", "a quote is left open")]
+    assert tuples(file_lake.source.damaged_files()) == [
+        ("data/csv/broken.csv", "a quote is left open")
+    ]
+
+
+def test_large_csv_files_are_read_like_small_ones(file_lake):
+    files = {
+        "plain": b"\xef\xbb\xbfEntity,Code,Year\r\n\r\n A ,NA,2001\r\nEntity,Code,Year\r\n#B\r\n",
+        "quoted": b'\n"Year",Note,Code,Entity,Year\n2002,5" disk,"","C, ""D""\\",1999',
+        "line break": b'Entity,Code,Year\n"E\nF,f,2003\nG",g,2004\n',
+        "therapy": b"End,Start,Period\n3/5/2020,3/4/2020,x\n",
+        "ragged": b"Entity,Code,Year\nH,h,2005\nI,i,2006,extra\n",
+        "bad bytes": b"Entity,Code,Year\nJ,j,2007\n\xff,k,2008\n",
+        "open quote": b'Entity,Code,Year\nL,l,2009\n"M',
+    }
+    for name, content in files.items():
+        put(file_lake, f"data/csv/{name}.csv", content)
+    whole, split = file_lake.source, replace(file_lake.source, split_bytes=1)
+    for feed, count in {"prevalence_rows": 5, "therapy_rows": 1}.items():
+        expected = tuples(whole.read(feed))
+        assert len(expected) == count
+        assert tuples(split.read(feed)) == expected
+    assert tuples(split.damaged_files()) == tuples(whole.damaged_files())
+
+
+def test_a_large_csv_file_is_never_held_as_one_value(file_lake):
+    records = "".join(f"place {year},,{year}\n" for year in range(5_000))
+    put(file_lake, "data/csv/large.csv", f"Entity,Code,Year\n{records}".encode())
+    put(file_lake, "data/csv/small.csv", b"Year,Code,Entity\n5000,,other\n")
+    limits = {
+        "spark.sql.sources.binaryFile.maxLength": "10000",
+        "spark.sql.files.maxPartitionBytes": "10000",
+    }
+    with session_settings(file_lake.spark, limits):
+        rows = replace(file_lake.source, split_bytes=10_000).read("prevalence_rows")
+        assert tuples(rows, "year_text") == sorted((str(year),) for year in range(5_001))
 
 
 def test_articles_are_cleaned_from_folders_of_json_files(file_lake):
-    nested = {"PMC_ID": "1", "Title": {"z": "A", "b": "B"}, "Abstract": ["C", {"i": "D"}], "Year": "2020"}
-    put(file_lake, "data/json/pmc/pmc_1_20250101_000000.json", nested | {"Disorders Found": ["x", "y"]})
+    nested = {
+        "PMC_ID": "1",
+        "Title": {"z": "A", "b": "B"},
+        "Abstract": ["C", {"i": "D"}],
+        "Year": "2020",
+    }
+    put(
+        file_lake,
+        "data/json/pmc/pmc_1_20250101_000000.json",
+        nested | {"Disorders Found": ["x", "y"]},
+    )
     put(file_lake, "data/json/pmc/pmc_2_20250101_000000.json", {"PMC_ID": "2", "Abstract": "Plain"})
     put(file_lake, "data/json/pmc/pmc_3_20250101_000000.json", b'{"PMC_ID": "3", "Abs')
     hits = [{"paperId": "p", "abstract": "E", "publicationDate": "2024-03-09"}, {"paperId": "q"}]
-    put(file_lake, "data/json/semantic_scholar/semantic_scholar_a b+c%2520d_20250101_000000.json", hits)
+    put(
+        file_lake,
+        "data/json/semantic_scholar/semantic_scholar_a b+c%2520d_20250101_000000.json",
+        hits,
+    )
 
     assert tuples(articles.store_pmc(file_lake)) == [
         ("1", "a b", "c d", 2020, "x, y"),
@@ -142,9 +202,14 @@ def test_inventories_are_built_from_dataset_folders(file_lake):
     put(file_lake, "data/nii/ds000002/x_sub-02_20250202_000000.nii.gz", b"")
 
     eeg = inventories.store_eeg_inventory(file_lake)
-    assert tuples(eeg, "subject_id", "is_valid", "modality") == [("01", True, "EEG"), ("02", False, "EEG")]
+    assert tuples(eeg, "subject_id", "is_valid", "modality") == [
+        ("01", True, "EEG"),
+        ("02", False, "EEG"),
+    ]
     assert tuples(inventories.store_mri_inventory(file_lake), "subject_id") == [("01",)]
-    assert tuples(datasets.store_tagged(file_lake), "dataset_id", "disorder") == [("ds000001", "ptsd")]
+    assert tuples(datasets.store_tagged(file_lake), "dataset_id", "disorder") == [
+        ("ds000001", "ptsd")
+    ]
 
 
 def test_scans_are_streamed_from_dataset_folders(file_lake):
@@ -152,4 +217,6 @@ def test_scans_are_streamed_from_dataset_folders(file_lake):
         put(file_lake, f"data/nii/d/x_sub-01_{stamp}_000000.nii.gz", content)
         track_scans(file_lake).awaitTermination()
     states = file_lake.versioned(catalog.SCAN_STATES).read()
-    assert tuples(states, "file_stamp", "is_valid", "version_count") == [("20250202_000000", False, 2)]
+    assert tuples(states, "file_stamp", "is_valid", "version_count") == [
+        ("20250202_000000", False, 2)
+    ]

@@ -1,25 +1,69 @@
 """Every query that has a SQL statement returns what DuckDB computes from that statement."""
 
-import importlib
-from pathlib import Path
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-import zonelake
-from tests.support import assert_same_rows, rows_of, run_statement
+from tests.odd_rows import LOOKUPS, write_odd_copy
+from tests.support import add_rows, assert_same_rows, rows_of, run_statement, sample_rows
+from zonelake import statements
+from zonelake.queries import QUERIES
+from zonelake.schemas import RAW_TABLES
 
+STATED = [name for name in QUERIES if name in statements.names()]
 
-def stated_queries() -> list:
-    found = []
-    for path in sorted(Path(zonelake.__file__).parent.glob("*/sql/*.sql")):
-        queries = importlib.import_module(f"zonelake.{path.parts[-3]}.queries")
-        if hasattr(queries, path.stem):
-            found.append(getattr(queries, path.stem))
-    return found
+# The reports that have their lines even without any data.
+FIXED_LINES = {"cleaning_row_counts": 5, "daily_lake_refresh": 19, "suicide_rate_regression": 9}
 
 
-@pytest.mark.parametrize("query", stated_queries(), ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, sample, query):
-    expected = run_statement(query.__name__, sample)
+def failures(check: Callable[[str], None], names: Iterable[str]) -> dict[str, BaseException]:
+    """Check several queries side by side, since none of them keeps the session busy."""
+    with ThreadPoolExecutor(4) as threads:
+        runs = {name: threads.submit(check, name) for name in names}
+    return {name: run.exception() for name, run in runs.items() if run.exception()}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample) -> Iterator[dict[str, Future]]:
+    """The rows of the queries whose tests are selected, computed side by side."""
+
+    def compute(name: str) -> list[dict]:
+        return rows_of(QUERIES[name](spark, sample))
+
+    tests = (test for test in request.session.items if "sample_results" in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    threads = ThreadPoolExecutor(4)
+    yield {name: threads.submit(compute, name) for name in names}
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(sample, sample_results, name):
+    expected = run_statement(name, sample)
     assert expected
-    assert_same_rows(rows_of(query(spark, sample)), expected)
+    assert_same_rows(sample_results[name].result(), expected)
+
+
+def test_every_query_copes_with_odd_rows(spark, sample, tmp_path):
+    write_odd_copy(sample, tmp_path)
+
+    def check(name: str) -> None:
+        rows = rows_of(QUERIES[name](spark, str(tmp_path)))
+        assert rows
+        if name in STATED:
+            assert_same_rows(rows, run_statement(name, tmp_path))
+
+    assert failures(check, QUERIES) == {}
+
+
+def test_every_query_copes_with_empty_feeds(spark, sample, tmp_path):
+    for table in RAW_TABLES:
+        add_rows(tmp_path, table, sample_rows(sample, table) if table in LOOKUPS else [])
+    disorders = {row["canonical"] for row in sample_rows(sample, "disorder_terms")}
+    lines = FIXED_LINES | {"disorder_evidence_profile": len(disorders)}
+
+    def check(name: str) -> None:
+        assert len(rows_of(QUERIES[name](spark, str(tmp_path)))) == lines.get(name, 0)
+
+    assert failures(check, QUERIES) == {}

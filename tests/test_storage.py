@@ -31,12 +31,13 @@ def test_awkward_values_survive_writing_and_reading(spark, folder, file_format):
     texts = [None, "", " padded ", 'a,"b"', '"', "back\\slash\\", "two\nlines", "cr\r\nlf", "end\r"]
     texts += ["#hash", "null", "NULL", "NaN", "é\U0001f642", "\ufeffmark", "\t", '""']
     labels = ["a b", "x/y", "100% sure", "a%20b", "c+d", "k=v", "007", None]
+    days = [None, date(2020, 3, 4), date(1500, 1, 1)]
     columns = {"text": "string", "number": "double", "day": "date", "label": "string"}
     rows = [
         {
             "text": text,
             "number": [None, 0.1 + 0.2, 1e-300][index % 3],
-            "day": [None, date(2020, 3, 4), date(1500, 1, 1)][index % 3 if file_format == "csv" else 1],
+            "day": days[index % 3 if file_format == "csv" else 1],
             "label": labels[index % len(labels)],
         }
         for index, text in enumerate(texts)

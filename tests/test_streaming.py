@@ -10,11 +10,13 @@ import pytest
 
 from tests import builders
 from tests.builders import message, post, scan
-from tests.support import NOON, assert_same_rows, rows_of, sample_rows, tuples
+from tests.support import NOON, assert_same_rows, rows_of, sample_rows, session_settings, tuples
 from zonelake import catalog
 from zonelake.schemas import POST_FIELDS
+from zonelake.session import CLUSTER_DEFAULTS
 from zonelake.sources.tables import TableSource
 from zonelake.streaming import delivery, mentions, queries, scans, sessions, snapshots
+from zonelake.streaming.messages import decode
 from zonelake.streaming.topics import LATEST, FolderTopic, from_kafka_records
 
 DAY = 86_400
@@ -60,13 +62,22 @@ def test_sample_messages_hold_exactly_the_posts(spark, sample):
     for row in published:
         decoded = json.loads(row.pop("message"))
         assert {"post_id": decoded.pop("id"), **decoded} == row
-    posts = [{name: row[name] for name in POST_FIELDS} for row in sample_rows(sample, "forum_posts")]
+    posts = [
+        {name: row[name] for name in POST_FIELDS} for row in sample_rows(sample, "forum_posts")
+    ]
     signed = [row | {"author": "None"} if row["author"] is None else row for row in posts]
     assert_same_rows(published, signed)
 
 
 def test_the_archive_stores_each_message_once(lake, topic, run_with_stops):
-    others = [None, b'{"id": 7}', b'{"id": "a"} x', b'[{"id": "a"}]', b'{"id": "\xff"}', b'{"id": "a"']
+    others = [
+        None,
+        b'{"id": 7}',
+        b'{"id": "a"} x',
+        b'[{"id": "a"}]',
+        b'{"id": "\xff"}',
+        b'{"id": "a"',
+    ]
     run_with_stops(
         lambda: delivery.archive_posts(lake, topic),
         "topic_messages",
@@ -77,7 +88,8 @@ def test_the_archive_stores_each_message_once(lake, topic, run_with_stops):
         (10, 5.0, NOON.date()),
         (11, None, NOON.date()),
     ]
-    assert tuples(delivery.quarantined_messages(lake), "message_id", "payload") == list(enumerate(others))
+    quarantined = delivery.quarantined_messages(lake)
+    assert tuples(quarantined, "message_id", "payload") == list(enumerate(others))
 
 
 def test_health_figures_add_up_across_stops(lake, topic, run_with_stops):
@@ -86,7 +98,10 @@ def test_health_figures_add_up_across_stops(lake, topic, run_with_stops):
         lambda: delivery.report_health(lake, topic),
         "topic_messages",
         [message(1, {"id": "a", "created_utc": 3_600}, arrival), message(2, b"x", arrival)],
-        [message(3, {"id": "a", "created_utc": 3_599.5}, arrival), message(4, {"id": "a", "created_utc": "1"})],
+        [
+            message(3, {"id": "a", "created_utc": 3_599.5}, arrival),
+            message(4, {"id": "a", "created_utc": "1"}),
+        ],
     )
     assert tuples(lake.versioned(catalog.TOPIC_HEALTH).read()) == [
         (date(1970, 1, 1), 3, 1, 1, 3_600.5),
@@ -101,7 +116,10 @@ def test_totals_survive_stops_and_replays(lake, topic, run_with_stops):
         [message(1, {"id": "a", "title": "PTSD and anxiety"}), message(2, b"anxiety")],
         [message(3, {"id": "a", "title": "Agoraphobia, mental", "selftext": "Health, Parkinson"})],
     )
-    assert tuples(lake.versioned(catalog.MENTION_TOTALS).read()) == [("anxiety", 2), ("mental health", 1)]
+    assert tuples(lake.versioned(catalog.MENTION_TOTALS).read()) == [
+        ("anxiety", 2),
+        ("mental health", 1),
+    ]
 
 
 def test_a_counter_that_starts_at_the_latest_message_skips_the_backlog(lake, topic, feed):
@@ -124,15 +142,29 @@ def test_a_running_counter_serves_a_polling_reader(lake, topic, feed):
     assert seen == [("anxiety", 1), ("depression", 1)]
 
 
-def test_repeats_are_recognised_across_batches(lake, topic, run_with_stops):
+@pytest.fixture(params=[{}, CLUSTER_DEFAULTS], ids=["state on the heap", "state in RocksDB"])
+def either_state_store(spark, request):
+    with session_settings(spark, request.param):
+        yield
+
+
+def test_repeats_are_recognised_across_batches(lake, topic, run_with_stops, either_state_store):
     def delivered(number: int, post_id: str, title: str) -> dict:
         return message(number, {"id": post_id, "title": title})
 
     run_with_stops(
         lambda: mentions.count_distinct_posts(lake, topic),
         "topic_messages",
-        [delivered(1, "a", "anxiety"), delivered(2, "a", "anxiety"), delivered(3, "c", "addiction")],
-        [delivered(4, "a", "ptsd, depression"), delivered(5, "b", "anxiety"), delivered(6, "c", "")],
+        [
+            delivered(1, "a", "anxiety"),
+            delivered(2, "a", "anxiety"),
+            delivered(3, "c", "addiction"),
+        ],
+        [
+            delivered(4, "a", "ptsd, depression"),
+            delivered(5, "b", "anxiety"),
+            delivered(6, "c", ""),
+        ],
     )
     assert tuples(lake.versioned(catalog.DISTINCT_POST_TOTALS).read()) == [
         ("anxiety", 2, 2),
@@ -154,7 +186,8 @@ def test_a_backlog_is_taken_in_several_batches(lake, feed):
 def test_the_mention_feed_repeats_only_repeated_posts(lake, run_with_stops):
     batch = [post("a", "PTSD", selftext="phobia"), post("b", "mental  health")]
     run_with_stops(lambda: mentions.tag_mentions(lake), "forum_posts", batch, batch)
-    assert tuples(lake.table(catalog.MENTION_FEED).read()) == [("a", NOON, "anxiety", ["phobia", "ptsd"])] * 2
+    stored = lake.table(catalog.MENTION_FEED).read()
+    assert tuples(stored) == [("a", NOON, "anxiety", ["phobia", "ptsd"])] * 2
 
 
 def test_late_posts_correct_past_hours(lake, run_with_stops):
@@ -220,14 +253,42 @@ def test_an_older_scan_that_lands_later_is_only_counted(lake, run_with_stops):
 
 def test_taking_a_snapshot_again_replaces_only_its_date(lake, feed):
     first, third = datetime(2025, 1, 1), datetime(2025, 1, 3)
-    feed("topic_messages", message(1, {"id": "a", "title": "anxiety"}, first), message(2, None, third))
-    assert tuples(snapshots.store_snapshots(lake)) == [(day.date(), "anxiety", 1) for day in (first, third)]
+    feed(
+        "topic_messages",
+        message(1, {"id": "a", "title": "anxiety"}, first),
+        message(2, None, third),
+    )
+    assert tuples(snapshots.store_snapshots(lake)) == [
+        (day.date(), "anxiety", 1) for day in (first, third)
+    ]
     feed("topic_messages", message(3, {"id": "a", "title": "anxiety"}, first))
     assert tuples(snapshots.store_snapshots(lake, third.date()), "mention_count") == [(1,), (2,)]
 
 
+def test_snapshots_decode_only_the_days_that_changed(lake, feed, monkeypatch):
+    def arrive(number: int, day: int) -> None:
+        content = {"id": "a", "title": "anxiety"}
+        feed("topic_messages", message(number, content, datetime(2025, 1, day)))
+
+    def spy(messages):
+        decoded.extend(tuples(messages, "message_id"))
+        return decode(messages)
+
+    decoded = []
+    arrive(1, day=1)
+    arrive(2, day=2)
+    snapshots.store_snapshots(lake)
+    monkeypatch.setattr(snapshots, "decode", spy)
+    arrive(3, day=2)
+    arrive(4, day=5)
+    for _ in range(2):
+        assert tuples(snapshots.store_snapshots(lake), "mention_count") == [(1,), (3,), (4,)]
+        assert decoded == [(2,), (3,), (4,)]
+
+
 def test_kafka_records_become_messages(spark):
     records = spark.sql(
-        "SELECT 1 AS `partition`, 5L AS `offset`, timestamp_seconds(60) AS `timestamp`, X'7B' AS value"
+        "SELECT 1 AS `partition`, 5L AS `offset`, "
+        "timestamp_seconds(60) AS `timestamp`, X'7B' AS value"
     )
     assert tuples(from_kafka_records(records)) == [(2**48 + 5, datetime(1970, 1, 1, 0, 1), b"{")]

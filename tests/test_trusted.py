@@ -1,3 +1,5 @@
+"""Trusted-zone jobs. All rows and files here, the deliberately broken ones too, are made up."""
+
 from datetime import date, datetime
 from itertools import permutations
 from pathlib import Path
@@ -28,8 +30,15 @@ def test_prevalence_repeats_go_before_normalising(spark):
 
 
 def test_therapy_is_stored_by_source_file_with_day_first_dates(lake, feed):
-    periods = [("a.csv", "3/4/2020", "2020-3-4"), ("a.csv", "3/4/2020", "3/3/2020"), ("b.csv", "x", None)]
-    feed("therapy_rows", *(dict(zip(["source_file", "start_text", "end_text"], row)) for row in periods))
+    periods = [
+        ("a.csv", "3/4/2020", "2020-3-4"),
+        ("a.csv", "3/4/2020", "3/3/2020"),
+        ("b.csv", "x", None),
+    ]
+    feed(
+        "therapy_rows",
+        *(dict(zip(["source_file", "start_text", "end_text"], row)) for row in periods),
+    )
     assert tuples(statistics.store_therapy(lake), "start_date") == [(date(2020, 3, 4),)]
     [file] = Path(lake.table(catalog.THERAPY).folder.uri).glob("*/*.csv")
     assert file.parent.name == "source=a.csv"
@@ -74,7 +83,11 @@ def test_the_newest_usable_article_record_wins(lake, feed, caplog):
 
 
 def test_ties_between_hits_go_to_the_greatest_raw_text(spark):
-    rows = [paper("p", abstract="Zebra"), paper("p", abstract="apple"), paper("p", abstract="apple", title="T")]
+    rows = [
+        paper("p", abstract="Zebra"),
+        paper("p", abstract="apple"),
+        paper("p", abstract="apple", title="T"),
+    ]
     cleaned = articles.clean_scholar(frame(spark, "scholar_papers", rows))
     assert tuples(cleaned, "title", "abstract", "disorders") == [("t", "apple", "anxiety")]
 
@@ -114,7 +127,11 @@ def test_tagging_replaces_only_the_datasets_in_its_result(lake, feed):
 def test_paper_merges_ignore_order_and_repetition(spark, lake, order):
     batches = [
         [paper("p", "OCD", "20250202_000000", title="New"), paper("q", "")],
-        [paper(" p", "panic%20disorder", title="Old"), paper("p", "ocd"), paper("p", "x", abstract=None)],
+        [
+            paper(" p", "panic%20disorder", title="Old"),
+            paper("p", "ocd"),
+            paper("p", "x", abstract=None),
+        ],
     ]
     for index in (*order, order[0]):
         merges.merge_papers(lake, frame(spark, "scholar_papers", batches[index]))
@@ -143,6 +160,29 @@ def test_a_stopped_merge_leaves_the_table_whole_and_can_be_repeated(spark, lake,
     assert current() == [("a", 3.0, None, 2), ("b", None, 1.0, 1)]
 
 
+def test_overlapping_batches_count_each_release_once(lake, feed):
+    table = lake.versioned(catalog.CURRENT_PREVALENCE)
+    feed("prevalence_rows", prevalence("A", 2000, "20250202", unemployment=2))
+    merges.merge_release_feed(lake)
+    feed("prevalence_rows", prevalence("A", 2000, unemployment=1), prevalence("B", 2000))
+    for _ in range(2):
+        merged = merges.merge_release_feed(lake)
+        columns = ["entity", "unemployment", "release_count"]
+        assert tuples(merged, *columns) == [("a", 2.0, 2), ("b", None, 1)]
+        assert table.last_version() == 1
+
+
+def test_a_stopped_batch_is_not_taken_for_merged_after_another_one(spark, lake, monkeypatch):
+    releases = ("20250101", "20250202")
+    first, second = (frame(spark, "prevalence_rows", [prevalence("A", 2000, r)]) for r in releases)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(VersionedTable, "upsert", None)
+        merges.merge_releases(lake, first)
+    merges.merge_releases(lake, second)
+    merges.merge_releases(lake, first)
+    assert tuples(lake.versioned(catalog.CURRENT_PREVALENCE).read(), "release_count") == [(2,)]
+
+
 def test_compaction_keeps_the_last_delivery(lake, feed):
     later = datetime(2025, 4, 2)
     rows = [post("p", "First"), post("p", "First"), post("p", None, received_at=later)]

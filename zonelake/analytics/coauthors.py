@@ -22,8 +22,10 @@ def teams(papers: DataFrame) -> DataFrame:
 
 def groups(papers: DataFrame) -> DataFrame:
     """Each author's community: everyone reachable through a chain of shared papers."""
-    members = materialize(teams(papers)).select(
-        F.get("team", 0).alias("first_author"), F.explode("team").alias("author"), "paper_count"
+    members = (
+        materialize(teams(papers))
+        .withColumn("first_author", F.get("team", 0))
+        .select("first_author", F.explode("team").alias("author"), "paper_count")
     )
     # One link per member, to the team's first name, connects the team as well as all its pairs do.
     components = connected_components(members.select("author", "first_author"))
@@ -61,40 +63,41 @@ def _direct_links(small_teams: DataFrame) -> DataFrame:
     )
 
 
-def _hops_through_circles(authors: DataFrame, direct: DataFrame, large: DataFrame) -> list[DataFrame]:
+def _hops_through_circles(
+    authors: DataFrame, direct: DataFrame, large: DataFrame
+) -> list[DataFrame]:
     """Three hops that reach each co-author once without listing the pairs of a large team.
 
     Authors who are on exactly the same large teams form a circle. A value goes from an author to
     their circle, on to each circle that shares a team with it, and down to that circle's members.
     The author's own value comes back this way too, and is taken off again.
     """
-    seats = large.withColumn("team_id", F.md5(F.array_join("team", ","))).select(
-        "team_id", F.explode("team").alias("author")
-    )
+    circles, touching = _circles(large)
+    # Links from small teams are kept only where no large team joins the two authors already.
+    only_direct = direct
+    for end in ("source", "target"):
+        only_direct = only_direct.join(circles.toDF(end, f"{end}_circle"), end, "left")
+        only_direct = only_direct.withColumn(f"{end}_circle", F.coalesce(f"{end}_circle", end))
+    only_direct = only_direct.join(touching, touching.columns, "left_anti").select(direct.columns)
+
+    stay = _links(authors, "node", "node")
+    up, down = _links(circles, "author", "circle"), _links(circles, "circle", "author")
+    across = _links(touching, "source_circle", "target_circle")
+    minus_own = _links(circles, "author", "author", weight=-1)
+    return [stay.union(up), stay.union(across), only_direct.union(down).union(minus_own)]
+
+
+def _circles(large: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `circle` of each `author` on a large team, and the circles that share such a team."""
+    named = large.withColumn("team_id", F.md5(F.array_join("team", ",")))
+    seats = named.select("team_id", F.explode("team").alias("author"))
     # A circle is named by a 128-bit digest of its teams. The comma keeps it apart from any author.
     digests = (F.bit_xor(F.xxhash64("team_id", F.lit(seed))) for seed in (1, 2))
     circles = materialize(seats.groupBy("author").agg(F.concat_ws(",", *digests).alias("circle")))
-    on_team = seats.join(circles, "author").select("team_id", "circle").distinct()
-    touching = materialize(
-        on_team.withColumnRenamed("circle", "source_circle")
-        .join(on_team.withColumnRenamed("circle", "target_circle"), "team_id")
-        .drop("team_id")
-        .distinct()
-    )
-    only_direct = (
-        direct.join(circles.toDF("source", "source_circle"), "source", "left")
-        .join(circles.toDF("target", "target_circle"), "target", "left")
-        .withColumns({f"{end}_circle": F.coalesce(f"{end}_circle", end) for end in ("source", "target")})
-        .join(touching, ["source_circle", "target_circle"], "left_anti")
-        .select("source", "target", "weight")
-    )
+    on_team = materialize(seats.join(circles, "author").select("team_id", "circle").distinct())
+    sources, targets = (on_team.toDF("team_id", f"{end}_circle") for end in ("source", "target"))
+    return circles, materialize(sources.join(targets, "team_id").drop("team_id").distinct())
 
-    def links(rows: DataFrame, source: str, target: str, weight: int = 1) -> DataFrame:
-        return rows.selectExpr(f"{source} AS source", f"{target} AS target", f"{weight} AS weight")
 
-    wait = links(authors, "node", "node")
-    return [
-        wait.union(links(circles, "author", "circle")),
-        wait.union(links(touching, "source_circle", "target_circle")),
-        only_direct.union(links(circles, "circle", "author")).union(links(circles, "author", "author", -1)),
-    ]
+def _links(rows: DataFrame, source: str, target: str, weight: int = 1) -> DataFrame:
+    return rows.selectExpr(f"{source} AS source", f"{target} AS target", f"{weight} AS weight")

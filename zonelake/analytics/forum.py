@@ -36,7 +36,8 @@ def mentions(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def mention_totals(posts: DataFrame, vocabulary: Vocabulary, *by: Column) -> DataFrame:
     """The `mention_count` of each disorder, overall or by further properties of the posts."""
-    return mentions(posts, vocabulary).groupBy(*by, "disorder").agg(F.count("*").alias("mention_count"))
+    groups = mentions(posts, vocabulary).groupBy(*by, "disorder")
+    return groups.agg(F.count("*").alias("mention_count"))
 
 
 def daily_mentions(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -46,7 +47,8 @@ def daily_mentions(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def spikes(daily: DataFrame, min_mentions: int = 5, factor: int = 2) -> DataFrame:
     """Days with at least `factor` times the daily mean of a disorder's preceding week."""
-    week_before = Window.partitionBy("disorder").orderBy(F.unix_date("post_date")).rangeBetween(-7, -1)
+    by_day = Window.partitionBy("disorder").orderBy(F.unix_date("post_date"))
+    week_before = by_day.rangeBetween(-7, -1)
     today, earlier = F.col("mention_count"), F.col("week_before_count")
     return (
         daily.where("post_date IS NOT NULL")
@@ -90,12 +92,13 @@ def distinct_authors(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             F.theta_sketch_agg(F.xxhash64("author"), _SKETCH_BITS).alias("authors"),
         )
     )
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("authors", _SKETCH_BITS))
     return (
         monthly.withColumn("month_label", F.explode(F.array("month_label", F.lit("All"))))
         .groupBy("disorder", "month_label")
         .agg(
             F.sum("mention_count").alias("mention_count"),
-            F.theta_sketch_estimate(F.theta_union_agg("authors", _SKETCH_BITS)).alias("author_estimate"),
+            estimate.alias("author_estimate"),
         )
     )
 
@@ -112,11 +115,15 @@ def frequent_authors(posts: DataFrame, share: float = 0.005, error: float = 0.00
     partial = (
         posts.where("author IS NOT NULL")
         .groupBy(F.shiftright(F.spark_partition_id(), 8))
-        .agg(F.expr(f"approx_top_k_accumulate(author, {counters}) AS sketch"), F.count("*").alias("n"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(author, {counters}) AS sketch"),
+            F.count("*").alias("n"),
+        )
     )
     # Grouping by a constant gives no row for no input; there would be no sketch to merge.
     merged = partial.groupBy(F.lit("all posts")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("n").alias("total_posts")
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+        F.sum("n").alias("total_posts"),
     )
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates}))", "total_posts")

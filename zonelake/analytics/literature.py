@@ -12,6 +12,8 @@ from zonelake.vocabulary import Vocabulary
 # Cleaned titles that only say that an article has none.
 _NO_TITLES = ["", "no title", "no title available"]
 
+_SHARD = ["title", "pmc_when", "scholar_when", "shard"]
+
 
 def vocabulary_tags(articles: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The disorders found in each article's text, and whether its labels already name them."""
@@ -72,24 +74,30 @@ def cross_feed_matches(
             "if(pmc_rows >= scholar_rows, 'pmc', 'scholar') AS longer_side",
         )
     )
-    shard = ["title", "pmc_when", "scholar_when", "shard"]
-    pairs = _in_shards(left, "pmc", cells, shard).join(_in_shards(right, "scholar", cells, shard), shard)
+    pairs = _in_shards(left, "pmc", cells).join(_in_shards(right, "scholar", cells), _SHARD)
     return pairs.select("pmc_paper_id", "scholar_paper_id", "title", "pmc_year", "scholar_year")
 
 
 def _titled(articles: DataFrame, feed: str) -> DataFrame:
     titled = articles.where(~F.col("title").isin(_NO_TITLES))
-    return materialize(titled.selectExpr(f"paper_id AS {feed}_paper_id", "title", f"year AS {feed}_year"))
+    return materialize(
+        titled.selectExpr(f"paper_id AS {feed}_paper_id", "title", f"year AS {feed}_year")
+    )
 
 
 def _title_counts(titled: DataFrame, feed: str) -> DataFrame:
     return titled.groupBy("title", f"{feed}_year").agg(F.count("*").alias(f"{feed}_rows"))
 
 
-def _in_shards(titled: DataFrame, feed: str, cells: DataFrame, shard: list[str]) -> DataFrame:
+def _in_shards(titled: DataFrame, feed: str, cells: DataFrame) -> DataFrame:
     """Each article in each cell that it belongs to: in one shard of it, or copied to all."""
     own_shard = F.array(F.pmod(F.xxhash64(f"{feed}_paper_id"), "shards"))
-    shards = F.when(F.col("longer_side") == feed, own_shard).otherwise(F.expr("sequence(0, shards - 1)"))
-    # Inside a struct, a null year equals a null year.
-    placed = titled.withColumn(f"{feed}_when", F.struct(f"{feed}_year")).join(cells, ["title", f"{feed}_when"])
-    return placed.withColumn("shard", F.explode(shards)).repartition(shuffle_width(titled), *shard)
+    every_shard = F.expr("sequence(0, shards - 1)")
+    shards = F.when(F.col("longer_side") == feed, own_shard).otherwise(every_shard)
+    return (
+        # Inside a struct, a null year equals a null year.
+        titled.withColumn(f"{feed}_when", F.struct(f"{feed}_year"))
+        .join(cells, ["title", f"{feed}_when"])
+        .withColumn("shard", F.explode(shards))
+        .repartition(shuffle_width(titled), *_SHARD)
+    )

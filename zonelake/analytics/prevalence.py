@@ -5,7 +5,7 @@ A window over one series therefore holds one row per year, whatever the size of
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonelake.exploitation.by_disorder import prevalence_by_disorder
@@ -28,7 +28,7 @@ def year_over_year(current: DataFrame, mean_years: int = 5) -> DataFrame:
     by_year = Window.partitionBy(SERIES).orderBy("position")
     year_before, recent = by_year.rangeBetween(-1, -1), by_year.rangeBetween(1 - mean_years, 0)
     return (
-        series_values(current)
+        series_values(current.repartition("entity"))
         .withColumn("position", F.col("year").cast("bigint"))
         .withColumns(
             {
@@ -44,7 +44,8 @@ def year_over_year(current: DataFrame, mean_years: int = 5) -> DataFrame:
 def top_entities(current: DataFrame, shown: int = 10) -> DataFrame:
     """The countries with the highest prevalence per disorder and year. Regions have no code."""
     values = series_values(current.where("entity_code IS NOT NULL"))
-    ranked = top_k(values, ["disorder", "year"], [F.desc("percentage"), "entity"], shown, "list_pos")
+    highest_first = [F.desc("percentage"), "entity"]
+    ranked = top_k(values, ["disorder", "year"], highest_first, shown, "list_pos")
     return ranked.select("disorder", "year", "list_pos", "entity", "percentage")
 
 
@@ -52,7 +53,7 @@ def fill_gaps(current: DataFrame) -> DataFrame:
     """Each series with its missing inner years filled in along a straight line."""
     by_year = Window.partitionBy(SERIES).orderBy("year")
     return (
-        series_values(current)
+        series_values(current.repartition("entity"))
         .withColumns(
             {
                 "years_to_next": F.lead("year").over(by_year) - F.col("year"),
@@ -115,13 +116,14 @@ def revision_history(prevalence: DataFrame) -> DataFrame:
     A figure is first reduced to one row per release, and that is all its window holds.
     """
     figure = ["entity", "year", "disorder"]
+    in_release_order = Window.partitionBy("entity", "year").orderBy(release_order())
     per_release = (
         prevalence.where("entity IS NOT NULL AND year IS NOT NULL")
         .groupBy("entity", "year", "source_file")
         .agg(*(F.max(column).alias(column) for column in DISORDER_COLUMNS))
-        .withColumn("release", F.struct(*release_order()))
+        .withColumn("release_no", F.row_number().over(in_release_order))
     )
-    by_release = Window.partitionBy(figure).orderBy("release")
+    by_release = Window.partitionBy(figure).orderBy("release_no")
     return (
         prevalence_by_disorder(per_release)
         .where("percentage IS NOT NULL")
@@ -139,10 +141,16 @@ def revision_history(prevalence: DataFrame) -> DataFrame:
 
 def quantiles(prevalence: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Estimate the 5th, 50th and 95th percentile per disorder and year over all releases."""
-    values = prevalence_by_disorder(prevalence).where("year IS NOT NULL AND percentage IS NOT NULL")
-    estimates = F.percentile_approx("percentage", [0.05, 0.5, 0.95], math.ceil(1 / rank_error))
+
+    def summary(column: str) -> Column:
+        estimates = F.percentile_approx(column, [0.05, 0.5, 0.95], math.ceil(1 / rank_error))
+        return F.struct(F.count(column).alias("value_count"), estimates.alias("at")).alias(column)
+
+    dated = prevalence.where("year IS NOT NULL")
+    years = dated.groupBy("year").agg(*map(summary, DISORDER_COLUMNS))
     return (
-        values.groupBy("disorder", "year")
-        .agg(F.count("*").alias("value_count"), estimates.alias("at"))
-        .selectExpr("disorder", "year", "value_count", "at[0] AS p05", "at[1] AS p50", "at[2] AS p95")
+        prevalence_by_disorder(years)
+        .select("disorder", "year", "percentage.*")
+        .where("value_count > 0")
+        .selectExpr("* EXCEPT (at)", "at[0] AS p05", "at[1] AS p50", "at[2] AS p95")
     )

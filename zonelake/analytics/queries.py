@@ -10,100 +10,146 @@ from zonelake.trusted.statistics import clean_prevalence, clean_therapy, prevale
 
 
 def prevalence_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How successive releases revised each prevalence figure."""
+    """List the successive values that releases gave each prevalence figure.
+
+    Each version names the release that brought it and the one that ended it, so a number that was
+    cited earlier can be traced.
+    """
     raw = TableSource(spark, data_dir).read("prevalence_rows")
     return prevalence.revision_history(prevalence_with_repeats(raw))
 
 
 def prevalence_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly change and five-year moving mean of each series."""
+    """Give each current figure its change since the year before and a five-year moving mean.
+
+    Both go by calendar year, so a gap in a series is not mistaken for a jump.
+    """
     return prevalence.year_over_year(_current_prevalence(spark, data_dir))
 
 
 def prevalence_top_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten countries with the highest prevalence of each disorder in each year."""
+    """Rank the ten countries with the highest prevalence of each disorder in each year.
+
+    Regions and districts, which have no country code, do not compete.
+    """
     return prevalence.top_entities(_current_prevalence(spark, data_dir))
 
 
 def continent_prevalence_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prevalence by continent and year, with subtotals."""
+    """Summarise each disorder by continent and year, with 'All' subtotals to drill down from."""
     places = TableSource(spark, data_dir).read("places")
     return prevalence.continent_rollup(_current_prevalence(spark, data_dir), places)
 
 
 def prevalence_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series with its missing years interpolated."""
+    """Complete each series for charting by interpolating its missing inner years.
+
+    Filled values are marked, and nothing is added before the first or after the last figure.
+    """
     return prevalence.fill_gaps(_current_prevalence(spark, data_dir))
 
 
 def prevalence_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely unemployment moves with each disorder and the suicide rate in each country."""
+    """For each entity, correlate unemployment with each disorder and with the suicide rate.
+
+    Series of fewer than three shared years say nothing and are left out.
+    """
     return prevalence.unemployment_correlations(_current_prevalence(spark, data_dir))
 
 
 def therapy_state_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly therapy and medication shares per state, weighted by period length."""
+    """Average the therapy and medication shares per state and year.
+
+    Periods differ in length and cross New Year, so each weighs by its days in the year.
+    """
     return therapy.state_year_summary(_therapy(spark, data_dir))
 
 
 def therapy_coverage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's periods merged into unbroken spans."""
+    """Merge each state's periods into unbroken spans, to show when nothing was measured."""
     return therapy.coverage_spans(_therapy(spark, data_dir))
 
 
 def mentions_during_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forum mentions beside the therapy share measured in the same period."""
+    """Set the forum mentions of each disorder beside the therapy share of the same period.
+
+    This lets online attention be compared with measured care. Where periods overlap, a post counts
+    in each.
+    """
     source = TableSource(spark, data_dir)
     daily = forum.daily_mentions(source.read("forum_posts"), source.vocabulary)
     return therapy.beside_mentions(_therapy(spark, data_dir), daily)
 
 
 def disorder_comentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Disorders that posts mention together."""
+    """Find the disorders that posts mention together.
+
+    A `lift` above 1 means that a pair occurs more often than it would by chance.
+    """
     source = TableSource(spark, data_dir)
     return forum.comentions(source.read("forum_posts"), source.vocabulary)
 
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of people who write about each disorder."""
+    """Estimate how many different people write about each disorder, per month and overall.
+
+    Beside the exact number of mentions, this tells broad interest from a few loud accounts.
+    """
     source = TableSource(spark, data_dir)
     return forum.distinct_authors(source.read("forum_posts"), source.vocabulary)
 
 
 def approx_frequent_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts, such as bots, that write at least half a percent of all posts."""
+    """Find the accounts, such as bots, that write at least half a percent of all signed posts.
+
+    They distort the mention counts. Estimates are within a thousandth of all posts.
+    """
     return forum.frequent_authors(TableSource(spark, data_dir).read("forum_posts"))
 
 
 def approx_prevalence_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated spread of each disorder's reported prevalence in each year."""
-    return prevalence.quantiles(clean_prevalence(TableSource(spark, data_dir).read("prevalence_rows")))
+    """Estimate the median and the 5th and 95th percentile of each disorder's figures per year.
+
+    They give the band against which one country's figure looks usual or not.
+    """
+    raw = TableSource(spark, data_dir).read("prevalence_rows")
+    return prevalence.quantiles(clean_prevalence(raw))
 
 
 def tag_articles_by_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The disorders named in each article's text, and those that its labels miss."""
+    """Search every trusted title and abstract for the whole disorder vocabulary.
+
+    Stored labels come from the search that found an article, so `already_labelled` being false
+    marks an article that the dashboard misses for that disorder.
+    """
     source = TableSource(spark, data_dir)
     return literature.vocabulary_tags(clean_feeds(source), source.vocabulary)
 
 
 def cross_feed_article_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Articles that both feeds carry under different IDs."""
+    """Link the articles that both feeds carry under different IDs, by title and year.
+
+    The dashboard counts each of these pairs twice.
+    """
     pmc = clean_pmc(TableSource(spark, data_dir).read("pmc_articles"))
     return literature.cross_feed_matches(pmc, _papers(spark, data_dir))
 
 
 def top_authors_per_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten researchers with the most papers on each disorder."""
+    """Rank the ten researchers with the most papers on each disorder, with their active years."""
     return literature.top_authors(_papers(spark, data_dir), TableSource(spark, data_dir).vocabulary)
 
 
 def coauthor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Research communities: authors connected through any chain of shared papers."""
+    """Give each author's research community: all who are linked by a chain of shared papers."""
     return coauthors.groups(_papers(spark, data_dir))
 
 
 def author_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each researcher is in the co-authorship network."""
+    """Score each researcher's place in the co-authorship network by PageRank.
+
+    Working with well-connected people counts; repeated papers with the same people do not.
+    """
     return coauthors.influence(_papers(spark, data_dir))
 
 

@@ -45,7 +45,10 @@ _STUDY_SUMMARY = typed(
     "string",
     ["metadata_date", "dataset_name", "modality", "study_design", "study_domain", "species"],
 )
-_TAGGED_STUDY = {**typed("string", ["folder", "dataset_id", "disorder", "record_id"]), **STUDY_FIELDS}
+_TAGGED_STUDY = {
+    **typed("string", ["folder", "dataset_id", "disorder", "record_id"]),
+    **STUDY_FIELDS,
+}
 
 # Landing zone. These tables only grow; `run_id` tells which run landed a row.
 
@@ -57,11 +60,13 @@ LANDED_OBJECTS = TableSpec(
         "download_id": "bigint",
         **typed("string", ["source_type", "object_key", "mime_type"]),
         "size_bytes": "bigint",
+        "url": "string",
+        "fetched_at": "timestamp_ntz",
         "payload": "binary",
         "run_id": "string",
     },
     partition_by=("source_type", "run_id"),
-    keys=("download_id", "object_key"),
+    keys=("download_id", "url", "fetched_at"),
 )
 LANDED_ARTICLES = TableSpec(
     LANDING,
@@ -390,7 +395,10 @@ MENTION_FEED = TableSpec(
 # Versioned: kept up to date by streams.
 
 MENTION_TOTALS = TableSpec(
-    EXPLOITATION, "live/mention_totals", "parquet", {"disorder": "string", "mention_count": "bigint"}
+    EXPLOITATION,
+    "live/mention_totals",
+    "parquet",
+    {"disorder": "string", "mention_count": "bigint"},
 )
 DISTINCT_POST_TOTALS = TableSpec(
     EXPLOITATION,

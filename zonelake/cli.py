@@ -1,20 +1,22 @@
-"""The command line: refresh a lake, run one of its jobs or streams, or look at a dashboard view."""
+"""Refresh a lake, run its jobs and streams, look at its dashboard, or query raw data."""
 
 import argparse
 import inspect
 import logging
+import textwrap
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import SparkSession
-
 from zonelake.dashboard.tables import PublishedTables
 from zonelake.dashboard.views import Dashboard
+from zonelake.exploitation.by_geography import publish_downloads
 from zonelake.lake import Lake
-from zonelake.landing.manifests import plan_missing_downloads
+from zonelake.landing.manifests import plan_companions, plan_missing_downloads
+from zonelake.landing.retries import plan_retries
 from zonelake.models.classifier import train_and_test
 from zonelake.plans import daily
+from zonelake.queries import QUERIES
 from zonelake.session import build_session
 from zonelake.sources.folders import FolderSource
 from zonelake.sources.tables import TableSource
@@ -25,6 +27,9 @@ from zonelake.trusted import datasets, merges, posts
 JOBS = {
     **{job.name: job.run for job in daily.jobs_of(daily.PATHS)},
     "resume_dataset_downloads": plan_missing_downloads,
+    "plan_companion_downloads": plan_companions,
+    "plan_request_retries": plan_retries,
+    "publish_csv_by_geography": publish_downloads,
     "refresh_changed_datasets": datasets.refresh_from_catalog,
     "upsert_scholar_papers": merges.merge_paper_feed,
     "upsert_prevalence_releases": merges.merge_release_feed,
@@ -53,26 +58,31 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("zonelake").setLevel(logging.INFO)
-    options.command(_open_lake(build_session(options.local), options), options)
+    options.command(options)
 
 
-def _open_lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
+def _open_lake(options: argparse.Namespace) -> Lake:
+    if not options.source or not (options.lake or options.zones):
+        raise SystemExit("zonelake: this command needs --source and either --lake or --zones")
     source_kind = FolderSource if options.landed_files else TableSource
-    source = source_kind(spark, options.source)
+    source = source_kind(build_session(options.local), options.source)
     return Lake(source, *options.zones) if options.zones else Lake.under(options.lake, source)
 
 
-def _refresh(lake: Lake, options: argparse.Namespace) -> None:
+def _refresh(options: argparse.Namespace) -> None:
+    lake = _open_lake(options)
     report = daily.refresh(lake.source, lake.landing, lake.trusted, lake.exploitation, options.date)
     report.show(len(JOBS), truncate=False)
 
 
-def _job(lake: Lake, options: argparse.Namespace) -> None:
+def _job(options: argparse.Namespace) -> None:
+    lake = _open_lake(options)
     lake = replace(lake, run_id=options.run_id or lake.run_id)
     print(f"{options.name}: {JOBS[options.name](lake).count()} rows (run {lake.run_id})")
 
 
-def _stream(lake: Lake, options: argparse.Namespace) -> None:
+def _stream(options: argparse.Namespace) -> None:
+    lake = _open_lake(options)
     stream = STREAMS[options.name]
     topic = None
     if options.kafka:
@@ -83,11 +93,27 @@ def _stream(lake: Lake, options: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
-def _show(lake: Lake, options: argparse.Namespace) -> None:
-    view = getattr(Dashboard(PublishedTables(lake)), options.view)
+def _show(options: argparse.Namespace) -> None:
+    view = getattr(Dashboard(PublishedTables(_open_lake(options))), options.view)
     _call(view, disorder=options.disorder, entity=options.entity).show(options.rows, truncate=80)
 
 
+def _query(options: argparse.Namespace) -> None:
+    if not options.source or options.landed_files or options.lake or options.zones:
+        raise SystemExit("zonelake: a query needs a --source of raw tables, and no lake")
+    result = QUERIES[options.name](build_session(options.local), options.source)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=80)
+
+
+def _describe(options: argparse.Namespace) -> None:
+    names = [options.name] if options.name else QUERIES
+    texts = (f"{name}\n{textwrap.indent(inspect.getdoc(QUERIES[name]), '    ')}" for name in names)
+    print("\n\n".join(texts))
+
+
 def _call(function: Callable, **arguments):
     """Call with the arguments that were given, refusing those that the function has no use for."""
     given = {name: value for name, value in arguments.items() if value is not None}
@@ -98,12 +124,12 @@ def _call(function: Callable, **arguments):
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="zonelake", description=__doc__)
-    parser.add_argument("--source", required=True, help="folder of the raw feeds")
+    parser.add_argument("--source", help="folder of the raw feeds")
     parser.add_argument(
         "--landed-files", action="store_true", help="read stored feeds from files in SOURCE/data"
     )
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
-    roots = parser.add_mutually_exclusive_group(required=True)
+    roots = parser.add_mutually_exclusive_group()
     roots.add_argument("--lake", metavar="ROOT", help="one root for all three zones")
     roots.add_argument("--zones", nargs=3, metavar=("LANDING", "TRUSTED", "EXPLOITATION"))
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -130,4 +156,14 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--entity")
     show.add_argument("--rows", type=int, default=50, help="how many rows to print")
     show.set_defaults(command=_show)
+
+    query = commands.add_parser("query", help="run a query on the raw feeds")
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the describe command")
+    query.add_argument("--output", help="write all rows to this new Parquet folder")
+    query.add_argument("--rows", type=int, default=50, help="how many rows to print otherwise")
+    query.set_defaults(command=_query)
+
+    describe = commands.add_parser("describe", help="say what one query, or each, does and why")
+    describe.add_argument("name", nargs="?", choices=QUERIES, metavar="NAME")
+    describe.set_defaults(command=_describe)
     return parser

@@ -10,65 +10,78 @@ from zonelake.dashboard.tables import DerivedTables, PublishedTables
 from zonelake.dashboard.views import Dashboard
 from zonelake.exploitation import by_disorder
 from zonelake.lake import Lake
+from zonelake.plans import rebuild
 from zonelake.sources.tables import TableSource
-from zonelake.trusted import articles, datasets, statistics
 
 
 def available_disorders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sorted list of disorders that have any published data."""
+    """List, in order, the disorders that have any published data: the dashboard's main menu."""
     return _published(spark, data_dir).available_disorders()
 
 
 def list_published_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels of all published tables and the disorders that they stand for."""
+    """List the labels of all published tables, with their rows and the disorder of each.
+
+    Rows under a label that stands for no disorder are stored but never shown, so such labels are
+    candidates for the vocabulary.
+    """
     return _published(spark, data_dir).published_labels()
 
 
 def read_disorder_partitions(
     spark: SparkSession, data_dir: str, disorder: str = "substance abuse"
 ) -> DataFrame:
-    """The published articles of one disorder, read from the folders of its labels alone."""
+    """Load the published articles of one disorder, opening only the folders of its labels."""
     lake = Lake.scratch(spark, data_dir)
-    lake.run_together(articles.store_pmc, articles.store_scholar)
-    by_disorder.publish_articles(lake)
+    rebuild.articles(lake)
     rows = by_disorder.read_articles(lake, lake.source.vocabulary.labels_of(disorder))
     return rows.selectExpr("disorder AS label", "feed", "paper_id", "title", "year")
 
 
 def entity_options(spark: SparkSession, data_dir: str, disorder: str | None = None) -> DataFrame:
-    """For each disorder, the sorted countries and regions that have statistics."""
+    """For each disorder, list the countries and regions that a user can pick a trend for."""
     return _derived(spark, data_dir).entity_options(disorder)
 
 
 def prevalence_trend(
     spark: SparkSession, data_dir: str, disorder: str | None = None, entity: str | None = None
 ) -> DataFrame:
-    """The yearly prevalence series of each disorder in each country."""
+    """The points of the chart of a disorder's prevalence in a country, numbered in drawing order.
+
+    Labels and releases are not added up, so a year may have several points. All series are returned
+    unless `disorder` or `entity` narrows them.
+    """
     return _derived(spark, data_dir).prevalence_trend(disorder, entity)
 
 
 def latest_articles(spark: SparkSession, data_dir: str, disorder: str | None = None) -> DataFrame:
-    """For each disorder, the number of articles and its five latest."""
+    """For each disorder, its number of articles and the five latest, with titles ready to show."""
     return _derived(spark, data_dir).latest_articles(disorder)
 
 
 def articles_per_year(spark: SparkSession, data_dir: str, disorder: str | None = None) -> DataFrame:
-    """For each disorder, the number of articles per year."""
+    """For each disorder, the bars of the chart of how much was published in each year."""
     return _derived(spark, data_dir).articles_per_year(disorder)
 
 
 def dataset_browser(spark: SparkSession, data_dir: str, disorder: str | None = None) -> DataFrame:
-    """For each disorder, its MRI and EEG datasets."""
+    """For each disorder, the table of its MRI and EEG datasets, with fields ready to show."""
     return _derived(spark, data_dir).dataset_browser(disorder)
 
 
 def mention_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Disorders ranked by mentions, recounted from the whole post history."""
+    """Rank disorders by the posts that mention them, recounted from the whole post history.
+
+    Unlike the live totals, this applies today's vocabulary to all past posts.
+    """
     return _derived(spark, data_dir).mention_leaderboard()
 
 
 def disorder_evidence_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prevalence, literature, imaging datasets and forum attention of each disorder."""
+    """One line per disorder with its prevalence, literature, datasets and forum attention.
+
+    Disorders without data get a line too, which shows where the lake has gaps.
+    """
     return _derived(spark, data_dir).evidence_profile()
 
 
@@ -78,10 +91,5 @@ def _derived(spark: SparkSession, data_dir: str) -> Dashboard:
 
 def _published(spark: SparkSession, data_dir: str) -> Dashboard:
     lake = Lake.scratch(spark, data_dir)
-    lake.run_together(
-        statistics.store_prevalence, articles.store_pmc, articles.store_scholar, datasets.store_tagged
-    )
-    lake.run_together(
-        by_disorder.publish_prevalence, by_disorder.publish_articles, by_disorder.publish_datasets
-    )
+    lake.run_together(rebuild.prevalence, rebuild.articles, rebuild.datasets)
     return Dashboard(PublishedTables(lake))

@@ -30,7 +30,8 @@ class Dashboard:
 
     def published_labels(self) -> DataFrame:
         """The labels of each table. Those without a `canonical` are out of every view's reach."""
-        counts = self._labels().groupBy("published_table", "label").agg(F.count("*").alias("row_count"))
+        labels = self._labels().groupBy("published_table", "label")
+        counts = labels.agg(F.count("*").alias("row_count"))
         return counts.withColumn("canonical", self.tables.vocabulary.canonical_of("label"))
 
     def entity_options(self, disorder: str | None = None) -> DataFrame:

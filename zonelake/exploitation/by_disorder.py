@@ -18,10 +18,14 @@ COLUMN_LABELS = {column: column.replace("_", "") for column in DISORDER_COLUMNS}
 
 
 def prevalence_by_disorder(prevalence: DataFrame) -> DataFrame:
-    """One row per input row and disorder column, null percentages included."""
-    others = [column for column in prevalence.columns if column not in COLUMN_LABELS]
-    labelled = prevalence.withColumnsRenamed(COLUMN_LABELS)
-    return labelled.unpivot(others, list(COLUMN_LABELS.values()), "disorder", "percentage")
+    """One row per input row and disorder column, null percentages included.
+
+    Unlike `unpivot`, `stack` keeps the partitioning, so a caller can shuffle the wide rows instead
+    of seven times as many long ones.
+    """
+    cells = (part for column, label in COLUMN_LABELS.items() for part in (F.lit(label), column))
+    stacked = F.stack(F.lit(len(COLUMN_LABELS)), *cells).alias("disorder", "percentage")
+    return prevalence.select(*prevalence.drop(*COLUMN_LABELS).columns, stacked)
 
 
 def articles_by_disorder(articles: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ def with_continent(rows: DataFrame, place: str, places: DataFrame, kind: str) ->
 
     A name can be both a country and a state, so the caller says which kind is meant.
     """
-    lookup = places.where(F.col("place_kind") == kind).select(F.col("place").alias(place), "continent")
+    of_kind = places.where(F.col("place_kind") == kind)
+    lookup = of_kind.select(F.col("place").alias(place), "continent")
     return rows.join(lookup, place, "left").fillna({"continent": UNKNOWN_CONTINENT})
 
 
@@ -91,7 +92,8 @@ def publish_prevalence(lake: Lake) -> DataFrame:
 
 def publish_therapy(lake: Lake) -> DataFrame:
     """Replace the published therapy rows. The year comes from the period's text alone."""
-    therapy = lake.table(catalog.THERAPY).read().withColumn("year", first_four_digits("period_text"))
+    therapy = lake.table(catalog.THERAPY).read()
+    therapy = therapy.withColumn("year", first_four_digits("period_text"))
     lake.set_aside("publish_therapy_by_geography", files_without_years(therapy))
     dated = therapy.where("year IS NOT NULL")
     located = with_continent(dated, "state_name", lake.feed("places"), STATE)

@@ -6,42 +6,55 @@ back from the published table.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonelake.exploitation import by_disorder, by_geography
+from zonelake.exploitation import by_geography
 from zonelake.lake import Lake
+from zonelake.plans import rebuild
 from zonelake.sources.tables import TableSource
-from zonelake.trusted import articles, datasets, statistics
+from zonelake.trusted import statistics
 
 
 def publish_prevalence_by_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statistics with one row per disorder."""
-    lake = Lake.scratch(spark, data_dir)
-    statistics.store_prevalence(lake)
-    return by_disorder.publish_prevalence(lake)
+    """Publish the statistics with one row, and one CSV folder, per disorder.
+
+    The trusted table has a column per disorder. In this layout a reader opens only the disorder
+    that it is asked about.
+    """
+    return rebuild.prevalence(Lake.scratch(spark, data_dir))
 
 
 def publish_articles_by_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every article of both feeds under each of its labels."""
-    lake = Lake.scratch(spark, data_dir)
-    lake.run_together(articles.store_pmc, articles.store_scholar)
-    return by_disorder.publish_articles(lake)
+    """Publish every article of both feeds under each of its labels, as JSON Lines.
+
+    One folder then holds all the literature on a label. Articles without a label are stored too,
+    under no disorder.
+    """
+    return rebuild.articles(Lake.scratch(spark, data_dir))
 
 
 def publish_datasets_by_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tagged MRI and EEG datasets under their tags."""
-    lake = Lake.scratch(spark, data_dir)
-    datasets.store_tagged(lake)
-    return by_disorder.publish_datasets(lake)
+    """Publish the tagged MRI and EEG datasets as JSON Lines, in a folder per modality and tag.
+
+    Tags stay as they were found; the dashboard gathers them under canonical names.
+    """
+    return rebuild.datasets(Lake.scratch(spark, data_dir))
 
 
 def publish_prevalence_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each prevalence file per country and year, by continent and year."""
+    """Summarise each prevalence file per entity and year, and publish it by continent and year.
+
+    Suicide rates are summed and the other measures averaged, for readers who work by region. Files
+    without any year are reported in the `set_aside` table.
+    """
     lake = Lake.scratch(spark, data_dir)
     statistics.store_prevalence(lake)
     return by_geography.publish_prevalence(lake)
 
 
 def publish_therapy_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The therapy rows by continent and year."""
+    """Publish the therapy rows by continent and year, in the layout of the prevalence summaries.
+
+    The year is the first that the period's text names, and the continent is that of the state.
+    """
     lake = Lake.scratch(spark, data_dir)
     statistics.store_therapy(lake)
     return by_geography.publish_therapy(lake)

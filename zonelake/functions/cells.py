@@ -9,23 +9,20 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from zonelake.functions.text import empty_as_null, nfkc
+from zonelake.functions.binding import let
+from zonelake.functions.text import normalize_text
 
 # Cell contents that mean "no value".
 NULL_TOKENS = ["", "NA", "N/A", "NULL", "NaN", "None"]
 
 _DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
-_PADDING = r"\p{IsWhite_Space}*+"
+_PLAIN_DECIMAL = r"\d{1,99}+\.?+\d{0,99}+"
 _SLASHED_DATE = r"(\d{1,2})/(\d{1,2})/((?!0000)\d{4})"
 _DASHED_DATE = r"(?!0000)\d{4}-\d{1,2}-\d{1,2}"
 
 
-def _whole_cell(cell: Column | str, pattern: str, padding: str = "") -> Column:
-    return empty_as_null(F.regexp_extract(cell, rf"\A{padding}({pattern}){padding}\z", 1))
-
-
-def _finite(literal: Column) -> Column:
-    return F.nullif(F.nullif(literal.cast("double"), F.lit(math.inf)), F.lit(-math.inf))
+def _has_shape(cell: Column, pattern: str) -> Column:
+    return cell.rlike(rf"\A(?:{pattern})\z")
 
 
 def null_if_token(cell: Column) -> Column:
@@ -33,19 +30,24 @@ def null_if_token(cell: Column) -> Column:
     return F.when(~F.array_contains(F.lit(NULL_TOKENS), cell), cell)
 
 
-def parse_integer(cell: Column | str) -> Column:
+def parse_integer(cell: Column) -> Column:
     """ASCII digits with an optional sign and padding spaces, as an int."""
-    return _whole_cell(cell, r"[+-]?\d+", " *").try_cast("int")
+    return F.when(_has_shape(cell, r" *[+-]?\d+ *"), cell.try_cast("int"))
 
 
-def parse_decimal(cell: Column | str) -> Column:
+def parse_decimal(cell: Column) -> Column:
     """A finite ASCII decimal literal with optional sign, exponent and padding spaces."""
-    return _finite(_whole_cell(cell, _DECIMAL, " *"))
+    number = cell.try_cast("double")
+    return F.when(_has_shape(cell, f" *{_DECIMAL} *") & (F.abs(number) < math.inf), number)
 
 
 def parse_number(cell: Column) -> Column:
-    """Like `parse_decimal` for cells typed by people: any white space, any character width."""
-    return _finite(_whole_cell(nfkc(cell), _DECIMAL, _PADDING))
+    """Like `parse_decimal` for cells typed by people: any white space, any character width.
+
+    Nearly all cells are plain digits, which need no normalising.
+    """
+    tidied = let(normalize_text(cell), parse_decimal)
+    return F.when(_has_shape(cell, _PLAIN_DECIMAL), cell.try_cast("double")).otherwise(tidied)
 
 
 def whole_number(number: Column) -> Column:
@@ -58,17 +60,17 @@ def clamp_percentage(number: Column) -> Column:
     return F.when(number < 0, 0.0).when(number > 100, 100.0).otherwise(number)
 
 
-def parse_date(cell: Column | str) -> Column:
+def parse_date(cell: Column) -> Column:
     """The first reading that is a real date: month/day/year, day/month/year, year-month-day."""
     month_first = F.regexp_replace(cell, _SLASHED_DATE, "$3-$1-$2").try_cast("date")
     day_first = F.regexp_replace(cell, _SLASHED_DATE, "$3-$2-$1").try_cast("date")
-    is_date_shaped = F.regexp_like(cell, F.lit(rf"\A(?:{_SLASHED_DATE}|{_DASHED_DATE})\z"))
+    is_date_shaped = _has_shape(cell, f"{_SLASHED_DATE}|{_DASHED_DATE}")
     return F.when(is_date_shaped, F.coalesce(month_first, day_first))
 
 
-def parse_iso_date(cell: Column | str) -> Column:
+def parse_iso_date(cell: Column) -> Column:
     """A real date written exactly as yyyy-MM-dd."""
-    return _whole_cell(cell, r"\d{4}-\d\d-\d\d").try_cast("date")
+    return F.when(_has_shape(cell, r"\d{4}-\d\d-\d\d"), cell.try_cast("date"))
 
 
 def first_four_digits(cell: Column | str) -> Column:

@@ -52,9 +52,14 @@ def ancestors(path: Column | str) -> Column:
     return beginnings(path, "/")
 
 
-def in_dataset_folder(path: Column | str, folder: str = "[^/]+") -> Column:
-    """Whether the path is exactly `data/<folder>/<dataset>/<name>`; `folder` is a pattern."""
-    return F.regexp_like(path, F.lit(rf"\Adata/(?:{folder})/[^/]+/[^/]+\z"))
+def in_dataset_folder(path: Column | str, folder: str | None = None) -> Column:
+    """Whether the path is exactly `data/<folder>/<dataset>/<name>`, in the given folder or any.
+
+    Parquet's statistics can answer the test of the beginning, and so skip other folders' files.
+    """
+    beginning = f"data/{folder}/" if folder else "data/"
+    has_four_parts = F.regexp_like(path, F.lit(r"\A[^/]+(?:/[^/]+){3}\z"))
+    return F.startswith(path, F.lit(beginning)) & has_four_parts
 
 
 def folder_of(path: Column | str) -> Column:

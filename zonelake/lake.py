@@ -107,7 +107,9 @@ class Lake:
 
         All of them run to their end; the first failure, if any, is raised after that.
         """
+        # Each job gets its own copy of this thread's Spark properties, such as its job group.
+        targets = [inheritable_thread_target(self.spark)(job) for job in jobs]
         with ThreadPoolExecutor(max(len(jobs), 1)) as threads:
-            runs = [threads.submit(inheritable_thread_target(self.spark)(job), self) for job in jobs]
+            runs = [threads.submit(target, self) for target in targets]
         for run in runs:
             run.result()

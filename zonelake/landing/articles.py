@@ -10,7 +10,9 @@ from zonelake.functions.times import time_to_stamp
 from zonelake.lake import Lake
 from zonelake.landing import packages
 from zonelake.landing.replies import body_list, newest_per_request, successful
+from zonelake.operators.joins import look_up
 from zonelake.operators.ranking import keep_greatest
+from zonelake.sources.downloads import ending_in
 from zonelake.storage.scratch import materialize
 from zonelake.vocabulary import terms_in
 
@@ -35,17 +37,26 @@ def archive_links(replies: DataFrame) -> DataFrame:
     )
 
 
+def with_newest_download(links: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Add `download_id` and `fetched_at` of the last fetch of each `archive_url`, if any."""
+    archives = ending_in(downloads, packages.PACKAGE_SUFFIX)
+    fetches = archives.selectExpr("url AS archive_url", "fetched_at", "download_id")
+    newest = keep_greatest(fetches, ["archive_url"], ["fetched_at", "download_id"])
+    return look_up(links, newest, ["archive_url"])
+
+
 def article_records(links: DataFrame, downloads: DataFrame, terms: Sequence[str]) -> DataFrame:
     """A tagged record for each link whose newest download holds a readable article."""
-    fetches = downloads.selectExpr("url AS archive_url", "fetched_at", "download_id")
-    newest = keep_greatest(fetches, ["archive_url"], ["fetched_at", "download_id"])
     # The choice is made on narrow columns, so that only the chosen packages are opened.
-    chosen = materialize(links.join(newest, "archive_url").drop("archive_url"))
+    fetched = with_newest_download(links, downloads).where("download_id IS NOT NULL")
+    chosen = materialize(fetched.drop("archive_url"))
     articles = packages.parse(downloads.join(chosen, "download_id", "left_semi"))
 
     text = F.lower(F.concat_ws(" ", "title", "abstract", "body_text", "year_text"))
     tagged = articles.withColumn("disorders_found", terms_in(text, terms)).drop("body_text")
-    key = F.format_string("data/json/pmc/pmc_%s_%s.json", "pmc_id", time_to_stamp(F.col("fetched_at")))
+    key = F.format_string(
+        "data/json/pmc/pmc_%s_%s.json", "pmc_id", time_to_stamp(F.col("fetched_at"))
+    )
     return tagged.join(chosen, "download_id").withColumn("object_key", key)
 
 
@@ -57,7 +68,8 @@ def ingest_articles(lake: Lake, terms: Sequence[str] = SEARCH_TERMS) -> DataFram
     """
     seen = lake.table(catalog.ARTICLE_LEDGER).read_or_empty().union(_stored_ids(lake))
     links = archive_links(lake.feed("api_replies")).join(seen, "pmc_id", "left_anti")
-    landed = lake.land(catalog.LANDED_ARTICLES, article_records(links, lake.feed("downloads"), terms))
+    records = article_records(links, lake.feed("downloads"), terms)
+    landed = lake.land(catalog.LANDED_ARTICLES, records)
     advance_ledger(lake)
     return landed
 
@@ -74,14 +86,13 @@ def ledger_outcomes(lake: Lake, landed: DataFrame) -> DataFrame:
     The `outcome` is landed, seen, or a reason to retry: no_link, not_fetched or unusable.
     """
     replies = lake.feed("api_replies")
-    fetched = lake.feed("downloads").selectExpr("url AS archive_url", "true AS is_fetched")
-    links = archive_links(replies).join(fetched.distinct(), "archive_url", "left")
+    links = with_newest_download(archive_links(replies), lake.feed("downloads"))
     ledger = lake.table(catalog.ARTICLE_LEDGER).read().selectExpr("pmc_id", "true AS in_ledger")
     outcome = (
         F.when(F.col("is_landed"), "landed")
         .when(F.col("in_ledger"), "seen")
         .when(F.isnull("archive_url"), "no_link")
-        .when(F.isnull("is_fetched"), "not_fetched")
+        .when(F.isnull("download_id"), "not_fetched")
         .otherwise("unusable")
     )
     return (

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelake import catalog
+from zonelake.functions.csv_text import parse_csv
 from zonelake.functions.paths import EEG_EXTENSIONS, MRI_EXTENSION, any_of, has_extension
 from zonelake.functions.text import empty_as_null
-from zonelake.functions.csv_text import parse_csv
 from zonelake.functions.times import time_to_stamp
 from zonelake.lake import Lake
 from zonelake.operators.joins import without_keys
@@ -44,7 +44,7 @@ def announced_type() -> Column:
     source_type = F.when(has_extension("url", [MRI_EXTENSION]), "NII")
     source_type = source_type.when(has_extension("url", EEG_EXTENSIONS), "EEG")
     for name, mime_types in ANNOUNCED_AS.items():
-        source_type = source_type.when(F.regexp_like("content_type", F.lit(any_of(mime_types))), name)
+        source_type = source_type.when(F.col("content_type").rlike(any_of(mime_types)), name)
     return source_type
 
 
@@ -86,11 +86,11 @@ def land_downloads(lake: Lake) -> DataFrame:
     unknown = downloads.where(F.isnull(announced_type())).select("download_id", reason)
     lake.set_aside("land_downloads", unknown)
 
-    objects = with_object_keys(classify(downloads))
     stored = lake.table(catalog.LANDED_OBJECTS)
     if stored.folder.exists():
-        objects = without_keys(objects, stored.read(), stored.spec.keys)
-    return lake.land(stored.spec, objects).drop("payload")
+        downloads = without_keys(downloads, stored.read(), stored.spec.keys)
+    landed = lake.land(stored.spec, with_object_keys(classify(downloads)))
+    return landed.drop("url", "fetched_at", "payload")
 
 
 def _stored_as(attribute: str) -> Column:

@@ -80,7 +80,9 @@ def plan_downloads(lake: Lake) -> DataFrame:
     listings = new.join(newest_listings(lake.feed("api_replies")), "dataset_id", "left")
 
     unlisted = listings.where(F.isnull(parse_document("body")))
-    lake.set_aside("plan_dataset_downloads", unlisted.select("dataset_id", F.lit("no usable listing")))
+    lake.set_aside(
+        "plan_dataset_downloads", unlisted.select("dataset_id", F.lit("no usable listing"))
+    )
     return lake.replace(catalog.PLANNED_DOWNLOADS, choose_files(listed_files(listings)))
 
 

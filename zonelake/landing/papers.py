@@ -53,7 +53,7 @@ def recent_hits(hits: DataFrame, days: int = 7, per_day: int = 10) -> DataFrame:
     dated = hits.withColumns(
         {
             "search_date": F.col("fetched_at").cast("date"),
-            "published_on": parse_iso_date("publication_date"),
+            "published_on": parse_iso_date(F.col("publication_date")),
         }
     )
     is_recent = F.datediff("search_date", "published_on").between(0, days)

@@ -13,72 +13,125 @@ from zonelake.sources.tables import TableSource
 
 
 def land_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify and store every fetched file."""
+    """Classify every fetched file and store its bytes unchanged in the landing zone.
+
+    The type comes from the URL, the server's MIME type or the content. Later jobs find files by
+    their object key, which tells type, dataset, source and fetch time. Returns a row per stored
+    file; files of unknown type are reported in the `set_aside` table.
+    """
     return downloads.land_downloads(Lake.scratch(spark, data_dir))
 
 
 def extract_archive_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive link of every article that a search returned."""
+    """Pair each article that a search returned with the URL of its full-text archive.
+
+    This is the downloader's work list. Only the newest successful link reply about an article
+    counts, since an older link may have been withdrawn.
+    """
     return articles.archive_links(TableSource(spark, data_dir).read("api_replies"))
 
 
 def unpack_article_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article XML of every fetched archive, or why there is none."""
+    """Take the article XML out of every fetched tar.gz archive.
+
+    Each archive gets a row, whose `status` tells a damaged transfer from an archive without an
+    article or with text that is not UTF-8.
+    """
     return packages.unpack(TableSource(spark, data_dir).read("downloads"))
 
 
 def parse_article_xml(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Title, abstract, year and body text of the article in every fetched archive."""
+    """Read title, abstract, year and body text from the article in every fetched archive.
+
+    Markup is removed so that the text can be searched. Absent parts get placeholders; malformed XML
+    and articles with an empty title give no row.
+    """
     return packages.parse(TableSource(spark, data_dir).read("downloads"))
 
 
 def ingest_pmc_articles(
     spark: SparkSession, data_dir: str, terms: Sequence[str] = articles.SEARCH_TERMS
 ) -> DataFrame:
-    """Land and tag the full-text articles that were not seen before."""
+    """Land a record for each found and fetched full-text article that was not seen before.
+
+    Searches return the same articles day after day, so a ledger of IDs keeps each from being stored
+    twice. Returns the new records, tagged with those of `terms` that their text contains.
+    """
     return articles.ingest_articles(Lake.scratch(spark, data_dir), terms)
 
 
 def advance_article_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest articles, then show which are in the ledger and why the others must be retried."""
+    """Ingest articles, then show what became of every known or found article ID.
+
+    Only stored articles enter the ledger. For the others, `outcome` tells what the next run still
+    needs: a link, a download, or a usable archive.
+    """
     lake = Lake.scratch(spark, data_dir)
     return articles.ledger_outcomes(lake, articles.ingest_articles(lake))
 
 
 def ingest_scholar_papers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the hits of all paper searches."""
+    """Flatten the replies to paper searches and land one record per hit.
+
+    The object key carries the keyword, which later becomes the paper's label. Missing keys get
+    placeholders, and failed replies are reported in the `set_aside` table.
+    """
     return papers.ingest_papers(Lake.scratch(spark, data_dir))
 
 
 def recent_papers_per_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each keyword and day, the first ten papers found that are at most a week old."""
+    """For each keyword and day of searching, list the first ten papers that are at most a week old.
+
+    This is the digest of new literature. Papers keep the order in which the service ranked them,
+    and each appears once per list.
+    """
     return papers.recent_hits(papers.flatten_hits(TableSource(spark, data_dir).read("api_replies")))
 
 
 def flatten_dataset_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per dataset of every catalogue reply."""
+    """Turn the nested replies of the dataset catalogue into one flat row per listed dataset.
+
+    Every sighting is kept, with its reply and position, so that later jobs can choose the first or
+    the latest.
+    """
     return datasets.flatten_catalog(TableSource(spark, data_dir).read("api_replies"))
 
 
 def newest_datasets_per_modality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 most recently created MRI datasets and EEG datasets."""
+    """List the 20 most recently created MRI datasets and the 20 most recent EEG datasets.
+
+    These are the studies to look at first. A dataset counts once, as the catalogue last described
+    it.
+    """
     return datasets.newest_datasets(flatten_dataset_catalog(spark, data_dir))
 
 
 def ingest_dataset_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land a metadata record for each catalogued dataset that is new."""
+    """Land a metadata record for each catalogued dataset of which the landing zone holds nothing.
+
+    MRI and EEG are judged apart, and datasets that are there already stay untouched. Returns the
+    new records.
+    """
     return datasets.ingest_metadata(Lake.scratch(spark, data_dir))
 
 
 def plan_dataset_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the new datasets, then choose one MRI and one EEG file to fetch per subject."""
+    """Land the new datasets, then choose one structural MRI and one EEG file to fetch per subject.
+
+    Whole studies are too large to mirror, so the first raw file of each kind in the listing stands
+    for its subject. Datasets without a usable listing are reported in the `set_aside` table.
+    """
     lake = Lake.scratch(spark, data_dir)
     datasets.ingest_metadata(lake)
     return manifests.plan_downloads(lake)
 
 
 def resume_dataset_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that interrupted downloads of datasets left unfetched."""
+    """List the chosen files that are missing from datasets whose download has begun.
+
+    A dataset stops being new once any file of it is landed, so without this list an interrupted
+    download would never be finished.
+    """
     return manifests.plan_missing_downloads(Lake.scratch(spark, data_dir))
 
 

@@ -23,9 +23,10 @@ def failing_requests(replies: DataFrame) -> DataFrame:
         replies.select(*_REQUEST, moment, "http_status", problem().alias("problem"))
     )
     answers = attempts.where("problem IS NULL").groupBy(_REQUEST).agg(F.max("moment").alias("good"))
+    failures = look_up(attempts.where("problem IS NOT NULL"), answers, _REQUEST)
+    # Spark splits a hot key of a join only if no grouping on the same key follows in the plan.
     return (
-        look_up(attempts.where("problem IS NOT NULL"), answers, _REQUEST)
-        .where("good IS NULL OR moment > good")
+        materialize(failures.where("good IS NULL OR moment > good"))
         .groupBy(_REQUEST)
         .agg(
             F.count("*").alias("failed_attempts"),

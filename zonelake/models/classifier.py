@@ -59,7 +59,8 @@ def train_and_test(lake: Lake) -> DataFrame:
 
     predicted = predict(model, examples.where(is_held_out))
     tested = materialize(predicted.selectExpr("paper_id", "disorder AS actual", "predicted"))
-    count, accuracy = tested.selectExpr("count(*)", "avg(CAST(actual <=> predicted AS INT))").first()
+    is_right = F.col("actual").eqNullSafe(F.col("predicted")).cast("int")
+    count, accuracy = tested.agg(F.count("*"), F.avg(is_right)).first()
     log.info("Accuracy on %d held-out papers: %s", count, accuracy)
     return tested
 

@@ -19,9 +19,8 @@ def standardized_profiles(current: DataFrame) -> DataFrame:
     The profiles are laid out by entity alone, so that a seeded fit does not depend on how the
     input happened to be split.
     """
-    means = materialize(
-        current.groupBy("entity").agg(*(F.avg(name).alias(name) for name in DISORDER_COLUMNS)).dropna()
-    )
+    averages = (F.avg(name).alias(name) for name in DISORDER_COLUMNS)
+    means = materialize(current.groupBy("entity").agg(*averages).dropna())
     moments = (f"struct(avg({name}), stddev_pop({name}))" for name in DISORDER_COLUMNS)
     count, *scales = means.selectExpr("count(*)", *moments).first()
     # A dimension that varies by floating-point noise alone is constant.
@@ -30,7 +29,8 @@ def standardized_profiles(current: DataFrame) -> DataFrame:
         for name, (mean, spread) in zip(DISORDER_COLUMNS, scales)
     )
     profiles = means.select("entity", F.array(*scores).alias("profile"))
-    return profiles.repartition(count // _PROFILES_PER_TASK + 1, "entity").sortWithinPartitions("entity")
+    tasks = count // _PROFILES_PER_TASK + 1
+    return profiles.repartition(tasks, "entity").sortWithinPartitions("entity")
 
 
 def cluster_entities(current: DataFrame, clusters: int = 5) -> DataFrame:
@@ -52,7 +52,8 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector("profile"))
     # K-means can leave a cluster empty; another start then fills them all.
     for seed in _SEEDS:
-        model = KMeans(k=wanted, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id").fit(points)
+        k_means = KMeans(k=wanted, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id")
+        model = k_means.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             break
     return model.transform(points)

@@ -11,28 +11,46 @@ from zonelake.trusted.merges import current_prevalence
 
 
 def paper_disorder_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a paper's disorder from its text, and predict it for the held-out papers."""
+    """Learn a paper's disorder from its text, so that unlabelled articles can be filed.
+
+    The model is stored in the lake. Returns its prediction for each held-out paper beside the
+    actual label, and logs the accuracy.
+    """
     return classifier.train_and_test(Lake.scratch(spark, data_dir))
 
 
 def suicide_rate_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How suicide rates relate to the prevalence of disorders and to unemployment."""
+    """Fit suicide rates to the prevalence of the disorders and to unemployment, by least squares.
+
+    Returns a coefficient per predictor, in its own units, and how much of the variance the fit
+    explains.
+    """
     predictors = [*DISORDER_COLUMNS, "unemployment"]
     return regression.least_squares(_current(spark, data_dir), "suicide_deaths_rate", predictors)
 
 
 def prevalence_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's prevalence trends, three years ahead."""
+    """Extend each prevalence series of five or more years by three years, along its own trend.
+
+    The statistics appear years late, and this gives a first estimate of the years since.
+    """
     return regression.forecast(_current(spark, data_dir))
 
 
 def entity_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five groups of countries and regions with similar mixes of disorders."""
+    """Divide countries and regions into five groups with similar mixes of disorders.
+
+    The groups suggest peers to compare with, and a large `centre_distance` marks an outlier.
+    """
     return clusters.cluster_entities(_current(spark, data_dir))
 
 
 def abstract_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trusted article's mix of research themes."""
+    """Discover research themes in the trusted abstracts, and give each article its mix of them.
+
+    Themes cut across the fixed vocabulary. Each article's main theme comes with the words that
+    describe it.
+    """
     return topics.article_themes(clean_feeds(TableSource(spark, data_dir)))
 
 

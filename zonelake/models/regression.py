@@ -34,7 +34,10 @@ def least_squares(rows: DataFrame, target: str, predictors: Sequence[str]) -> Da
         covariance[upper] = covariance.T[upper] = moments
         coefficients, r_squared = _solve(np.array(means), covariance) or (coefficients, None)
     fit = pa.table(
-        {"predictor": [*predictors, "intercept"], "coefficient": pa.array(coefficients, pa.float64())}
+        {
+            "predictor": [*predictors, "intercept"],
+            "coefficient": pa.array(coefficients, pa.float64()),
+        }
     )
     return rows.sparkSession.createDataFrame(fit).withColumns(
         {"row_count": F.lit(count).cast("bigint"), "r_squared": F.lit(r_squared).cast("double")}

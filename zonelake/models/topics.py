@@ -34,11 +34,16 @@ def article_themes(articles: DataFrame, themes: int = 12, seed: int = 1) -> Data
 
     mix, names = F.array_repeat(F.lit(0.0), themes), F.lit(None).cast("array<array<string>>")
     if known:
-        documents = CountVectorizerModel.from_vocabulary(known, "words", "features").transform(documents)
+        counter = CountVectorizerModel.from_vocabulary(known, "words", "features")
+        documents = counter.transform(documents)
         # Over all iterations, the mini-batches add up to at least the size of the corpus.
         batch_share = min(1.0, max(1 / _ITERATIONS, _ARTICLES_PER_ITERATION / total))
         model = LDA(
-            k=themes, seed=seed, maxIter=_ITERATIONS, subsamplingRate=batch_share, learningOffset=1.0
+            k=themes,
+            seed=seed,
+            maxIter=_ITERATIONS,
+            subsamplingRate=batch_share,
+            learningOffset=1.0,
         ).fit(documents)
         documents, mix = model.transform(documents), vector_to_array("topicDistribution")
         best = (-model.topicsMatrix().toArray().T).argsort(kind="stable")[:, :_WORDS_PER_THEME]
@@ -59,6 +64,7 @@ def article_themes(articles: DataFrame, themes: int = 12, seed: int = 1) -> Data
 
 def _telling_words(documents: DataFrame, total: int) -> list[str]:
     """The most widespread of the words that occur in several abstracts but not in most."""
-    spread = documents.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    words = documents.select(F.explode(F.array_distinct("words")).alias("word"))
+    spread = words.groupBy("word").count()
     telling = spread.where(F.col("count").between(2, max(2, total // 2)))
     return [row.word for row in telling.orderBy(F.desc("count"), "word").take(MAX_WORDS)]

@@ -7,6 +7,8 @@ from pyspark.ml.feature import RegexTokenizer, StopWordsRemover
 def word_stages(text: str, words: str) -> list[Transformer]:
     """Stages that turn a text column into its words, without English stop words."""
     return [
-        RegexTokenizer(inputCol=text, outputCol="tokens", pattern=r"[^\p{L}\p{M}]+", minTokenLength=2),
+        RegexTokenizer(
+            inputCol=text, outputCol="tokens", pattern=r"[^\p{L}\p{M}]+", minTokenLength=2
+        ),
         StopWordsRemover(inputCol="tokens", outputCol=words, caseSensitive=True),
     ]

@@ -39,8 +39,8 @@ def _least_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its parent to that parent's least parent."""
     above = _least_parents(links).withColumnRenamed("node", "parent")
-    moved = look_up(links, above, ["parent"]).selectExpr("node", "coalesce(least, parent) AS parent")
-    return moved.distinct()
+    with_least = look_up(links, above, ["parent"])
+    return with_least.selectExpr("node", "coalesce(least, parent) AS parent").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -17,10 +17,14 @@ def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def without_keys(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in `history`, for rows too heavy to shuffle lightly.
+    """The rows whose key, never null, is not in `history`, for rows too heavy to shuffle lightly.
 
-    The history is first narrowed, by keys alone, to those that occur in `rows`: usually few.
+    The comparison is made on the keys alone. The rows are then joined to the known keys or to the
+    new ones, whichever are fewer: a fresh inbox has few of the first, a growing one of the second.
     """
     keys = list(keys)
-    clashes = history.select(*keys).join(rows.select(*keys), keys, "left_semi").distinct()
-    return rows.join(materialize(clashes), keys, "left_anti")
+    own = rows.select(keys).distinct()
+    known = materialize(own.join(history.select(keys).distinct(), keys, "left_semi"))
+    if 2 * known.count() <= rows.count():
+        return rows.join(known, keys, "left_anti")
+    return rows.join(materialize(own.join(known, keys, "left_anti")), keys, "left_semi")

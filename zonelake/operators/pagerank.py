@@ -28,7 +28,9 @@ def page_rank(hops: Sequence[DataFrame], iterations: int = 20, damping: float =
 
     neighbours = _spread(names.selectExpr("id", "1D AS value"), [*inner, last], strategy)
     degrees = materialize(neighbours.selectExpr("id", "CAST(value AS BIGINT) AS degree"))
-    last = materialize(last.join(degrees.withColumnRenamed("id", "target").hint(strategy), "target"))
+    last = materialize(
+        last.join(degrees.withColumnRenamed("id", "target").hint(strategy), "target")
+    )
 
     even_share = 1 / max(degrees.count(), 1)
     score = ((1 - damping) * even_share + damping * F.col("value")).alias("score")

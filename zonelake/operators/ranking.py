@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonelake.operators.joins import look_up
 from zonelake.storage.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -16,8 +17,8 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, position:
     Spark applies the limit in every task before it shuffles, so a hot group costs `k` rows per
     task however large it is.
     """
-    ranked = rows.withColumn(position, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(f"`{position}` <= {k:d}")
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(position, number).where(F.col(position) <= k)
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -36,15 +37,16 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, position: st
     The rows are sorted into ranges, which may cut a large group into several runs. A row's number
     is its place in its run plus the length of the group's earlier runs. Keys must not be null.
     """
-    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    # Groups may come in any order, and hashes compare faster than keys. The task that a row comes
+    # from breaks ties, so that even a mass of equal rows can be cut.
+    tagged = rows.withColumns({"_hash": F.xxhash64(*keys), "_task": F.spark_partition_id()})
+    sequence = ["_hash", *keys, *order]
+    ordered = tagged.repartitionByRange(*sequence, "_task").sortWithinPartitions(*sequence)
     # Range bounds come from a sample, so the places are pinned before they are used twice.
-    placed = materialize(
-        ordered.withColumns(
-            {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
-    )
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(ordered.select(rows.columns).withColumns(places))
     run = [*keys, "_range"]
     through_this_run = F.sum(F.count("*")).over(Window.partitionBy(*keys).orderBy("_range"))
     shifts = placed.groupBy(*run).agg((through_this_run - F.max("_place")).alias("_shift"))
     number = F.expr("CAST(_place + _shift AS INT)")
-    return placed.join(shifts, run).select(*rows.columns, number.alias(position))
+    return look_up(placed, shifts, run).select(*rows.columns, number.alias(position))

@@ -43,8 +43,8 @@ def with_verdicts(files: DataFrame, scan_files: DataFrame) -> DataFrame:
 
 def validate(scan_files: DataFrame) -> DataFrame:
     """The sample file of, and the verdict on, every header."""
-    headers = scan_files.where(F.col("file_path").endswith(EXTENSION)).select("file_path", "payload")
-    judged = with_verdicts(headers, scan_files)
+    headers = scan_files.where(F.col("file_path").endswith(EXTENSION))
+    judged = with_verdicts(headers.select("file_path", "payload"), scan_files)
     return judged.select("file_path", "data_path", fields_of(F.col("verdict")))
 
 

@@ -33,12 +33,12 @@ def _read_header(content: Column) -> Column:
     def field(offset: Column | int, width: int) -> Column:
         return F.substring(content, offset + 1, width).cast("string")
 
+    def samples_of_signal(first: Column, index: Column) -> Column:
+        return parse_integer(field(first + index * _SAMPLES_WIDTH, _SAMPLES_WIDTH))
+
     def with_signals(signals: Column) -> Column:
         first = signals * _BEFORE_SAMPLES + _BLOCK
-        samples = F.transform(
-            F.array_repeat(first, signals),
-            lambda start, index: parse_integer(field(start + index * _SAMPLES_WIDTH, _SAMPLES_WIDTH)),
-        )
+        samples = F.transform(F.array_repeat(first, signals), samples_of_signal)
         return F.struct(
             parse_integer(field(*_RECORD_COUNT)).alias("records"),
             parse_decimal(field(*_RECORD_SECONDS)).alias("seconds"),
@@ -54,12 +54,13 @@ def _judge(header: Column, sample_bytes: Column) -> Column:
     records, seconds = header["records"].cast("bigint"), header["seconds"]
     signals, samples = header["signals"], header["samples"]
     record_bytes = F.aggregate(samples, F.lit(0.0), lambda total, n: total + n) * sample_bytes
+    promised_bytes = (signals + 1) * _BLOCK + records * record_bytes
     problem = (
         F.when(not_positive(records), "the record count is not a positive integer")
         .when(not_positive(seconds), "the record duration is not a positive number")
         .when(not_positive(signals), "the signal count is not a positive integer")
         .when(F.exists(samples, not_positive), "a signal has no positive sample count")
-        .when(header["size"] < (signals + 1) * _BLOCK + records * record_bytes, "the file is cut off")
+        .when(header["size"] < promised_bytes, "the file is cut off")
     )
     fastest = F.array_max(samples)
     return verdict(problem, F.try_divide(fastest, seconds), signals, records * fastest)

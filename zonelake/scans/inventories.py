@@ -22,7 +22,8 @@ def eeg_files(scan_files: DataFrame) -> DataFrame:
     path = F.col("file_path")
     as_edf = F.when(paths.has_extension(path, edf.EXTENSIONS), edf.check(path, F.col("payload")))
     files = landed.where(paths.has_extension(path, RECORDING_EXTENSIONS))
-    judged = brainvision.with_verdicts(files.select(path, "payload", as_edf.alias("as_edf")), landed)
+    files = files.select(path, "payload", as_edf.alias("as_edf"))
+    judged = brainvision.with_verdicts(files, landed)
 
     unsupported = verdicts.invalid(F.lit("unsupported format"))
     verdict = F.coalesce("as_edf", "verdict", unsupported)

@@ -86,7 +86,9 @@ def _variables(data: memoryview, order: str) -> Iterator[tuple[str, float]]:
             yield from _figures(content, order)
 
 
-def _figures(matrix: memoryview, order: str, field: str | None = None) -> Iterator[tuple[str, float]]:
+def _figures(
+    matrix: memoryview, order: str, field: str | None = None
+) -> Iterator[tuple[str, float]]:
     """A scalar's value or the size of `data`; for a top-level struct, those of its fields."""
     if not matrix:
         return

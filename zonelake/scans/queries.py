@@ -9,42 +9,70 @@ from zonelake.trusted.datasets import tag_records
 
 
 def validate_edf_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check EDF and BDF recordings."""
+    """Check every EDF and BDF recording and read its sampling rate, channels and duration.
+
+    A file is valid if its header figures are positive and it is as long as they promise, which
+    catches cut-off downloads without decoding any sample.
+    """
     return edf.validate(TableSource(spark, data_dir).read("scan_files"))
 
 
 def validate_vhdr_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check multi-file recordings by pairing each header with its sample file."""
+    """Check every recording that is kept as a text header and a separate sample file.
+
+    Each header is paired with the last landed version of the file that it names, whose size gives
+    the duration and must be a whole number of samples.
+    """
     return brainvision.validate(TableSource(spark, data_dir).read("scan_files"))
 
 
 def validate_matlab_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check recordings stored as .set or .mat containers."""
+    """Check every recording in a .set or .mat container and read its rate, channels and duration.
+
+    The figures may be variables of the file or fields of a struct in it. Samples that the container
+    holds itself must agree with them.
+    """
     return matlab.validate(TableSource(spark, data_dir).read("scan_files"))
 
 
 def validate_mri_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check MRI files and read their geometry."""
+    """Check every MRI file and read its shape and voxel-to-world matrix.
+
+    Only the NIfTI header is inflated. That is enough to tell a volume from an empty file or from
+    the link text that repositories serve in its place.
+    """
     return nifti.validate(TableSource(spark, data_dir).read("scan_files"))
 
 
 def eeg_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every EEG file with its verdict and study metadata."""
+    """Store a list of all landed EEG files with their verdicts and the metadata of their studies.
+
+    Invalid files and older versions stay in it, so it also shows what has to be fetched again.
+    """
     return inventories.store_eeg_inventory(Lake.scratch(spark, data_dir))
 
 
 def mri_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each subject's newest MRI scan, if valid, with its geometry and study metadata."""
+    """Store each subject's newest MRI scan, if valid, with its geometry and study metadata.
+
+    An older scan was superseded for a reason, so it does not stand in for a broken newer one.
+    """
     return inventories.store_mri_inventory(Lake.scratch(spark, data_dir))
 
 
 def list_landed_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored scan files by folder, dataset and format."""
+    """Count the stored scan files, their bytes and their subjects by folder, dataset and format.
+
+    No content is read, so this is cheap enough to watch storage and downloads with.
+    """
     return reports.stored_objects(TableSource(spark, data_dir).read("scan_files"))
 
 
 def dataset_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable files and subjects of each landed dataset."""
+    """For each landed dataset, count its usable files and subjects and say if it has metadata.
+
+    This finds studies that look complete by their file count but cannot be analysed.
+    """
     source = TableSource(spark, data_dir)
     files = source.read("scan_files")
     return reports.dataset_quality(
@@ -53,7 +81,11 @@ def dataset_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multimodal_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subjects who have both a usable MRI scan and a usable EEG recording."""
+    """List the subjects who have both a usable MRI scan and a usable EEG recording.
+
+    They form the cohort for studies that need both, with their recorded seconds and their dataset's
+    disorder. Subject labels are matched only within a dataset.
+    """
     source = TableSource(spark, data_dir)
     files = source.read("scan_files")
     tagged = tag_records(source.read("dataset_records"), source.vocabulary)
@@ -63,6 +95,10 @@ def multimodal_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mri_geometry_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Voxel sizes of the trusted scans, and the scans of an unusual shape."""
+    """Derive the voxel sizes and handedness of the trusted scans, and flag unusual shapes.
+
+    A scan whose shape differs from the commonest in its dataset needs resampling or review before a
+    group analysis.
+    """
     files = TableSource(spark, data_dir).read("scan_files")
     return reports.geometry_check(inventories.current_scans(files))

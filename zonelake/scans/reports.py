@@ -49,15 +49,18 @@ def dataset_quality(eeg_files: DataFrame, mri_files: DataFrame, records: DataFra
         .agg(*(count.alias(name) for name, count in counts.items()))
     )
     described = (
-        records.where(paths.in_dataset_folder("file_path", "eeg|nii"))
+        records.where(paths.in_dataset_folder("file_path"))
         .select(*_dataset_of_path(), F.lit(True).alias("has_metadata"))
+        .where("folder IN ('eeg', 'nii')")
         .distinct()
     )
     return (
         checked.join(described, _DATASET, "full")
         .fillna({"has_metadata": False, **dict.fromkeys(counts, 0)})
         .withColumn("valid_share", F.try_divide("valid_count", "file_count"))
-        .select(*_DATASET, "has_metadata", "file_count", "valid_count", "valid_share", "usable_subjects")
+        .select(
+            *_DATASET, "has_metadata", "file_count", "valid_count", "valid_share", "usable_subjects"
+        )
     )
 
 

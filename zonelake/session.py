@@ -11,6 +11,15 @@ SETTINGS = {
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Applied on a cluster wherever the submitter has not chosen a value.
+CLUSTER_DEFAULTS = {
+    # Some streams keep a row per post or per subject, which can outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def build_session(
@@ -25,7 +34,16 @@ def build_session(
         builder = builder.master(f"local[{local_cores}]")
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
         builder = builder.config("spark.driver.memory", f"{local_cores}g")
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    if not is_one_machine(spark):
+        for name, value in CLUSTER_DEFAULTS.items():
+            spark.conf.set(name, spark.conf.get(name, value))
+    return spark
+
+
+def is_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine, and so see its own folders."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
 
 
 def shuffle_width(rows: DataFrame) -> int:

@@ -38,7 +38,7 @@ def first_header(names: Iterable[str]) -> Column:
 
 
 def position_of(name: Column) -> Column:
-    """Where a name stands in a file's `header`, from 0, or -1. Of two equal ones the first counts."""
+    """Where a name first stands in a file's `header`, counted from 0; -1 if it is absent."""
     return (F.array_position("header", name) - 1).cast("int")
 
 

@@ -8,24 +8,40 @@ from zonelake.sources.tables import TableSource
 
 
 def read_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prevalence files whose columns differ in order and number, as one table."""
+    """Load the downloaded prevalence CSV files into one table of raw cells.
+
+    Publishers reorder, add and drop columns, so cells are matched by header name, never by
+    position. Files that cannot be read are reported in the `set_aside` table.
+    """
     return downloads.load_prevalence_files(Lake.scratch(spark, data_dir))
 
 
 def derive_csv_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The years that each CSV file covers, whatever its layout."""
+    """Find the years that each readable CSV download covers, whatever its layout.
+
+    Tables are published in folders by year, so this shows beforehand which files have no year at
+    all, and which column dates the others.
+    """
     files = downloads.ending_in(TableSource(spark, data_dir).read("downloads"), ".csv")
     return csv_files.year_coverage(csv_files.parse_files(files), "download_id")
 
 
 def read_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Papers from JSON files that hold one paper or an array of them."""
+    """Load the papers of the downloaded JSON files, each holding one paper or an array of them.
+
+    A cut-off export would look like a short but whole one, so an invalid document gives no rows at
+    all and is quarantined with its bytes.
+    """
     return downloads.load_paper_documents(Lake.scratch(spark, data_dir))
 
 
 def read_json_lines_tolerant(
     spark: SparkSession, data_dir: str, on_error: str = json_files.SKIP_LINE
 ) -> DataFrame:
-    """Papers from JSON Lines files that hold bad lines."""
+    """Load the papers of the downloaded JSON Lines files, surviving their bad lines.
+
+    `on_error` chooses between skipping a bad line and abandoning the rest of its file. Each row has
+    its line number and tells whether it precedes the file's first bad line.
+    """
     files = downloads.ending_in(TableSource(spark, data_dir).read("downloads"), ".jsonl")
     return json_files.read_lines(files, "download_id", json_files.PAPER_KEYS, on_error)

@@ -82,6 +82,8 @@ class Table:
     def partition_values(self) -> DataFrame:
         """The distinct values of the partition columns, from folder names. No file is opened."""
         columns = {name: self.spec.columns[name] for name in self.spec.partition_by}
+        if not self.folder.has_match(f"{self.spec.partition_by[0]}=*"):
+            return self.read().select(*columns)
         reader = self.folder.spark.read.format("binaryFile").schema(ddl(BINARY_FILES | columns))
         return reader.load(self.folder.uri).select(*columns).distinct()
 

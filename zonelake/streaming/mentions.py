@@ -43,7 +43,9 @@ def count_distinct_posts(lake: Lake, topic: Topic, every: str | None = None) ->
     )
 
     def add_batch(touched: DataFrame) -> None:
-        before = table.read().selectExpr("disorder", "post_count", "post_count + repeat_count AS messages")
+        before = table.read().selectExpr(
+            "disorder", "post_count", "post_count + repeat_count AS messages"
+        )
         batch = touched.selectExpr(
             "disorder",
             "if(post_id IS NOT NULL AND is_new, 1L, 0L) AS post_count",

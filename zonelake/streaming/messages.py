@@ -31,7 +31,8 @@ def encode(posts: DataFrame) -> DataFrame:
         F.coalesce("author", F.lit(DELETED_AUTHOR)).alias("author"),
         "url",
     )
-    return posts.select(F.to_json(message, {"ignoreNullFields": "false"}).cast("binary").alias("payload"))
+    text = F.to_json(message, {"ignoreNullFields": "false"})
+    return posts.select(text.cast("binary").alias("payload"))
 
 
 def decode(messages: DataFrame) -> DataFrame:

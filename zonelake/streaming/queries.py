@@ -17,7 +17,11 @@ from zonelake.streaming.topics import EARLIEST, FolderTopic
 
 
 def stream_publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the forum posts to a topic, and return its messages with their decoded values."""
+    """Publish each incoming forum post to the post topic as one JSON message.
+
+    Archiver and counters read the topic independently of each other. Returns the published messages
+    with their decoded values.
+    """
     lake = Lake.scratch(spark, data_dir)
     output = TableSource(spark, lake.landing)
     delivery.publish_posts(lake, FolderTopic(output)).awaitTermination()
@@ -26,75 +30,103 @@ def stream_publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_archive_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every post on the topic with its arrival time."""
+    """Store every post on the topic exactly once, by date of arrival, for later recounts.
+
+    Messages that are not posts are quarantined with their bytes.
+    """
     lake = Lake.scratch(spark, data_dir)
     delivery.archive_posts(lake, FolderTopic(lake.source)).awaitTermination()
     return delivery.archived_posts(lake)
 
 
 def stream_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's daily volume, undecodable messages and delivery delay."""
+    """Keep daily figures on the topic's volume, undecodable messages and delivery delay.
+
+    A broken or lagging producer shows here before it shows in the counts.
+    """
     lake = Lake.scratch(spark, data_dir)
     delivery.report_health(lake, FolderTopic(lake.source)).awaitTermination()
     return lake.versioned(catalog.TOPIC_HEALTH).read()
 
 
 def stream_mention_counts(spark: SparkSession, data_dir: str, start: str = EARLIEST) -> DataFrame:
-    """The live all-time totals of the posts that mention each disorder."""
+    """Keep the live all-time totals of the posts that mention each disorder.
+
+    Whole totals are published after each batch, so a polling dashboard never sees a partial update
+    and a replayed batch adds nothing. `start` says if a new counter takes in the backlog.
+    """
     lake = Lake.scratch(spark, data_dir)
     mentions.count_mentions(lake, FolderTopic(lake.source), start=start).awaitTermination()
     return lake.versioned(catalog.MENTION_TOTALS).read()
 
 
 def live_mention_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranking that a dashboard shows when it polls the live totals."""
+    """Run the live counter, then rank its totals as the dashboard does each time that it polls."""
     lake = Lake.scratch(spark, data_dir)
     mentions.count_mentions(lake, FolderTopic(lake.source)).awaitTermination()
     return Dashboard(PublishedTables(lake)).mention_leaderboard()
 
 
 def stream_distinct_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live totals that count each post once."""
+    """Keep live totals that count each post once, however often it is delivered or edited.
+
+    `repeat_count` shows by how much the plain totals are inflated.
+    """
     lake = Lake.scratch(spark, data_dir)
     mentions.count_distinct_posts(lake, FolderTopic(lake.source)).awaitTermination()
     return lake.versioned(catalog.DISTINCT_POST_TOTALS).read()
 
 
 def snapshot_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the running totals for each day."""
+    """Store the running mention totals as they stood at the end of each day.
+
+    The live counter knows only the present; these snapshots give it a history.
+    """
     return snapshots.store_snapshots(Lake.scratch(spark, data_dir))
 
 
 def stream_tag_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post's disorders and the terms that matched."""
+    """Append each post's disorders, with the terms that matched, to a feed for other consumers."""
     lake = Lake.scratch(spark, data_dir)
     mentions.tag_mentions(lake).awaitTermination()
     return lake.table(catalog.MENTION_FEED).read()
 
 
 def stream_hourly_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live mention counts per disorder and hour of writing."""
+    """Keep mention counts per disorder and hour of writing, for charts of the daily rhythm.
+
+    A late post corrects the hour in which it was written.
+    """
     lake = Lake.scratch(spark, data_dir)
     mentions.count_hourly(lake).awaitTermination()
     return lake.versioned(catalog.HOURLY_MENTIONS).read()
 
 
 def stream_mention_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a disorder was mentioned far more than in the week before."""
+    """Keep a list of the days on which a disorder was mentioned far more than in the week before.
+
+    A spike is five or more mentions and at least twice that week's daily mean.
+    """
     lake = Lake.scratch(spark, data_dir)
     mentions.alert_on_spikes(lake).awaitTermination()
     return lake.versioned(catalog.MENTION_SPIKES).read()
 
 
 def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's bursts of activity."""
+    """Group each author's posts into bursts with pauses of at most half an hour.
+
+    Long, dense sessions expose floods that inflate the mention counts.
+    """
     lake = Lake.scratch(spark, data_dir)
     sessions.track_sessions(lake).awaitTermination()
     return sessions.sessions(lake)
 
 
 def stream_scan_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each subject's newest MRI scan and its state."""
+    """Validate MRI files as they land, and keep each subject's newest scan and its verdict.
+
+    A broken download thus shows at once, not only in the next day's inventory.
+    """
     lake = Lake.scratch(spark, data_dir)
     scans.track_scans(lake).awaitTermination()
     return lake.versioned(catalog.SCAN_STATES).read()

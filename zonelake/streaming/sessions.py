@@ -22,7 +22,9 @@ def track_sessions(lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep the sessions up to date. A late post may extend a session or join two into one."""
     table = lake.versioned(catalog.AUTHOR_SESSIONS)
     signed = lake.source.stream("forum_posts").where("author IS NOT NULL")
-    moments = signed.selectExpr("author", "created_utc AS start", "created_utc AS end", "1L AS weight")
+    moments = signed.selectExpr(
+        "author", "created_utc AS start", "created_utc AS end", "1L AS weight"
+    )
 
     def merge_batch(posts: DataFrame) -> None:
         stored = table.read().join(posts.select("author").distinct(), "author", "left_semi")

@@ -18,14 +18,15 @@ from zonelake.storage.versioned import VersionedTable
 def start(writer: DataStreamWriter, home: Folder, every: str | None) -> StreamingQuery:
     """Start a stream, or resume it from the checkpoint in `home`."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", (home / "_checkpoint").uri).trigger(**trigger).start()
+    return writer.trigger(**trigger).start(checkpointLocation=(home / "_checkpoint").uri)
 
 
 def append_to(table: Table, rows: DataFrame, every: str | None) -> StreamingQuery:
     """Append each row exactly once. Readers see the files of completed batches only."""
     spec = table.spec
-    writer = rows.select(*spec.columns).writeStream.format(spec.format).partitionBy(*spec.partition_by)
-    return start(writer.option("path", table.folder.uri), table.folder, every)
+    writer = rows.select(*spec.columns).writeStream.format(spec.format)
+    writer = writer.partitionBy(*spec.partition_by).option("path", table.folder.uri)
+    return start(writer, table.folder, every)
 
 
 def keep_current(
@@ -47,4 +48,5 @@ def keep_current(
             # The output is there, but the stream's own state is saved only if the batch runs.
             batch.write.format("noop").mode("overwrite").save()
 
-    return start(rows.writeStream.outputMode(output_mode).foreachBatch(write_once), table.folder, every)
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_once)
+    return start(writer, table.folder, every)

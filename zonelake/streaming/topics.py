@@ -48,7 +48,7 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic; needs Spark's Kafka connector, whose writer may repeat a batch after a stop."""
+    """A topic on Kafka. Needs Spark's connector, whose writer may repeat a batch after a stop."""
 
     spark: SparkSession
     servers: str
@@ -56,8 +56,9 @@ class KafkaTopic:
 
     def read(self, start: str, reader_folder: Folder) -> DataFrame:
         _check_start(start)
-        reader = self.spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        return from_kafka_records(reader.options(subscribe=self.name, startingOffsets=start).load())
+        reader = self.spark.readStream.option("kafka.bootstrap.servers", self.servers)
+        reader = reader.format("kafka").options(subscribe=self.name, startingOffsets=start)
+        return from_kafka_records(reader.load())
 
     def writer(self, payloads: DataFrame) -> DataStreamWriter:
         writer = payloads.selectExpr("payload AS value").writeStream.format("kafka")

@@ -38,13 +38,13 @@ def clean_pmc(raw: DataFrame) -> DataFrame:
     return _with_clean_texts(newest).select(
         "paper_id",
         *_TEXTS,
-        parse_integer("year_text").alias("year"),
+        parse_integer(F.col("year_text")).alias("year"),
         comma_list("disorders_found").alias("disorders"),
     )
 
 
 def newest_hits(raw: DataFrame) -> DataFrame:
-    """One normalised row per searched paper, with the `file_path` of the newest file that has it."""
+    """One normalised row per searched paper, with the `file_path` of its newest file."""
     precedence = [*file_recency(), "abstract", "title", "authors", "publication_date"]
     newest = keep_greatest(usable_records(raw, "paper_id"), ["paper_id"], precedence)
     year = parse_integer(F.substring("publication_date", 1, 4))

@@ -26,7 +26,9 @@ class Layout(NamedTuple):
 
 
 LAYOUTS = (
-    Layout(csv_files.PREVALENCE, PREVALENCE_HEADERS, type_prevalence, catalog.DOWNLOADED_PREVALENCE),
+    Layout(
+        csv_files.PREVALENCE, PREVALENCE_HEADERS, type_prevalence, catalog.DOWNLOADED_PREVALENCE
+    ),
     Layout(csv_files.THERAPY, THERAPY_HEADERS, type_therapy, catalog.DOWNLOADED_THERAPY),
 )
 
@@ -53,7 +55,9 @@ def store_csv_downloads(lake: Lake) -> DataFrame:
         .withColumn("reason", F.coalesce("problem", reason))
         .withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
         .withColumn("rows_read", F.when(F.isnull("problem"), F.size("records").cast("bigint")))
-        .select("download_id", "url", "layout", "header", "records", "rows_read", "reason", "payload")
+        .select(
+            "download_id", "url", "layout", "header", "records", "rows_read", "reason", "payload"
+        )
     )
     lake.replace(catalog.QUARANTINED_CSV, parsed.where("reason IS NOT NULL"))
     stored = [lake.replace(layout.table, clean_layout(parsed, layout)) for layout in LAYOUTS]

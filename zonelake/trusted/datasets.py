@@ -44,7 +44,8 @@ def catalog_updates(replies: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Tagged records from the latest catalogue sighting of each dataset, where that gets a tag."""
     sightings = flatten_catalog(replies).where(F.col("dataset_id").rlike(rf"\A{_DATASET_ID}\z"))
     tagged = with_disorder(latest_sightings(sightings), vocabulary)
-    return tagged.withColumn("record_id", F.col("dataset_id")).select(*catalog.TAGGED_DATASETS.columns)
+    records = tagged.withColumn("record_id", F.col("dataset_id"))
+    return records.select(*catalog.TAGGED_DATASETS.columns)
 
 
 def store_tagged(lake: Lake) -> DataFrame:

@@ -8,7 +8,7 @@ or come again, and a merge cleans and shuffles only the rows of files that are n
 
 from collections.abc import Callable, Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from zonelake import catalog
@@ -149,6 +149,11 @@ def _claim_new_files(ledger: Table, raw_batch: DataFrame, version: int) -> DataF
     entry = ledger.partition(version=version)
     [file] = entry.spec.columns
     merged = ledger.read_or_empty().where(F.col("version") < version)
-    if not entry.replace(raw_batch.select(file).distinct().join(merged, file, "left_anti")):
+    offered = Observation()
+    files = raw_batch.select(file).distinct().observe(offered, F.count("*").alias("files"))
+    new_count = entry.replace(files.join(merged, file, "left_anti"))
+    if new_count == 0:
         return None
+    if new_count == offered.get["files"]:
+        return raw_batch
     return raw_batch.join(entry.read(), file, "left_semi")

@@ -1,5 +1,6 @@
 """What cleaning finds in the raw feeds and what it removes."""
 
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,13 +9,20 @@ from pyspark.sql import functions as F
 from zonelake.functions.cells import parse_number
 from zonelake.schemas import PREVALENCE_HEADERS, PREVALENCE_MEASURES, THERAPY_HEADERS
 from zonelake.sources.tables import TableSource
-from zonelake.trusted import articles, datasets, statistics
+from zonelake.trusted.articles import usable_records
+from zonelake.trusted.datasets import taggable_records
+from zonelake.trusted.statistics import (
+    blank_null_tokens,
+    distinct_records,
+    type_prevalence,
+    type_therapy,
+)
 
 
 def cell_profile(raw_prevalence: DataFrame) -> DataFrame:
     """Missing, unparsable and out-of-range cells of each measure in each raw prevalence file."""
     cells = (
-        statistics.blank_null_tokens(raw_prevalence, PREVALENCE_MEASURES)
+        blank_null_tokens(raw_prevalence, PREVALENCE_MEASURES)
         .unpivot("source_file", list(PREVALENCE_MEASURES), "measure", "cell")
         .withColumn("number", parse_number(F.col("cell")))
     )
@@ -30,24 +38,19 @@ def cell_profile(raw_prevalence: DataFrame) -> DataFrame:
 
 def row_accounts(source: TableSource) -> DataFrame:
     """For each feed, how many raw rows its cleaning rejects, drops as repeats and keeps."""
-    feeds = ("prevalence_rows", "therapy_rows", "pmc_articles", "scholar_papers", "dataset_records")
-    prevalence, therapy, pmc, scholar, records = map(source.read, feeds)
-    distinct_prevalence = statistics.distinct_records(prevalence, PREVALENCE_HEADERS)
-    distinct_therapy = statistics.distinct_records(therapy, THERAPY_HEADERS)
-    accounts = (
-        _repeats_first(prevalence, distinct_prevalence, statistics.type_prevalence(distinct_prevalence)),
-        _repeats_first(therapy, distinct_therapy, statistics.type_therapy(distinct_therapy)),
-        _rejects_first(pmc, articles.usable_records(pmc, "pmc_id").select("paper_id")),
-        _rejects_first(scholar, articles.usable_records(scholar, "paper_id").select("paper_id")),
-        _rejects_first(
-            records,
-            datasets.taggable_records(records, source.vocabulary).select("folder", "dataset_id"),
+    prevalence, therapy = source.read("prevalence_rows"), source.read("therapy_rows")
+    pmc, scholar = source.read("pmc_articles"), source.read("scholar_papers")
+    records = source.read("dataset_records")
+    accounts = {
+        "prevalence_rows": _repeats_first(prevalence, PREVALENCE_HEADERS, type_prevalence),
+        "therapy_rows": _repeats_first(therapy, THERAPY_HEADERS, type_therapy),
+        "pmc_articles": _rejects_first(pmc, usable_records(pmc, "pmc_id"), "paper_id"),
+        "scholar_papers": _rejects_first(scholar, usable_records(scholar, "paper_id"), "paper_id"),
+        "dataset_records": _rejects_first(
+            records, taggable_records(records, source.vocabulary), "folder", "dataset_id"
         ),
-    )
-    named = (
-        account.select(F.lit(feed).alias("source_table"), "*")
-        for feed, account in zip(feeds, accounts)
-    )
+    }
+    named = (rows.select(F.lit(feed).alias("source_table"), "*") for feed, rows in accounts.items())
     return reduce(DataFrame.unionByName, named)
 
 
@@ -58,7 +61,11 @@ def count_stages(**stages: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, tagged).selectExpr(*counts)
 
 
-def _repeats_first(raw: DataFrame, distinct: DataFrame, clean: DataFrame) -> DataFrame:
+def _repeats_first(
+    raw: DataFrame, cells: Iterable[str], type_records: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    distinct = distinct_records(raw, cells)
+    clean = type_records(distinct)
     return count_stages(raw_rows=raw, distinct_rows=distinct, clean_rows=clean).selectExpr(
         "raw_rows",
         "distinct_rows - clean_rows AS rejected_rows",
@@ -67,7 +74,8 @@ def _repeats_first(raw: DataFrame, distinct: DataFrame, clean: DataFrame) -> Dat
     )
 
 
-def _rejects_first(raw: DataFrame, usable_keys: DataFrame) -> DataFrame:
+def _rejects_first(raw: DataFrame, usable: DataFrame, *keys: str) -> DataFrame:
+    usable_keys = usable.select(*keys)
     counts = count_stages(raw_rows=raw, usable_rows=usable_keys, clean_rows=usable_keys.distinct())
     return counts.selectExpr(
         "raw_rows",

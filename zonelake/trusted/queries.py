@@ -12,62 +12,108 @@ from zonelake.trusted import articles, csv_downloads, datasets, merges, posts, q
 
 
 def clean_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recognise, clean and store each downloaded CSV file, and account for its rows."""
+    """Clean and store each downloaded CSV file by the rules of the layout that its header shows.
+
+    Unreadable and unrecognised files are quarantined with a reason, so one bad file never holds up
+    the rest. Returns each file's layout and its rows read and kept.
+    """
     return csv_downloads.store_csv_downloads(Lake.scratch(spark, data_dir))
 
 
 def clean_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicate, normalise, type and store the prevalence statistics."""
+    """Turn the raw prevalence statistics into the typed, trusted table.
+
+    Exact repeats within a file go first. Names are then normalised, unreadable numbers become null,
+    and the total is clamped to a percentage. A row with neither code nor year is dropped.
+    """
     return statistics.store_prevalence(Lake.scratch(spark, data_dir))
 
 
 def clean_therapy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicate, normalise, date and store the therapy figures."""
+    """Turn the raw therapy figures into the typed, trusted table.
+
+    The files mix date formats, so each date is read month first, then day first, then as ISO.
+    Repeats, undated rows and periods that end before they start are dropped.
+    """
     return statistics.store_therapy(Lake.scratch(spark, data_dir))
 
 
 def clean_pmc_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten, normalise, deduplicate and store the full-text articles."""
+    """Store one trusted row per full-text article, from the newest record that has an abstract.
+
+    Titles and abstracts may be nested JSON. They are flattened and normalised so that they can be
+    searched and compared with those of the other feed.
+    """
     return articles.store_pmc(Lake.scratch(spark, data_dir))
 
 
 def clean_scholar_papers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalise, deduplicate, label and store the paper search hits."""
+    """Store one trusted row per searched paper, from the newest hit that has an abstract.
+
+    Texts are normalised as for full-text articles. The search keyword in the name of the hit's file
+    becomes the paper's disorder label.
+    """
     return articles.store_scholar(Lake.scratch(spark, data_dir))
 
 
 def tag_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag and store each MRI and EEG dataset whose name mentions a disorder."""
+    """Tag and store each MRI and EEG dataset whose name mentions a disorder as a whole word.
+
+    Study metadata has no disorder field, so the name decides; of several terms the best-ranked
+    wins. Datasets without a tag are left out.
+    """
     return datasets.store_tagged(Lake.scratch(spark, data_dir))
 
 
 def refresh_changed_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the tagged datasets, then overwrite those that fresh catalogue replies retag."""
+    """Store the tagged datasets, then overwrite those that fresh catalogue replies describe.
+
+    Studies get renamed after they are landed. Only updated datasets are written, and `outcome`
+    tells for each whether it was inserted, replaced or kept.
+    """
     lake = Lake.scratch(spark, data_dir)
     datasets.store_tagged(lake)
     return datasets.refresh_from_catalog(lake)
 
 
 def upsert_scholar_papers(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Merge all search hits, batch by batch, into one paper table."""
+    """Merge all search hits, batch by batch, into one paper table.
+
+    A day's files can thus be added without a rebuild. The newest file supplies a paper's text, and
+    `labels` keeps every keyword that ever found it.
+    """
     return merges.merge_paper_feed(Lake.scratch(spark, data_dir), batches)
 
 
 def upsert_prevalence_releases(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Merge all releases of the statistics, batch by batch, into one current table."""
+    """Merge all releases of the statistics, batch by batch, into one row per entity and year.
+
+    Releases overlap and revise each other. The latest supplies the whole row, in whatever order
+    they arrive, and `release_count` tells how many have it.
+    """
     return merges.merge_release_feed(Lake.scratch(spark, data_dir), batches)
 
 
 def compact_post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the latest version of each forum post, laid out by creation time."""
+    """Store the last delivered version of each forum post, laid out by creation time.
+
+    The raw archive holds every delivery and edit. Readers of this table get one row per post, in
+    few files, with how often and when the post was delivered.
+    """
     return posts.compact_posts(Lake.scratch(spark, data_dir))
 
 
 def cleaning_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every raw row of each feed."""
+    """Count, for each raw feed, the rows that cleaning rejects, drops as repeats and keeps.
+
+    The three add up to the feed's size, so a source that suddenly loses many rows shows here.
+    """
     return quality.row_accounts(TableSource(spark, data_dir))
 
 
 def prevalence_cell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the cells of every raw prevalence file."""
+    """Count the missing, unparsable and out-of-range cells per measure of each prevalence file.
+
+    Cleaning turns such cells into nulls without a word; this shows which publisher to ask.
+    """
     return quality.cell_profile(TableSource(spark, data_dir).read("prevalence_rows"))

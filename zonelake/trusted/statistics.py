@@ -62,7 +62,7 @@ def type_therapy(records: DataFrame) -> DataFrame:
         )
         .withColumnsRenamed({"start_text": "start_date", "end_text": "end_date"})
         .withColumns(
-            {name: parse_date(name) for name in ("start_date", "end_date")}
+            {name: parse_date(F.col(name)) for name in ("start_date", "end_date")}
             | {name: clamp_percentage(F.col(name)) for name in THERAPY_MEASURES}
         )
         .where("end_date >= start_date")
