@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from tests import brute_force
+from tests.events import watch
 from tests.support import assert_same_rows, frame, rows_of, session_settings, tuples
 from zonelake.analytics import coauthors
 from zonelake.operators import pagerank
@@ -40,6 +41,21 @@ def test_numbering_continues_across_the_ranges_of_a_hot_group(spark):
         assert tuples(number_rows(pairs(spark, data), ["key"], ["value"], "n")) == expected
 
 
+def test_a_mass_of_equal_rows_is_numbered_by_several_tasks(spark):
+    copies = spark.range(8_000, numPartitions=8).selectExpr("'a' AS key", "int(id / 7999) AS value")
+    numbered = []
+    with session_settings(spark, SPREAD_OUT):
+        work = watch(spark, lambda: numbered.append(number_rows(copies, ["key"], ["value"], "n")))
+    assert max(map(max, work.shuffled_rows)) <= 4_000
+    assert tuples(numbered[0], "value", "n") == [(n // 8_000, n) for n in range(1, 8_001)]
+
+
+def test_numbering_small_groups_writes_nothing(spark):
+    numbered = number_rows(pairs(spark, [("a", 2), ("a", 1), ("b", 5)]), ["key"], ["value"], "n")
+    assert tuples(numbered) == [("a", 1, 1), ("a", 2, 2), ("b", 5, 1)]
+    assert numbered.inputFiles() == []
+
+
 def test_numbering_nothing_gives_nothing(spark):
     assert tuples(number_rows(pairs(spark, []), ["key"], ["value"], "n")) == []
 

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from tests import builders
 from tests.builders import download
 from tests.support import frame, session_settings, tuples
 from zonelake import catalog
+from zonelake.plans import daily
 from zonelake.scans import inventories
 from zonelake.schemas import RAW_TABLES
 from zonelake.sources import csv_files, downloads, json_files
@@ -212,6 +214,19 @@ def test_inventories_are_built_from_dataset_folders(file_lake):
     ]
 
 
+def test_a_refresh_reports_the_damaged_files_that_it_skips(file_lake):
+    put(file_lake, "data/csv/good.csv", b"Entity,Code,Year\nSpain,ESP,2001\n")
+    put(file_lake, "data/csv/ragged.csv", b"Entity,Code,Year\nPeru,PER,2001,4\n")
+    put(file_lake, "data/json/pmc/pmc_1_20250101_000000.json", b'{"PMC_ID": "1", "Abs')
+    zones = file_lake.landing, file_lake.trusted, file_lake.exploitation
+    report = daily.refresh(file_lake.source, *zones, date(2025, 4, 7))
+    assert ("publish_prevalence_by_disorder", 7) in tuples(report, "job", "row_count")
+    assert tuples(file_lake.table(catalog.SET_ASIDE).read(), "item") == [
+        ("data/csv/ragged.csv",),
+        ("data/json/pmc/pmc_1_20250101_000000.json",),
+    ]
+
+
 def test_scans_are_streamed_from_dataset_folders(file_lake):
     for stamp, content in [("20250101", builders.nifti()), ("20250202", b"link text")]:
         put(file_lake, f"data/nii/d/x_sub-01_{stamp}_000000.nii.gz", content)

@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonelake.operators.joins import look_up
+from zonelake.session import shuffle_width
 from zonelake.storage.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# A group of up to this many rows is never worth cutting up.
+SMALL_GROUP = 1_000
+
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, position: str) -> DataFrame:
     """The first `k` rows of each group, numbered from 1 in the column `position`.
@@ -17,8 +21,7 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, position:
     Spark applies the limit in every task before it shuffles, so a hot group costs `k` rows per
     task however large it is.
     """
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(position, number).where(F.col(position) <= k)
+    return rows.withColumn(position, _row_number(keys, order)).where(F.col(position) <= k)
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -32,10 +35,27 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], precedence: Order) -> Da
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, position: str) -> DataFrame:
-    """Number all rows of each group from 1, without sending a group to a single task.
+    """Number all rows of each group from 1, without giving any task more than its share.
+
+    The groups are measured first. Only if one is too large for a window are they cut into ranges.
+    Keys must not be null.
+    """
+    largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
+    if total and largest > max(SMALL_GROUP, total / shuffle_width(rows)):
+        return _number_in_ranges(rows, keys, order, position)
+    return rows.withColumn(position, _row_number(keys, order))
+
+
+def _row_number(keys: Sequence[str], order: Order) -> Column:
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+
+
+def _number_in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Order, position: str
+) -> DataFrame:
+    """Sort the rows into ranges, which cuts a large group into several runs.
 
-    The rows are sorted into ranges, which may cut a large group into several runs. A row's number
-    is its place in its run plus the length of the group's earlier runs. Keys must not be null.
+    A row's number is its place in its run plus the length of the group's earlier runs.
     """
     # Groups may come in any order, and hashes compare faster than keys. The task that a row comes
     # from breaks ties, so that even a mass of equal rows can be cut.

@@ -19,6 +19,7 @@ from zonelake.landing.downloads import land_downloads
 from zonelake.landing.manifests import plan_downloads
 from zonelake.landing.papers import ingest_papers
 from zonelake.scans.inventories import store_eeg_inventory, store_mri_inventory
+from zonelake.sources.folders import FolderSource
 from zonelake.sources.tables import TableSource
 from zonelake.storage.folders import Folder
 from zonelake.storage.tables import TableSpec
@@ -120,6 +121,8 @@ def refresh(
     has finished. Calling again with the same date runs only the jobs that did not finish.
     """
     lake = Lake(source, landing, trusted, exploitation, run_id=run_date.isoformat())
+    if isinstance(source, FolderSource):
+        lake.set_aside("read_landed_files", source.damaged_files())
     lake.run_together(*(partial(_run_stages, stages) for stages in paths))
 
     jobs, row_counts = jobs_of(paths), finished_jobs(lake)

@@ -1,5 +1,7 @@
 """The trusted inventories of EEG and MRI files, with the metadata of their studies."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +38,13 @@ def mri_files(scan_files: DataFrame) -> DataFrame:
     return checked.withColumns({**_path_fields(), "file_stamp": paths.first_stamp("file_path")})
 
 
-def current_scans(scan_files: DataFrame) -> DataFrame:
-    """Each subject's newest MRI scan, if it is valid. An older valid scan is no fallback."""
-    newest = keep_first(mri_files(scan_files), SUBJECT, [F.desc("file_stamp"), "file_path"])
+def current_scans(scan_files: DataFrame, subject: Sequence[str] = SUBJECT) -> DataFrame:
+    """Each subject's newest MRI scan, if it is valid. An older valid scan is no fallback.
+
+    `subject` names the columns that identify a person. Labels such as '01' recur in unrelated
+    studies, so by default the dataset is one of them.
+    """
+    newest = keep_first(mri_files(scan_files), subject, [F.desc("file_stamp"), "file_path"])
     return newest.where("is_valid").drop("is_valid", "error_msg")
 
 

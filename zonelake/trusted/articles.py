@@ -92,6 +92,7 @@ def _with_clean_texts(records: DataFrame) -> DataFrame:
 
 def _store(lake: Lake, spec: TableSpec, raw: DataFrame, cleaned: DataFrame) -> DataFrame:
     stored = lake.replace(spec, cleaned)
-    kept = lake.rows_written[spec.path]
-    log.info("%s: %d raw rows, %d cleaned rows", spec.path, raw.count(), kept)
+    if log.isEnabledFor(logging.INFO):
+        kept = lake.rows_written[spec.path]
+        log.info("%s: %d raw rows, %d cleaned rows", spec.path, raw.count(), kept)
     return stored
