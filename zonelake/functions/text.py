@@ -71,7 +71,7 @@ def percent_decode(label: Column) -> Column:
     # The decoder signals escapes that are not UTF-8 only by adding replacement characters.
     replacements = F.regexp_count(decoded, F.lit("\ufffd"))
     intended = F.regexp_count(label, F.lit("(?i)\ufffd|%EF%BF%BD"))
-    return F.when(replacements == intended, decoded).otherwise(label)
+    return F.when(label.contains("%") & (replacements == intended), decoded).otherwise(label)
 
 
 def capitalize_words(text: Column | str) -> Column:

@@ -1,6 +1,6 @@
 """Cleaning the prevalence statistics and the therapy figures."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,35 +38,27 @@ def distinct_records(raw: DataFrame, cells: Iterable[str]) -> DataFrame:
 def type_prevalence(records: DataFrame) -> DataFrame:
     """Normalise and type prevalence cells; drop rows with neither a code nor a year."""
     texts = {name: normalize_text(name) for name in ("entity", "entity_code")}
-    numbers = {name: parse_number(F.col(name)) for name in ("year_text", *PREVALENCE_MEASURES)}
-    return (
-        records.withColumns({**texts, **numbers})
-        .withColumnRenamed("year_text", "year")
-        .withColumns(
-            {
-                "year": whole_number(F.col("year")),
-                "total_percentage": clamp_percentage(F.col("total_percentage")),
-            }
-        )
+    identified = (
+        records.withColumnRenamed("year_text", "year")
+        .withColumns({**texts, "year": parse_number(F.col("year"))})
+        .withColumn("year", whole_number(F.col("year")))
         .dropna(how="all", subset=["entity_code", "year"])
     )
+    measured = _with_numbers(identified, PREVALENCE_MEASURES)
+    return measured.withColumn("total_percentage", clamp_percentage(F.col("total_percentage")))
 
 
 def type_therapy(records: DataFrame) -> DataFrame:
     """Normalise and type therapy cells; drop rows whose period is unreadable or runs backwards."""
     texts = [name for name in THERAPY_HEADERS if name not in THERAPY_MEASURES]
-    return (
-        records.withColumns(
-            {name: normalize_text(name) for name in texts}
-            | {name: parse_number(F.col(name)) for name in THERAPY_MEASURES}
-        )
+    dated = (
+        records.withColumns({name: normalize_text(name) for name in texts})
         .withColumnsRenamed({"start_text": "start_date", "end_text": "end_date"})
-        .withColumns(
-            {name: parse_date(F.col(name)) for name in ("start_date", "end_date")}
-            | {name: clamp_percentage(F.col(name)) for name in THERAPY_MEASURES}
-        )
+        .withColumns({name: parse_date(F.col(name)) for name in ("start_date", "end_date")})
         .where("end_date >= start_date")
     )
+    measured = _with_numbers(dated, THERAPY_MEASURES)
+    return measured.withColumns({name: clamp_percentage(F.col(name)) for name in THERAPY_MEASURES})
 
 
 def clean_prevalence(raw: DataFrame) -> DataFrame:
@@ -95,6 +87,13 @@ def store_therapy(lake: Lake) -> DataFrame:
     return _store_by_source(lake, catalog.THERAPY, clean_therapy(lake.feed("therapy_rows")))
 
 
+def _with_numbers(records: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Parse all measures with one expression, which keeps the plan and its generated code small."""
+    parsed = records.withColumn("_numbers", F.transform(F.array(*measures), parse_number))
+    numbers = {name: F.col("_numbers")[index] for index, name in enumerate(measures)}
+    return parsed.withColumns(numbers).drop("_numbers")
+
+
 def _store_by_source(lake: Lake, spec: TableSpec, rows: DataFrame) -> DataFrame:
     filed = rows.withColumn("source", folder_name(file_name("source_file")))
     return lake.replace(spec, filed).drop("source")
