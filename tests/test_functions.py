@@ -124,6 +124,16 @@ def test_json_must_be_exactly_one_value(spark):
     check(spark, is_object, dict.fromkeys(others, False) | dict.fromkeys(valid[:2], True))
 
 
+def test_a_misfit_in_a_list_spoils_only_itself(spark):
+    def read(value):
+        return json_text.objects_at(value, "x.y", {"n": "struct<a: array<string>, b: string>"})["n"]
+
+    items = [{"n": {"a": {"k": [1]}, "b": 5}}, 7, [{}], None, {"n": "text"}, {"n": {"a": ["z"]}}]
+    found = [{"a": None, "b": "5"}, None, None, None, None, {"a": ["z"], "b": None}]
+    without_list = ['{"x": {"y": {}}}', '{"x": []}', '[{"x": {"y": []}}]', '{"x": {"y": []}} !']
+    check(spark, read, {json.dumps({"x": {"y": items}}): found} | dict.fromkeys(without_list))
+
+
 def test_flattening_takes_strings_in_document_order(spark):
     cases = {
         '["One", {"z": "Two", "#text": "Three"}, 4, null, true]': "One Two Three",
@@ -142,6 +152,20 @@ def test_flattening_handles_long_and_deep_documents(spark):
     assert evaluate(spark, json_text.flatten_text, [long, deep]) == ["a\n" * 200_000, "core"]
 
 
+def test_json_strings_of_any_length_are_read_whole(spark):
+    def lengths(value):
+        nested = F.concat(F.lit('{"list": ['), value, F.lit("]}"))
+        texts = [
+            json_text.parse_object(value, {"a": "string"})["a"],
+            json_text.parse_objects(value, {"a": "string"})[0]["a"],
+            json_text.objects_at(nested, "list", {"a": "string"})[0]["a"],
+            json_text.flatten_text(value),
+        ]
+        return F.array(*map(F.length, texts))
+
+    assert evaluate(spark, lengths, [json.dumps({"a": "x" * 21_000_000})]) == [[21_000_000] * 4]
+
+
 @few_examples
 @given(st.lists(st.lists(st.text('a ,"\n\ré'), min_size=2, max_size=4), min_size=5))
 def test_csv_written_by_python_is_read_back(spark, records):

@@ -225,6 +225,12 @@ def test_missing_keys_get_stand_ins_and_nulls_do_not(lake, feed):
     assert papers.ingest_papers(next_run(lake)).count() == 0
 
 
+def test_the_last_of_a_repeated_key_counts(lake, feed):
+    feed("api_replies", reply(1, "paper_search", "ocd", '{"data": [{"title": "a", "title": "b"}]}'))
+    assert tuples(papers.ingest_papers(lake), "title") == [("b",)]
+    assert tuples(lake.table(catalog.SET_ASIDE).read()) == []
+
+
 def test_recent_hits_are_distinct_and_within_the_week(spark):
     found = [
         ("a", "03-25"),

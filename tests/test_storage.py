@@ -47,6 +47,23 @@ def test_awkward_values_survive_writing_and_reading(spark, folder, file_format):
     assert_same_rows(rows_of(table.read()), rows)
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_a_very_long_text_is_read_back_whole(spark, folder, file_format):
+    table = Table(folder, TableSpec("trusted", "t", file_format, PAIRS))
+    table.replace(spark.range(1).selectExpr("repeat(string(id), 21000000) AS key", "1 AS value"))
+    assert tuples(table.read().select(F.length("key"), "value")) == [(21_000_000, 1)]
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_a_damaged_table_fails_instead_of_giving_nulls(spark, folder, file_format):
+    table = Table(folder, TableSpec("trusted", "t", file_format, PAIRS))
+    table.replace(pairs(spark, a=1))
+    # A deliberately garbled file, made up for the test.
+    (Path(folder.uri) / "part-extra").write_text("key,value\nb,garbled\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        table.read().collect()
+
+
 def test_replacing_all_or_some_partitions(spark, folder):
     table = Table(folder, TableSpec("trusted", "t", "json", PAIRS, partition_by=("key",)))
     assert tuples(table.read_or_empty()) == []

@@ -5,13 +5,19 @@ parse `[<text>, <seal>]` instead, where the seal holds a hash of the text. The s
 the second element only if the text is exactly one complete value.
 """
 
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from zonelake.functions.binding import let
 from zonelake.schemas import Schema, ddl
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# By default Spark takes a document with a string of over 20 million characters for malformed.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
+_STRICT = {**ANY_LENGTH, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
@@ -52,23 +58,31 @@ def parse_objects(text: Column | str, fields: Schema) -> Column:
             is_text = F.isnotnull(json_string(F.get(values, index)))
             return F.when(~is_text, parse_object(element, fields))
 
-        return F.transform(F.from_json(text, "array<string>"), parse)
+        return F.transform(F.from_json(text, "array<string>", _STRICT), parse)
 
     # The direct reading gives up on an array as soon as one element is not an object.
-    direct = F.from_json(text, _objects(fields))
-    mixed = let(F.from_json(text, "array<variant>"), one_by_one)
+    direct = F.from_json(text, _objects(fields), _STRICT)
+    mixed = let(F.from_json(text, "array<variant>", _STRICT), one_by_one)
     return F.when(is_json(text), F.coalesce(direct, mixed))
 
 
-def parse_document(text: Column | str) -> Column:
-    """A variant if the text is exactly one JSON value without a repeated key, else null."""
-    return let(
-        F.try_parse_json(_sealed(text)),
-        lambda values: F.when(
-            F.try_variant_get(values, "$[1]._seal", "bigint") == F.xxhash64(text),
-            F.try_variant_get(values, "$[0]", "variant"),
-        ),
-    )
+def texts_at(text: Column | str, path: str) -> Column:
+    """The elements, as text, of the array at a dotted path in a JSON object; null without one."""
+    first, *deeper = path.split(".")
+    kind = "".join(f"struct<{key}: " for key in deeper) + "array<string>" + ">" * len(deeper)
+    return reduce(getitem, [first, *deeper], parse_object(text, {first: kind}))
+
+
+def objects_at(text: Column | str, path: str, fields: Schema) -> Column:
+    """Like `texts_at`, with a struct for each object in the array and null for anything else.
+
+    Elements are parsed one by one, so a value that does not fit leaves its neighbours intact.
+    """
+
+    def parse(element: Column) -> Column:
+        return F.when(element.startswith("{"), F.from_json(element, ddl(fields), _STRICT))
+
+    return F.transform(texts_at(text, path), parse)
 
 
 def json_string(value: Column) -> Column:
@@ -91,5 +105,5 @@ def flatten_text(text: Column) -> Column:
     keys_and_values = F.lit(rf"{_STRING_LITERAL}\s*:|({_STRING_LITERAL})")
     literals = F.array_remove(F.regexp_extract_all(text, keys_and_values, 1), "")
     flat_array = F.concat(F.lit("["), F.array_join(literals, ","), F.lit("]"))
-    flattened = F.array_join(F.from_json(flat_array, "array<string>"), " ")
+    flattened = F.array_join(F.from_json(flat_array, "array<string>", _STRICT), " ")
     return F.when(text.rlike(r"\A\s*[\[{]") & is_json(text), flattened).otherwise(text)

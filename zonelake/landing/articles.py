@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelake import catalog
+from zonelake.functions.json_text import texts_at
 from zonelake.functions.times import time_to_stamp
 from zonelake.lake import Lake
 from zonelake.landing import packages
-from zonelake.landing.replies import body_list, newest_per_request, successful
+from zonelake.landing.replies import newest_per_request, successful
 from zonelake.operators.joins import look_up
 from zonelake.operators.ranking import keep_greatest
 from zonelake.sources.downloads import ending_in
@@ -22,7 +23,7 @@ SEARCH_TERMS = ("anxiety",)
 
 def found_ids(replies: DataFrame) -> DataFrame:
     """The distinct `pmc_id` values that article searches returned."""
-    ids = F.explode(body_list("$.esearchresult.idlist", "string")).alias("pmc_id")
+    ids = F.explode(texts_at("body", "esearchresult.idlist")).alias("pmc_id")
     return successful(replies, "article_search").select(ids).dropna().distinct()
 
 

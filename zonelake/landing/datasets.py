@@ -4,24 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelake import catalog
+from zonelake.functions.json_text import objects_at
 from zonelake.functions.paths import ancestors, dataset_directory
 from zonelake.lake import Lake
-from zonelake.landing.replies import body_list, successful
+from zonelake.landing.replies import successful
 from zonelake.operators.ranking import keep_first, keep_greatest, top_k
 
 DATASET = ["folder", "dataset_id"]
 _AS_SIGHTED = ["fetched_at", "reply_id", "list_pos"]
-_EDGE = """struct<node: struct<id: string, created: string, metadata: struct<
+_NODE = """struct<id: string, created: string, metadata: struct<
     datasetName: string, modalities: array<string>, studyDesign: string, studyDomain: string,
-    species: string>>>"""
+    species: string>>"""
 
 
 def flatten_catalog(replies: DataFrame) -> DataFrame:
     """One row per dataset of every catalogue reply: a sighting of that dataset."""
+    edges = objects_at("body", "data.datasets.edges", {"node": _NODE})
     return (
         successful(replies, "dataset_catalog")
         .where("request IN ('MRI', 'EEG')")
-        .select("*", F.posexplode(body_list("$.data.datasets.edges", _EDGE)).alias("index", "edge"))
+        .select("*", F.posexplode(edges).alias("index", "edge"))
         .where("edge.node.id IS NOT NULL")
         .selectExpr(
             "reply_id",

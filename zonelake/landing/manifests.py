@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from zonelake import catalog
 from zonelake.functions import paths
-from zonelake.functions.json_text import parse_document
+from zonelake.functions.json_text import objects_at, texts_at
 from zonelake.lake import Lake
 from zonelake.landing.datasets import DATASET, occupied_directories
-from zonelake.landing.replies import body_list, newest_per_request, successful
+from zonelake.landing.replies import newest_per_request, successful
 from zonelake.storage.scratch import materialize
 
 # Endings of structural MRI scans, and the folder of processed data that is never fetched.
@@ -31,7 +31,7 @@ def listed_files(listings: DataFrame) -> DataFrame:
     path = F.col("repo_path")
     is_structural = path.contains("/anat/") & paths.has_extension(path, STRUCTURAL_SCANS)
     is_recording = paths.has_extension(F.lower(path), paths.EEG_EXTENSIONS)
-    entries = body_list("$.tree", "struct<path: string>")["path"]
+    entries = objects_at("body", "tree", {"path": "string"})["path"]
     return (
         listings.select("dataset_id", F.posexplode(entries).alias("index", "repo_path"))
         .where(~path.startswith(DERIVED_DATA))
@@ -79,7 +79,7 @@ def plan_downloads(lake: Lake) -> DataFrame:
     new = landed.where(F.col("run_id") == lake.run_id).select("dataset_id").distinct()
     listings = new.join(newest_listings(lake.feed("api_replies")), "dataset_id", "left")
 
-    unlisted = listings.where(F.isnull(parse_document("body")))
+    unlisted = listings.where(F.isnull(texts_at("body", "tree")))
     lake.set_aside(
         "plan_dataset_downloads", unlisted.select("dataset_id", F.lit("no usable listing"))
     )

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from zonelake import catalog
 from zonelake.functions.cells import parse_iso_date
+from zonelake.functions.json_text import objects_at
+from zonelake.functions.text import comma_list
 from zonelake.functions.times import time_to_stamp
 from zonelake.lake import Lake
-from zonelake.landing.replies import body_list, successful, unusable
+from zonelake.landing.replies import successful, unusable
 from zonelake.operators.joins import without_keys
 from zonelake.operators.ranking import keep_first, top_k
 
@@ -25,8 +27,9 @@ HIT_KEYS = {
 def flatten_hits(replies: DataFrame) -> DataFrame:
     """One row per paper of every successful search, with its `list_pos` and `object_key`."""
     # As variants, a missing key and an explicit null stay apart; only the first gets a stand-in.
-    members = "".join(f"{key}: variant, " for key, _ in HIT_KEYS.values())
-    hits = body_list("$.data", f"struct<{members}authors: array<struct<name: string>>>")
+    members = {key: "variant" for key, _ in HIT_KEYS.values()} | {"authors": "variant"}
+    hits = objects_at("body", "data", members)
+    authors = F.col("hit.authors").try_cast("array<struct<name: string>>")["name"]
     fields = [
         F.expr(f"if(hit.{key} IS NULL, '{missing}', try_cast(hit.{key} AS STRING)) AS {column}")
         for column, (key, missing) in HIT_KEYS.items()
@@ -41,7 +44,7 @@ def flatten_hits(replies: DataFrame) -> DataFrame:
             F.expr("index + 1 AS list_pos"),
             F.expr("request AS keyword"),
             *fields,
-            F.expr("concat_ws(', ', hit.authors.name) AS authors"),
+            comma_list(authors).alias("authors"),
             "object_key",
             "fetched_at",
         )

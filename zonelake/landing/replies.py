@@ -1,9 +1,9 @@
-"""Selecting and parsing the replies of remote services."""
+"""Selecting and judging the replies of remote services."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.functions.json_text import parse_document
+from zonelake.functions.json_text import is_json
 from zonelake.operators.ranking import keep_greatest
 
 _SUCCEEDED = "http_status <=> 200"
@@ -19,17 +19,9 @@ def newest_per_request(replies: DataFrame) -> DataFrame:
     return keep_greatest(replies, ["request"], ["fetched_at", "reply_id"])
 
 
-def body_list(path: str, element_type: str) -> Column:
-    """The array at a JSON path of the reply's body; null if the body is unparsable or lacks it.
-
-    A value that does not fit `element_type` becomes null and leaves its neighbours intact.
-    """
-    return F.try_variant_get(parse_document("body"), path, f"array<{element_type}>")
-
-
 def problem() -> Column:
     """Why a reply is of no use, or null. Every endpoint but that for links answers in JSON."""
-    is_garbled = (F.col("endpoint") != "article_link") & F.isnull(parse_document("body"))
+    is_garbled = (F.col("endpoint") != "article_link") & ~is_json("body")
     return (
         F.when(F.isnull("http_status"), "no answer")
         .when(~F.expr(_SUCCEEDED), F.format_string("HTTP status %s", "http_status"))

@@ -7,6 +7,7 @@ from enum import Enum, auto
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from zonelake.functions.json_text import ANY_LENGTH
 from zonelake.schemas import BINARY_FILES, Schema, ddl
 from zonelake.session import shuffle_width
 from zonelake.storage.folders import Folder
@@ -14,7 +15,11 @@ from zonelake.storage.folders import Folder
 # RFC 4180 with day-first dates. Null is written as an empty cell and '' as "". Spark reads the
 # two back apart only if its null marker is something else, hence one that no cleaned cell equals.
 _CSV = {"header": True, "escape": '"', "lineSep": "\n", "dateFormat": "dd/MM/yyyy"}
-_READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "nullValue": "\tNULL\t"}}
+# The lake wrote these files itself, so a malformed record means damage and must stop the job.
+_READ_OPTIONS = {
+    "csv": {**_CSV, "multiLine": True, "nullValue": "\tNULL\t", "mode": "FAILFAST"},
+    "json": {**ANY_LENGTH, "mode": "FAILFAST"},
+}
 _WRITE_OPTIONS = {
     "csv": {
         **_CSV,
