@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.events import log_settings
+from tests.odd_rows import write_odd_copy
 from tests.support import add_rows, sample_dir
 from zonelake.lake import Lake
 from zonelake.schemas import RAW_TABLES
@@ -46,6 +47,19 @@ def sample() -> str:
     return sample_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_sample(sample, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_copy(sample, folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="module", params=["sample", "odd_sample"])
+def tables(request) -> str:
+    """The sample, and then its corrupted copy."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def vocabulary() -> Vocabulary:
     return Vocabulary(TERMS)

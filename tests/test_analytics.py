@@ -88,29 +88,29 @@ def test_a_common_title_yields_every_pair_once(spark, pairs_per_shard):
     assert tuples(literature.cross_feed_matches(*feeds, pairs_per_shard)) == expected
 
 
-def test_sample_coauthor_network(spark, sample):
-    lists = [row["authors"] for row in run_statement("clean_scholar_papers", sample)]
+def test_sample_coauthor_network(spark, tables):
+    lists = [row["authors"] for row in run_statement("clean_scholar_papers", tables)]
     partners = brute_force.coauthors(lists)
-    papers = Counter(row["author"] for row in run_statement("authorships", sample))
-    assert tuples(queries.coauthor_groups(spark, sample)) == sorted(
+    papers = Counter(row["author"] for row in run_statement("authorships", tables))
+    assert tuples(queries.coauthor_groups(spark, tables)) == sorted(
         (author, min(group), len(group), papers[author])
         for author, group in brute_force.components(partners).items()
     )
-    ranked = rows_of(queries.author_influence_rank(spark, sample))
+    ranked = rows_of(queries.author_influence_rank(spark, tables))
     assert_same_rows(ranked, brute_force.page_rank(partners))
     assert sum(row["score"] for row in ranked) == pytest.approx(1)
 
 
-def test_sample_author_estimates(spark, sample):
-    terms = [row for row in sample_rows(sample, "disorder_terms") if row["in_stream"]]
+def test_sample_author_estimates(spark, tables):
+    terms = [row for row in sample_rows(tables, "disorder_terms") if row["in_stream"]]
     authors = defaultdict(list)
-    for row in sample_rows(sample, "forum_posts"):
+    for row in sample_rows(tables, "forum_posts"):
         text = f"{row['title'] or ''} {row['selftext'] or ''}".lower()
         month = f"{datetime.fromtimestamp(row['created_utc'], timezone.utc):%Y-%m}"
         for disorder in {term["canonical"] for term in terms if term["term"] in text}:
             for label in (month, "All") if row["author"] is not None else ():
                 authors[disorder, label].append(row["author"])
-    estimates = tuples(queries.approx_distinct_authors(spark, sample))
+    estimates = tuples(queries.approx_distinct_authors(spark, tables))
     assert [row[:3] for row in estimates] == sorted(
         (*key, len(found)) for key, found in authors.items()
     )
@@ -141,10 +141,10 @@ def check_frequent_authors(reported: list[tuple], counts: Counter) -> None:
         assert total_posts == total
 
 
-def test_sample_frequent_authors(spark, sample):
-    names = (row["author"] for row in sample_rows(sample, "forum_posts"))
+def test_sample_frequent_authors(spark, tables):
+    names = (row["author"] for row in sample_rows(tables, "forum_posts"))
     counts = Counter(name for name in names if name is not None)
-    check_frequent_authors(tuples(queries.approx_frequent_authors(spark, sample)), counts)
+    check_frequent_authors(tuples(queries.approx_frequent_authors(spark, tables)), counts)
 
 
 def test_frequent_authors_among_more_names_than_the_sketch_holds(spark):
@@ -155,12 +155,12 @@ def test_frequent_authors_among_more_names_than_the_sketch_holds(spark):
     assert tuples(forum.frequent_authors(posts.limit(0))) == []
 
 
-def test_sample_quantiles_are_within_their_rank_error(spark, sample):
+def test_sample_quantiles_are_within_their_rank_error(spark, tables):
     values = defaultdict(list)
-    for row in run_statement("publish_prevalence_by_disorder", sample):
+    for row in run_statement("publish_prevalence_by_disorder", tables):
         if row["year"] is not None and row["percentage"] is not None:
             bisect.insort(values[row["disorder"], row["year"]], row["percentage"])
-    estimates = tuples(queries.approx_prevalence_quantiles(spark, sample))
+    estimates = tuples(queries.approx_prevalence_quantiles(spark, tables))
     assert [row[:3] for row in estimates] == sorted(
         (*key, len(found)) for key, found in values.items()
     )

@@ -116,24 +116,24 @@ def test_article_parts_and_their_defaults(spark):
     ]
 
 
-def test_sample_packages_match_a_plain_reading(spark, sample):
-    rows = [row for row in sample_rows(sample, "downloads") if row["url"].endswith(".tar.gz")]
+def test_sample_packages_match_a_plain_reading(spark, tables):
+    rows = [row for row in sample_rows(tables, "downloads") if row["url"].endswith(".tar.gz")]
     unpacked, parsed = [], []
     for row in rows:
         unpacked.append({"download_id": row["download_id"], **brute_force.unpack(row["payload"])})
         if article := brute_force.article(row["payload"]):
             parsed.append({"download_id": row["download_id"], **article})
-    assert_same_rows(rows_of(queries.unpack_article_archives(spark, sample)), unpacked)
-    assert_same_rows(rows_of(queries.parse_article_xml(spark, sample)), parsed)
+    assert_same_rows(rows_of(queries.unpack_article_archives(spark, tables)), unpacked)
+    assert_same_rows(rows_of(queries.parse_article_xml(spark, tables)), parsed)
 
 
-def test_sample_ingest_and_ledger_match_a_plain_run(spark, sample):
-    stored = [row["pmc_id"] for row in sample_rows(sample, "pmc_articles")]
+def test_sample_ingest_and_ledger_match_a_plain_run(spark, tables):
+    stored = [row["pmc_id"] for row in sample_rows(tables, "pmc_articles")]
     outcomes = {pmc_id.strip(" "): "seen" for pmc_id in stored if pmc_id is not None}
-    fetches = sample_rows(sample, "downloads")
+    fetches = sample_rows(tables, "downloads")
     fetches.sort(key=lambda row: (row["fetched_at"], row["download_id"]))
     newest, records = {row["url"]: row for row in fetches}, []
-    for link in run_statement("extract_archive_links", sample):
+    for link in run_statement("extract_archive_links", tables):
         pmc_id, fetch = link["pmc_id"], newest.get(link["archive_url"])
         article = fetch and brute_force.article(fetch["payload"])
         outcome = "landed" if article else "unusable" if fetch else "not_fetched"
@@ -151,7 +151,7 @@ def test_sample_ingest_and_ledger_match_a_plain_run(spark, sample):
                     "object_key": f"data/json/pmc/pmc_{pmc_id}_{stamp}.json",
                 }
             )
-    for row in sample_rows(sample, "api_replies"):
+    for row in sample_rows(tables, "api_replies"):
         if (row["endpoint"], row["http_status"]) == ("article_search", 200):
             try:
                 found = json.loads(row["body"])["esearchresult"]["idlist"]
@@ -159,8 +159,8 @@ def test_sample_ingest_and_ledger_match_a_plain_run(spark, sample):
                 continue
             outcomes = {str(key): "no_link" for key in found or [] if key is not None} | outcomes
 
-    assert_same_rows(rows_of(queries.ingest_pmc_articles(spark, sample)), records)
-    assert tuples(queries.advance_article_ledger(spark, sample)) == sorted(
+    assert_same_rows(rows_of(queries.ingest_pmc_articles(spark, tables)), records)
+    assert tuples(queries.advance_article_ledger(spark, tables)) == sorted(
         (pmc_id, outcome, outcome in ("seen", "landed")) for pmc_id, outcome in outcomes.items()
     )
 

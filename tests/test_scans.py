@@ -95,9 +95,9 @@ def test_mat_containers_in_every_layout(spark):
     assert verdicts(spark, matlab.validate, ".set", good + bad) == expected
 
 
-def test_sample_mat_containers_are_all_judged(spark, sample):
-    rows = rows_of(queries.validate_matlab_recordings(spark, sample))
-    paths = [row["file_path"] for row in sample_rows(sample, "scan_files")]
+def test_sample_mat_containers_are_all_judged(spark, tables):
+    rows = rows_of(queries.validate_matlab_recordings(spark, tables))
+    paths = [row["file_path"] for row in sample_rows(tables, "scan_files")]
     assert len(rows) == sum(path.endswith(matlab.EXTENSIONS) for path in paths)
     assert any(row["is_valid"] and row["duration_sec"] > 0 for row in rows)
 
@@ -153,8 +153,8 @@ def test_an_invalid_newest_scan_has_no_fallback(lake, feed):
 
 
 @pytest.fixture(scope="module")
-def subjects(sample) -> dict:
-    return brute_force.scans_by_subject(sample_rows(sample, "scan_files"))
+def subjects(tables) -> dict:
+    return brute_force.scans_by_subject(sample_rows(tables, "scan_files"))
 
 
 @pytest.fixture(scope="module")
@@ -162,20 +162,20 @@ def kept(subjects) -> dict:
     return {subject: files[0] for subject, files in subjects.items() if files[0]["is_valid"]}
 
 
-def test_sample_mri_headers(spark, sample):
+def test_sample_mri_headers(spark, tables):
     files = [
-        row for row in sample_rows(sample, "scan_files") if row["file_path"].endswith(".nii.gz")
+        row for row in sample_rows(tables, "scan_files") if row["file_path"].endswith(".nii.gz")
     ]
     expected = [
         {"file_path": row["file_path"], **brute_force.geometry(row["payload"])} for row in files
     ]
     assert_same_rows(
-        rows_of(queries.validate_mri_headers(spark, sample).drop("error_msg")), expected
+        rows_of(queries.validate_mri_headers(spark, tables).drop("error_msg")), expected
     )
 
 
-def test_sample_mri_inventory(spark, sample, kept):
-    records = sorted(sample_rows(sample, "dataset_records"), key=lambda row: row["file_path"])
+def test_sample_mri_inventory(spark, tables, kept):
+    records = sorted(sample_rows(tables, "dataset_records"), key=lambda row: row["file_path"])
     studies = {
         row["dataset_id"]: row for row in records if row["file_path"].startswith("data/nii/")
     }
@@ -192,18 +192,18 @@ def test_sample_mri_inventory(spark, sample, kept):
             | {"modality": (about.get("modalities") or [None])[0]}
             | {name: about.get(name) for name in ("study_design", "study_domain", "species")}
         )
-    assert_same_rows(rows_of(queries.mri_inventory(spark, sample)), expected)
+    assert_same_rows(rows_of(queries.mri_inventory(spark, tables)), expected)
 
 
-def test_sample_scan_stream(spark, sample, subjects):
-    assert tuples(stream_scan_validation(spark, sample)) == sorted(
+def test_sample_scan_stream(spark, tables, subjects):
+    assert tuples(stream_scan_validation(spark, tables)) == sorted(
         (*subject, files[0]["file_path"], files[0]["file_stamp"], files[0]["is_valid"], len(files))
         + (sum(file["is_valid"] for file in files),)
         for subject, files in subjects.items()
     )
 
 
-def test_sample_geometry_check(spark, sample, kept):
+def test_sample_geometry_check(spark, tables, kept):
     shapes = {subject: "x".join(map(str, file["shape"])) for subject, file in kept.items()}
     expected = []
     for (dataset, subject_id), file in kept.items():
@@ -216,15 +216,15 @@ def test_sample_geometry_check(spark, sample, kept):
             | {"is_mirrored": bool(np.linalg.det(block) < 0), "shape_text": shape}
             | {"usual_shape": usual, "is_unusual": shape != usual}
         )
-    assert_same_rows(rows_of(queries.mri_geometry_check(spark, sample)), expected)
+    assert_same_rows(rows_of(queries.mri_geometry_check(spark, tables)), expected)
 
 
-def test_sample_multimodal_cohort(spark, sample, kept):
+def test_sample_multimodal_cohort(spark, tables, kept):
     tags = {
-        (r["folder"], r["dataset_id"]): r["disorder"] for r in run_statement("tag_datasets", sample)
+        (r["folder"], r["dataset_id"]): r["disorder"] for r in run_statement("tag_datasets", tables)
     }
     durations = defaultdict(list)
-    for row in run_statement("eeg_inventory", sample):
+    for row in run_statement("eeg_inventory", tables):
         if row["is_valid"] and row["subject_id"]:
             durations[row["dataset"], row["subject_id"]].append(row["duration_sec"])
     expected = [
@@ -239,16 +239,16 @@ def test_sample_multimodal_cohort(spark, sample, kept):
         for (dataset, subject_id), seconds in durations.items()
         if (dataset, subject_id) in kept
     ]
-    assert_same_rows(rows_of(queries.multimodal_subjects(spark, sample)), expected)
+    assert_same_rows(rows_of(queries.multimodal_subjects(spark, tables)), expected)
 
 
-def test_sample_quality_report(spark, sample, subjects):
+def test_sample_quality_report(spark, tables, subjects):
     checked = defaultdict(list)
-    for row in run_statement("eeg_inventory", sample):
+    for row in run_statement("eeg_inventory", tables):
         checked["eeg", row["dataset"]].append((row["subject_id"], row["is_valid"]))
     for (dataset, subject_id), files in subjects.items():
         checked["nii", dataset] += [(subject_id, file["is_valid"]) for file in files]
-    paths = "\n".join(row["file_path"] for row in sample_rows(sample, "dataset_records"))
+    paths = "\n".join(row["file_path"] for row in sample_rows(tables, "dataset_records"))
     described = set(re.findall(r"^data/(eeg|nii)/([^/\n]+)/[^/\n]+$", paths, re.MULTILINE))
     expected = []
     for folder, dataset in described | checked.keys():
@@ -260,4 +260,4 @@ def test_sample_quality_report(spark, sample, subjects):
             | {"valid_share": len(valid) / len(files) if files else None}
             | {"usable_subjects": len(set(valid) - {""})}
         )
-    assert_same_rows(rows_of(queries.dataset_quality_report(spark, sample)), expected)
+    assert_same_rows(rows_of(queries.dataset_quality_report(spark, tables)), expected)

@@ -5,7 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.odd_rows import LOOKUPS, write_odd_copy
+from tests.odd_rows import LOOKUPS
 from tests.support import add_rows, assert_same_rows, rows_of, run_statement, sample_rows
 from zonelake import statements
 from zonelake.queries import QUERIES
@@ -45,14 +45,12 @@ def test_query_matches_its_statement(sample, sample_results, name):
     assert_same_rows(sample_results[name].result(), expected)
 
 
-def test_every_query_copes_with_odd_rows(spark, sample, tmp_path):
-    write_odd_copy(sample, tmp_path)
-
+def test_every_query_copes_with_odd_rows(spark, odd_sample):
     def check(name: str) -> None:
-        rows = rows_of(QUERIES[name](spark, str(tmp_path)))
+        rows = rows_of(QUERIES[name](spark, odd_sample))
         assert rows
         if name in STATED:
-            assert_same_rows(rows, run_statement(name, tmp_path))
+            assert_same_rows(rows, run_statement(name, odd_sample))
 
     assert failures(check, QUERIES) == {}
 
