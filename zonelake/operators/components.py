@@ -14,8 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.operators.joins import look_up
-from zonelake.storage.scratch import materialize
+from zonelake.storage.scratch import Workspace
 
 # Arrow batches of edges that a task holds at once.
 _BATCHES_IN_MEMORY = 200
@@ -26,32 +25,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `edges` has two columns of one orderable type. The least nodes themselves are not listed.
     """
-    links = _shortened(edges.select(F.greatest(*edges.columns), F.least(*edges.columns)))
-    while not _are_stars(links):
-        links = _shortened(_small_star(materialize(_large_star(links))))
-    return links.withColumnRenamed("parent", "component")
+    with Workspace(edges.sparkSession) as work:
+        pairs = edges.select(F.greatest(*edges.columns), F.least(*edges.columns))
+        links = work.save(_shortened(pairs))
+        while not _are_stars(links):
+            least = work.save(_least_parents(links))
+            links = work.replace(links, _large_star(links, least))
+            least = work.replace(least, _least_parents(links))
+            links = work.replace(links, _shortened(_small_star(links, least)))
+            work.discard(least)
+        return work.keep(links).withColumnRenamed("parent", "component")
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("parent").alias("least"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, least: DataFrame) -> DataFrame:
     """Move each link from its parent to that parent's least parent."""
-    above = _least_parents(links).withColumnRenamed("node", "parent")
-    with_least = look_up(links, above, ["parent"])
+    with_least = links.join(least.withColumnRenamed("node", "parent"), "parent", "left")
     return with_least.selectExpr("node", "coalesce(least, parent) AS parent").distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, least: DataFrame) -> DataFrame:
     """Leave each node its least parent, and hang its other parents below that one."""
-    with_least = look_up(links, _least_parents(links), ["node"])
+    with_least = links.join(least, "node", "left")
     return with_least.selectExpr("if(parent = least, node, parent)", "least")
 
 
 def _shortened(pairs: DataFrame) -> DataFrame:
     links = pairs.toDF("node", "parent").where("node > parent").distinct().hint("rebalance", "node")
-    return materialize(links.mapInArrow(_link_to_local_roots, links.schema))
+    return links.mapInArrow(_link_to_local_roots, links.schema)
 
 
 def _are_stars(links: DataFrame) -> bool:

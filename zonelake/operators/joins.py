@@ -1,13 +1,16 @@
-"""Joins whose smaller side is computed, so that its size is unknown until it exists.
+"""Joins that stay balanced when a key is hot.
 
-That side is written out first. Spark then broadcasts it if its real size is below the session's
-threshold. Otherwise it plans a plain shuffle join, whose hot keys adaptive execution can split.
+A smaller side that is computed is written out first. Spark then broadcasts it if its real size is
+below the session's threshold. Otherwise it plans a plain shuffle join, whose hot keys adaptive
+execution can split.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from zonelake.session import shuffle_width
 from zonelake.storage.scratch import materialize
 
 
@@ -28,3 +31,25 @@ def without_keys(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> Da
     if 2 * known.count() <= rows.count():
         return rows.join(known, keys, "left_anti")
     return rows.join(materialize(own.join(known, keys, "left_anti")), keys, "left_semi")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_side: int = 256) -> DataFrame:
+    """Inner join of two sides that may both have many rows for one key.
+
+    Adaptive execution cannot see such work, because its input is small. Here the pairs of a key
+    are cut into tiles of about `tile_side` rows of each side, which go to different tasks. Both
+    sides state the key's row counts, or estimates of them, as `left_rows` and `right_rows`.
+    """
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        blocks, others = (F.ceil(F.col(f"{side}_rows") / tile_side) for side in (own, other))
+        placed = rows.select(
+            "*",
+            F.pmod(F.xxhash64(*rows.columns), blocks).alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0), others - 1)).alias(f"{other}_block"),
+        )
+        return placed.drop("left_rows", "right_rows").repartition(shuffle_width(rows), *tile)
+
+    tile = [key, "left_block", "right_block"]
+    pairs = tiled(left, "left", "right").join(tiled(right, "right", "left"), tile)
+    return pairs.drop("left_block", "right_block")

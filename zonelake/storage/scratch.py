@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from zonelake.session import is_one_machine
 from zonelake.storage.folders import Folder
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new folder that every executor can reach and that outlives any of them."""
@@ -19,18 +24,73 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts lineage, survives the loss of executors and tells the optimiser the true size.
     """
-    spark = rows.sparkSession
-    uri = scratch_folder(spark, "stage").uri
-    rows.write.parquet(uri)
-    return spark.read.schema(rows.schema).parquet(uri)
+    return Workspace(rows.sparkSession).save(rows)
+
+
+class Workspace:
+    """The scratch tables of one job. As a context manager it removes those not kept on exit."""
+
+    def __init__(self, spark: SparkSession):
+        self._root = Folder(spark, _scratch_root(spark))
+        self._names: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.discard(*self._names)
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Write the rows to a new table and return that table."""
+        spark, name = rows.sparkSession, f"zonelake-stage-{uuid.uuid4().hex}"
+        uri = (self._root / name).uri
+        with _freeing_shuffle_files(spark):
+            rows.write.parquet(uri)
+        table = spark.read.schema(rows.schema).parquet(uri)
+        self._names[table] = name
+        return table
+
+    def replace(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Save the next state of an iteration, then discard the table that it supersedes."""
+        saved = self.save(rows)
+        self.discard(table)
+        return saved
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove tables that `save` returned. Any other DataFrame is left alone."""
+        for table in tables:
+            if name := self._names.pop(table, None):
+                self._root.remove(name)
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a saved table outlive the workspace, for a result that will read it later."""
+        self._names.pop(table, None)
+        return table
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a statement's shuffle files when it ends, unless the user chose otherwise.
+
+    By default they fill the executors' disks until some later garbage collection.
+    """
+    if spark.conf.get(_FREE_SHUFFLE_FILES, None) is not None:
+        yield
+        return
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_FREE_SHUFFLE_FILES)
 
 
 def _scratch_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not is_one_machine(spark):
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not is_one_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="zonelake-"))
-    return context.getCheckpointDir()
+    return root or _folder_for_local_sessions()
+
+
+@cache
+def _folder_for_local_sessions() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='zonelake-')}"
