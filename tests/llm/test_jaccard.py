@@ -40,7 +40,8 @@ def test_components_match_the_brute_force_version(spark, similarity):
     line, centre = prose(source, 300), prose(source, 120)
     texts += [line[start : start + 100] for start in range(0, 200, 7)]
     texts += [edited(source, centre, 2) for _ in range(120)]
-    texts = [" ".join(words) for words in texts] + ODD_TEXTS * 2 + ["two words", "ÄB", "äb", "Äb"]
+    texts = [" ".join(words) for words in texts]
+    texts += ODD_TEXTS * 2 + ["two words", "ÄB", "äb", "Äb"]
     source.shuffle(texts)
     expected = brute_force(texts, similarity)
     assert 30 < len({row["component_id"] for row in expected}) < len(texts) - 100

@@ -2,10 +2,14 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from zonelake.llm import bpe, exact_dedup, jaccard, mixing, quality_rules, repeats
+from zonelake.llm import bpe, exact_dedup, jaccard, licenses, mixing, pii, quality_rules, repeats
 from zonelake.llm.documents import read_documents, read_labels
+from zonelake.llm.language_model import fit_language_model, score_documents
+from zonelake.llm.pii_patterns import BASE_KINDS
+from zonelake.llm.quality_classifier import fit_quality_model, score_quality
 
 NEAR_DUPLICATE = jaccard.Similarity(shingle_words=4, percent=85)
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -23,6 +27,11 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mixture(read_documents(spark, data_dir))
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The public licenses that each document announces, and where it does so."""
+    return licenses.scan_licenses(read_documents(spark, data_dir))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its token IDs and of their decoded text."""
     docs = read_documents(spark, data_dir)
@@ -34,6 +43,14 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, from rules that never saw the held-out third."""
+    docs, labels = read_documents(spark, data_dir), read_labels(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    scores = score_quality(docs, fit_quality_model(docs, labels.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeats of 200 bytes, and a digest of what is left."""
     return repeats.remove_repeats(read_documents(spark, data_dir), length=200).selectExpr(
@@ -50,12 +67,39 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_documents(spark, data_dir))
 
 
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How predictable each document's words are, under a model trained on all documents."""
+    docs = read_documents(spark, data_dir)
+    return score_documents(docs, fit_language_model(docs))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the base rules and the calibrated ones."""
     docs, labels = read_documents(spark, data_dir), read_labels(spark, data_dir)
     return quality_rules.judge_quality(docs, labels)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's base spans of personal data, counted and as a digest, and all its spans."""
+    docs = read_documents(spark, data_dir)
+    found = pii.find_pii(docs, pii.fit_pii_model(docs))
+    base = F.filter("spans", lambda span: span["is_base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint")
+
+    def joined(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"]))
+        return F.array_join(parts, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(joined(base), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component under links of 85 percent Jaccard on four-word shingles."""
     return jaccard.near_duplicates(read_documents(spark, data_dir), NEAR_DUPLICATE)
