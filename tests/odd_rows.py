@@ -15,7 +15,9 @@ _KEPT = {
     "pmc_articles": ["file_path"],
     "dataset_records": ["file_path"],
     "scan_files": ["file_path", "size_bytes"],
+    "matlab_files": ["file_path", "size_bytes"],
     "api_replies": ["reply_id", "endpoint"],
+    "retry_replies": ["reply_id", "endpoint"],
     "downloads": ["download_id"],
 }
 _NEVER_NULL = {
@@ -25,7 +27,9 @@ _NEVER_NULL = {
     "therapy_rows": ["source_file"],
     "scholar_papers": ["file_path"],
     "scan_files": ["modified_at", "payload"],
+    "matlab_files": ["modified_at", "payload"],
     "api_replies": ["request", "fetched_at"],
+    "retry_replies": ["request", "fetched_at"],
     "downloads": ["url", "source_name", "file_name", "fetched_at", "payload"],
 }
 
@@ -61,7 +65,7 @@ def write_odd_copy(sample: str, folder: Path) -> None:
             for row in rng.sample(rows, len(rows) // 3):
                 column = rng.choice(columns)
                 row[column] = rng.choice(_odd_values(table, column, row[column], rows[0][column]))
-                if table == "scan_files":
+                if "size_bytes" in row:
                     row["size_bytes"] = len(row["payload"])
             if table not in _KEPT:
                 rows += rng.choices(rows, k=len(rows) // 5)

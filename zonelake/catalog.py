@@ -8,6 +8,7 @@ from zonelake.schemas import (
     PAPER_FIELDS,
     POST_FIELDS,
     PREVALENCE_MEASURES,
+    RAW_TABLES,
     STUDY_FIELDS,
     THERAPY_MEASURES,
     typed,
@@ -68,6 +69,14 @@ LANDED_OBJECTS = TableSpec(
     partition_by=("source_type", "run_id"),
     keys=("download_id", "url", "fetched_at"),
 )
+LANDED_RECORDINGS = TableSpec(
+    LANDING,
+    "recordings",
+    "parquet",
+    {**RAW_TABLES["matlab_files"], "run_id": "string"},
+    partition_by=("run_id",),
+    keys=("file_path", "modified_at", "url"),
+)
 LANDED_ARTICLES = TableSpec(
     LANDING,
     "articles",
@@ -99,16 +108,30 @@ LANDED_DATASETS = TableSpec(
 )
 ARTICLE_LEDGER = TableSpec(LANDING, "article_ledger", "parquet", {"pmc_id": "string"})
 
-# Work lists for the downloader, replaced by every run.
+# Work lists for the downloader. Those of new datasets are kept by run; the others are replaced.
 
+_PLANNED_FILE = typed("string", ["dataset_id", "folder", "subject", "repo_path", "file_name"])
 PLANNED_DOWNLOADS = TableSpec(
     LANDING,
     "to_fetch/new_datasets",
     "parquet",
-    typed("string", ["dataset_id", "folder", "subject", "repo_path", "file_name"]),
+    {**_PLANNED_FILE, "run_id": "string"},
+    partition_by=("run_id",),
+)
+MISSING_DOWNLOADS = TableSpec(LANDING, "to_fetch/started_datasets", "parquet", _PLANNED_FILE)
+COMPANION_DOWNLOADS = replace(MISSING_DOWNLOADS, path="to_fetch/companions")
+DOWNLOAD_QUEUE = TableSpec(
+    LANDING,
+    "to_fetch/queue",
+    "parquet",
+    {
+        **_PLANNED_FILE,
+        **typed("string", ["url", "status"]),
+        "fetch_count": "bigint",
+        "last_fetched_at": "timestamp_ntz",
+    },
+    keys=("dataset_id", "repo_path"),
 )
-MISSING_DOWNLOADS = replace(PLANNED_DOWNLOADS, path="to_fetch/started_datasets")
-COMPANION_DOWNLOADS = replace(PLANNED_DOWNLOADS, path="to_fetch/companions")
 FAILING_REQUESTS = TableSpec(
     LANDING,
     "to_fetch/failing_requests",
@@ -168,6 +191,14 @@ QUARANTINED_CSV = TableSpec(
     "parquet",
     {"download_id": "bigint", "url": "string", "reason": "string", "payload": "binary"},
 )
+CLEANED_CSV_FILES = TableSpec(
+    TRUSTED,
+    "downloaded_csv/all_columns",
+    "text",
+    {"download_id": "bigint", "value": "string"},
+    partition_by=("download_id",),
+)
+QUARANTINED_RELEASES = replace(QUARANTINED_CSV, path="landed_csv/quarantine")
 QUARANTINED_JSON = replace(QUARANTINED_CSV, path="downloaded_json/quarantine")
 SCHOLAR_PAPERS = TableSpec(
     TRUSTED, "articles/scholar", "json", {**CLEAN_PAPER_FIELDS, "disorders": "string"}
@@ -233,6 +264,13 @@ TAGGED_DATASETS = TableSpec(
     partition_by=("folder",),
     keys=("folder", "dataset_id"),
 )
+REFRESHED_DATASETS = TableSpec(
+    TRUSTED,
+    "refreshed_datasets",
+    "parquet",
+    typed("string", TAGGED_DATASETS.keys),
+    keys=TAGGED_DATASETS.keys,
+)
 MERGED_PAPERS = TableSpec(
     TRUSTED,
     "merged_papers/current",
@@ -423,12 +461,12 @@ MENTION_SPIKES = TableSpec(
         **typed("bigint", ["mention_count", "week_before_count"]),
     },
 )
-AUTHOR_SESSIONS = TableSpec(
+AUTHOR_ACTIVITY = TableSpec(
     EXPLOITATION,
-    "live/author_sessions",
+    "live/author_activity",
     "parquet",
-    {"author": "string", "start": "double", "end": "double", "weight": "bigint"},
-    keys=("author",),
+    {"author": "string", "slot": "bigint", "start": "double", "end": "double", "weight": "bigint"},
+    keys=("author", "slot"),
 )
 TOPIC_HEALTH = TableSpec(
     EXPLOITATION,

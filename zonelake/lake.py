@@ -3,9 +3,9 @@
 import logging
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +42,8 @@ class Lake:
     trusted: str
     exploitation: str
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    # Feeds that stand in for those of the source.
+    overrides: Mapping[str, DataFrame] = field(default_factory=dict, compare=False)
     # By table path, the rows that `replace` counted while it wrote them.
     rows_written: dict[str, int] = field(default_factory=dict, init=False, compare=False)
 
@@ -72,8 +74,14 @@ class Lake:
     def versioned(self, spec: TableSpec) -> VersionedTable:
         return VersionedTable(self.zone(spec.zone) / spec.path, spec)
 
+    def with_feeds(self, **feeds: DataFrame) -> "Lake":
+        """The same lake and run, in which jobs read these rows in place of the named feeds."""
+        return replace(self, overrides={**self.overrides, **feeds})
+
     def feed(self, name: str) -> DataFrame:
         """A raw feed: the source's rows and those that landing jobs have added since."""
+        if name in self.overrides:
+            return self.overrides[name]
         rows = self.source.read(name)
         spec = _LANDED_FEEDS.get(name)
         if spec is None or not self.table(spec).folder.exists():

@@ -88,6 +88,21 @@ BINARY_FILES = {
     "content": "binary",
 }
 
+_STORED_FILE = {
+    "file_path": "string",
+    "modified_at": "timestamp_ntz",
+    "size_bytes": "bigint",
+    "payload": "binary",
+}
+_REPLY = {
+    "reply_id": "bigint",
+    "endpoint": "string",
+    "request": "string",
+    "http_status": "int",
+    "fetched_at": "timestamp_ntz",
+    "body": "string",
+}
+
 RAW_TABLES: dict[str, Schema] = {
     "forum_posts": {**POST_FIELDS, "received_at": "timestamp_ntz"},
     "topic_messages": {"message_id": "bigint", "arrived_at": "timestamp_ntz", "payload": "binary"},
@@ -96,20 +111,10 @@ RAW_TABLES: dict[str, Schema] = {
     "pmc_articles": {"file_path": "string", **ARTICLE_FIELDS},
     "scholar_papers": {"file_path": "string", **PAPER_FIELDS},
     "dataset_records": {"file_path": "string", "dataset_id": "string", **STUDY_FIELDS},
-    "scan_files": {
-        "file_path": "string",
-        "modified_at": "timestamp_ntz",
-        "size_bytes": "bigint",
-        "payload": "binary",
-    },
-    "api_replies": {
-        "reply_id": "bigint",
-        "endpoint": "string",
-        "request": "string",
-        "http_status": "int",
-        "fetched_at": "timestamp_ntz",
-        "body": "string",
-    },
+    "scan_files": _STORED_FILE,
+    "matlab_files": {**_STORED_FILE, "url": "string"},
+    "api_replies": _REPLY,
+    "retry_replies": _REPLY,
     "downloads": {
         "download_id": "bigint",
         "url": "string",

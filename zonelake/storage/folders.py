@@ -19,6 +19,15 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def qualified_uri(self) -> str:
+        """The URI with the scheme and the authority that the session's defaults give it."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
+    def size_bytes(self) -> int:
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def is_file(self) -> bool:
         file_system, path = self._resolve()
         return file_system.isFile(path)
