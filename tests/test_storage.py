@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, rows_of, tuples
 from zonelake.storage import versioned
 from zonelake.storage.folders import Folder
-from zonelake.storage.scratch import materialize, scratch_folder
+from zonelake.storage.scratch import Workspace, materialize, scratch_folder
 from zonelake.storage.tables import Table, TableSpec
 from zonelake.storage.versioned import VersionedTable
 
@@ -126,9 +126,34 @@ def test_a_writer_expires_only_its_own_old_versions(spark, folder, monkeypatch):
     for value in range(1, 5):
         table.replace(pairs(spark, a=value))
     assert sorted(folder.names()) == ["_commits", "version=0", "version=3", "version=4"]
+    assert table.expired_folders() == [(folder / "version=0").uri]
     assert tuples(table.read()) == [("a", 4)]
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, folder, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_LIVE_VERSIONS", 3)
+    monkeypatch.setattr(versioned, "GRACE_VERSIONS", 0)
+    table = VersionedTable(folder, KEYED)
+    table.replace(spark.range(5_000).selectExpr("md5(string(id)) AS key", "0 AS value"))
+    for value, key in enumerate("abac", 1):
+        table.upsert(pairs(spark, **{key: value}))
+    assert sorted((folder / "_commits").names()) == ["0.full", "3.merged", "4.changes"]
+    assert tuples(table.read().where("value > 0")) == [("a", 3), ("b", 2), ("c", 4)]
+    assert table.read().count() == 5_003
+
+
+def test_a_workspace_removes_its_own_tables_unless_they_are_kept(spark):
+    def exists(table) -> bool:
+        return Folder(spark, table.inputFiles()[0]).exists()
+
+    foreign = materialize(pairs(spark, a=0))
+    with Workspace(spark) as work:
+        first = work.replace(foreign, pairs(spark, a=1))
+        second, kept = work.replace(first, first), work.keep(work.save(pairs(spark, a=3)))
+        assert list(map(exists, [foreign, first, second, kept])) == [True, False, True, True]
+    assert list(map(exists, [foreign, second, kept])) == [True, False, True]
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     stored = materialize(pairs(spark, a=1))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())

@@ -1,6 +1,5 @@
 """Tables that are updated in place while others read them."""
 
-from collections import deque
 from functools import reduce
 from typing import NamedTuple
 
@@ -11,7 +10,7 @@ from zonelake.storage.folders import Folder
 from zonelake.storage.scratch import materialize
 from zonelake.storage.tables import Table, TableSpec, no_rows
 
-# Readers merge at most this many versions; the next upsert writes the table out in full.
+# Readers merge at most this many versions; the next upsert merges them for good.
 MAX_LIVE_VERSIONS = 10
 # A superseded version is kept for this many further versions, for readers that still use it.
 GRACE_VERSIONS = 200
@@ -26,25 +25,42 @@ class _Commit(NamedTuple):
         return f"{self.version}.{self.kind}"
 
 
+def _needed(commits: list[_Commit]) -> list[_Commit]:
+    """Those of the ascending commits that make up the table after the last of them."""
+    needed = []
+    for commit in commits:
+        if commit.kind != "empty":
+            needed = [*needed[: {"full": 0, "merged": 1}.get(commit.kind)], commit]
+    return needed
+
+
 class VersionedTable:
     """A table whose updates appear whole or not at all.
 
     Each update writes a new folder `version=<n>` and then a marker in `_commits`. Readers follow
-    the markers, so a stop in between leaves the previous version in force. A version is either
-    `full` or holds the `changes` of one upsert, which therefore costs as much as its own rows.
+    the markers, so a stop in between leaves the previous version in force. A version is `full`,
+    holds the `changes` of one upsert, which therefore costs as much as its own rows, or holds all
+    changes since the last full one, `merged`. The table is written in full again only when they
+    have outgrown it. An upsert without rows leaves an `empty` version that readers pass over.
 
     A table has one writer at a time. So that a long-running stream does not fill the store, a
-    writer removes long superseded versions, but only those that it has written itself.
+    writer removes long superseded versions, but only those that it has written itself. What
+    earlier runs left behind is listed by `expired_folders`.
     """
 
     def __init__(self, folder: Folder, spec: TableSpec) -> None:
         self.folder = folder
         self.spec = spec
-        self._own_commits: deque[_Commit] = deque()
+        self._own_commits: set[_Commit] = set()
 
     def last_version(self) -> int:
         """The number of the newest complete version, or -1 if there is none."""
-        return self._next_version(self._live_commits()) - 1
+        return max((commit.version for commit in self._commits()), default=-1)
+
+    def expired_folders(self) -> list[str]:
+        """The versions that no reader needs any more, whoever wrote them."""
+        folders = (self._files(commit.version).folder for commit in self._expired())
+        return [folder.uri for folder in folders if folder.exists()]
 
     def read(self) -> DataFrame:
         """The rows of the newest complete version; none if the table was never written."""
@@ -61,35 +77,47 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Put the rows in place of all stored rows with the same key, and return them as stored."""
-        commits = self._live_commits()
-        version = self._next_version(commits)
+        commits, version = self._live_commits(), self.last_version() + 1
         if len(commits) < MAX_LIVE_VERSIONS:
             self._commit(rows, version, "changes" if commits else "full")
             return self._files(version).read()
         changes = materialize(rows.select(*self.spec.columns))
-        self._commit(self._overlay(self.read(), changes), version, "full")
+        base_bytes, *change_bytes = (self._files(n).folder.size_bytes() for n, _ in commits)
+        if changes.isEmpty():
+            self._commit(changes, version, "empty")
+        elif sum(change_bytes) < base_bytes:
+            self._commit(self._overlay(self._newest(commits[1:]), changes), version, "merged")
+        else:
+            self._commit(self._overlay(self.read(), changes), version, "full")
         return changes
 
+    def upsert_differing(self, rows: DataFrame) -> None:
+        """Like `upsert` for one row per key, but write only the rows that are not stored yet."""
+        rows = rows.select(*self.spec.columns)
+        self.upsert(rows.subtract(self.read()) if self._commits() else rows)
+
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        commit, markers = _Commit(version, kind), self.folder / "_commits"
-        self._files(version).replace(rows)
+        is_empty = not self._files(version).replace(rows) and kind == "changes"
+        commit, markers = _Commit(version, "empty" if is_empty else kind), self.folder / "_commits"
         markers.mark(commit.marker)
-        self._own_commits.append(commit)
-        while kind == "full" and self._own_commits[0].version < version - GRACE_VERSIONS:
-            expired = self._own_commits.popleft()
+        self._own_commits.add(commit)
+        for expired in sorted(self._own_commits.intersection(self._expired())):
             markers.remove(expired.marker)
             self.folder.remove(f"version={expired.version}")
+            self._own_commits.remove(expired)
 
-    def _live_commits(self) -> list[_Commit]:
-        """The last full version and the changes that follow it."""
+    def _commits(self) -> list[_Commit]:
         markers = (name.split(".") for name in (self.folder / "_commits").names())
-        commits = sorted(_Commit(int(version), kind) for version, kind in markers)
-        base = max((commit.version for commit in commits if commit.kind == "full"), default=0)
-        return [commit for commit in commits if commit.version >= base]
+        return sorted(_Commit(int(version), kind) for version, kind in markers)
+
+    def _live_commits(self) -> list[_Commit]:
+        return _needed(self._commits())
 
-    @staticmethod
-    def _next_version(commits: list[_Commit]) -> int:
-        return commits[-1].version + 1 if commits else 0
+    def _expired(self) -> list[_Commit]:
+        """The versions that were already superseded `GRACE_VERSIONS` versions ago."""
+        commits = self._commits()
+        old = [commit for commit in commits if commit.version + GRACE_VERSIONS <= commits[-1][0]]
+        return sorted(set(old) - set(_needed(old)))
 
     def _files(self, version: int) -> Table:
         return Table(self.folder / f"version={version}", self.spec)
