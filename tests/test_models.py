@@ -1,12 +1,13 @@
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from tests.builders import paper
-from tests.support import frame, rows_of, run_statement, tuples
+from tests.support import frame, rows_of, run_statement, sample_dir, tuples
 from zonelake import catalog
 from zonelake.models import classifier, clusters, queries, regression, topics
 from zonelake.schemas import DISORDER_COLUMNS, typed
@@ -73,12 +74,13 @@ def test_few_profiles_give_as_many_clusters(spark, levels):
     assert [row["centre_distance"] for row in found] == pytest.approx([0] * len(levels))
 
 
-def test_sample_classifier_beats_the_commonest_label(spark, sample):
-    tested = tuples(queries.paper_disorder_classifier(spark, sample))
+@pytest.mark.parametrize("size, margin", [("sf0.01", 0.1), ("sf0.1", 0.25)])
+def test_sample_classifier_beats_the_commonest_label(spark, size, margin):
+    tested = tuples(queries.paper_disorder_classifier(spark, sample_dir(size)))
     assert all(paper_id[-1] in "012" for paper_id, _, _ in tested)
     [(_, commonest)] = Counter(actual for _, actual, _ in tested).most_common(1)
     right = sum(actual == predicted for _, actual, predicted in tested)
-    assert (right - commonest) / len(tested) >= 0.1
+    assert (right - commonest) / len(tested) >= margin
 
 
 def test_the_stored_model_scores_other_articles_and_never_saw_held_out_ones(spark, lake, feed):
@@ -124,9 +126,24 @@ def test_planted_themes_are_recovered(spark):
     assert blank["main_theme"] is None
 
 
-def test_abstracts_without_common_words_have_an_even_mix(spark):
-    rows = themes_of(spark, ["", "lonely"], themes=2)
-    assert [row["theme_mix"] for row in rows] == [[0.5, 0.5]] * 2
+def test_a_theme_of_words_rarer_than_twenty_thousand_others_is_recovered(spark):
+    rng = random.Random(6)
+    common = ["x" + "".join(letters) for letters in product("bcdfghklmnpq", repeat=4)]
+    halves = common[::2], common[1::2]
+    abstracts = [" ".join(rng.sample(halves[n % 2], 600)) for n in range(2_100)]
+    planted = ["sleep", "night", "dream", "nap", "insomnia", "pillow", "snoring", "rest"]
+    abstracts += [" ".join(rng.choices(planted, k=200)) for _ in range(40)]
+    spread = Counter(word for text in abstracts for word in set(text.split()))
+    assert not set(planted) & {word for word, _ in spread.most_common(20_000)}
+
+    rows = sorted(themes_of(spark, abstracts, themes=4), key=lambda row: int(row["paper_id"]))
+    assert {frozenset(row["main_theme_words"]) for row in rows[-40:]} == {frozenset(planted)}
+
+
+def test_only_an_abstract_without_words_has_no_theme(spark):
+    blank, lonely = themes_of(spark, ["", "lonely"], themes=2)
+    assert (blank["theme_mix"], blank["main_theme"]) == ([0.5, 0.5], None)
+    assert lonely["main_theme_words"] == ["lonely"]
 
 
 def test_every_sample_article_gets_a_mix_of_themes(spark, sample):

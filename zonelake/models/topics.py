@@ -1,70 +1,144 @@
-"""Research themes of the literature, beyond the fixed disorder vocabulary."""
+"""Research themes of the literature, beyond the fixed disorder vocabulary.
 
+The TF-IDF matrix of the abstracts is factorised into non-negative themes and mixes. Each pass over
+the corpus finds every abstract's mix in its task and adds up what the next themes need. The first
+passes find the leading singular vectors, which start the themes well apart from one another
+(Boutsidis and Gallopoulos, 2008).
+"""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelake.models.words import word_stages
-from zonelake.session import shuffle_width
-from zonelake.storage.scratch import materialize
+from zonelake.operators.ranking import top_k
+from zonelake.storage.scratch import Workspace, materialize
 
-# The model knows this many words at most, which bounds its size on any corpus.
-MAX_WORDS = 20_000
 _WORDS_PER_THEME = 8
-_ITERATIONS = 20
-_ARTICLES_PER_ITERATION = 2_000
+_STARTING_PASSES, _FITTING_PASSES = 5, 7
 
 
-def article_themes(articles: DataFrame, themes: int = 12, seed: int = 1) -> DataFrame:
-    """Each article's `theme_mix` by latent Dirichlet allocation, and its `main_theme` in words.
+def article_themes(
+    articles: DataFrame, themes: int = 12, seed: int = 1, word_slots: int = 2**18
+) -> DataFrame:
+    """Each article's `theme_mix`, and its `main_theme` with the words that describe it.
 
-    An abstract without any word that the model knows has an even mix and no main theme.
+    Every pass sees every word of every abstract. Words are hashed into `word_slots`, which bounds
+    the model on any corpus. An abstract without words has an even mix and no main theme.
     """
     tokenizer = PipelineModel(word_stages("abstract", "words"))
-    # Inferring themes costs far more than an abstract's size suggests, so all tasks get a share.
-    abstracts = articles.select("feed", "paper_id", "abstract")
-    abstracts = abstracts.repartition(shuffle_width(articles), "feed", "paper_id")
-    ordered = abstracts.sortWithinPartitions("feed", "paper_id")
-    documents = materialize(tokenizer.transform(ordered).select("feed", "paper_id", "words"))
-    total = documents.count()
-    known = _telling_words(documents, total)
-
-    mix, names = F.array_repeat(F.lit(0.0), themes), F.lit(None).cast("array<array<string>>")
-    if known:
-        counter = CountVectorizerModel.from_vocabulary(known, "words", "features")
-        documents = counter.transform(documents)
-        # Over all iterations, the mini-batches add up to at least the size of the corpus.
-        batch_share = min(1.0, max(1 / _ITERATIONS, _ARTICLES_PER_ITERATION / total))
-        model = LDA(
-            k=themes,
-            seed=seed,
-            maxIter=_ITERATIONS,
-            subsamplingRate=batch_share,
-            learningOffset=1.0,
-        ).fit(documents)
-        documents, mix = model.transform(documents), vector_to_array("topicDistribution")
-        best = (-model.topicsMatrix().toArray().T).argsort(kind="stable")[:, :_WORDS_PER_THEME]
-        names = F.lit([[known[index] for index in theme] for theme in best])
-
-    weights = F.col("weights")
-    is_known = F.array_max(weights) > 0
-    main = F.when(is_known, F.array_position(weights, F.array_max(weights)) - 1).cast("int")
-    even = F.array_repeat(F.lit(1 / themes), themes)
-    return documents.withColumn("weights", mix).select(
-        "feed",
-        "paper_id",
-        F.when(is_known, weights).otherwise(even).alias("theme_mix"),
-        main.alias("main_theme"),
-        F.get(names, main).alias("main_theme_words"),
-    )
-
-
-def _telling_words(documents: DataFrame, total: int) -> list[str]:
-    """The most widespread of the words that occur in several abstracts but not in most."""
-    words = documents.select(F.explode(F.array_distinct("words")).alias("word"))
-    spread = words.groupBy("word").count()
-    telling = spread.where(F.col("count").between(2, max(2, total // 2)))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(MAX_WORDS)]
+    slots = F.transform("words", lambda word: F.pmod(F.xxhash64(word), F.lit(word_slots)))
+    worded = tokenizer.transform(articles).select("feed", "paper_id", "words", slots.alias("slots"))
+
+    weights, total = F.col("weights"), F.aggregate("weights", F.lit(0.0), lambda a, b: a + b)
+    main = F.when(total > 0, F.array_position(weights, F.array_max(weights)) - 1).cast("int")
+    mix = F.transform(weights, lambda part: F.when(total > 0, part / total).otherwise(1 / themes))
+    with Workspace(articles.sparkSession) as work:
+        documents = work.save(worded)
+        weighted = _with_weights(documents, _fit(documents.select("slots"), themes, seed))
+        themed = materialize(weighted.withColumns({"theme_mix": mix, "main_theme": main}))
+    named = themed.join(F.broadcast(materialize(_theme_words(themed))), "main_theme", "left")
+    return named.select("feed", "paper_id", "theme_mix", "main_theme", "main_theme_words")
+
+
+class _Model(NamedTuple):
+    # The slots in use, ascending, with the weight of each and its row of the `basis`.
+    slots: np.ndarray
+    rarity: np.ndarray
+    basis: np.ndarray
+    is_non_negative: bool = False
+
+    def apply(self, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """The abstracts' coordinates in the basis, and their words summed by those coordinates."""
+        columns = np.searchsorted(self.slots, lists.flatten().to_numpy())
+        cells = lists.value_parent_indices().to_numpy() * len(self.slots) + columns
+        cells, counts = np.unique(cells, return_counts=True)
+        rows, columns = np.divmod(cells, len(self.slots))
+        values = (1 + np.log(counts)) * self.rarity[columns]
+        values /= np.sqrt(np.bincount(rows, values**2))[rows]
+
+        def product(by: np.ndarray, size: int, factors: np.ndarray, of: np.ndarray) -> np.ndarray:
+            sums = [np.bincount(by, values * factor[of], size) for factor in factors.T]
+            return np.array(sums, float).T
+
+        mixes = product(rows, len(lists), self.basis, columns)
+        if self.is_non_negative:
+            mixes = _non_negative_solution(self.basis.T @ self.basis, mixes)
+        return mixes, product(columns, len(self.slots), mixes, rows)
+
+
+def _fit(documents: DataFrame, themes: int, seed: int) -> _Model:
+    spread = documents.select(F.explode(F.array_distinct("slots"))).groupBy("col").count().toArrow()
+    slots, abstracts = (column.to_numpy() for column in spread.sort_by("col").columns)
+    # Filler words, which many abstracts have, count for little.
+    rarity = np.log((documents.count() + 1) / abstracts)
+    model = _Model(slots, rarity, np.random.default_rng(seed).normal(size=(len(slots), 2 * themes)))
+    if not len(slots):
+        return model._replace(basis=model.basis[:, :themes])
+
+    for _ in range(_STARTING_PASSES):
+        vectors = np.linalg.svd(_sums(documents, model)[1], full_matrices=False).U
+        model = model._replace(basis=vectors)
+    leading = np.pad(vectors, ((0, 0), (0, themes)))[:, :themes]
+    larger_sides = np.maximum(leading * np.sign((leading * np.abs(leading)).sum(axis=0) + 1e-9), 0)
+    model = model._replace(basis=larger_sides + 1e-6, is_non_negative=True)
+    for _ in range(_FITTING_PASSES):
+        # A trace of every word in every theme leaves no abstract without one.
+        basis = _non_negative_solution(*_sums(documents, model)) + 1e-9
+        model = model._replace(basis=basis / np.linalg.norm(basis, axis=0))
+    return model
+
+
+def _non_negative_solution(gram: np.ndarray, products: np.ndarray) -> np.ndarray:
+    """Least squares for `solution @ gram = products` without negative entries, theme by theme."""
+    solution = np.zeros_like(products)
+    for theme in np.tile(np.flatnonzero(np.diag(gram)), 15):
+        step = (products[:, theme] - solution @ gram[theme]) / gram[theme, theme]
+        solution[:, theme] = np.maximum(solution[:, theme] + step, 0)
+    return solution
+
+
+def _sums(documents: DataFrame, model: _Model) -> tuple[np.ndarray, np.ndarray]:
+    """Over the corpus: the Gram matrix of the mixes, and each slot's values summed by them."""
+    shared, width = documents.sparkSession.sparkContext.broadcast(tuple(model)), len(model.basis.T)
+    columns = [f"sum_{number}" for number in range(width)]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (_Model(*shared.value).apply(batch["slots"]) for batch in batches)
+        start = np.zeros((1, width))
+        total = sum((np.vstack([mixes.T @ mixes, words]) for mixes, words in parts), start)
+        lines = np.flatnonzero(total.any(axis=1))
+        yield pa.record_batch([lines, *total[lines].T], ["line", *columns])
+
+    schema = ", ".join(["line bigint", *(f"{name} double" for name in columns)])
+    lines, *sums = documents.mapInArrow(add_up, schema).groupBy("line").sum(*columns).toArrow()
+    shared.destroy()
+    total = np.zeros((width + len(model.slots), width))
+    total[lines.to_numpy()] = np.column_stack(sums)
+    return total[:width], total[width:]
+
+
+def _with_weights(documents: DataFrame, model: _Model) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
+
+    @F.arrow_udf("array<double>")
+    def weights(slots: pa.Array) -> pa.Array:
+        return pa.array(_Model(*shared.value).apply(slots)[0].tolist(), pa.list_(pa.float64()))
+
+    return documents.withColumn("weights", weights("slots")).drop("slots")
+
+
+def _theme_words(themed: DataFrame) -> DataFrame:
+    """For each `main_theme`, the words that are both widespread in it and rare elsewhere."""
+    uses = themed.select("main_theme", F.explode(F.array_distinct("words")).alias("word"))
+    counts = uses.groupBy("main_theme", "word").count()
+    totals = counts.groupBy("word").agg(F.sum("count").alias("total"))
+    telling = [F.expr("count / total * count").desc(), "word"]
+    best = top_k(counts.join(totals, "word"), ["main_theme"], telling, _WORDS_PER_THEME, "rank")
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "word")))
+    return best.groupBy("main_theme").agg(ranked["word"].alias("main_theme_words"))
