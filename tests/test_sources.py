@@ -1,9 +1,11 @@
 """File readers. All file contents here, the deliberately broken ones too, are made up."""
 
 import json
+import random
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -13,9 +15,12 @@ from tests.support import frame, session_settings, tuples
 from zonelake import catalog
 from zonelake.plans import daily
 from zonelake.scans import inventories
-from zonelake.schemas import RAW_TABLES
+from zonelake.schemas import PREVALENCE_HEADERS, RAW_TABLES
 from zonelake.sources import csv_files, downloads, json_files
+from zonelake.sources.csv_folder import CsvFolder
+from zonelake.sources.files import FileSet
 from zonelake.sources.folders import FolderSource
+from zonelake.storage.folders import Folder
 from zonelake.streaming.scans import track_scans
 from zonelake.trusted import articles, datasets, statistics
 
@@ -133,7 +138,8 @@ def test_statistics_are_cleaned_from_a_folder_of_csv_files(file_lake):
     ]
 
 
-def test_large_csv_files_are_read_like_small_ones(file_lake):
+@pytest.mark.parametrize("block_bytes", [23, 10_000])
+def test_csv_files_give_the_same_rows_however_they_are_split(file_lake, block_bytes):
     files = {
         "plain": b"\xef\xbb\xbfEntity,Code,Year\r\n\r\n A ,NA,2001\r\nEntity,Code,Year\r\n#B\r\n",
         "quoted": b'\n"Year",Note,Code,Entity,Year\n2002,5" disk,"","C, ""D""\\",1999',
@@ -142,15 +148,31 @@ def test_large_csv_files_are_read_like_small_ones(file_lake):
         "ragged": b"Entity,Code,Year\nH,h,2005\nI,i,2006,extra\n",
         "bad bytes": b"Entity,Code,Year\nJ,j,2007\n\xff,k,2008\n",
         "open quote": b'Entity,Code,Year\nL,l,2009\n"M',
+        "lone CR": b'Entity,Code,Year\nSpa\rin,ESP,2001\n"Spain" north,ESP,2001\n   \n',
+        "only CR": b"Entity,Code,Year\rN,n,2010\rO,o,2011",
+        "blank": b"\r\n\n",
     }
+    rng, parts = random.Random(5), ["a", " ", ",", '"', '""', '"a\n,"', "\n", "\n", "\r", "\r\n"]
+    for number in range(60):
+        body = "".join(rng.choices(parts, k=rng.randrange(25)))
+        files[f"random {number}"] = f"Entity,Code,Year\n{body}\n".encode()
     for name, content in files.items():
         put(file_lake, f"data/csv/{name}.csv", content)
-    whole, split = file_lake.source, replace(file_lake.source, split_bytes=1)
-    for feed, count in {"prevalence_rows": 5, "therapy_rows": 1}.items():
-        expected = tuples(whole.read(feed))
-        assert len(expected) == count
-        assert tuples(split.read(feed)) == expected
-    assert tuples(split.damaged_files()) == tuples(whole.damaged_files())
+
+    rows = [builders.scan(f"data/csv/{name}.csv", content) for name, content in files.items()]
+    whole = csv_files.parse_files(frame(file_lake.spark, "scan_files", rows))
+    expected = csv_files.read_by_header(whole, "file_path", "prevalence", PREVALENCE_HEADERS)
+    blocks = {"spark.sql.files.maxPartitionBytes": str(block_bytes)}
+    with session_settings(file_lake.spark, blocks):
+        folder = CsvFolder(FileSet(Folder(file_lake.spark, file_lake.source.folder), "data/csv/*"))
+        lines = folder.files.lines().toArrow()
+    with patch.object(FileSet, "lines", lambda _: file_lake.spark.createDataFrame(lines)):
+        found = tuples(folder.records("prevalence", PREVALENCE_HEADERS))
+        damaged = tuples(folder.unreadable_files())
+    assert (max(lines["block"].to_pylist()) > 0) == (block_bytes == 23)
+    assert found == tuples(expected)
+    assert [row[1] for row in found if "CR" in row[0]] == ["   ", "Spa\rin", "Spain north"]
+    assert damaged == tuples(whole.where("problem IS NOT NULL"), "file_path", "problem")
 
 
 def test_a_large_csv_file_is_never_held_as_one_value(file_lake):
@@ -162,7 +184,7 @@ def test_a_large_csv_file_is_never_held_as_one_value(file_lake):
         "spark.sql.files.maxPartitionBytes": "10000",
     }
     with session_settings(file_lake.spark, limits):
-        rows = replace(file_lake.source, split_bytes=10_000).read("prevalence_rows")
+        rows = file_lake.source.read("prevalence_rows")
         assert tuples(rows, "year_text") == sorted((str(year),) for year in range(5_001))
 
 
@@ -235,3 +257,24 @@ def test_scans_are_streamed_from_dataset_folders(file_lake):
     assert tuples(states, "file_stamp", "is_valid", "version_count") == [
         ("20250202_000000", False, 2)
     ]
+
+
+def test_stream_and_inventory_agree_on_an_empty_newest_scan(file_lake):
+    landings = [("01", "20250101", builders.nifti()), ("01", "20250202", b"")]
+    for subject, stamp, content in [*landings, ("02", "20250101", builders.nifti())]:
+        put(file_lake, f"data/nii/d 1/x_sub-{subject}_{stamp}_000000.nii.gz", content)
+        track_scans(file_lake).awaitTermination()
+    states = file_lake.versioned(catalog.SCAN_STATES).read()
+    assert tuples(states, "dataset", "subject_id", "is_valid", "version_count") == [
+        ("d 1", "01", False, 2),
+        ("d 1", "02", True, 1),
+    ]
+    assert tuples(inventories.store_mri_inventory(file_lake), "subject_id") == [("02",)]
+
+
+def test_only_a_whole_number_is_a_year(spark):
+    years = [2019, 2019.0, True, 2019.7, 1e12, [2019]]
+    papers = [{"paperId": str(number), "year": year} for number, year in enumerate(years)]
+    files = frame(spark, "downloads", [download(1, "a.json", json.dumps(papers))])
+    rows = json_files.read_documents(files, "download_id", json_files.PAPER_KEYS)
+    assert [year for _, year in tuples(rows, "paper_id", "year")] == [2019, 2019, *[None] * 4]

@@ -38,6 +38,16 @@ def split_cells(record: Column) -> Column:
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
+def join_cells(cells: Column) -> Column:
+    """The record with these cells, quoted where they need it. Null is written as an empty cell."""
+
+    def quoted(cell: Column) -> Column:
+        inside = F.replace(cell, F.lit('"'), F.lit('""'))
+        return F.when(cell.rlike('[,"\r\n]'), F.format_string('"%s"', inside)).otherwise(cell)
+
+    return F.array_join(F.transform(cells, quoted), ",", "")
+
+
 def cell_count(record: Column) -> Column:
     """The number of cells of one record."""
     quoted = F.regexp_count(F.concat(record, F.lit(",")), F.lit(rf"\G{_CELL},"))

@@ -47,28 +47,25 @@ def positions_of(headers: Mapping[str, str]) -> Column:
     return F.transform(F.lit(list(headers.values())), position_of)
 
 
-def explode_cells(parsed: DataFrame, file_id: str, headers: Mapping[str, str]) -> DataFrame:
-    """One row per record: its `cells`, the `width` of its file and the `positions` of `headers`."""
-    files = parsed.withColumns({"positions": positions_of(headers), "width": F.size("header")})
-    records = files.select(file_id, "positions", "width", F.explode("records").alias("cells"))
-    return records.withColumn("cells", split_cells(F.col("cells")))
+def name_cells(records: DataFrame, headers: Mapping[str, str], *kept: str) -> DataFrame:
+    """One text column per header, from each record's `cells` and the `positions` of the headers.
 
-
-def name_cells(records: DataFrame, file_id: str, headers: Mapping[str, str]) -> DataFrame:
-    """The rows of `explode_cells` with one text column per header. Empty or absent is null."""
+    An empty or absent cell is null.
+    """
     cells = [
         f"nullif(get(cells, positions[{index}]), '') AS `{column}`"
         for index, column in enumerate(headers)
     ]
-    return records.selectExpr(file_id, *cells)
+    return records.selectExpr(*kept, *cells)
 
 
 def read_by_header(
     parsed: DataFrame, file_id: str, layout: str, headers: Mapping[str, str]
 ) -> DataFrame:
     """The records of all files of one layout, aligned by header name; cells keep their text."""
-    files = parsed.where(F.col("layout") == layout)
-    return name_cells(explode_cells(files, file_id, headers), file_id, headers)
+    files = parsed.where(F.col("layout") == layout).withColumn("positions", positions_of(headers))
+    records = files.select(file_id, "positions", F.explode("records").alias("record"))
+    return name_cells(records.withColumn("cells", split_cells(F.col("record"))), headers, file_id)
 
 
 def dated_records(parsed: DataFrame) -> DataFrame:

@@ -1,90 +1,154 @@
 """A folder of CSV files of any size, each with its own header.
 
-A small file is parsed as one value. A large one is checked line by line and then handed to Spark's
-CSV reader, both times split among many tasks. That cannot be done if a quoted cell holds a line
-break, so such a file is parsed like a small one.
+Every file is read as lines that end in LF, in blocks that go to different tasks, and is parsed
+with the grammar of `csv_text`. Its size therefore never changes its rows, and no file is held as
+one value. Only a file with a line break inside a quoted cell, or with a repeated header, has its
+lines put in order first.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from zonelake.functions import csv_text
-from zonelake.schemas import ddl, typed
 from zonelake.sources import csv_files
 from zonelake.sources.files import FileSet
-from zonelake.storage.scratch import materialize
+from zonelake.storage.scratch import Workspace, materialize
+
+
+class _Part(NamedTuple):
+    files: DataFrame
+    records: DataFrame
+    is_header: Column
 
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """The CSV files of a folder as it is now. Those above `split_bytes` count as large."""
+    """The CSV files of a folder as it is now. The end of a file counts as a line break."""
 
     files: FileSet
-    split_bytes: int
 
     def records(self, layout: str, headers: Mapping[str, str]) -> DataFrame:
         """The `file_path` and the named cells of every record in the files of one layout."""
-        records = csv_files.read_by_header(self._whole_files, "file_path", layout, headers)
-        if self._large_files is None:
-            return records
-        wanted = self._large_files.where(F.col("is_splittable") & (F.col("layout") == layout))
-        width = wanted.agg(F.max(F.size("header"))).first()[0]
-        if width is None:
-            return records
-        positions = wanted.select("file_path", csv_files.positions_of(headers).alias("positions"))
-        cells = self._cells_by_position(width).join(positions, "file_path")
-        return records.union(csv_files.name_cells(cells, "file_path", headers))
+        positions = csv_files.positions_of(headers).alias("positions")
+
+        def after_header(part: _Part) -> DataFrame:
+            wanted = part.files.where(F.col("layout") == layout)
+            rows = part.records.join(wanted.select("file_path", "first", positions), "file_path")
+            rows = rows.where("record <> ''").where(~part.is_header)
+            cells = rows.withColumn("cells", csv_text.split_cells(F.col("record")))
+            return csv_files.name_cells(cells, headers, "file_path")
+
+        return reduce(DataFrame.union, map(after_header, self._parts))
 
     def unreadable_files(self) -> DataFrame:
         """`file_path` and `problem` of the files that give no records because they are damaged."""
-        files = self._whole_files.select("file_path", "problem")
-        if self._large_files is not None:
-            files = files.union(self._large_files.where("is_splittable").select(files.columns))
-        return files.where("problem IS NOT NULL")
+        files = reduce(DataFrame.union, (part.files for part in self._parts))
+        return files.where("problem IS NOT NULL").select("file_path", "problem")
 
     @cached_property
-    def _whole_files(self) -> DataFrame:
-        unsplittable = []
-        if self._large_files is not None:
-            # At most one name for every `split_bytes` of data, and normally none.
-            names = self._large_files.where("NOT is_splittable").select("file_path")
-            unsplittable = [row.file_path for row in names.toLocalIterator()]
-        is_whole = (F.col("size_bytes") <= self.split_bytes) | F.col("file_path").isin(unsplittable)
-        return csv_files.parse_files(self.files.contents().where(is_whole))
+    def _parts(self) -> list[_Part]:
+        """The files that can be read line by line in any order, and the others if there are any.
 
-    @cached_property
-    def _large_files(self) -> DataFrame | None:
-        """`header`, `layout`, `problem` and `is_splittable` of each large file, if there is any."""
-        if self.files.contents().where(F.col("size_bytes") > self.split_bytes).isEmpty():
-            return None
-        line = F.col("value")
-        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-        files = (
-            self._scan_large(self.files.root.spark.read.format("text"))
-            .where(line != "")
-            .withColumn("place", place)
-            .groupBy("file_path")
-            .agg(
-                F.min_by(line, "place").alias("header"),
-                F.bool_and(csv_text.quotes_are_closed(line)).alias("is_splittable"),
-                F.bool_and(F.is_valid_utf8(line)).alias("is_utf8"),
-                F.max(csv_text.cell_count(line)).alias("widest"),
+        In the first, each line is a record and only one has the text of the header.
+        """
+        lines = self.files.lines()
+        records = lines.withColumn("record", _without_line_end(F.col("line")))
+        files = materialize(_survey(records))
+        needs_order = F.expr("is_utf8 AND (NOT is_closed OR header_lookalikes > 1)")
+        parts = [_Part(files.where(~needs_order), records, F.expr("record = first.record"))]
+        if not files.where(needs_order).isEmpty():
+            rejoined = _rejoin(lines.join(files.where(needs_order), "file_path", "left_semi"))
+            is_header = F.expr("place = first.place")
+            parts.append(_Part(materialize(_survey(rejoined)), rejoined, is_header))
+        return parts
+
+
+def _without_line_end(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _survey(records: DataFrame) -> DataFrame:
+    """Each file's `first` record, and its `header`, `problem` and `layout`."""
+    record = F.col("record")
+    unquoted = F.replace(record, F.lit('"'))
+    names = [signature[0] for signature in csv_files.SIGNATURES.values()]
+    files = records.groupBy("file_path").agg(
+        F.count_if(F.greatest(*map(unquoted.contains, names))).alias("header_lookalikes"),
+        F.min(F.when(record != "", F.struct("block", "place", record))).alias("first"),
+        F.bool_and(csv_text.quotes_are_closed(record)).alias("is_closed"),
+        F.bool_and(F.is_valid_utf8(record)).alias("is_utf8"),
+        F.max(csv_text.cell_count(record)).alias("widest"),
+    )
+    problem = (
+        F.when(~F.col("is_utf8"), csv_text.NOT_UTF8)
+        .when(~F.col("is_closed"), csv_text.OPEN_QUOTE)
+        .when(F.isnull("header"), csv_text.NO_HEADER)
+        .when(F.col("widest") > F.size("header"), csv_text.LONG_RECORD)
+    )
+    files = files.withColumn("header", csv_text.split_cells(F.col("first.record")))
+    return csv_files.with_layout(files.withColumn("problem", problem))
+
+
+def _rejoin(lines: DataFrame) -> DataFrame:
+    """The records of files in which a record may take several lines.
+
+    Whether a line ends inside a quoted cell depends on whether it begins inside one. Both cases
+    are followed through each block, and then from block to block, which settles the true one.
+    """
+    line, block = F.col("line"), ["file_path", "block"]
+    in_block = Window.partitionBy(block).orderBy("place")
+    in_file = Window.partitionBy("file_path").orderBy("block")
+    cases = {"from_outside": line, "from_inside": F.concat(F.lit('"'), line)}
+    ends_inside = {case: ~csv_text.quotes_are_closed(text) for case, text in cases.items()}
+
+    def if_entered_inside(pattern: str) -> Column:
+        outside, inside = (F.col(pattern.format(case)) for case in cases)
+        return F.when(F.col("entered_inside"), inside).otherwise(outside)
+
+    with Workspace(lines.sparkSession) as work:
+        lines = work.save(_follow(lines.withColumns(ends_inside), in_block))
+        blocks = lines.groupBy(block).agg(
+            *(F.max_by(case, "place").alias(case) for case in cases),
+            *(F.count_if(~F.col(case)).alias(f"ends_{case}") for case in cases),
+        )
+        ends = if_entered_inside("ends_{}")
+        entries = (
+            _follow(blocks, in_file)
+            .withColumn("entered_inside", F.lag("from_outside", 1, False).over(in_file))
+            .select(
+                *block,
+                "entered_inside",
+                (F.sum(ends).over(in_file) - ends).alias("earlier"),
+                F.sum(ends).over(Window.partitionBy("file_path")).alias("complete"),
             )
-            .withColumn("header", csv_text.split_cells(F.col("header")))
         )
-        problem = F.when(~F.col("is_utf8"), csv_text.NOT_UTF8)
-        problem = problem.when(F.col("widest") > F.size("header"), csv_text.LONG_RECORD)
-        return materialize(csv_files.with_layout(files.withColumn("problem", problem)))
-
-    def _cells_by_position(self, width: int) -> DataFrame:
-        columns = typed("string", (f"cell_{index}" for index in range(width)))
-        reader = self.files.root.spark.read.format("csv").schema(ddl(columns))
-        records = self._scan_large(reader.options(header=True, escape='"'))
-        return records.select("file_path", F.array(*columns).alias("cells"))
-
-    def _scan_large(self, reader: DataFrameReader) -> DataFrame:
-        return self.files.scan(reader).where(F.col("size_bytes") > self.split_bytes)
+        is_end = (~if_entered_inside("{}")).cast("int")
+        number = F.col("earlier") + F.sum(is_end).over(in_block) - is_end
+        numbered = lines.join(work.save(entries), block).withColumn("number", number)
+        # A quote that is never closed takes the rest of the file, which is not worth gathering.
+        is_complete = F.col("number") < F.col("complete")
+        parts = F.sort_array(F.collect_list(F.when(is_complete, F.struct("block", "place", line))))
+        text = F.when(is_complete, _without_line_end(F.array_join(parts["line"], "\n")))
+        records = numbered.groupBy("file_path", "number", "complete").agg(
+            text.otherwise('"').alias("record")
+        )
+        return materialize(records.selectExpr("*", "0L AS block", "number AS place"))
+
+
+def _follow(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Turn where each step ends, `from_outside` and `from_inside`, into where all up to it end.
+
+    A step keeps the state, flips it, or sets it whatever it was.
+    """
+    outside, inside = F.col("from_outside"), F.col("from_inside")
+    flipped = F.col("flipped")
+    settled = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(order)
+    starts = {"from_outside": F.lit(False), "from_inside": F.lit(True)}
+    ends = {case: F.coalesce(settled, start) != flipped for case, start in starts.items()}
+    counted = steps.withColumn("flipped", F.count_if(outside & ~inside).over(order) % 2 == 1)
+    return counted.withColumns(ends).drop("flipped")

@@ -2,16 +2,18 @@
 
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
 from zonelake.functions.text import percent_decode
 from zonelake.functions.times import utc_time
 from zonelake.schemas import BINARY_FILES, RAW_TABLES, ddl
+from zonelake.sources.listing import list_files
 from zonelake.storage.folders import Folder
 from zonelake.storage.tables import no_rows
 
+_LINES = {"file_path": "string", "block": "bigint", "place": "bigint", "line": "string"}
+
 
 @dataclass(frozen=True)
 class FileSet:
@@ -27,36 +29,41 @@ class FileSet:
         """Whether any folder exists that could hold such files."""
         return self.root.has_match(self.glob.rpartition("/")[0])
 
-    def scan(self, reader: DataFrameReader) -> DataFrame:
-        """What the reader makes of the files, with each row's `file_path` and `size_bytes`."""
-        folders, _, names = self.glob.rpartition("/")
-        return self._named(reader.option("pathGlobFilter", names).load((self.root / folders).uri))
-
     def contents(self) -> DataFrame:
         """A row per file that is not empty. Its bytes are read only if `payload` is used."""
         if not self.has_folders():
             return no_rows(self.root.spark, RAW_TABLES["scan_files"])
-        return _file_rows(self._binary_scan())
-
-    def empty_files(self) -> DataFrame:
-        """Rows like those of `contents` for the files of no bytes, which Spark lists but skips."""
-        contents = self.contents()
-        uris = self._binary_scan().inputFiles() if self.has_folders() else []
-        return (
-            self.root.spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-            .select(self._relative(F.col("uri")).alias("file_path"))
-            .join(contents, "file_path", "left_anti")
-            .selectExpr("file_path", "NULL AS modified_at", "0L AS size_bytes", "X'' AS payload")
-        )
+        return _file_rows(self._scan(self.root.spark.read.format("binaryFile")))
 
-    def stream(self, batch_bytes: int) -> DataFrame:
-        """The rows of `contents` as a stream of all files, present and future."""
-        reader = self.root.spark.readStream.format("binaryFile").schema(ddl(BINARY_FILES))
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-        return _file_rows(self._named(reader.load((self.root / self.glob).uri)))
+    def lines(self) -> DataFrame:
+        """Each `line` up to an LF. The `block` and the `place` in it give the order in the file."""
+        if not self.has_folders():
+            return no_rows(self.root.spark, _LINES)
+        lines = self._scan(self.root.spark.read.format("text").option("lineSep", "\n"))
+        places = "_metadata.file_block_start", F.monotonically_increasing_id()
+        return lines.select("file_path", *places, "value").toDF(*_LINES)
+
+    def all_files(self) -> DataFrame:
+        """The rows of `contents` and those of the empty files, which Spark's scans pass over."""
+        return self.contents().union(self._empty_files(self.root.spark.range(1, numPartitions=1)))
 
-    def _binary_scan(self) -> DataFrame:
-        return self.scan(self.root.spark.read.format("binaryFile"))
+    def stream(self, batch_bytes: int) -> DataFrame:
+        """The rows of `all_files` as a stream of all files, present and future."""
+        spark = self.root.spark
+        reader = spark.readStream.format("binaryFile").schema(ddl(BINARY_FILES))
+        filled = reader.option("maxBytesPerTrigger", batch_bytes).load((self.root / self.glob).uri)
+        ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        empty = self._empty_files(ticks).dropDuplicates(["file_path"])
+        return _file_rows(self._named(filled)).union(empty)
+
+    def _empty_files(self, ticks: DataFrame) -> DataFrame:
+        """The files of no bytes, listed once for each row of `ticks`."""
+        empty = list_files(ticks, self.root.qualified_uri(), self.glob).where("size_bytes = 0")
+        return empty.withColumn("payload", F.lit(b""))
+
+    def _scan(self, reader: DataFrameReader) -> DataFrame:
+        folders, _, names = self.glob.rpartition("/")
+        return self._named(reader.option("pathGlobFilter", names).load((self.root / folders).uri))
 
     def _named(self, rows: DataFrame) -> DataFrame:
         path = self._relative(F.col("_metadata.file_path"))

@@ -67,9 +67,6 @@ class FolderSource(TableSource):
     The remaining feeds, such as the vocabulary, are Parquet tables next to `data/`.
     """
 
-    # A CSV file above this size is split among several tasks.
-    split_bytes: int = 64 * 2**20
-
     def read(self, name: str) -> DataFrame:
         if name in _CSV_FEEDS:
             records = self._csv_folder().records(*_CSV_FEEDS[name])
@@ -78,8 +75,7 @@ class FolderSource(TableSource):
             glob, keys = _JSON_FEEDS[name]
             return json_files.read_documents(self._files(glob).contents(), "file_path", keys)
         if name == "scan_files":
-            files = self._files(_DATASET_FILES)
-            return _scans_only(files.contents().union(files.empty_files()))
+            return _scans_only(self._files(_DATASET_FILES).all_files())
         return super().read(name)
 
     def stream(self, name: str) -> DataFrame:
@@ -99,7 +95,7 @@ class FolderSource(TableSource):
         return FileSet(Folder(self.spark, self.folder), glob)
 
     def _csv_folder(self) -> CsvFolder:
-        return CsvFolder(self._files(_CSV_FILES), self.split_bytes)
+        return CsvFolder(self._files(_CSV_FILES))
 
 
 def _scans_only(files: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelake.functions.binding import fields_of, let
+from zonelake.functions.cells import parse_decimal, whole_number
 from zonelake.functions.json_text import is_json, parse_object, parse_objects
 from zonelake.functions.text import ASCII_WHITE_SPACE, utf8_text
 from zonelake.schemas import Schema
@@ -90,7 +91,11 @@ def _fields(keys: Mapping[str, Key]) -> Schema:
 
 
 def _columns(keys: Mapping[str, Key]) -> list[Column]:
-    return [
-        F.expr(f"try_cast(record.`{key.name}` AS {key.kind}) AS `{column}`")
-        for column, key in keys.items()
-    ]
+    def value(key: Key) -> Column:
+        member = F.col("record")[key.name]
+        if key.kind == "int":
+            # A plain cast would make 1 of true, and 2019 of 2019.7.
+            return whole_number(parse_decimal(member.try_cast("string")))
+        return member.try_cast(key.kind)
+
+    return [value(key).alias(column) for column, key in keys.items()]

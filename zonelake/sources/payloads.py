@@ -11,22 +11,28 @@ from zonelake.schemas import Schema, ddl
 
 
 def decode_column(
-    files: DataFrame, column: str, decode: Callable[[memoryview], tuple], fields: Schema
+    files: DataFrame,
+    column: str,
+    decode: Callable[..., tuple],
+    fields: Schema,
+    hint: str | None = None,
 ) -> DataFrame:
     """Replace a non-null column of file contents by the `fields` that `decode` finds in each.
 
     Files are decoded in the tasks that read them, in Arrow batches of bounded size, so their
-    contents are never shuffled.
+    contents are never shuffled. The column `hint`, if any, is used up as a second argument.
     """
     decoded_type = StructType.fromDDL(ddl(fields))
     arrow_type = to_arrow_type(decoded_type)
-    schema = StructType([*files.drop(column).schema, *decoded_type])
+    inputs = [column, hint] if hint else [column]
+    schema = StructType([*files.drop(*inputs).schema, *decoded_type])
     names = schema.fieldNames()
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [decode(memoryview(cell.as_buffer()).cast("B")) for cell in batch[column]]
-            columns = batch.drop_columns(column).columns + pa.array(found, arrow_type).flatten()
+            contents = (memoryview(cell.as_buffer()).cast("B") for cell in batch[column])
+            found = list(map(decode, contents, *(batch[name].to_pylist() for name in inputs[1:])))
+            columns = batch.drop_columns(inputs).columns + pa.array(found, arrow_type).flatten()
             yield pa.RecordBatch.from_arrays(columns, names)
 
     return files.mapInArrow(decode_batches, schema)
