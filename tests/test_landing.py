@@ -273,7 +273,9 @@ def test_only_datasets_new_to_their_folder_land_and_get_a_plan(lake, feed):
         ("nii", "s1", "z_T2w.nii.gz"),
     ]
     assert tuples(lake.table(catalog.SET_ASIDE).read(), "item") == [("ds1",)]
-    assert tuples(datasets.ingest_metadata(next_run(lake))) == []
+    later = next_run(lake)
+    assert tuples(datasets.ingest_metadata(later)) == tuples(manifests.plan_downloads(later)) == []
+    assert later.table(catalog.PLANNED_DOWNLOADS).read().count() == 3
 
 
 def test_resuming_lists_what_started_datasets_lack(lake, feed):
@@ -315,3 +317,36 @@ def test_only_requests_that_still_fail_are_planned_again(lake, feed):
         ("hopeless", 5, "exhausted", None),
         ("limited", 2, "retry", NOON + timedelta(seconds=4)),
     ]
+
+
+def test_entities_of_an_unloaded_dtd_and_namespaces_lose_no_article(spark):
+    prolog = '<!DOCTYPE article SYSTEM "https://dtd.example/article.dtd">'
+    meta = f"<front><article-meta>{titled('Spaced')}</article-meta></front>"
+    spaced = f'<article xmlns="urn:example">{meta}<body>Text</body></article>'
+    payloads = [
+        article_package(titled("&lsqb;1&rsqb; &agr;wave"), prolog=prolog),
+        package(("a.nxml", spaced.encode())),
+        article_package(titled("&agr; is malformed without a DTD")),
+    ]
+    rows = [download(number, "a.tar.gz", payload) for number, payload in enumerate(payloads)]
+    parsed = packages.parse(frame(spark, "downloads", rows))
+    assert tuples(parsed, "download_id", "title", "body_text") == [
+        (0, "[1] wave", ""),
+        (1, "Spaced", "Text"),
+    ]
+
+
+def test_an_archive_must_reach_its_closing_block(spark):
+    tar = gzip.decompress(package(("a.nxml", b"<a/>"), ("b.txt", b"b")))
+    # Cut in the second header, cut before the closing block, and with that header garbled.
+    broken = [tar[:1_100], tar[:2_048], tar[:1_024] + b"x" * 512 + tar[1_536:]]
+    rows = [download(n, "a.tar.gz", gzip.compress(raw)) for n, raw in enumerate([tar, *broken])]
+    statuses = tuples(packages.unpack(frame(spark, "downloads", rows)), "download_id", "status")
+    assert statuses == [(0, "ok"), (1, "corrupt"), (2, "corrupt"), (3, "corrupt")]
+
+
+def test_a_string_is_no_paper_whatever_it_holds(spark):
+    hits = r'"{oops", "{\"paperId\": \"x\"}", "\u007b}", {"paperId": "p", "title": "{T}"}'
+    replies = frame(spark, "api_replies", [reply(1, "paper_search", "k", f'{{"data": [{hits}]}}')])
+    found = tuples(papers.flatten_hits(replies), "list_pos", "paper_id", "title")
+    assert found == [(4, "p", "{T}")]

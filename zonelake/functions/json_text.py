@@ -19,6 +19,7 @@ ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
 _STRICT = {**ANY_LENGTH, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_BRACE_IN_STRING = r'"(?=\{|\\u007[bB])'
 
 
 def _seal(text: Column | str) -> Column:
@@ -79,10 +80,15 @@ def objects_at(text: Column | str, path: str, fields: Schema) -> Column:
     Elements are parsed one by one, so a value that does not fit leaves its neighbours intact.
     """
 
-    def parse(element: Column) -> Column:
-        return F.when(element.startswith("{"), F.from_json(element, ddl(fields), _STRICT))
+    def parse(element: Column, marked: Column) -> Column:
+        is_object = F.coalesce(marked, element).startswith("{")
+        return F.when(is_object, F.from_json(element, ddl(fields), _STRICT))
 
-    return F.transform(texts_at(text, path), parse)
+    # As text, a string that begins with a brace looks like an object. A second reading, in which
+    # such strings begin with a space, tells the two apart.
+    spaced = let(F.regexp_replace(text, _BRACE_IN_STRING, '" '), lambda held: texts_at(held, path))
+    marked = F.when(F.regexp_like(text, F.lit(_BRACE_IN_STRING)), spaced)
+    return F.zip_with(texts_at(text, path), F.coalesce(marked, F.array()), parse)
 
 
 def json_string(value: Column) -> Column:

@@ -74,7 +74,10 @@ def stored_names(scan_files: DataFrame) -> DataFrame:
 
 
 def plan_downloads(lake: Lake) -> DataFrame:
-    """List the files to fetch for the datasets whose metadata the current run has landed."""
+    """List the files to fetch for the datasets whose metadata the current run has landed.
+
+    Each run has its own list, so that a later one never erases work that is still open.
+    """
     landed = lake.table(catalog.LANDED_DATASETS).read_or_empty()
     new = landed.where(F.col("run_id") == lake.run_id).select("dataset_id").distinct()
     listings = new.join(newest_listings(lake.feed("api_replies")), "dataset_id", "left")
@@ -83,23 +86,25 @@ def plan_downloads(lake: Lake) -> DataFrame:
     lake.set_aside(
         "plan_dataset_downloads", unlisted.select("dataset_id", F.lit("no usable listing"))
     )
-    return lake.replace(catalog.PLANNED_DOWNLOADS, choose_files(listed_files(listings)))
+    own_list = lake.table(catalog.PLANNED_DOWNLOADS).partition(run_id=lake.run_id)
+    own_list.replace(choose_files(listed_files(listings)))
+    return own_list.read()
 
 
 def plan_missing_downloads(lake: Lake) -> DataFrame:
     """List the chosen files that datasets already started in the landing zone still lack."""
     chosen = choose_files(listed_files(newest_listings(lake.feed("api_replies"))))
-    return lake.replace(catalog.MISSING_DOWNLOADS, _lacking(lake, chosen))
+    return lake.replace(catalog.MISSING_DOWNLOADS, lacking(lake, chosen))
 
 
 def plan_companions(lake: Lake) -> DataFrame:
     """List the files without which the chosen recordings of started datasets cannot be read."""
     listed = listed_files(newest_listings(lake.feed("api_replies"))).where("folder = 'eeg'")
     companions = companion_files(materialize(listed))
-    return lake.replace(catalog.COMPANION_DOWNLOADS, _lacking(lake, companions))
+    return lake.replace(catalog.COMPANION_DOWNLOADS, lacking(lake, companions))
 
 
-def _lacking(lake: Lake, wanted: DataFrame) -> DataFrame:
+def lacking(lake: Lake, wanted: DataFrame) -> DataFrame:
     """The wanted files whose dataset folder is started but does not hold them."""
     return (
         wanted.withColumn("directory", paths.dataset_directory(*DATASET))

@@ -5,7 +5,7 @@ import io
 import re
 import tarfile
 import zlib
-from html.entities import entitydefs
+from html.entities import html5
 from xml.etree import ElementTree
 
 from pyspark.sql import DataFrame
@@ -35,10 +35,26 @@ def parse(downloads: DataFrame) -> DataFrame:
     return decode_column(packages, "payload", _parse_package, _PARSED).where("title <> ''")
 
 
+class _StrictMember(tarfile.TarInfo):
+    """Lets only the closing block end an archive. By default any unreadable header does."""
+
+    @classmethod
+    def fromtarfile(cls, archive: tarfile.TarFile) -> tarfile.TarInfo:
+        try:
+            return super().fromtarfile(archive)
+        except tarfile.EOFHeaderError:
+            raise
+        except tarfile.HeaderError as error:
+            raise tarfile.ReadError(str(error)) from error
+
+
 def _unpack_package(payload: memoryview) -> tuple[str, str | None, str | None]:
     name = content = None
     try:
-        with gzip.open(io.BytesIO(payload)) as stream, tarfile.open(None, "r|", stream) as archive:
+        with (
+            gzip.open(io.BytesIO(payload)) as stream,
+            tarfile.open(None, "r|", stream, tarinfo=_StrictMember) as archive,
+        ):
             for member in archive:
                 if name is None and member.isfile() and member.name.endswith(ARTICLE_SUFFIX):
                     name = member.name.encode(errors="replace").decode()
@@ -58,13 +74,16 @@ def _unpack_package(payload: memoryview) -> tuple[str, str | None, str | None]:
 
 def _parse_package(payload: memoryview) -> tuple[str, str, str, str] | None:
     *_, xml_text = _unpack_package(payload)
-    # An external DTD is never loaded; the usual character entities stand in for its own.
+    # An external DTD is never loaded; HTML's entities stand in for its own, and others vanish.
     parser = ElementTree.XMLParser()
-    parser.entity.update(entitydefs)
+    for name in re.findall(r"&([^\s#&;]+);", xml_text or ""):
+        parser.entity[name] = html5.get(f"{name};", "")
     try:
         root = ElementTree.fromstring(xml_text or "", parser)
     except ElementTree.ParseError:
         return None
+    for element in root.iter():
+        element.tag = element.tag.rpartition("}")[2]
 
     def first(path: str) -> ElementTree.Element | None:
         return root.find(f"front/article-meta/{path}") if root.tag == "article" else None

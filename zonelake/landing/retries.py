@@ -53,6 +53,6 @@ def with_next_step(failing: DataFrame, max_attempts: int = 5, pause_seconds: int
 
 
 def plan_retries(lake: Lake) -> DataFrame:
-    """Replace the downloader's list of failing requests."""
-    failing = failing_requests(lake.feed("api_replies"))
+    """Replace the downloader's list of failing requests, judged by first and later tries."""
+    failing = failing_requests(lake.feed("api_replies").union(lake.feed("retry_replies")))
     return lake.replace(catalog.FAILING_REQUESTS, with_next_step(failing))

@@ -7,7 +7,7 @@ WITH attempts AS (
         END AS problem,
         row_number() OVER newest_first AS age,
         count_if(problem IS NULL) OVER newest_first AS good_replies_since
-    FROM api_replies
+    FROM (SELECT * FROM api_replies UNION ALL SELECT * FROM retry_replies)
     WINDOW newest_first AS (PARTITION BY endpoint, request ORDER BY fetched_at DESC, reply_id DESC)
 ), failing AS (
     SELECT endpoint, request, count(*) OVER (PARTITION BY endpoint, request) AS failed_attempts,
