@@ -3,9 +3,11 @@
 import gzip
 import io
 import re
+import struct
 import tarfile
 import zlib
 from collections import defaultdict
+from contextlib import suppress
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
@@ -97,6 +99,97 @@ def scans_by_subject(scan_files: list[dict]) -> dict[tuple[str, str], list[dict]
     return subjects
 
 
+def mat_recording(payload: bytes) -> tuple[float, np.ndarray] | None:
+    """The rate and the samples, channel by channel, of a valid container, all read at once."""
+    order = {b"\x00\x01IM": "<", b"\x01\x00MI": ">"}.get(payload[124:128])
+    kinds = dict(zip([1, 2, 3, 4, 5, 6, 7, 9, 12, 13], "bBhHiIfdqQ"))
+
+    def elements(data: bytes) -> list[tuple[int, bytes]]:
+        found = []
+        while data:
+            kind, size = struct.unpack_from(order + "II", data)
+            if kind > 0xFFFF:
+                found, data = [*found, (kind & 0xFFFF, data[4 : 4 + (kind >> 16)])], data[8:]
+                continue
+            (content,) = struct.unpack_from(f"{size}s", data, 8)
+            found += elements(zlib.decompress(content)) if kind == 15 else [(kind, content)]
+            data = data[8 + size + (0 if kind == 15 else -size % 8) :]
+        return found
+
+    def variable(matrix: bytes) -> tuple[bytes, object]:
+        if not matrix:
+            return b"", None
+        (_, flags), _, (_, name), *parts = elements(matrix)
+        array_class = np.frombuffer(flags, order + "u4")[0] % 256
+        if array_class == 2:
+            fields = re.findall(b"[^\0]+", parts[1][1])
+            return name, {field: variable(part)[1] for field, (_, part) in zip(fields, parts[2:])}
+        is_number = 6 <= array_class <= 15
+        return name, np.frombuffer(parts[0][1], order + kinds[parts[0][0]]) if is_number else None
+
+    faults = ArithmeticError, AttributeError, LookupError, TypeError, ValueError
+    with suppress(struct.error, zlib.error, *faults):
+        variables = dict(variable(part) for kind, part in elements(payload[128:]) if kind == 14)
+        own = {b"trials": np.ones(1)} | variables.get(b"EEG", variables)
+        rate, *counts = (own[name].item() for name in (b"srate", b"trials", b"pnts", b"nbchan"))
+        if 0 < rate < np.inf and min(counts) > 0 and counts == list(map(int, counts)):
+            return float(rate), own[b"data"].reshape(int(counts[0] * counts[1]), int(counts[2])).T
+    return None
+
+
+def edf_signals(payload: bytes, width: int) -> list[list[float]]:
+    count, records = int(payload[252:256]), int(payload[236:244])
+
+    def entries(offset: int) -> list[float]:
+        return [float(payload[256 + offset * count + 8 * i :][:8]) for i in range(count)]
+
+    limits = list(zip(entries(104), entries(112), entries(120), entries(128), entries(216)))
+    signals, data = [[] for _ in limits], io.BytesIO(payload[256 * (count + 1) :])
+    for _ in range(records):
+        for signal, (least, most, low, high, samples) in zip(signals, limits):
+            for _ in range(int(samples)):
+                stored = int.from_bytes(data.read(width), "little", signed=True)
+                gain = (most - least) / (high - low) if high != low else np.nan
+                signal.append(least + (stored - low) * gain)
+    return signals
+
+
+def vhdr_signals(header: bytes, samples: bytes) -> list[np.ndarray]:
+    lines = reversed(header.decode("latin-1").splitlines())
+    settings = dict(line.split("=", 1) for line in lines if "=" in line)
+    kind = {"INT_16": "<i2", "INT_32": "<i4", "IEEE_FLOAT_32": "<f4"}[settings["BinaryFormat"]]
+    order = "C" if settings.get("DataOrientation") == "VECTORIZED" else "F"
+    rows = np.frombuffer(samples, kind).reshape(int(settings["NumberOfChannels"]), -1, order=order)
+    scales = ((settings.get(f"Ch{n + 1}", "") + ",,").split(",")[2] for n in range(len(rows)))
+    return [row.astype(float) * float(scale or 1) for row, scale in zip(rows, scales)]
+
+
+def voxels(payload: bytes) -> np.ndarray | str:
+    """The values of a volume with a valid header, or the reason why there are none."""
+    header = zlib.decompressobj(31).decompress(payload, 348)
+    order = "<" if header[0] == 348 % 256 else ">"
+    offset, slope, shift = np.frombuffer(header, order + "f4")[27:30].tolist()
+    kinds = dict(zip([2, 4, 8, 16, 64, 256, 512, 768, 1024, 1280], "BhifdbHIqQ"))
+    kind = kinds.get(np.frombuffer(header, order + "i2")[35])
+    if not kind or offset % 1 != 0 or offset < 352:
+        return "unsupported"
+    try:
+        count = np.prod(geometry(payload)["shape"])
+        values = np.frombuffer(gzip.decompress(payload), order + kind, count, int(offset))
+    except (OSError, EOFError, ValueError, zlib.error):
+        return "damaged"
+    is_scaled = slope and np.isfinite([slope, shift]).all()
+    return values.astype(float) * slope + shift if is_scaled else values.astype(float)
+
+
+def spread(values) -> dict:
+    finite = np.array(values, float)[np.isfinite(values)]
+    figures = {"min": np.min, "max": np.max, "mean": np.mean, "std": np.std}
+    return {
+        f"{name}_value": float(of(finite)) if len(finite) else None for name, of in figures.items()
+    }
+
+
 def coauthors(author_lists: list[str | None]) -> dict[str, set[str]]:
     partners = defaultdict(set)
     for names in author_lists:

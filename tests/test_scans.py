@@ -86,10 +86,13 @@ def test_mat_containers_in_every_layout(spark):
         mat_file(recording),
         mat_file(recording, order=">"),
         mat_file({"EEG": recording | {"event": {"srate": 9.0}}}, compress=True),
-        mat_file({"srate": 2.0, "nbchan": 2, "pnts": 6}),
+        mat_file({"srate": 2.0, "nbchan": 2, "pnts": 6, "data": [0.0] * 12}),
+        mat_file({"srate": 9.0, "EEG": recording, "pnts": 1}),
+        mat_file(recording | {"etc": {"srate": 9.0}}),
     ]
     faults = [{"srate": 0}, {"srate": math.nan}, {"nbchan": 1.5}, {"pnts": 4}]
     bad = [mat_file(recording | fault) for fault in faults]
+    bad += [mat_file({"srate": 2.0, "nbchan": 2, "pnts": 6}), mat_file({"other": recording})]
     bad += [good[0][:-9], good[2][:-9], good[0][:128] + b"\x0e" * 99, mat_file({}), b""]
     expected = [(2.0, 2, 2.5)] * len(good) + [INVALID] * len(bad)
     assert verdicts(spark, matlab.validate, ".set", good + bad) == expected
@@ -162,6 +165,77 @@ def kept(subjects) -> dict:
     return {subject: files[0] for subject, files in subjects.items() if files[0]["is_valid"]}
 
 
+@pytest.fixture(scope="module")
+def payloads(tables) -> dict[str, bytes]:
+    return {row["file_path"]: row["payload"] for row in sample_rows(tables, "scan_files")}
+
+
+@pytest.fixture(scope="module")
+def recordings(tables, payloads) -> list[dict]:
+    rows = run_statement("eeg_inventory_by_headers", tables)
+    for row in rows:
+        del row["error_msg"]
+        if row["file_path"].endswith(matlab.EXTENSIONS):
+            figures = mat_figures(payloads[row["file_path"]])
+            row.update(zip(FIGURES, figures), is_valid=figures != INVALID)
+    return rows
+
+
+def mat_figures(payload: bytes) -> tuple:
+    rate, samples = brute_force.mat_recording(payload) or (None, None)
+    return (rate, len(samples), (samples.shape[1] - 1) / rate) if rate else INVALID
+
+
+def test_sample_eeg_inventory(spark, tables, recordings):
+    assert_same_rows(rows_of(queries.eeg_inventory(spark, tables).drop("error_msg")), recordings)
+
+
+def test_sample_fetched_mat_containers(spark, tables):
+    files = sample_rows(tables, "matlab_files")
+    assert tuples(matlab.validate(frame(spark, "scan_files", files)), "file_path", *FIGURES) == [
+        (row["file_path"], *mat_figures(row["payload"]))
+        for row in sorted(files, key=lambda row: row["file_path"])
+        if row["file_path"].endswith(matlab.EXTENSIONS)
+    ]
+
+
+def test_sample_channel_profiles(spark, tables, payloads, recordings):
+    headers = run_statement("validate_vhdr_recordings", tables)
+    data_paths, expected = {row["file_path"]: row["data_path"] for row in headers}, []
+    for path in (row["file_path"] for row in recordings if row["is_valid"]):
+        if path in data_paths:
+            signals = brute_force.vhdr_signals(payloads[path], payloads[data_paths[path]])
+        elif path.endswith(edf.EXTENSIONS):
+            signals = brute_force.edf_signals(payloads[path], 2 + path.endswith(".bdf"))
+        else:
+            _, signals = brute_force.mat_recording(payloads[path])
+        for number, values in enumerate(signals, 1):
+            finite = [value for value in values if math.isfinite(value)]
+            expected.append(
+                {"file_path": path, "channel_no": number}
+                | {"sample_count": len(values), "finite_count": len(finite)}
+                | brute_force.spread(values)
+                | {"is_flat": len(set(finite)) == 1}
+            )
+    assert_same_rows(rows_of(queries.eeg_channel_quality(spark, tables)), expected)
+
+
+def test_sample_voxel_profiles(spark, tables, payloads, kept):
+    expected = []
+    for (dataset, subject_id), file in kept.items():
+        values = brute_force.voxels(payloads[file["file_path"]])
+        figures = {"status": values, "finite_count": None, "zero_count": None}
+        if not isinstance(values, str):
+            counts = int(np.isfinite(values).sum()), int((values == 0).sum())
+            figures = dict(zip(figures, ("ok", *counts)))
+        expected.append(
+            {"dataset": dataset, "subject_id": subject_id, "file_path": file["file_path"]}
+            | figures
+            | brute_force.spread(values if figures["status"] == "ok" else [])
+        )
+    assert_same_rows(rows_of(queries.mri_voxel_quality(spark, tables)), expected)
+
+
 def test_sample_mri_headers(spark, tables):
     files = [
         row for row in sample_rows(tables, "scan_files") if row["file_path"].endswith(".nii.gz")
@@ -219,12 +293,12 @@ def test_sample_geometry_check(spark, tables, kept):
     assert_same_rows(rows_of(queries.mri_geometry_check(spark, tables)), expected)
 
 
-def test_sample_multimodal_cohort(spark, tables, kept):
+def test_sample_multimodal_cohort(spark, tables, kept, recordings):
     tags = {
         (r["folder"], r["dataset_id"]): r["disorder"] for r in run_statement("tag_datasets", tables)
     }
     durations = defaultdict(list)
-    for row in run_statement("eeg_inventory", tables):
+    for row in recordings:
         if row["is_valid"] and row["subject_id"]:
             durations[row["dataset"], row["subject_id"]].append(row["duration_sec"])
     expected = [
@@ -242,9 +316,9 @@ def test_sample_multimodal_cohort(spark, tables, kept):
     assert_same_rows(rows_of(queries.multimodal_subjects(spark, tables)), expected)
 
 
-def test_sample_quality_report(spark, tables, subjects):
+def test_sample_quality_report(spark, tables, subjects, recordings):
     checked = defaultdict(list)
-    for row in run_statement("eeg_inventory", tables):
+    for row in recordings:
         checked["eeg", row["dataset"]].append((row["subject_id"], row["is_valid"]))
     for (dataset, subject_id), files in subjects.items():
         checked["nii", dataset] += [(subject_id, file["is_valid"]) for file in files]

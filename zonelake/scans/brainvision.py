@@ -1,5 +1,7 @@
 """Recordings that are landed as a `.vhdr` text header and a separate `.eeg` sample file."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from zonelake.scans.verdicts import not_positive, verdict
 
 EXTENSION = ".vhdr"
 
-# Bytes per value of each BinaryFormat.
-VALUE_BYTES = {"INT_16": 2, "INT_32": 4, "IEEE_FLOAT_32": 4}
+# The NumPy type of each BinaryFormat, which ends in its size in bytes.
+VALUE_TYPES = {"INT_16": "<i2", "INT_32": "<i4", "IEEE_FLOAT_32": "<f4"}
+VALUE_BYTES = {name: int(kind[-1]) for name, kind in VALUE_TYPES.items()}
 
 _SAMPLE_FILE = rf"(?s)\A[^_]*_(.*)_{paths.STAMP}\.eeg\z"
 _PAIRING = ["directory", "data_file"]
@@ -48,6 +51,28 @@ def validate(scan_files: DataFrame) -> DataFrame:
     return judged.select("file_path", "data_path", fields_of(F.col("verdict")))
 
 
+def layouts(scan_files: DataFrame) -> DataFrame:
+    """For every valid header: `file_path`, `data_path` and the `layout` of the samples there.
+
+    A channel's resolution is 1 if it is not given, and null if it is not a number.
+    """
+    headers = scan_files.where(F.col("file_path").endswith(EXTENSION))
+    headers = headers.select("file_path", "payload", F.make_valid_utf8("payload").alias("text"))
+    valid, text = with_verdicts(headers, scan_files).where("verdict.is_valid"), F.col("text")
+
+    def resolution(number: Column) -> Column:
+        given = F.get(F.split(_setting(text, F.concat(F.lit("Ch"), number)), ","), 2)
+        return F.when(F.trim(given) != "", parse_decimal(given)).otherwise(1.0)
+
+    numbers = F.sequence(F.lit(1), "verdict.channel_count")
+    layout = F.struct(
+        _setting(text, "BinaryFormat").alias("binary_format"),
+        _setting(text, "DataOrientation").eqNullSafe("VECTORIZED").alias("is_vectorized"),
+        F.transform(numbers, resolution).alias("resolutions"),
+    )
+    return valid.select("file_path", "data_path", layout.alias("layout"))
+
+
 def _sample_files(scan_files: DataFrame) -> DataFrame:
     name = paths.file_name("file_path")
     versions = scan_files.where(name.rlike(_SAMPLE_FILE)).select(
@@ -59,10 +84,13 @@ def _sample_files(scan_files: DataFrame) -> DataFrame:
     return keep_greatest(versions, _PAIRING, ["data_path"])
 
 
-def _read_header(text: Column) -> Column:
-    def setting(key: str) -> Column:
-        return F.get(F.regexp_extract_all(text, F.lit(rf"(?md)^{key}=(.*?)\r?$"), 1), 0)
+def _setting(text: Column, key: Column | str) -> Column:
+    line = F.concat(F.lit("(?md)^"), F.lit(key), F.lit(r"=(.*?)\r?$"))
+    return F.get(F.regexp_extract_all(text, line, 1), 0)
 
+
+def _read_header(text: Column) -> Column:
+    setting = partial(_setting, text)
     sizes = F.map_from_arrays(F.lit(list(VALUE_BYTES)), F.lit(list(VALUE_BYTES.values())))
     return F.struct(
         setting("DataFile").alias("data_file"),

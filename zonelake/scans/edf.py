@@ -1,5 +1,7 @@
 """EDF and BDF recordings, whose headers are fixed-width ASCII fields."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +15,35 @@ EXTENSIONS = (".edf", ".bdf")
 # The header is one block for the file and one for each signal. Fields are (offset, width).
 _BLOCK = 256
 _RECORD_COUNT, _RECORD_SECONDS, _SIGNAL_COUNT = (236, 8), (244, 8), (252, 4)
-# Bytes per signal that come before the list of samples per record, and the width of its entries.
-_BEFORE_SAMPLES, _SAMPLES_WIDTH = 216, 8
+# Bytes per signal before the lists of limits and of samples per record, and their entries' width.
+_BEFORE_LIMITS, _BEFORE_SAMPLES, _ENTRY_WIDTH = 104, 216, 8
 
 
 def check(path: Column, payload: Column) -> Column:
     """The verdict on one file: its header figures must be positive and its samples all there."""
-    sample_bytes = F.when(path.endswith(".bdf"), 3).otherwise(2)
-    return let(let(payload, _read_header), lambda header: _judge(header, sample_bytes))
+    return let(let(payload, _read_header), lambda header: _judge(header, _sample_bytes(path)))
+
+
+def layout(path: Column, payload: Column) -> Column:
+    """How the samples of a valid file are stored.
+
+    `limits` lists all signals' physical minima, then the maxima, then the digital ones likewise.
+    """
+
+    def describe(content: Column, header: Column) -> Column:
+        def limit(first: Column, index: Column) -> Column:
+            return parse_decimal(_field(content, first + index * _ENTRY_WIDTH, _ENTRY_WIDTH))
+
+        signals = header["signals"]
+        first = signals * _BEFORE_LIMITS + _BLOCK
+        return F.struct(
+            ((signals + 1) * _BLOCK).alias("header_bytes"),
+            _sample_bytes(path).alias("sample_bytes"),
+            *(header[name].alias(name) for name in ("records", "samples")),
+            F.transform(F.array_repeat(first, 4 * signals), limit).alias("limits"),
+        )
+
+    return let(payload, lambda content: let(_read_header(content), partial(describe, content)))
 
 
 def validate(scan_files: DataFrame) -> DataFrame:
@@ -29,12 +52,19 @@ def validate(scan_files: DataFrame) -> DataFrame:
     return recordings.select("file_path", fields_of(check(F.col("file_path"), F.col("payload"))))
 
 
+def _sample_bytes(path: Column) -> Column:
+    return F.when(path.endswith(".bdf"), 3).otherwise(2)
+
+
+def _field(content: Column, offset: Column | int, width: int) -> Column:
+    return F.substring(content, offset + 1, width).cast("string")
+
+
 def _read_header(content: Column) -> Column:
-    def field(offset: Column | int, width: int) -> Column:
-        return F.substring(content, offset + 1, width).cast("string")
+    field = partial(_field, content)
 
     def samples_of_signal(first: Column, index: Column) -> Column:
-        return parse_integer(field(first + index * _SAMPLES_WIDTH, _SAMPLES_WIDTH))
+        return parse_integer(field(first + index * _ENTRY_WIDTH, _ENTRY_WIDTH))
 
     def with_signals(signals: Column) -> Column:
         first = signals * _BEFORE_SAMPLES + _BLOCK

@@ -11,31 +11,41 @@ from zonelake.functions.binding import fields_of
 from zonelake.lake import Lake
 from zonelake.operators.joins import look_up
 from zonelake.operators.ranking import keep_first, keep_greatest
-from zonelake.scans import brainvision, edf, nifti, verdicts
+from zonelake.scans import brainvision, edf, matlab, nifti, verdicts
+from zonelake.storage.scratch import materialize
 
 # Marker files (.vmrk) are landed with a recording but are not recordings themselves.
 RECORDING_EXTENSIONS = tuple(name for name in paths.EEG_EXTENSIONS if name != ".vmrk")
 SUBJECT = ["dataset", "subject_id"]
 
+# Up to this many paths of superseded scans are broadcast, so that those are never decoded.
+MAX_BROADCAST_PATHS = 500_000
+
 
 def eeg_files(scan_files: DataFrame) -> DataFrame:
     """Every landed EEG file with its verdict. File contents are read once, for all formats."""
     landed = scan_files.where(paths.in_dataset_folder("file_path", "eeg"))
-    path = F.col("file_path")
-    as_edf = F.when(paths.has_extension(path, edf.EXTENSIONS), edf.check(path, F.col("payload")))
-    files = landed.where(paths.has_extension(path, RECORDING_EXTENSIONS))
-    files = files.select(path, "payload", as_edf.alias("as_edf"))
-    judged = brainvision.with_verdicts(files, landed)
-
-    unsupported = verdicts.invalid(F.lit("unsupported format"))
-    verdict = F.coalesce("as_edf", "verdict", unsupported)
+    path, payload = F.col("file_path"), F.col("payload")
+    # Each format gets the bytes of its own files only.
+    files = landed.where(paths.has_extension(path, RECORDING_EXTENSIONS)).select(
+        path,
+        F.when(paths.has_extension(path, edf.EXTENSIONS), edf.check(path, payload)).alias("as_edf"),
+        F.when(path.endswith(brainvision.EXTENSION), payload).alias("payload"),
+        F.when(paths.has_extension(path, matlab.EXTENSIONS), payload)
+        .otherwise(F.lit(b""))
+        .alias("container"),
+    )
+    judged = brainvision.with_verdicts(matlab.with_verdicts(files), landed)
+
+    samples_only = verdicts.invalid(F.lit("a sample file is no recording without its header"))
+    verdict = F.coalesce("as_edf", "as_container", "verdict", samples_only)
     return judged.select(path, fields_of(verdict)).withColumns(_path_fields())
 
 
 def mri_files(scan_files: DataFrame) -> DataFrame:
     """Every landed MRI file with its verdict and geometry. Works on streams too."""
     checked = nifti.validate(scan_files.where(paths.in_dataset_folder("file_path", "nii")))
-    return checked.withColumns({**_path_fields(), "file_stamp": paths.first_stamp("file_path")})
+    return _with_scan_fields(checked)
 
 
 def current_scans(scan_files: DataFrame, subject: Sequence[str] = SUBJECT) -> DataFrame:
@@ -44,10 +54,17 @@ def current_scans(scan_files: DataFrame, subject: Sequence[str] = SUBJECT) -> Da
     `subject` names the columns that identify a person. Labels such as '01' recur in unrelated
     studies, so by default the dataset is one of them.
     """
-    newest = keep_first(mri_files(scan_files), subject, [F.desc("file_stamp"), "file_path"])
+    newest = _newest(mri_files(_without_superseded(scan_files, subject)), subject)
     return newest.where("is_valid").drop("is_valid", "error_msg")
 
 
+def voxel_profiles(scan_files: DataFrame) -> DataFrame:
+    """The status and the intensities of each of the `current_scans`."""
+    profiles = nifti.profile_voxels(_without_superseded(scan_files, SUBJECT))
+    newest = _newest(_with_scan_fields(profiles), SUBJECT).where("status IS NOT NULL")
+    return newest.select(*SUBJECT, "file_path", *nifti.VOXEL_FIELDS)
+
+
 def with_study_metadata(files: DataFrame, dataset_records: DataFrame, folder: str) -> DataFrame:
     """Add the study that the folder's records give for each file's dataset, or nulls."""
     records = dataset_records.where(F.col("file_path").startswith(f"data/{folder}/"))
@@ -77,6 +94,26 @@ def store_mri_inventory(lake: Lake) -> DataFrame:
     return lake.replace(catalog.MRI_INVENTORY, described)
 
 
+def _newest(scans: DataFrame, subject: Sequence[str]) -> DataFrame:
+    return keep_first(scans, subject, [F.desc("file_stamp"), "file_path"])
+
+
+def _without_superseded(scan_files: DataFrame, subject: Sequence[str]) -> DataFrame:
+    """The landed MRI files, less older versions where that takes no shuffle of their contents."""
+    is_volume = F.col("file_path").endswith(paths.MRI_EXTENSION)
+    volumes = scan_files.where(paths.in_dataset_folder("file_path", "nii") & is_volume)
+    listed = _with_scan_fields(volumes.select("file_path"))
+    older = listed.join(_newest(listed, subject), "file_path", "left_anti")
+    older = materialize(older.select("file_path"))
+    if older.count() > MAX_BROADCAST_PATHS:
+        return volumes
+    return volumes.join(F.broadcast(older), "file_path", "left_anti")
+
+
+def _with_scan_fields(files: DataFrame) -> DataFrame:
+    return files.withColumns({**_path_fields(), "file_stamp": paths.first_stamp("file_path")})
+
+
 def _path_fields() -> dict[str, Column]:
     return {
         "file_name": paths.file_name("file_path"),

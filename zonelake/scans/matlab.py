@@ -1,27 +1,30 @@
 """EEG recordings in level-5 MAT containers (`.set` and `.mat`).
 
 A recording names its rate `srate`, its channels `nbchan`, its samples per epoch `pnts` and its
-epochs `trials`. These and `data` are variables of the file or fields of a struct in it.
+epochs `trials`. These and `data` are fields of a struct `EEG` or, without one, variables of the
+file. Containers are read as streams, so compressed samples are never held inflated as a whole.
 """
 
 import math
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelake.functions.binding import fields_of
 from zonelake.functions.paths import has_extension
-from zonelake.scans.verdicts import not_positive, verdict
-from zonelake.schemas import typed
+from zonelake.scans.moments import CHUNK_BYTES, in_pieces, whole_frames
+from zonelake.scans.verdicts import verdict
 from zonelake.sources.payloads import decode_column
 
 EXTENSIONS = (".set", ".mat")
 
-_FIGURES = ("srate", "nbchan", "pnts", "trials", "data")
-_FIELDS = {**typed("double", _FIGURES), "problem": "string"}
+_FIGURES = {"problem": "string", "rate": "double", "channels": "int", "samples": "double"}
+_STRUCT, _TOP_LEVEL = "EEG", ""
 
 # From the MAT-file format: header size, byte order marks, element types and array classes.
 _HEADER_BYTES = 128
@@ -31,82 +34,159 @@ _MATRIX, _COMPRESSED = 14, 15
 _STRUCT_CLASS, _NUMBER_CLASSES = 2, range(6, 16)
 
 
+def with_verdicts(files: DataFrame) -> DataFrame:
+    """Replace the bytes in `container` by the verdict `as_container`, null for other files."""
+    figures = decode_column(files, "container", _read_figures, _FIGURES)
+    judged = F.when(has_extension("file_path", EXTENSIONS), verdict(*map(F.col, _FIGURES)))
+    return figures.withColumn("as_container", judged).drop(*_FIGURES)
+
+
 def validate(scan_files: DataFrame) -> DataFrame:
-    """The verdict on every container. Samples that it holds itself must match its figures."""
+    """The verdict on every container. It must hold as many samples as its figures promise."""
     containers = scan_files.where(has_extension("file_path", EXTENSIONS))
-    figures = decode_column(containers.select("file_path", "payload"), "payload", _read, _FIELDS)
-
-    rate, channels, points = F.col("srate"), F.col("nbchan"), F.col("pnts")
-    epochs = F.coalesce("trials", F.lit(1.0))
-    bad_count = F.exists(
-        F.array(channels, points, epochs),
-        lambda count: not_positive(count.try_cast("int")) | (F.rint(count) != count),
-    )
-    problem = (
-        F.when(F.isnotnull("problem"), F.col("problem"))
-        .when(not_positive(rate) | (rate >= math.inf), "srate is not a positive number")
-        .when(bad_count, "nbchan, pnts or trials is not a positive integer")
-        .when(F.col("data") != channels * points * epochs, "the samples do not match the figures")
-    )
-    judged = verdict(problem, rate, channels.try_cast("int"), points * epochs)
-    return figures.select("file_path", fields_of(judged))
-
-
-def _read(payload: memoryview) -> tuple:
-    found, problem = {}, None
+    judged = with_verdicts(containers.selectExpr("file_path", "payload AS container"))
+    return judged.select("file_path", fields_of(F.col("as_container")))
+
+
+def frames(payload: memoryview) -> Iterator[np.ndarray]:
+    """The samples of a container in pieces, with one column per channel; none if it is invalid."""
+    try:
+        scope, _, channels, _ = _describe(payload)
+    except _Invalid:
+        return
+    data = next(array for *key, array in _arrays(payload) if key == [scope, "data"])
+    for frame in whole_frames(data.pieces, channels * data.dtype.itemsize):
+        yield frame.view(data.dtype)
+
+
+class _Invalid(Exception):
+    pass
+
+
+class _Array(NamedTuple):
+    dtype: np.dtype
+    count: int
+    # Its bytes, which can be read only before the next array is asked for.
+    pieces: Iterator[memoryview]
+
+
+class _Stream:
+    """Bytes that arrive in pieces and are read once."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self._pieces, self._held = filter(len, pieces), memoryview(b"")
+
+    def has_more(self) -> bool:
+        self._held = self._held or memoryview(next(self._pieces, b""))
+        return bool(self._held)
+
+    def pieces(self, size: int) -> Iterator[memoryview]:
+        while size:
+            if not self.has_more():
+                raise ValueError("element runs past the end")
+            piece, self._held = self._held[:size], self._held[size:]
+            size -= len(piece)
+            yield piece
+
+
+def _read_figures(payload: memoryview) -> tuple:
+    try:
+        return None, *_describe(payload)[1:]
+    except _Invalid as problem:
+        return str(problem), None, None, None
+
+
+def _describe(payload: memoryview) -> tuple[str, float, int, float]:
+    """Where the recording lies in the file, its rate, its channels and the samples of each."""
+    scopes = {_TOP_LEVEL: {}}
+    try:
+        for scope, name, array in _arrays(payload):
+            value = math.nan
+            if array and name == "data":
+                value = array.count
+            elif array and array.count == 1:
+                value = float(np.frombuffer(b"".join(array.pieces), array.dtype)[0])
+            scopes.setdefault(scope, {}).setdefault(name, value)
+    except (struct.error, zlib.error, ValueError, LookupError) as error:
+        raise _Invalid("the container is cut off or garbled") from error
+
+    scope = _STRUCT if _STRUCT in scopes else _TOP_LEVEL
+    found = {"srate": 0, "nbchan": 0, "pnts": 0, "trials": 1} | scopes[scope]
+    counts = found["nbchan"], found["pnts"], found["trials"]
+    if not 0 < found["srate"] < math.inf:
+        raise _Invalid("srate is not a positive number")
+    if not all(0 < count < 2**31 and count % 1 == 0 for count in counts):
+        raise _Invalid("nbchan, pnts or trials is not a positive integer")
+    if found.get("data") != math.prod(counts):
+        raise _Invalid("the samples are missing or do not match the figures")
+    return scope, found["srate"], int(counts[0]), counts[1] * counts[2]
+
+
+def _arrays(payload: memoryview) -> Iterator[tuple[str, str, _Array | None]]:
+    """The scope and name of each variable and of each field of `EEG`, with its numbers if any."""
     order = _BYTE_ORDERS.get(bytes(payload[_HEADER_BYTES - 4 : _HEADER_BYTES]))
     if order is None:
-        problem = "not a level-5 MAT file"
-    else:
-        try:
-            found = dict(_variables(payload[_HEADER_BYTES:], order))
-        except (struct.error, zlib.error, ValueError, LookupError):
-            problem = "the container is cut off or garbled"
-    return *(found.get(name) for name in _FIGURES), problem
-
-
-def _elements(data: memoryview, order: str) -> Iterator[tuple[int, memoryview]]:
-    """The type and content of consecutive data elements."""
-    while data:
-        kind, size = struct.unpack_from(order + "II", data)
-        start, padded = 8, size if kind == _COMPRESSED else size + -size % 8
+        raise _Invalid("not a level-5 MAT file")
+    for element in _elements(in_pieces(payload[_HEADER_BYTES:]), order):
+        is_packed = element[0] == _COMPRESSED
+        for kind, _, content in _elements(_inflate(element[2]), order) if is_packed else [element]:
+            if kind == _MATRIX:
+                yield from _matrix(content, order)
+
+
+def _inflate(pieces: Iterable[memoryview]) -> Iterator[bytes]:
+    inflater = zlib.decompressobj()
+    for piece in pieces:
+        while piece and not inflater.eof:
+            yield inflater.decompress(piece, CHUNK_BYTES)
+            piece = inflater.unconsumed_tail
+    yield inflater.flush()
+    if not inflater.eof:
+        raise ValueError("compressed element is incomplete")
+
+
+def _elements(pieces: Iterable[bytes], order: str) -> Iterator[tuple[int, int, Iterator]]:
+    """The type, size and content of consecutive data elements. Unread content is passed over."""
+    stream = _Stream(pieces)
+    while stream.has_more():
+        tag = b"".join(stream.pieces(8))
+        kind, size = struct.unpack(order + "II", tag)
         if kind >> 16:
-            kind, size, start, padded = kind & 0xFFFF, kind >> 16, 4, 4
-        if start + size > len(data):
-            raise ValueError("element runs past the end")
-        yield kind, data[start : start + size]
-        data = data[start + padded :]
-
-
-def _variables(data: memoryview, order: str) -> Iterator[tuple[str, float]]:
-    for kind, content in _elements(data, order):
-        if kind == _COMPRESSED:
-            [(kind, content)] = _elements(memoryview(zlib.decompress(content)), order)
-        if kind == _MATRIX:
-            yield from _figures(content, order)
-
-
-def _figures(
-    matrix: memoryview, order: str, field: str | None = None
-) -> Iterator[tuple[str, float]]:
-    """A scalar's value or the size of `data`; for a top-level struct, those of its fields."""
-    if not matrix:
-        return
-    (_, flags), (_, shape), (_, own_name), *parts = _elements(matrix, order)
-    array_class = struct.unpack_from(order + "I", flags)[0] & 0xFF
-    name = _name(own_name) if field is None else field
-    count = math.prod(float(n) for (n,) in struct.iter_unpack(order + "i", shape))
-    if array_class == _STRUCT_CLASS and field is None and count == 1:
-        (_, width), (_, names), *values = parts
-        (step,) = struct.unpack(order + "i", width)
-        for start, (_, value) in zip(range(0, len(names), step), values):
-            yield from _figures(value, order, _name(names[start : start + step]))
-    elif array_class in _NUMBER_CLASSES and name == "data":
-        yield name, count
-    elif array_class in _NUMBER_CLASSES and count == 1:
-        kind, value = parts[0]
-        yield name, float(struct.unpack_from(order + _NUMBER_FORMATS[kind], value)[0])
-
-
-def _name(raw: memoryview) -> str:
-    return bytes(raw).partition(b"\0")[0].decode("latin-1")
+            content = tag[4 : 4 + (kind >> 16)]
+            yield kind & 0xFFFF, len(content), iter([content])
+            continue
+        yield kind, size, (content := stream.pieces(size))
+        for _ in content:
+            pass
+        if kind != _COMPRESSED and stream.has_more():
+            b"".join(stream.pieces(-size % 8))
+
+
+def _matrix(
+    pieces: Iterable[bytes], order: str, field: str | None = None
+) -> Iterator[tuple[str, str, _Array | None]]:
+    parts = _elements(pieces, order)
+
+    def next_part() -> bytes:
+        return b"".join(next(parts, (0, 0, ()))[2])
+
+    flags, shape, own_name = next_part(), next_part(), _name(next_part())
+    array_class = struct.unpack_from(order + "I", flags)[0] & 0xFF if flags else None
+    count = math.prod(size for (size,) in struct.iter_unpack(order + "i", shape))
+    key = (_TOP_LEVEL, own_name) if field is None else (_STRUCT, field)
+    if array_class == _STRUCT_CLASS and key == (_TOP_LEVEL, _STRUCT) and count == 1:
+        (width,), names = struct.unpack(order + "i", next_part()), next_part()
+        for start, (_, _, value) in zip(range(0, len(names), width), parts):
+            yield from _matrix(value, order, _name(names[start : start + width]))
+    elif array_class in _NUMBER_CLASSES and count:
+        kind, size, content = next(parts, (0, 0, ()))
+        dtype = np.dtype(order + _NUMBER_FORMATS[kind])
+        yield *key, _Array(dtype, count, content) if size == count * dtype.itemsize else None
+    else:
+        yield *key, None
+    for _ in parts:
+        pass
+
+
+def _name(raw: bytes) -> str:
+    return raw.partition(b"\0")[0].decode("latin-1")

@@ -1,13 +1,17 @@
-"""MRI volumes in gzipped NIfTI-1. Only the header is inflated, however large the volume is."""
+"""MRI volumes in gzipped NIfTI-1. Validation inflates only the header, however large they are."""
 
+import gzip
 import math
 import struct
 import zlib
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelake.functions.paths import MRI_EXTENSION
+from zonelake.scans.moments import CHUNK_BYTES, SPREAD_FIELDS, Moments
 from zonelake.sources.payloads import decode_column
 
 _HEADER_BYTES = 348
@@ -16,6 +20,15 @@ _HEADER_LAYOUT = "i 36x 8h 20x 8f 144x 2h 6f 12f 16x 4s"
 _CHUNK_BYTES = 4096
 _FIELDS = {"shape": "array<int>", "affine": "array<array<double>>", "error_msg": "string"}
 
+# datatype, then vox_offset, scl_slope and scl_inter; and the NumPy type of each plain datatype.
+_STORAGE_LAYOUT = "70x h 36x 3f"
+_VOXEL_TYPES = {
+    **{2: "u1", 4: "i2", 8: "i4", 16: "f4", 64: "f8"},
+    **{256: "i1", 512: "u2", 768: "u4", 1024: "i8", 1280: "u8"},
+}
+_VOXEL_FIGURES = {"finite_count": "bigint", "zero_count": "bigint", **SPREAD_FIELDS}
+VOXEL_FIELDS = {"status": "string", **_VOXEL_FIGURES}
+
 
 def validate(scan_files: DataFrame) -> DataFrame:
     """Validity, `shape` and voxel-to-world `affine` of every MRI file."""
@@ -24,6 +37,46 @@ def validate(scan_files: DataFrame) -> DataFrame:
     return headers.selectExpr("file_path", "error_msg IS NULL AS is_valid", *_FIELDS)
 
 
+def profile_voxels(volumes: DataFrame) -> DataFrame:
+    """`file_path` and the `VOXEL_FIELDS` of MRI files; `status` is null if the header is invalid.
+
+    A volume is inflated piece by piece, and to its end, so that its checksum is tested too.
+    """
+    return decode_column(volumes.select("file_path", "payload"), "payload", _profile, VOXEL_FIELDS)
+
+
+def _profile(payload: memoryview) -> tuple | None:
+    shape, _, problem = _read(payload)
+    if problem:
+        return None
+    header, unknown = _inflate_header(payload), (None,) * len(_VOXEL_FIGURES)
+    order = _byte_order(header)
+    datatype, offset, *scaling = struct.unpack_from(order + _STORAGE_LAYOUT, header)
+    if datatype not in _VOXEL_TYPES or not offset.is_integer() or offset < _HEADER_BYTES + 4:
+        return "unsupported", *unknown
+    if not (scaling[0] and all(map(math.isfinite, scaling))):
+        scaling = []
+
+    dtype, moments = np.dtype(order + _VOXEL_TYPES[datatype]), Moments()
+    size = math.prod(shape) * dtype.itemsize
+    try:
+        with gzip.open(pa.BufferReader(payload)) as stream:
+            stream.seek(int(offset))
+            for start in range(0, size, CHUNK_BYTES):
+                count = min(CHUNK_BYTES, size - start)
+                stored = np.frombuffer(stream.read(count), dtype, count // dtype.itemsize)
+                moments.add(stored[:, None], *scaling)
+            while stream.read(CHUNK_BYTES):
+                pass
+    except (OSError, EOFError, OverflowError, ValueError, zlib.error):
+        return "damaged", *unknown
+    return "ok", moments.finite[0], moments.zeros[0], *moments.spread()
+
+
+def _byte_order(header: bytes) -> str:
+    return "<" if int.from_bytes(header[:4], "little") == _HEADER_BYTES else ">"
+
+
 def _read(payload: memoryview) -> tuple:
     try:
         header = _inflate_header(payload)
@@ -32,8 +85,7 @@ def _read(payload: memoryview) -> tuple:
     if len(header) < _HEADER_BYTES:
         return None, None, "the file ends before its header does"
 
-    order = "<" if int.from_bytes(header[:4], "little") == _HEADER_BYTES else ">"
-    size, rank, *values, magic = struct.unpack(order + _HEADER_LAYOUT, header)
+    size, rank, *values, magic = struct.unpack(_byte_order(header) + _HEADER_LAYOUT, header)
     if size != _HEADER_BYTES or not magic.startswith(b"n+1"):
         return None, None, "not a NIfTI-1 header"
     if not 1 <= rank <= 7 or min(values[:rank]) <= 0:

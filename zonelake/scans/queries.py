@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from zonelake.lake import Lake
-from zonelake.scans import brainvision, edf, inventories, matlab, nifti, reports
+from zonelake.scans import brainvision, channels, edf, inventories, matlab, nifti, reports
 from zonelake.sources.tables import TableSource
 from zonelake.trusted.datasets import tag_records
 
@@ -29,8 +29,8 @@ def validate_vhdr_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_matlab_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every recording in a .set or .mat container and read its rate, channels and duration.
 
-    The figures may be variables of the file or fields of a struct in it. Samples that the container
-    holds itself must agree with them.
+    The figures are fields of a struct `EEG` or else variables of the file. The container must hold
+    as many samples as they promise; one that only names a sample file is of no use.
     """
     return matlab.validate(TableSource(spark, data_dir).read("scan_files"))
 
@@ -102,3 +102,20 @@ def mri_geometry_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = TableSource(spark, data_dir).read("scan_files")
     return reports.geometry_check(inventories.current_scans(files))
+
+
+def eeg_channel_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read all samples of every valid EEG recording, and describe each channel's finite values.
+
+    A loose electrode or a broken scale gives a flat or empty channel under a perfect header.
+    """
+    return channels.channel_profiles(TableSource(spark, data_dir).read("scan_files"))
+
+
+def mri_voxel_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read all voxels of the trusted MRI scans, and describe their finite intensities.
+
+    A header says nothing about a download that broke off later, or a volume that is blank. The
+    `status` is 'ok', 'damaged', or 'unsupported' for a storage type that is no plain number.
+    """
+    return inventories.voxel_profiles(TableSource(spark, data_dir).read("scan_files"))

@@ -1,3 +1,4 @@
+-- The EEG inventory without the verdicts on MAT containers, which SQL cannot decode.
 WITH files AS (
     SELECT file_path, split_part(file_path, '/', 4) AS file_name,
         split_part(file_path, '/', 3) AS dataset, {{subject_label(file_path)}} AS subject_id
