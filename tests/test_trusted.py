@@ -120,7 +120,10 @@ def test_tagging_replaces_only_the_datasets_in_its_result(lake, feed):
     datasets.refresh_from_catalog(lake)
     assert tuples(table.read()) == refreshed
     datasets.store_tagged(lake)
-    assert tuples(table.read(), "disorder") == [("anxiety",), ("depression",), ("ptsd",)]
+    assert tuples(table.read()) == refreshed
+    # Neither the repeated refresh nor the tagging of unchanged records has written a row.
+    markers = sorted((table.folder / "_commits").names())
+    assert markers == ["0.full", "1.changes", "2.empty", "3.empty"]
 
 
 @pytest.mark.parametrize("order", list(permutations(range(2))))

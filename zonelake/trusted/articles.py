@@ -20,11 +20,15 @@ log = logging.getLogger(__name__)
 _TEXTS = ("title", "abstract")
 
 
+def judge_records(raw: DataFrame, id_column: str) -> DataFrame:
+    """Add the trimmed ID as `paper_id`. A record is `usable` if it has an ID and an abstract."""
+    usable = F.isnotnull(id_column) & F.isnotnull("abstract")
+    return raw.withColumns({"usable": usable, "paper_id": F.trim(id_column)})
+
+
 def usable_records(raw: DataFrame, id_column: str) -> DataFrame:
-    """The records that have an ID and an abstract, with the trimmed ID as `paper_id`."""
-    return raw.where(F.isnotnull(id_column) & F.isnotnull("abstract")).withColumn(
-        "paper_id", F.trim(id_column)
-    )
+    """The usable rows of `judge_records`."""
+    return judge_records(raw, id_column).where("usable").drop("usable")
 
 
 def file_recency() -> list[Column | str]:

@@ -1,64 +1,106 @@
 """Cleaning whole CSV files, each by the layout that its header shows."""
 
 from collections.abc import Callable, Mapping
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelake import catalog
 from zonelake.functions.cells import null_if_token
+from zonelake.functions.csv_text import join_cells, split_cells
+from zonelake.functions.text import normalize_text
 from zonelake.lake import Lake
-from zonelake.schemas import PREVALENCE_HEADERS, THERAPY_HEADERS
+from zonelake.operators.ranking import keep_greatest
+from zonelake.schemas import PREVALENCE_HEADERS, THERAPY_HEADERS, Schema
+from zonelake.session import shuffle_width
 from zonelake.sources import csv_files
 from zonelake.sources.downloads import ending_in
-from zonelake.storage.scratch import materialize
+from zonelake.storage.scratch import Workspace, materialize
 from zonelake.storage.tables import TableSpec
-from zonelake.trusted.statistics import type_prevalence, type_therapy
+from zonelake.trusted import statistics
 
 
 class Layout(NamedTuple):
     name: str
     headers: Mapping[str, str]
     type_records: Callable[[DataFrame], DataFrame]
+    # What `type_records` makes of the cells, in the order of `headers`.
+    fields: Schema
+    # Where downloads are stored on their own, and the feed and table of the stored releases.
     table: TableSpec
+    releases: str
+    all_files: TableSpec
 
 
 LAYOUTS = (
     Layout(
-        csv_files.PREVALENCE, PREVALENCE_HEADERS, type_prevalence, catalog.DOWNLOADED_PREVALENCE
+        csv_files.PREVALENCE,
+        PREVALENCE_HEADERS,
+        statistics.type_prevalence,
+        catalog.PREVALENCE_FIELDS,
+        catalog.DOWNLOADED_PREVALENCE,
+        "prevalence_rows",
+        catalog.PREVALENCE,
+    ),
+    Layout(
+        csv_files.THERAPY,
+        THERAPY_HEADERS,
+        statistics.type_therapy,
+        catalog.THERAPY_FIELDS,
+        catalog.DOWNLOADED_THERAPY,
+        "therapy_rows",
+        catalog.THERAPY,
     ),
-    Layout(csv_files.THERAPY, THERAPY_HEADERS, type_therapy, catalog.DOWNLOADED_THERAPY),
 )
 
 
-def clean_layout(parsed: DataFrame, layout: Layout) -> DataFrame:
-    """The trusted rows of the files of one layout.
+def clean_layout(parsed: DataFrame, layout: Layout, file_id: str = "download_id") -> DataFrame:
+    """The trusted rows of the files of one layout, with their `record_no` and raw `cells`.
 
     Repeats are judged on all the cells of a record, those of extra columns included.
     """
     files = parsed.where(F.col("layout") == layout.name)
-    full_width = F.array_repeat(F.lit(0), F.col("width"))
-    padded = F.zip_with("cells", full_width, lambda cell, _: null_if_token(cell))
-    records = csv_files.explode_cells(files, "download_id", layout.headers)
-    distinct = records.withColumn("cells", padded).distinct()
-    return layout.type_records(csv_files.name_cells(distinct, "download_id", layout.headers))
+    files = files.withColumn("positions", csv_files.positions_of(layout.headers))
+    full_width = F.array_repeat(F.lit(0), F.size("header"))
+    padded = F.zip_with(split_cells(F.col("col")), full_width, lambda cell, _: null_if_token(cell))
+    records = files.select(file_id, "positions", "header", F.posexplode("records"))
+    distinct = records.groupBy(file_id, "positions", padded.alias("cells")).agg(
+        F.expr("min(pos) + 1L AS record_no")
+    )
+    kept = [file_id, "record_no", "positions", "cells"]
+    return layout.type_records(csv_files.name_cells(distinct, layout.headers, *kept))
+
+
+def clean_cells(parsed: DataFrame, layout: Layout) -> DataFrame:
+    """The rows of `clean_layout` with all their cleaned `cells`, in the order of their file.
+
+    Each cell has a `text_value`, a `number_value` and a `date_value`, of which one at most is set.
+    """
+    fields = list(layout.fields.items())
+
+    def cleaned(cell: Column, position: Column) -> Column:
+        field = F.array_position("positions", position).cast("int") - 1
+
+        def typed(*wanted: str) -> Column:
+            values = (F.col(name) if kind in wanted else F.lit(None) for name, kind in fields)
+            return F.get(F.array(*values), field).cast(wanted[0])
+
+        is_typed = F.get(F.lit([kind != "string" for _, kind in fields]), field).eqNullSafe(True)
+        return F.struct(
+            F.when(~is_typed, normalize_text(cell)).alias("text_value"),
+            typed("double", "int").alias("number_value"),
+            typed("date").alias("date_value"),
+        )
+
+    records = clean_layout(parsed, layout)
+    return records.select("download_id", "record_no", F.transform("cells", cleaned).alias("cells"))
 
 
 def store_csv_downloads(lake: Lake) -> DataFrame:
     """Clean and store the files of known layouts, quarantine the rest, and account for each."""
-    reason = F.when(F.col("layout") == csv_files.REJECTED, "the header shows no known layout")
-    # Parsed once for the three outputs. Only quarantined files keep their bytes.
-    parsed = materialize(
-        csv_files.parse_files(ending_in(lake.feed("downloads"), ".csv"))
-        .withColumn("reason", F.coalesce("problem", reason))
-        .withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
-        .withColumn("rows_read", F.when(F.isnull("problem"), F.size("records").cast("bigint")))
-        .select(
-            "download_id", "url", "layout", "header", "records", "rows_read", "reason", "payload"
-        )
-    )
+    parsed = materialize(_parse(ending_in(lake.feed("downloads"), ".csv")))
     lake.replace(catalog.QUARANTINED_CSV, parsed.where("reason IS NOT NULL"))
     stored = [lake.replace(layout.table, clean_layout(parsed, layout)) for layout in LAYOUTS]
 
@@ -66,3 +108,75 @@ def store_csv_downloads(lake: Lake) -> DataFrame:
     kept = kept_rows.groupBy("download_id").agg(F.count("*").alias("rows_kept"))
     files = parsed.select("download_id", "layout", "rows_read")
     return files.join(kept, "download_id", "left").fillna({"rows_kept": 0})
+
+
+def store_with_all_columns(lake: Lake) -> DataFrame:
+    """Store each cleaned download as a CSV file under its own header, and return its cells."""
+    parsed = materialize(_parse(ending_in(lake.feed("downloads"), ".csv")).drop("payload"))
+    unusable = parsed.where("reason IS NOT NULL").select("download_id", "reason")
+    lake.set_aside("clean_csv_all_columns", unusable)
+    records = materialize(reduce(DataFrame.union, (clean_cells(parsed, one) for one in LAYOUTS)))
+    files = parsed.select("download_id", "layout", "header")
+    lake.replace(catalog.CLEANED_CSV_FILES, _as_csv_files(records, files))
+
+    cells = records.join(files, "download_id").select("*", F.posexplode("cells"))
+    return cells.selectExpr(
+        *("download_id", "layout", "record_no"),
+        *("pos + 1 AS column_no", "header[pos] AS column_name", "col.*"),
+    )
+
+
+def landed_csv_files(lake: Lake) -> DataFrame:
+    """The landed CSV downloads, with their object key as `source_file`."""
+    objects = lake.table(catalog.LANDED_OBJECTS).read_or_empty()
+    return objects.where("source_type = 'CSV'").withColumnRenamed("object_key", "source_file")
+
+
+def store_all_statistics(lake: Lake) -> DataFrame:
+    """Replace both trusted statistics tables by the stored releases and the landed CSV files.
+
+    Of files with one name, the download with the greatest ID counts, and no stored rows do.
+    Returns the files that were quarantined.
+    """
+
+    def store(layout: Layout, lake: Lake) -> None:
+        releases = lake.feed(layout.releases).join(names, "source_file", "left_anti")
+        stored = layout.type_records(statistics.distinct_records(releases, layout.headers))
+        landed = clean_layout(parsed, layout, "source_file").select(stored.columns)
+        statistics.store_by_source(lake, layout.all_files, stored.union(landed))
+
+    with Workspace(lake.spark) as work:
+        newest = keep_greatest(landed_csv_files(lake), ["source_file"], ["download_id"])
+        parsed = work.save(_parse(newest, "source_file"))
+        names = work.save(parsed.select("source_file"))
+        lake.run_together(*(partial(store, layout) for layout in LAYOUTS))
+        return lake.replace(catalog.QUARANTINED_RELEASES, parsed.where("reason IS NOT NULL"))
+
+
+def _parse(files: DataFrame, *kept: str) -> DataFrame:
+    """The parsed files. Those that cannot be used have a `reason`, and alone keep their bytes."""
+    reason = F.when(F.col("layout") == csv_files.REJECTED, "the header shows no known layout")
+    parsed = (
+        csv_files.parse_files(files.select("download_id", "url", "payload", *kept))
+        .withColumn("reason", F.coalesce("problem", reason))
+        .withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
+        .withColumn("rows_read", F.when(F.isnull("problem"), F.size("records").cast("bigint")))
+    )
+    return parsed.drop("problem")
+
+
+def _as_csv_files(records: DataFrame, files: DataFrame) -> DataFrame:
+    """The text of each file as one `value`, which it already was when it was downloaded."""
+
+    def as_text(cell: Column) -> Column:
+        date = F.date_format(cell["date_value"], "dd/MM/yyyy")
+        number = F.regexp_replace(cell["number_value"].cast("string"), r"\.0\z", "")
+        return F.coalesce(cell["text_value"], number, date)
+
+    line = F.struct("record_no", join_cells(F.transform("cells", as_text)).alias("text"))
+    # Creating the files is the cost here, so all tasks get a share however small they are.
+    gathered = records.select("download_id", line.alias("line"))
+    gathered = gathered.repartition(shuffle_width(records), "download_id").groupBy("download_id")
+    bodies = gathered.agg(F.sort_array(F.collect_list("line"))["text"].alias("lines"))
+    text = F.concat_ws("\n", join_cells(F.col("header")), "lines")
+    return bodies.join(files, "download_id").withColumn("value", text)

@@ -9,6 +9,7 @@ from zonelake.functions.text import nfkc
 from zonelake.lake import Lake
 from zonelake.landing.datasets import DATASET, flatten_catalog, latest_sightings
 from zonelake.operators.ranking import keep_greatest
+from zonelake.storage.scratch import materialize
 from zonelake.vocabulary import Vocabulary
 
 _DATASET_ID = r"ds\d{6}"
@@ -16,49 +17,57 @@ _METADATA_PATH = rf"\Adata/(?:eeg|nii)/{_DATASET_ID}/ds[^/]*_metadata\.json\z"
 
 
 def with_disorder(studies: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The studies whose `dataset_name` names a disorder; rank beats position in the name."""
-    return (
-        studies.withColumn("disorder", nfkc(F.lower("dataset_name")))
-        .withColumn("disorder", vocabulary.best_ranked_word("disorder"))
-        .where("disorder IS NOT NULL")
-    )
+    """Add the `disorder` that `dataset_name` names, or null; rank beats position in the name."""
+    named = studies.withColumn("disorder", nfkc(F.lower("dataset_name")))
+    return named.withColumn("disorder", vocabulary.best_ranked_word("disorder"))
 
 
-def taggable_records(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The tagged records at a well-formed path, which gives their `folder` and `dataset_id`."""
-    placed = (
-        records.where(F.col("file_path").rlike(_METADATA_PATH))
-        .withColumnRenamed("dataset_id", "record_id")
-        .withColumns({"folder": folder_of("file_path"), "dataset_id": dataset_of("file_path")})
+def placed_records(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """All records with the `folder` and `dataset_id` of their path, and whether they are `usable`:
+    tagged, and at a well-formed path."""
+    placed = records.withColumnRenamed("dataset_id", "record_id").withColumns(
+        {"folder": folder_of("file_path"), "dataset_id": dataset_of("file_path")}
     )
-    return with_disorder(placed, vocabulary)
+    usable = F.col("file_path").rlike(_METADATA_PATH) & F.isnotnull("disorder")
+    return with_disorder(placed, vocabulary).withColumn("usable", usable)
 
 
 def tag_records(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One tagged record per dataset."""
-    last = keep_greatest(taggable_records(records, vocabulary), DATASET, ["file_path"])
-    return last.select(*catalog.TAGGED_DATASETS.columns)
+    usable = placed_records(records, vocabulary).where("usable")
+    return keep_greatest(usable, DATASET, ["file_path"]).select(*catalog.TAGGED_DATASETS.columns)
 
 
 def catalog_updates(replies: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Tagged records from the latest catalogue sighting of each dataset, where that gets a tag."""
     sightings = flatten_catalog(replies).where(F.col("dataset_id").rlike(rf"\A{_DATASET_ID}\z"))
-    tagged = with_disorder(latest_sightings(sightings), vocabulary)
+    tagged = with_disorder(latest_sightings(sightings), vocabulary).where("disorder IS NOT NULL")
     records = tagged.withColumn("record_id", F.col("dataset_id"))
     return records.select(*catalog.TAGGED_DATASETS.columns)
 
 
 def store_tagged(lake: Lake) -> DataFrame:
-    """Tag the landed records and return them. Stored datasets that are not among them stay."""
+    """Tag the landed records and return them. Only those that have changed are written.
+
+    Stored datasets that are not among them stay. So do those that the catalogue has refreshed,
+    since a landed record is older than the catalogue's.
+    """
+    table = lake.versioned(catalog.TAGGED_DATASETS)
     tagged = tag_records(lake.feed("dataset_records"), lake.source.vocabulary)
-    return lake.versioned(catalog.TAGGED_DATASETS).upsert(tagged)
+    if table.last_version() < 0:
+        return table.upsert(tagged)
+    tagged, refreshed = materialize(tagged), lake.versioned(catalog.REFRESHED_DATASETS).read()
+    table.upsert_differing(tagged.join(refreshed, DATASET, "left_anti"))
+    return tagged
 
 
 def refresh_from_catalog(lake: Lake) -> DataFrame:
     """Apply the catalogue's updates and return the table, with each dataset's `outcome`."""
     table = lake.versioned(catalog.TAGGED_DATASETS)
     before = table.read().select(*DATASET, F.lit(True).alias("was_stored"))
-    updates = table.upsert(catalog_updates(lake.feed("api_replies"), lake.source.vocabulary))
+    updates = materialize(catalog_updates(lake.feed("api_replies"), lake.source.vocabulary))
+    lake.versioned(catalog.REFRESHED_DATASETS).upsert_differing(updates)
+    table.upsert_differing(updates)
     outcomes = updates.join(before, DATASET, "left").select(
         *DATASET, F.expr("if(was_stored, 'replaced', 'inserted') AS outcome")
     )

@@ -9,14 +9,9 @@ from pyspark.sql import functions as F
 from zonelake.functions.cells import parse_number
 from zonelake.schemas import PREVALENCE_HEADERS, PREVALENCE_MEASURES, THERAPY_HEADERS
 from zonelake.sources.tables import TableSource
-from zonelake.trusted.articles import usable_records
-from zonelake.trusted.datasets import taggable_records
-from zonelake.trusted.statistics import (
-    blank_null_tokens,
-    distinct_records,
-    type_prevalence,
-    type_therapy,
-)
+from zonelake.trusted.articles import judge_records
+from zonelake.trusted.datasets import placed_records
+from zonelake.trusted.statistics import blank_null_tokens, judge_prevalence, judge_therapy
 
 
 def cell_profile(raw_prevalence: DataFrame) -> DataFrame:
@@ -37,49 +32,42 @@ def cell_profile(raw_prevalence: DataFrame) -> DataFrame:
 
 
 def row_accounts(source: TableSource) -> DataFrame:
-    """For each feed, how many raw rows its cleaning rejects, drops as repeats and keeps."""
+    """For each feed, how many raw rows its cleaning rejects, drops as repeats and keeps.
+
+    Each feed is read once and grouped once, by what makes two of its rows repeats.
+    """
     prevalence, therapy = source.read("prevalence_rows"), source.read("therapy_rows")
     pmc, scholar = source.read("pmc_articles"), source.read("scholar_papers")
-    records = source.read("dataset_records")
+    records = placed_records(source.read("dataset_records"), source.vocabulary)
     accounts = {
-        "prevalence_rows": _repeats_first(prevalence, PREVALENCE_HEADERS, type_prevalence),
-        "therapy_rows": _repeats_first(therapy, THERAPY_HEADERS, type_therapy),
-        "pmc_articles": _rejects_first(pmc, usable_records(pmc, "pmc_id"), "paper_id"),
-        "scholar_papers": _rejects_first(scholar, usable_records(scholar, "paper_id"), "paper_id"),
-        "dataset_records": _rejects_first(
-            records, taggable_records(records, source.vocabulary), "folder", "dataset_id"
-        ),
+        "prevalence_rows": _repeats_first(prevalence, PREVALENCE_HEADERS, judge_prevalence),
+        "therapy_rows": _repeats_first(therapy, THERAPY_HEADERS, judge_therapy),
+        "pmc_articles": _rejects_first(judge_records(pmc, "pmc_id"), "paper_id"),
+        "scholar_papers": _rejects_first(judge_records(scholar, "paper_id"), "paper_id"),
+        "dataset_records": _rejects_first(records, "folder", "dataset_id"),
     }
     named = (rows.select(F.lit(feed).alias("source_table"), "*") for feed, rows in accounts.items())
     return reduce(DataFrame.unionByName, named)
 
 
-def count_stages(**stages: DataFrame) -> DataFrame:
-    """One row that holds the number of rows of each stage, under the stage's name."""
-    tagged = (rows.selectExpr(f"'{name}' AS stage") for name, rows in stages.items())
-    counts = (f"count_if(stage = '{name}') AS {name}" for name in stages)
-    return reduce(DataFrame.union, tagged).selectExpr(*counts)
-
-
 def _repeats_first(
-    raw: DataFrame, cells: Iterable[str], type_records: Callable[[DataFrame], DataFrame]
+    raw: DataFrame, cells: Iterable[str], judge: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    distinct = distinct_records(raw, cells)
-    clean = type_records(distinct)
-    return count_stages(raw_rows=raw, distinct_rows=distinct, clean_rows=clean).selectExpr(
-        "raw_rows",
-        "distinct_rows - clean_rows AS rejected_rows",
-        "raw_rows - distinct_rows AS repeated_rows",
-        "clean_rows",
-    )
+    groups = judge(blank_null_tokens(raw, cells).groupBy(raw.columns).count())
+    return _account(groups, rejected="if(usable, 0, 1)")
 
 
-def _rejects_first(raw: DataFrame, usable: DataFrame, *keys: str) -> DataFrame:
-    usable_keys = usable.select(*keys)
-    counts = count_stages(raw_rows=raw, usable_rows=usable_keys, clean_rows=usable_keys.distinct())
-    return counts.selectExpr(
-        "raw_rows",
-        "raw_rows - usable_rows AS rejected_rows",
-        "usable_rows - clean_rows AS repeated_rows",
-        "clean_rows",
-    )
+def _rejects_first(judged: DataFrame, *keys: str) -> DataFrame:
+    groups = judged.groupBy("usable", *keys).count()
+    return _account(groups, rejected="if(usable, 0, count)")
+
+
+def _account(groups: DataFrame, rejected: str) -> DataFrame:
+    """Add up groups of `count` equal rows, of which one is kept if they are `usable`."""
+    parts = {
+        "raw_rows": "count",
+        "rejected_rows": rejected,
+        "repeated_rows": f"count - {rejected} - int(usable)",
+        "clean_rows": "int(usable)",
+    }
+    return groups.selectExpr(*(f"coalesce(sum({n}), 0) AS {name}" for name, n in parts.items()))

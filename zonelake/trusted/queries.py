@@ -20,6 +20,15 @@ def clean_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_downloads.store_csv_downloads(Lake.scratch(spark, data_dir))
 
 
+def clean_csv_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each recognised CSV download, cleaned, under its own header with all of its columns.
+
+    Publishers add columns that the lake does not know yet, and this keeps them. Returns every cell
+    of the kept records: measures and years as numbers, periods as dates, the rest as plain text.
+    """
+    return csv_downloads.store_with_all_columns(Lake.scratch(spark, data_dir))
+
+
 def clean_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw prevalence statistics into the typed, trusted table.
 

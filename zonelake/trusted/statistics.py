@@ -35,32 +35,42 @@ def distinct_records(raw: DataFrame, cells: Iterable[str]) -> DataFrame:
     return blank_null_tokens(raw, cells).distinct()
 
 
-def type_prevalence(records: DataFrame) -> DataFrame:
-    """Normalise and type prevalence cells; drop rows with neither a code nor a year."""
+def judge_prevalence(records: DataFrame) -> DataFrame:
+    """Normalise and type prevalence cells. A row is `usable` if it has a code or a year."""
     texts = {name: normalize_text(name) for name in ("entity", "entity_code")}
     identified = (
         records.withColumnRenamed("year_text", "year")
         .withColumns({**texts, "year": parse_number(F.col("year"))})
         .withColumn("year", whole_number(F.col("year")))
-        .dropna(how="all", subset=["entity_code", "year"])
+        .withColumn("usable", F.expr("entity_code IS NOT NULL OR year IS NOT NULL"))
     )
     measured = _with_numbers(identified, PREVALENCE_MEASURES)
     return measured.withColumn("total_percentage", clamp_percentage(F.col("total_percentage")))
 
 
-def type_therapy(records: DataFrame) -> DataFrame:
-    """Normalise and type therapy cells; drop rows whose period is unreadable or runs backwards."""
+def judge_therapy(records: DataFrame) -> DataFrame:
+    """Normalise and type therapy cells. A row is `usable` if its period reads and runs forwards."""
     texts = [name for name in THERAPY_HEADERS if name not in THERAPY_MEASURES]
     dated = (
         records.withColumns({name: normalize_text(name) for name in texts})
         .withColumnsRenamed({"start_text": "start_date", "end_text": "end_date"})
         .withColumns({name: parse_date(F.col(name)) for name in ("start_date", "end_date")})
-        .where("end_date >= start_date")
+        .withColumn("usable", F.expr("(end_date >= start_date) IS TRUE"))
     )
     measured = _with_numbers(dated, THERAPY_MEASURES)
     return measured.withColumns({name: clamp_percentage(F.col(name)) for name in THERAPY_MEASURES})
 
 
+def type_prevalence(records: DataFrame) -> DataFrame:
+    """The usable rows of `judge_prevalence`."""
+    return judge_prevalence(records).where("usable").drop("usable")
+
+
+def type_therapy(records: DataFrame) -> DataFrame:
+    """The usable rows of `judge_therapy`."""
+    return judge_therapy(records).where("usable").drop("usable")
+
+
 def clean_prevalence(raw: DataFrame) -> DataFrame:
     """The trusted prevalence rows."""
     return type_prevalence(distinct_records(raw, PREVALENCE_HEADERS))
@@ -79,12 +89,18 @@ def clean_therapy(raw: DataFrame) -> DataFrame:
 def store_prevalence(lake: Lake) -> DataFrame:
     """Replace the trusted prevalence table."""
     cleaned = clean_prevalence(lake.feed("prevalence_rows"))
-    return _store_by_source(lake, catalog.PREVALENCE, cleaned)
+    return store_by_source(lake, catalog.PREVALENCE, cleaned)
 
 
 def store_therapy(lake: Lake) -> DataFrame:
     """Replace the trusted therapy table."""
-    return _store_by_source(lake, catalog.THERAPY, clean_therapy(lake.feed("therapy_rows")))
+    return store_by_source(lake, catalog.THERAPY, clean_therapy(lake.feed("therapy_rows")))
+
+
+def store_by_source(lake: Lake, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """Replace a trusted table that has a folder for each source file."""
+    filed = rows.withColumn("source", folder_name(file_name("source_file")))
+    return lake.replace(spec, filed).drop("source")
 
 
 def _with_numbers(records: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -92,8 +108,3 @@ def _with_numbers(records: DataFrame, measures: Sequence[str]) -> DataFrame:
     parsed = records.withColumn("_numbers", F.transform(F.array(*measures), parse_number))
     numbers = {name: F.col("_numbers")[index] for index, name in enumerate(measures)}
     return parsed.withColumns(numbers).drop("_numbers")
-
-
-def _store_by_source(lake: Lake, spec: TableSpec, rows: DataFrame) -> DataFrame:
-    filed = rows.withColumn("source", folder_name(file_name("source_file")))
-    return lake.replace(spec, filed).drop("source")
