@@ -233,6 +233,9 @@ def test_a_late_post_joins_two_sessions(lake, run_with_stops):
         ("a", alone, alone, 1),
         ("b", datetime(1970, 1, 1, 0, 0, 1), datetime(1970, 1, 1, 0, 0, 1), 1),
     ]
+    table = lake.versioned(catalog.AUTHOR_ACTIVITY)
+    written_last = lake.spark.read.parquet((table.folder / f"version={table.last_version()}").uri)
+    assert tuples(written_last) == [("a", 1, 1_800, 1_800, 1)]
 
 
 def test_an_older_scan_that_lands_later_is_only_counted(lake, run_with_stops):

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -14,22 +14,29 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str], max_gap: float) -
     are combined before the shuffle. However many rows a key has, its window then sees at most one
     row for each slot of the time line.
     """
-    extent = [F.min("start").alias("start"), F.max("end").alias("end")]
-    weight = F.sum("weight").alias("weight")
-    slot = F.floor(F.col("start") / max_gap).alias("_slot")
-    slots = intervals.groupBy(*keys, slot).agg(*extent, weight)
-
     in_order = Window.partitionBy(*keys).orderBy("start")
     covered_until = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slots.withColumn("_opens", F.col("start") - covered_until > max_gap)
+        merge_within_slots(intervals, keys, max_gap)
+        .withColumn("_opens", F.col("start") - covered_until > max_gap)
         .withColumn("_run", F.count_if("_opens").over(in_order))
         .groupBy(*keys, "_run")
-        .agg(*extent, weight)
+        .agg(*_as_one_interval())
         .drop("_run")
     )
 
 
+def merge_within_slots(intervals: DataFrame, keys: Sequence[str], width: float) -> DataFrame:
+    """One interval for all that share their keys and start in one `slot`. Works on streams too."""
+    slot = F.floor(F.col("start") / width).alias("slot")
+    return intervals.groupBy(*keys, slot).agg(*_as_one_interval())
+
+
+def _as_one_interval() -> list[Column]:
+    totals = {"start": F.min, "end": F.max, "weight": F.sum}
+    return [total(column).alias(column) for column, total in totals.items()]
+
+
 def join_days_to_periods(
     days: DataFrame, day: str, periods: DataFrame, start: str, end: str
 ) -> DataFrame:

@@ -4,7 +4,9 @@ Posts count however late they arrive, so no stream has a watermark. Counts are s
 before they are shuffled, which keeps a flood on one disorder or one post off any single task.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,37 +31,19 @@ def count_mentions(
 def count_distinct_posts(lake: Lake, topic: Topic, every: str | None = None) -> StreamingQuery:
     """Publish totals that count each post once, however often it is delivered or edited.
 
-    The state has a row per disorder and post, and one without a post for the disorder's messages.
-    A batch reads and writes only the rows that it touches.
+    The state remembers every disorder and post that it has counted. A batch reads and writes only
+    the entries that it touches.
     """
     table = lake.versioned(catalog.DISTINCT_POST_TOTALS)
-    mentions = forum.mentions(posts_in(topic.read(EARLIEST, table.folder)), lake.source.vocabulary)
-    # In a stream the current time is fixed for each batch, also when the batch is replayed.
-    deliveries = (
-        mentions.withColumn("post_id", F.explode(F.array("post_id", F.lit(None))))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("disorder", "post_id")
-        .agg(F.expr("count(*) AS messages"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
+    posts = posts_in(topic.read(EARLIEST, table.folder))
+    mentions = forum.mentions(posts, lake.source.vocabulary).select("disorder", "post_id")
+    firsts = mentions.mapInArrow(_distinct_in_each_batch, mentions.schema).dropDuplicates()
+    events = firsts.withColumn("is_first", F.lit(True)).union(mentions.select("*", F.lit(False)))
+    totals = events.groupBy("disorder").agg(
+        F.expr("count_if(is_first) AS post_count"),
+        F.expr("count_if(NOT is_first) - count_if(is_first) AS repeat_count"),
     )
-
-    def add_batch(touched: DataFrame) -> None:
-        before = table.read().selectExpr(
-            "disorder", "post_count", "post_count + repeat_count AS messages"
-        )
-        batch = touched.selectExpr(
-            "disorder",
-            "if(post_id IS NOT NULL AND is_new, 1L, 0L) AS post_count",
-            "if(post_id IS NULL, messages, 0L) AS messages",
-        )
-        totals = batch.unionByName(before).groupBy("disorder")
-        table.replace(
-            totals.agg(
-                F.expr("sum(post_count) AS post_count"),
-                F.expr("max(messages) - sum(post_count) AS repeat_count"),
-            )
-        )
-
-    return sinks.keep_current(table, deliveries, "update", add_batch, every)
+    return sinks.keep_current(table, totals, "complete", table.replace, every)
 
 
 def tag_mentions(lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -84,3 +68,9 @@ def alert_on_spikes(lake: Lake, every: str | None = None) -> StreamingQuery:
     return sinks.keep_current(
         table, daily, "complete", lambda counts: table.replace(forum.spikes(counts)), every
     )
+
+
+def _distinct_in_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out a flood of one post, since a stream drops duplicates only after its shuffle."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()

@@ -1,7 +1,9 @@
 """Each author's bursts of activity, which expose floods that inflate the mention counts.
 
 Spark's session windows need a watermark to update a table, and would then drop late posts. Here
-the stored sessions are the state: a batch's posts are merged into those of their authors.
+the state is each author's first post, last post and post count in every slot of time that is as
+long as the longest pause. A batch reads and writes only the slots of its own posts, however long an
+author's history is, and a reader joins neighbouring slots into sessions.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from zonelake import catalog
 from zonelake.functions.times import epoch_to_time
 from zonelake.lake import Lake
-from zonelake.operators.intervals import merge_intervals
+from zonelake.operators.intervals import merge_intervals, merge_within_slots
 from zonelake.streaming import sinks
 
 # A longer pause than this many seconds ends a session.
@@ -20,23 +22,19 @@ MAX_PAUSE_SECONDS = 1_800
 
 def track_sessions(lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep the sessions up to date. A late post may extend a session or join two into one."""
-    table = lake.versioned(catalog.AUTHOR_SESSIONS)
+    table = lake.versioned(catalog.AUTHOR_ACTIVITY)
     signed = lake.source.stream("forum_posts").where("author IS NOT NULL")
     moments = signed.selectExpr(
         "author", "created_utc AS start", "created_utc AS end", "1L AS weight"
     )
-
-    def merge_batch(posts: DataFrame) -> None:
-        stored = table.read().join(posts.select("author").distinct(), "author", "left_semi")
-        table.upsert(merge_intervals(posts.unionByName(stored), ["author"], MAX_PAUSE_SECONDS))
-
-    return sinks.keep_current(table, moments, "append", merge_batch, every)
+    slots = merge_within_slots(moments, ["author"], MAX_PAUSE_SECONDS)
+    return sinks.keep_current(table, slots, "update", table.upsert, every)
 
 
 def sessions(lake: Lake) -> DataFrame:
     """All sessions so far, open ones included."""
-    stored = lake.versioned(catalog.AUTHOR_SESSIONS).read()
-    return stored.select(
+    slots = lake.versioned(catalog.AUTHOR_ACTIVITY).read().drop("slot")
+    return merge_intervals(slots, ["author"], MAX_PAUSE_SECONDS).select(
         "author",
         epoch_to_time(F.col("start")).alias("first_post_at"),
         epoch_to_time(F.col("end")).alias("last_post_at"),
