@@ -1,6 +1,7 @@
 """What Spark did during an action, as its event log tells it."""
 
 import json
+import re
 import time
 import uuid
 from collections import defaultdict
@@ -31,6 +32,13 @@ class Work:
         """The physical plans of all statements, intermediate writes included."""
         return "\n".join(event.get("physicalPlanDescription", "") for event in self.events)
 
+    @property
+    def tables_scanned(self) -> list[str]:
+        """The name of the raw table behind each scan that the statements planned."""
+        starts = (event for event in self.events if event["Event"].endswith("SQLExecutionStart"))
+        plans = "\n".join(event["physicalPlanDescription"] for event in starts)
+        return re.findall(r"Location: .*/(\w+)\.parquet\]", plans)
+
     @property
     def rows_scanned(self) -> int:
         return sum(metrics["Input Metrics"]["Records Read"] for _, metrics in self._tasks())

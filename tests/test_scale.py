@@ -1,9 +1,15 @@
 """What matters only on large data, shown on small data with Spark's limits scaled down."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.events import watch
-from tests.support import session_settings
+from tests.support import frame, session_settings, tuples
+from zonelake import catalog
+from zonelake.analytics import coauthors, prevalence
+from zonelake.models.regression import forecast
 from zonelake.queries import QUERIES
 from zonelake.schemas import RAW_TABLES
 
@@ -131,3 +137,50 @@ def test_listing_the_stored_scans_reads_no_content(spark, sample):
 )
 def test_filters_reach_the_parquet_scan(spark, sample, name, pushed):
     assert pushed in watch(spark, lambda: compute(QUERIES[name](spark, sample))).plans
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "prevalence_trend",
+        "entity_options",
+        "latest_articles",
+        "dataset_browser",
+        "cleaning_row_counts",
+    ],
+)
+def test_each_feed_is_scanned_once(spark, sample, name):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        scanned = watch(spark, lambda: compute(QUERIES[name](spark, sample))).tables_scanned
+    assert len(scanned) == len(set(scanned)) > 1
+
+
+def test_one_entity_is_picked_before_anything_is_shuffled(spark, hot_tables):
+    def trend() -> None:
+        assert QUERIES["prevalence_trend"](spark, hot_tables, "anxiety", "7").count() == 1
+
+    assert max(map(sum, watch(spark, trend).shuffled_rows)) < ROWS / 100
+
+
+def test_the_pairs_of_large_overlapping_teams_are_spread_over_the_tasks(spark):
+    # Ten teams split one team of 600 by the bits of its members' numbers, so all are distinct.
+    teams = [[n for n in range(600) if n >> bit & 1] for bit in range(10)] + [range(600)]
+    rows = ({"authors": ", ".join(map(str, team))} for team in teams)
+    papers, ranked = frame(spark, {"authors": "string"}, rows), []
+    work = watch(spark, lambda: ranked.extend(tuples(coauthors.influence(papers, 1, 8))))
+    assert [row[1:] for row in ranked] == [(599, pytest.approx(1 / 600))] * 600
+    assert re.search(r"hashpartitioning\(team_id#\d+, left_block#\d+L, right_block", work.plans)
+
+
+def test_an_absurd_year_neither_overflows_nor_fills_one_task(spark):
+    def series(*years: int):
+        rows = ({"entity": "a", "year": year, "schizophrenia": float(year)} for year in years)
+        return frame(spark, catalog.PREVALENCE_FIELDS, rows)
+
+    filled = prevalence.fill_gaps(series(2018, 2_019_101))
+    by_task = filled.selectExpr("spark_partition_id() AS task", "abs(percentage - year) AS error")
+    tasks = tuples(by_task.groupBy("task").agg(F.count("*"), F.max("error")).drop("task"))
+    assert sum(count for count, _ in tasks) == 2_017_084 > 2 * max(tasks)[0]
+    assert all(error < 1e-6 for _, error in tasks)
+    years = tuples(forecast(series(1, 2, 3, 4, 2**31 - 2)), "forecast_year")
+    assert years == [(None,), (None,), (2**31 - 1,)]

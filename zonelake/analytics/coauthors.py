@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from zonelake.functions.text import split_names
 from zonelake.operators.components import connected_components
-from zonelake.operators.joins import look_up
+from zonelake.operators.joins import look_up, tiled_join
 from zonelake.operators.pagerank import page_rank
-from zonelake.storage.scratch import materialize
+from zonelake.session import shuffle_width
+from zonelake.storage.scratch import Workspace, materialize
 
 # Members of a team up to this size are linked directly. Larger teams are linked through hubs,
 # with exactly the same result.
@@ -45,17 +46,24 @@ def influence(
     papers: DataFrame, iterations: int = 20, max_direct_team: int = MAX_DIRECT_TEAM
 ) -> DataFrame:
     """PageRank of every author who has a co-author. Further shared papers add no weight."""
-    shared = materialize(teams(papers).where("size(team) > 1").select("team"))
-    authors = shared.select(F.explode("team").alias("node")).distinct()
-    is_small = F.size("team") <= max_direct_team
-    direct, large = _direct_links(shared.where(is_small)), shared.where(~is_small)
-    hops = [direct] if large.isEmpty() else _hops_through_circles(authors, direct, large)
-    return page_rank(hops, iterations).toDF("author", "coauthor_count", "score")
+    with Workspace(papers.sparkSession) as work:
+        shared = work.save(teams(papers).where("size(team) > 1").select("team"))
+        authors = shared.select(F.explode("team").alias("node")).distinct()
+        is_small = F.size("team") <= max_direct_team
+        direct, large = _direct_links(shared.where(is_small)), shared.where(~is_small)
+        nodes, hops = authors, [direct]
+        if not large.isEmpty():
+            circles, touching = _circles(work, large)
+            nodes = authors.union(circles.select("circle").distinct())
+            hops = _hops_through_circles(authors, direct, circles, touching)
+        return page_rank(nodes, hops, iterations).toDF("author", "coauthor_count", "score")
 
 
 def _direct_links(small_teams: DataFrame) -> DataFrame:
+    # Teams are far smaller than their links, so all tasks get a share of them first.
     return (
-        small_teams.select("team", F.explode("team").alias("source"))
+        small_teams.repartition(shuffle_width(small_teams), "team")
+        .select("team", F.explode("team").alias("source"))
         .select("source", F.explode("team").alias("target"))
         .where("source <> target")
         .distinct()
@@ -64,7 +72,7 @@ def _direct_links(small_teams: DataFrame) -> DataFrame:
 
 
 def _hops_through_circles(
-    authors: DataFrame, direct: DataFrame, large: DataFrame
+    authors: DataFrame, direct: DataFrame, circles: DataFrame, touching: DataFrame
 ) -> list[DataFrame]:
     """Three hops that reach each co-author once without listing the pairs of a large team.
 
@@ -72,7 +80,6 @@ def _hops_through_circles(
     their circle, on to each circle that shares a team with it, and down to that circle's members.
     The author's own value comes back this way too, and is taken off again.
     """
-    circles, touching = _circles(large)
     # Links from small teams are kept only where no large team joins the two authors already.
     only_direct = direct
     for end in ("source", "target"):
@@ -87,16 +94,18 @@ def _hops_through_circles(
     return [stay.union(up), stay.union(across), only_direct.union(down).union(minus_own)]
 
 
-def _circles(large: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _circles(work: Workspace, large: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The `circle` of each `author` on a large team, and the circles that share such a team."""
     named = large.withColumn("team_id", F.md5(F.array_join("team", ",")))
     seats = named.select("team_id", F.explode("team").alias("author"))
     # A circle is named by a 128-bit digest of its teams. The comma keeps it apart from any author.
     digests = (F.bit_xor(F.xxhash64("team_id", F.lit(seed))) for seed in (1, 2))
-    circles = materialize(seats.groupBy("author").agg(F.concat_ws(",", *digests).alias("circle")))
-    on_team = materialize(seats.join(circles, "author").select("team_id", "circle").distinct())
-    sources, targets = (on_team.toDF("team_id", f"{end}_circle") for end in ("source", "target"))
-    return circles, materialize(sources.join(targets, "team_id").drop("team_id").distinct())
+    circles = work.save(seats.groupBy("author").agg(F.concat_ws(",", *digests).alias("circle")))
+    on_team = work.save(seats.join(circles, "author").select("team_id", "circle").distinct())
+    counts = (F.count("*").alias(f"{side}_rows") for side in ("left", "right"))
+    sized = on_team.join(on_team.groupBy("team_id").agg(*counts), "team_id")
+    ends = (sized.withColumnRenamed("circle", f"{end}_circle") for end in ("source", "target"))
+    return circles, work.save(tiled_join(*ends, "team_id").drop("team_id").distinct())
 
 
 def _links(rows: DataFrame, source: str, target: str, weight: int = 1) -> DataFrame:

@@ -12,10 +12,14 @@ from zonelake.exploitation.by_disorder import prevalence_by_disorder
 from zonelake.exploitation.by_geography import COUNTRY, with_continent
 from zonelake.operators.ranking import top_k
 from zonelake.schemas import DISORDER_COLUMNS
+from zonelake.session import shuffle_width
+from zonelake.storage.scratch import materialize
 from zonelake.trusted.merges import release_order
 
 SERIES = ["entity", "disorder"]
 
+_YEARS_PER_BLOCK = 10_000
+
 
 def series_values(current: DataFrame) -> DataFrame:
     """The non-null `percentage` of each entity, disorder and year."""
@@ -50,20 +54,30 @@ def top_entities(current: DataFrame, shown: int = 10) -> DataFrame:
 
 
 def fill_gaps(current: DataFrame) -> DataFrame:
-    """Each series with its missing inner years filled in along a straight line."""
+    """Each series with its missing inner years filled in along a straight line.
+
+    One dirty year can open a gap of millions of years. Gaps are therefore filled in blocks, and
+    all blocks after the first are spread over the tasks.
+    """
     by_year = Window.partitionBy(SERIES).orderBy("year")
+    to_next = F.lead("year").over(by_year).cast("bigint") - F.col("year")
+    gaps = series_values(current.repartition("entity")).withColumns(
+        {
+            "years_to_next": F.coalesce(to_next, F.lit(1)),
+            "rise": F.lead("percentage").over(by_year) - F.col("percentage"),
+        }
+    )
+    firsts = F.expr(f"explode(sequence(0, years_to_next - 1, {_YEARS_PER_BLOCK}))")
+    blocks = materialize(gaps.withColumn("first_step", firsts))
+    later = blocks.where("first_step > 0").repartition(shuffle_width(gaps), *SERIES, "first_step")
+    steps = f"sequence(first_step, least(first_step + {_YEARS_PER_BLOCK}, years_to_next) - 1)"
     return (
-        series_values(current.repartition("entity"))
-        .withColumns(
-            {
-                "years_to_next": F.lead("year").over(by_year) - F.col("year"),
-                "rise": F.lead("percentage").over(by_year) - F.col("percentage"),
-            }
-        )
-        .withColumn("step", F.expr("explode(sequence(0, coalesce(years_to_next, 1) - 1))"))
+        blocks.where("first_step = 0")
+        .union(later)
+        .withColumn("step", F.explode(F.expr(steps)))
         .selectExpr(
             *SERIES,
-            "year + step AS year",
+            "CAST(year + step AS INT) AS year",
             "if(step = 0, percentage, percentage + rise * step / years_to_next) AS percentage",
             "step > 0 AS is_filled",
         )

@@ -15,6 +15,7 @@ from zonelake import catalog
 from zonelake.analytics.forum import mention_totals
 from zonelake.exploitation import by_disorder
 from zonelake.functions.paths import folder_name
+from zonelake.functions.text import normalize_text
 from zonelake.lake import Lake
 from zonelake.sources.tables import TableSource
 from zonelake.trusted import articles, datasets, statistics
@@ -44,8 +45,13 @@ class PublishedTables:
     def vocabulary(self) -> Vocabulary:
         return self.lake.source.vocabulary
 
-    def prevalence(self, labels: Labels = None) -> DataFrame:
-        return _under(self.lake.table(catalog.PREVALENCE_BY_DISORDER).read(), labels)
+    def prevalence(self, labels: Labels = None, entity: str | None = None) -> DataFrame:
+        rows = _under(self.lake.table(catalog.PREVALENCE_BY_DISORDER).read(), labels)
+        return rows if entity is None else rows.where(F.col("entity") == entity)
+
+    def entities(self, labels: Labels = None) -> DataFrame:
+        """Each `entity` that has statistics under a label, at least once."""
+        return self.prevalence(labels).select("disorder", "entity")
 
     def articles(self, labels: Labels = None) -> DataFrame:
         return by_disorder.read_articles(self.lake, labels)
@@ -72,9 +78,18 @@ class DerivedTables:
     def vocabulary(self) -> Vocabulary:
         return self.source.vocabulary
 
-    def prevalence(self, labels: Labels = None) -> DataFrame:
-        cleaned = statistics.clean_prevalence(self.source.read("prevalence_rows"))
-        return _under(by_disorder.prevalence_by_disorder(cleaned), labels)
+    def prevalence(self, labels: Labels = None, entity: str | None = None) -> DataFrame:
+        raw = self.source.read("prevalence_rows")
+        if entity is not None:
+            # Spark moves no filter below the normalisation, and so none below the cleaning.
+            raw = raw.where(normalize_text("entity") == entity)
+        return _under(by_disorder.prevalence_by_disorder(statistics.clean_prevalence(raw)), labels)
+
+    def entities(self, labels: Labels = None) -> DataFrame:
+        """Each `entity` that has statistics under a label. Every row is published under all."""
+        cleaned = statistics.prevalence_with_repeats(self.source.read("prevalence_rows"))
+        label = F.explode(F.lit(list(by_disorder.COLUMN_LABELS.values()))).alias("disorder")
+        return _under(cleaned.select("entity").distinct().select(label, "entity"), labels)
 
     def articles(self, labels: Labels = None) -> DataFrame:
         return _under(by_disorder.articles_by_disorder(articles.clean_feeds(self.source)), labels)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from zonelake.dashboard.tables import DerivedTables, Labels, PublishedTables, label_key
 from zonelake.functions.text import capitalize_words, comma_list, or_empty
 from zonelake.operators.ranking import Order, number_rows, top_k
+from zonelake.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -36,22 +37,21 @@ class Dashboard:
 
     def entity_options(self, disorder: str | None = None) -> DataFrame:
         """The sorted list of countries and regions that have statistics."""
-        entities = self._prevalence(disorder).select("disorder", "entity").distinct()
+        named = self.tables.entities(self._labels_of(disorder)).where("entity IS NOT NULL")
+        entities = materialize(self._canonical(named).select("disorder", "entity").distinct())
         return number_rows(entities, ["disorder"], ["entity"], "list_pos")
 
     def prevalence_trend(self, disorder: str | None = None, entity: str | None = None) -> DataFrame:
         """The numbered points of each yearly series. Labels and files are never added up."""
-        rows = self._prevalence(disorder)
-        if entity is not None:
-            rows = rows.where(F.col("entity") == entity)
         series, point = ["disorder", "entity"], ["year", "label", "source_file", "percentage"]
         order = [F.asc_nulls_last(column) for column in point]
-        points = number_rows(rows.select(*series, *point), series, order, "point_no")
-        return points.select(*series, "point_no", *point)
+        points = materialize(self._prevalence(disorder, entity).select(*series, *point))
+        return number_rows(points, series, order, "point_no").select(*series, "point_no", *point)
 
     def latest_articles(self, disorder: str | None = None, shown: int = 5) -> DataFrame:
         """The latest articles, ready for display, and the number of all articles."""
-        articles = self._articles(disorder)
+        columns = ["disorder", "feed", "paper_id", "title", "year"]
+        articles = materialize(self._articles(disorder).select(columns))
         order = [F.desc("year"), "paper_id", "feed"]
         latest = top_k(articles, ["disorder"], order, shown, "list_pos").select(
             "disorder",
@@ -70,7 +70,7 @@ class Dashboard:
 
     def dataset_browser(self, disorder: str | None = None) -> DataFrame:
         """The MRI and EEG datasets with their display fields and their number."""
-        datasets = self._datasets(disorder)
+        datasets = materialize(self._datasets(disorder))
         shown = datasets.select(
             "folder",
             "dataset_id",
@@ -114,8 +114,8 @@ class Dashboard:
             profile = profile.join(F.broadcast(summary), "disorder", "left")
         return profile.fillna(0, [name for name in profile.columns if name.endswith("_count")])
 
-    def _prevalence(self, disorder: str | None) -> DataFrame:
-        rows = self.tables.prevalence(self._labels_of(disorder))
+    def _prevalence(self, disorder: str | None, entity: str | None = None) -> DataFrame:
+        rows = self.tables.prevalence(self._labels_of(disorder), entity)
         return self._canonical(rows.where("entity IS NOT NULL"))
 
     def _articles(self, disorder: str | None) -> DataFrame:

@@ -31,15 +31,14 @@ def with_continent(rows: DataFrame, place: str, places: DataFrame, kind: str) ->
 
 
 def country_year_summary(prevalence: DataFrame) -> DataFrame:
-    """Each file's rows per entity and year: the suicide rate summed, other measures averaged."""
-    return (
-        prevalence.where("entity IS NOT NULL AND year IS NOT NULL")
-        .groupBy("source_file", "entity", "year")
-        .agg(
-            F.expr("coalesce(sum(suicide_deaths_rate), 0) AS total_suicide_deaths_rate"),
-            *(F.avg(name).alias(f"{name}_mean") for name in catalog.AVERAGED_MEASURES),
-            F.count("*").alias("record_count"),
-        )
+    """Each file's rows per entity and year: the suicide rate summed, other measures averaged.
+
+    Rows without an entity or a year form groups like any other.
+    """
+    return prevalence.groupBy("source_file", "entity", "year").agg(
+        F.expr("coalesce(sum(suicide_deaths_rate), 0) AS total_suicide_deaths_rate"),
+        *(F.avg(name).alias(f"{name}_mean") for name in catalog.AVERAGED_MEASURES),
+        F.count("*").alias("record_count"),
     )
 
 
@@ -83,10 +82,10 @@ def files_without_years(rows: DataFrame, file_id: str = "source_file") -> DataFr
 
 def publish_prevalence(lake: Lake) -> DataFrame:
     """Replace the published country-year summaries by those of the trusted statistics."""
-    prevalence = lake.table(catalog.PREVALENCE).read()
-    lake.set_aside("publish_prevalence_by_geography", files_without_years(prevalence))
-    summary = country_year_summary(prevalence)
-    located = with_continent(summary, "entity", lake.feed("places"), COUNTRY)
+    summary = materialize(country_year_summary(lake.table(catalog.PREVALENCE).read()))
+    lake.set_aside("publish_prevalence_by_geography", files_without_years(summary))
+    placeable = summary.dropna(subset=["entity", "year"])
+    located = with_continent(placeable, "entity", lake.feed("places"), COUNTRY)
     return lake.replace(catalog.PREVALENCE_BY_GEOGRAPHY, located)
 
 

@@ -56,4 +56,6 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
         model = k_means.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             break
+    else:
+        raise RuntimeError(f"No start of k-means filled all {wanted} clusters; ask for fewer.")
     return model.transform(points)

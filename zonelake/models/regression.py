@@ -45,13 +45,16 @@ def least_squares(rows: DataFrame, target: str, predictors: Sequence[str]) -> Da
 
 
 def forecast(current: DataFrame, years_ahead: int = 3, min_values: int = 5) -> DataFrame:
-    """Extend each prevalence series along its own least-squares line."""
+    """Extend each prevalence series along its own least-squares line.
+
+    A year beyond the range of integers, which only a dirty year can lead to, is given as null.
+    """
     lines = (
         series_values(current)
         .groupBy(SERIES)
         .agg(
             F.count("*").alias("value_count"),
-            F.max("year").alias("last_year"),
+            F.max("year").cast("bigint").alias("last_year"),
             F.avg("year").alias("mean_year"),
             F.avg("percentage").alias("mean_value"),
             F.regr_slope("percentage", "year").alias("slope"),
@@ -61,7 +64,7 @@ def forecast(current: DataFrame, years_ahead: int = 3, min_values: int = 5) -> D
     years = F.sequence(F.col("last_year") + 1, F.col("last_year") + years_ahead)
     return lines.withColumn("forecast_year", F.explode(years)).selectExpr(
         *SERIES,
-        "forecast_year",
+        "try_cast(forecast_year AS INT) AS forecast_year",
         "mean_value + slope * (forecast_year - mean_year) AS forecast",
         "value_count",
     )

@@ -1,12 +1,11 @@
 """PageRank on an undirected graph that need not be written out edge by edge."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.storage.scratch import materialize
+from zonelake.storage.scratch import Workspace, materialize
 
 # Up to this many values, of 16 bytes each, are broadcast, so that the edges never move.
 MAX_BROADCAST_VALUES = 2_000_000
@@ -15,49 +14,40 @@ MAX_BROADCAST_VALUES = 2_000_000
 _ITERATIONS_PER_STAGE = 5
 
 
-def page_rank(hops: Sequence[DataFrame], iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def page_rank(
+    nodes: DataFrame, hops: Sequence[DataFrame], iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """The `degree` and `score` of each `node` that has a neighbour.
 
     The adjacency matrix is the product of `hops`: sparse matrices with the columns `source`,
     `target` and `weight`. One hop is a plain edge list; with more, a dense block of the graph can
-    pass through a hub instead of through all its pairs.
+    pass through a hub instead of through all its pairs. `nodes` lists each node and hub once.
     """
-    names, (*inner, last) = _numbered([materialize(hop) for hop in hops])
-    # Beyond the limit the edges are shuffled, and adaptive execution splits those of a hot node.
-    strategy = "broadcast" if names.count() <= MAX_BROADCAST_VALUES else "shuffle_hash"
-
-    neighbours = _spread(names.selectExpr("id", "1D AS value"), [*inner, last], strategy)
-    degrees = materialize(neighbours.selectExpr("id", "CAST(value AS BIGINT) AS degree"))
-    last = materialize(
-        last.join(degrees.withColumnRenamed("id", "target").hint(strategy), "target")
-    )
-
-    even_share = 1 / max(degrees.count(), 1)
-    score = ((1 - damping) * even_share + damping * F.col("value")).alias("score")
-    scores = degrees.withColumn("score", F.lit(even_share))
-    for done in range(1, iterations + 1):
-        shares = scores.selectExpr("id", "score / degree AS value")
-        scores = _spread(shares, [*inner, last], strategy).select("id", "degree", score)
-        if done % _ITERATIONS_PER_STAGE == 0:
-            scores = materialize(scores)
-    return scores.join(names, "id").select("node", "degree", "score")
-
-
-def _numbered(hops: Sequence[DataFrame]) -> tuple[DataFrame, list[DataFrame]]:
-    """An integer `id` for each `node` and hub, and the hops between those IDs.
-
-    Edges are stored by target, so that each task can add up most of a node's sum by itself.
-    """
-    sources = reduce(DataFrame.union, (hop.selectExpr("source AS node") for hop in hops))
-    names = materialize(sources.distinct().withColumn("id", F.monotonically_increasing_id()))
-
-    def renumber(hop: DataFrame) -> DataFrame:
-        for end in ("source", "target"):
-            named = hop.withColumnRenamed(end, "node").join(names, "node")
-            hop = named.drop("node").withColumnRenamed("id", end)
-        return materialize(hop.hint("rebalance", "target").sortWithinPartitions("target"))
-
-    return names, [renumber(hop) for hop in hops]
+    with Workspace(nodes.sparkSession) as work:
+        names = work.save(nodes.withColumn("id", F.monotonically_increasing_id()))
+        # Beyond the limit edges are shuffled, and adaptive execution splits those of a hot node.
+        strategy = "broadcast" if names.count() <= MAX_BROADCAST_VALUES else "shuffle_hash"
+        hops = [work.save(_between_ids(hop, names)) for hop in hops]
+        neighbours = _spread(names.selectExpr("id", "1D AS value"), hops, strategy)
+        degrees = work.save(neighbours.selectExpr("id", "CAST(value AS BIGINT) AS degree"))
+
+        even_share = 1 / max(degrees.count(), 1)
+        score = ((1 - damping) * even_share + damping * F.col("value")).alias("score")
+        scores = saved = degrees.withColumn("score", F.lit(even_share))
+        for done in range(1, iterations + 1):
+            received = _spread(scores.selectExpr("id", "score / degree AS value"), hops, strategy)
+            scores = received.join(degrees.hint(strategy), "id").select("id", "degree", score)
+            if done % _ITERATIONS_PER_STAGE == 0 and done < iterations:
+                scores = saved = work.replace(saved, scores)
+        return materialize(scores.join(names, "id").select("node", "degree", "score"))
+
+
+def _between_ids(hop: DataFrame, names: DataFrame) -> DataFrame:
+    """The hop with integer ends, laid out by target so that a task adds up most of a node's sum."""
+    for end in ("source", "target"):
+        named = hop.withColumnRenamed(end, "node").join(names, "node")
+        hop = named.drop("node").withColumnRenamed("id", end)
+    return hop.hint("rebalance", "target").sortWithinPartitions("target")
 
 
 def _spread(values: DataFrame, hops: Sequence[DataFrame], strategy: str) -> DataFrame:

@@ -38,7 +38,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, position: st
     """Number all rows of each group from 1, without giving any task more than its share.
 
     The groups are measured first. Only if one is too large for a window are they cut into ranges.
-    Keys must not be null.
+    The rows are thus read twice, and should be stored if they are costly. Keys must not be null.
     """
     largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
     if total and largest > max(SMALL_GROUP, total / shuffle_width(rows)):
