@@ -13,21 +13,26 @@ from zonelake.dashboard.views import Dashboard
 from zonelake.exploitation.by_geography import publish_downloads
 from zonelake.lake import Lake
 from zonelake.landing.manifests import plan_companions, plan_missing_downloads
+from zonelake.landing.queue import track_downloads
 from zonelake.landing.retries import plan_retries
 from zonelake.models.classifier import train_and_test
-from zonelake.plans import daily
+from zonelake.plans import daily, fetched
 from zonelake.queries import QUERIES
 from zonelake.session import build_session
 from zonelake.sources.folders import FolderSource
 from zonelake.sources.tables import TableSource
 from zonelake.streaming import delivery, mentions, scans, sessions
 from zonelake.streaming.topics import EARLIEST, LATEST, FolderTopic, KafkaTopic
-from zonelake.trusted import datasets, merges, posts
+from zonelake.trusted import csv_downloads, datasets, merges, posts
 
 JOBS = {
     **{job.name: job.run for job in daily.jobs_of(daily.PATHS)},
     "resume_dataset_downloads": plan_missing_downloads,
     "plan_companion_downloads": plan_companions,
+    "track_planned_downloads": track_downloads,
+    "refresh_scan_inventories": fetched.refresh_inventories,
+    "refresh_published_statistics": fetched.refresh_statistics,
+    "clean_csv_all_columns": csv_downloads.store_with_all_columns,
     "plan_request_retries": plan_retries,
     "publish_csv_by_geography": publish_downloads,
     "refresh_changed_datasets": datasets.refresh_from_catalog,
@@ -78,7 +83,8 @@ def _refresh(options: argparse.Namespace) -> None:
 def _job(options: argparse.Namespace) -> None:
     lake = _open_lake(options)
     lake = replace(lake, run_id=options.run_id or lake.run_id)
-    print(f"{options.name}: {JOBS[options.name](lake).count()} rows (run {lake.run_id})")
+    rows = _call(JOBS[options.name], lake=lake, base_url=options.base_url)
+    print(f"{options.name}: {rows.count()} rows (run {lake.run_id})")
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -119,6 +125,10 @@ def _call(function: Callable, **arguments):
     given = {name: value for name, value in arguments.items() if value is not None}
     if unused := sorted(given.keys() - inspect.signature(function).parameters.keys()):
         raise SystemExit(f"zonelake: {function.__name__} takes no {' and no '.join(unused)}")
+    try:
+        inspect.signature(function).bind(**given)
+    except TypeError as error:
+        raise SystemExit(f"zonelake: {function.__name__} is {error}") from None
     return function(**given)
 
 
@@ -141,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("job", help="run one batch job")
     job.add_argument("name", choices=JOBS)
     job.add_argument("--run-id", help="continue this run instead of starting a new one")
+    job.add_argument("--base-url", help="where datasets are fetched from, for the download queue")
     job.set_defaults(command=_job)
 
     stream = commands.add_parser("stream", help="start, or resume, one streaming job")

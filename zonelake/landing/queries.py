@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonelake.lake import Lake
 from zonelake.landing import articles, datasets, downloads, manifests, packages, papers, retries
+from zonelake.landing.queue import track_downloads
 from zonelake.sources.tables import TableSource
 
 
@@ -144,6 +145,20 @@ def plan_companion_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifests.plan_companions(Lake.scratch(spark, data_dir))
 
 
+def track_planned_downloads(
+    spark: SparkSession, data_dir: str, base_url: str = "https://scans.example/"
+) -> DataFrame:
+    """Plan the new datasets, and gather all planned files in one queue with their URL and status.
+
+    The lists of the three planners change from run to run. The queue remembers every file until
+    it has been fetched, so it is the one table that a downloader has to read.
+    """
+    lake = Lake.scratch(spark, data_dir)
+    datasets.ingest_metadata(lake)
+    manifests.plan_downloads(lake)
+    return track_downloads(lake, base_url)
+
+
 def plan_request_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the requests whose newest reply is useless, and whether and when to send them again.
 

@@ -1,11 +1,11 @@
-"""The daily refresh, run over a folder of raw tables."""
+"""The refreshes of whole paths through the lake, run over a folder of raw tables."""
 
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from zonelake.lake import Lake
-from zonelake.plans import daily
+from zonelake.plans import daily, fetched
 
 
 def daily_lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,3 +18,18 @@ def daily_lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark, data_dir)
     today = datetime.now(timezone.utc).date()
     return daily.refresh(lake.source, lake.landing, lake.trusted, lake.exploitation, today)
+
+
+def refresh_scan_inventories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the fetched scans and new studies, and rebuild both inventories over old and new files.
+
+    This closes the loop of the scan path: what was planned and fetched gets validated, may
+    supersede an older scan, and leaves the list of missing files. Returns both inventories.
+    """
+    return fetched.refresh_inventories(Lake.scratch(spark, data_dir))
+
+
+def refresh_published_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the fetched CSV files, clean and publish them with the stored releases, and read back
+    the dashboard's trends, with the points that are new."""
+    return fetched.refresh_statistics(Lake.scratch(spark, data_dir))
