@@ -7,9 +7,9 @@ cost (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012). The steps a
 
 1. Screen all documents with a long prefix in hash order. Most share too little with anyone.
 2. Give equal sets one node, order shingles from rare to common, and choose each node's prefix.
-3. Match prefixes and verify the candidates. While many pairs are open, nodes meet only one hub per
-   shingle, which joins a large group of near copies in linear work. The last round takes all
-   pairs that still lie in different components, so no link that matters is lost.
+3. Match prefixes and verify the candidates. At first nodes meet only one hub per shingle, which
+   joins a large group of near copies in linear work. The last round takes all pairs that still lie
+   in different components, so no link that matters is lost.
 """
 
 import math
@@ -188,11 +188,11 @@ def _link(work: Workspace, sets: DataFrame, similarity: Similarity) -> DataFrame
     """The `component` of each `node` that is not the least of its own."""
     counts = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
     frequencies = work.save(counts.where("count > 1").withColumnRenamed("count", "frequency"))
-    postings = work.replace(frequencies, adaptive_prefixes(sets, frequencies, similarity))
+    prefixes = adaptive_prefixes(sets, frequencies, similarity)
+    postings = work.replace(frequencies, prefixes.withColumn("component", F.col("node")))
     components = sets.selectExpr("node", "node AS component").limit(0)
     open_before = math.inf
     for round_no in count():
-        postings = work.replace(postings, _with_component(postings.drop("component"), components))
         # The first hubs are the most typical members of their groups; later ones are drawn by lot.
         priority = F.xxhash64("node", F.lit(round_no)) if round_no else F.col("crowding")
         lists = work.save(_open_lists(postings, priority))
@@ -201,16 +201,15 @@ def _link(work: Workspace, sets: DataFrame, similarity: Similarity) -> DataFrame
         if not pairs:
             return components
 
-        is_last = pairs <= _PAIRS_PER_POSTING * rows or pairs > 0.9 * open_before
-        listed = postings.select("shingle", _posting().alias("one")).join(lists, "shingle")
-        outsiders = listed.where("one.component != hub.component")
-        with_hubs = outsiders.withColumnRenamed("hub", "other")
-        met = _all_pairs(outsiders, listed) if is_last else with_hubs
+        is_last = round_no and (pairs <= _PAIRS_PER_POSTING * rows or pairs > 0.9 * open_before)
+        listed = work.replace(postings, postings.join(lists, "shingle"))
+        met = _all_pairs(listed) if is_last else _with_hubs(listed)
         links = _verified(_candidates(met, similarity), sets, similarity)
         components = connected_components(components.union(links))
         if is_last:
             return components
-        open_before = pairs
+        still_open = listed.select(postings.columns).drop("component")
+        postings, open_before = work.replace(listed, _with_component(still_open, components)), pairs
 
 
 def _posting() -> Column:
@@ -240,12 +239,22 @@ def _open_lists(postings: DataFrame, priority: Column) -> DataFrame:
     return lists.where("left_rows > 0")
 
 
-def _all_pairs(outsiders: DataFrame, listed: DataFrame) -> DataFrame:
+def _with_hubs(listed: DataFrame) -> DataFrame:
+    """Each posting paired with the hub of its shingle, if they lie in different components."""
+    outsiders = listed.where("component != hub.component")
+    return outsiders.select(_posting().alias("one"), F.col("hub").alias("other"))
+
+
+def _all_pairs(listed: DataFrame) -> DataFrame:
     """Each pair of postings of one shingle, once, that lie in different components."""
-    others = listed.withColumnRenamed("one", "other").drop("hub")
-    return tiled_join(outsiders, others, "shingle").where(
-        "other.component = hub.component OR one.component < other.component"
+    is_outside = F.expr("component != hub.component")
+    posting = _posting().withField("is_outside", is_outside)
+    outsiders, others = (
+        rows.select("shingle", "left_rows", "right_rows", posting.alias(name))
+        for name, rows in (("one", listed.where(is_outside)), ("other", listed))
     )
+    pairs = tiled_join(outsiders, others, "shingle")
+    return pairs.where("NOT other.is_outside OR one.component < other.component")
 
 
 def _candidates(met: DataFrame, similarity: Similarity) -> DataFrame:
