@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from zonelake.llm.batches import in_chunks, list_array, offsets_of, ranges
 from zonelake.llm.documents import KEY, doc_id, one_row_per_key, row_key, whole_text
-from zonelake.llm.shingles import shingle_sets
+from zonelake.llm.shingles import PARITY_WORDS, parities, shingle_sets
 from zonelake.operators.components import connected_components
 from zonelake.operators.joins import tiled_join
 from zonelake.storage.scratch import Workspace, materialize
@@ -88,15 +88,16 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with Workspace(docs.sparkSession) as work:
         rows = work.keep(_screen(work, texts, similarity))
         suspects = texts.join(rows.where("may_link").select(KEY), KEY, "left_semi")
-        schema = f"{_NAMED}, digest binary, shingles array<bigint>"
+        schema = f"{_NAMED}, digest binary, shingles array<bigint>, parity array<bigint>"
         sets = work.save(suspects.mapInArrow(partial(_whole_sets, similarity), schema))
         distinct = sets.groupBy("digest").agg(
-            F.min(itself).alias("leader"), F.first("shingles").alias("shingles")
+            F.min(itself).alias("leader"),
+            *(F.first(column).alias(column) for column in ("shingles", "parity")),
         )
         nodes = work.save(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-        components = _link(work, nodes.select("node", "shingles"), similarity)
-        placed = work.save(_with_component(nodes.drop("shingles"), components))
+        components = _link(work, nodes, similarity)
+        placed = work.save(_with_component(nodes.drop("shingles", "parity"), components))
         leaders = placed.groupBy("component").agg(F.min("leader").alias("leader"))
         by_set = placed.select("digest", "component").join(work.save(leaders), "component")
         members = sets.select(*KEY, "digest").distinct().join(by_set, "digest")
@@ -141,7 +142,8 @@ def _whole_sets(
     for batch in in_chunks(batches):
         shingles, offsets = shingle_sets(batch["text"], similarity.shingle_words)
         digests = [xxhash.xxh3_128_digest(own) for own in np.split(shingles, offsets[1:-1])]
-        yield _described(batch, digest=digests, shingles=list_array(shingles, offsets))
+        members, parity = list_array(shingles, offsets), parities(shingles, offsets)
+        yield _described(batch, digest=digests, shingles=members, parity=parity)
 
 
 def _described(batch: pa.RecordBatch, **columns) -> pa.RecordBatch:
@@ -203,7 +205,7 @@ def _link(work: Workspace, sets: DataFrame, similarity: Similarity) -> DataFrame
 
         is_last = round_no and (pairs <= _PAIRS_PER_POSTING * rows or pairs > 0.9 * open_before)
         listed = work.replace(postings, postings.join(lists, "shingle"))
-        met = _all_pairs(listed) if is_last else _with_hubs(listed)
+        met = _all_pairs(listed, sets, similarity) if is_last else _with_hubs(listed)
         links = _verified(_candidates(met, similarity), sets, similarity)
         components = connected_components(components.union(links))
         if is_last:
@@ -245,16 +247,24 @@ def _with_hubs(listed: DataFrame) -> DataFrame:
     return outsiders.select(_posting().alias("one"), F.col("hub").alias("other"))
 
 
-def _all_pairs(listed: DataFrame) -> DataFrame:
-    """Each pair of postings of one shingle, once, that lie in different components."""
+def _all_pairs(listed: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each pair of postings of one shingle, once, that lie in different components and may link.
+
+    Sets that only just miss each other share much of their prefixes. Their parities tell them
+    apart on the spot: two sets differ in at least as many shingles as their parities do in bits.
+    """
+    listed = listed.join(sets.select("node", "parity"), "node")
     is_outside = F.expr("component != hub.component")
-    posting = _posting().withField("is_outside", is_outside)
+    posting = _posting().withField("is_outside", is_outside).withField("parity", F.col("parity"))
     outsiders, others = (
         rows.select("shingle", "left_rows", "right_rows", posting.alias(name))
         for name, rows in (("one", listed.where(is_outside)), ("other", listed))
     )
     pairs = tiled_join(outsiders, others, "shingle")
-    return pairs.where("NOT other.is_outside OR one.component < other.component")
+    pairs = pairs.where("NOT other.is_outside OR one.component < other.component")
+    bits = (F.expr(f"bit_count(one.parity[{i}] ^ other.parity[{i}])") for i in range(PARITY_WORDS))
+    sizes = F.col("one.size"), F.col("other.size")
+    return pairs.where(sum(bits) <= sum(sizes) - 2 * similarity.overlap(*sizes))
 
 
 def _candidates(met: DataFrame, similarity: Similarity) -> DataFrame:
@@ -275,6 +285,7 @@ def _candidates(met: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    sets = sets.select("node", "shingles")
     pairs = candidates.join(sets.toDF("low", "a"), "low").join(sets.toDF("high", "b"), "high")
     enough = F.size(F.array_intersect("a", "b")) >= similarity.overlap(F.size("a"), F.size("b"))
     return pairs.where(enough).select("low", "high")

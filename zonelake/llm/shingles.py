@@ -3,11 +3,13 @@
 import numpy as np
 import pyarrow as pa
 
-from zonelake.llm.batches import Words, offsets_of, ranges
+from zonelake.llm.batches import Words, list_array, offsets_of, ranges
 
 # An odd number with well-mixed bits: 2 ** 64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
+PARITY_WORDS = 8
+
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The ascending, distinct hashes of each text back to back, and the offsets around each set.
@@ -31,3 +33,12 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     is_new = shingles != np.roll(shingles, 1)
     is_new[offsets[:-1][counts > 0]] = True
     return shingles[is_new], offsets_of(is_new)[offsets]
+
+
+def parities(shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """For each set, `PARITY_WORDS` 64-bit words in which each of its shingles flips one bit."""
+    sizes, width = np.diff(offsets), 64 * PARITY_WORDS
+    bits = np.repeat(np.arange(len(sizes)) * width, sizes) + shingles % width
+    words = np.zeros(len(sizes) * PARITY_WORDS, np.int64)
+    np.bitwise_xor.at(words, bits // 64, np.int64(1) << bits % 64)
+    return list_array(words, np.arange(len(offsets)) * PARITY_WORDS)
