@@ -9,7 +9,22 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Spark's limits scaled down, so that small tables get the plans of large ones.
+SMALL_LIMITS = {
+    "spark.sql.shuffle.partitions": "12",
+    "spark.sql.files.minPartitionNum": "12",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+}
+
+
+def compute(result: DataFrame) -> None:
+    result.write.format("noop").mode("overwrite").save()
 
 
 def log_settings(folder: Path) -> dict[str, str]:

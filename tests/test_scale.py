@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.events import watch
+from tests.events import SMALL_LIMITS, compute, watch
 from tests.support import frame, session_settings, tuples
 from zonelake import catalog
 from zonelake.analytics import coauthors, prevalence
@@ -14,15 +14,6 @@ from zonelake.queries import QUERIES
 from zonelake.schemas import RAW_TABLES
 
 ROWS = 9_000
-SMALL_LIMITS = {
-    "spark.sql.shuffle.partitions": "12",
-    "spark.sql.files.minPartitionNum": "12",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
-}
 
 # Made-up feeds, as expressions of a row's `id` and of a `key` that a third of all rows share.
 HOT_FEEDS = {
@@ -75,10 +66,6 @@ HOT_FEEDS = {
 }
 
 
-def compute(result) -> None:
-    result.write.format("noop").mode("overwrite").save()
-
-
 @pytest.fixture(scope="module")
 def hot_tables(spark, sample, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("hot")
