@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonelake.llm import bpe, exact_dedup, jaccard, mixing, quality_rules
 from zonelake.llm.documents import read_documents, read_labels
-from zonelake.llm.queries import NEAR_DUPLICATE, production_tokenizer
+from zonelake.llm.queries import production_tokenizer
 from zonelake.storage.scratch import Workspace
 
 
@@ -24,8 +24,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest ID of each group of near duplicates."""
-    return jaccard.drop_near_duplicates(docs, NEAR_DUPLICATE)
+    """Keep the smallest ID of each group that 80 percent of five-word shingles hold together."""
+    return jaccard.drop_near_duplicates(docs, jaccard.Similarity(shingle_words=5, percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
