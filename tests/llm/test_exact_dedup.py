@@ -1,28 +1,13 @@
-import hashlib
 import random
-import re
 
 import pytest
 
+from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents
 from tests.support import frame, tuples
 from zonelake.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 
 
-def brute_force(texts: list[str | None]) -> list[dict]:
-    normal = [re.sub(r"[ \t-\r]+", " ", text or "") for text in texts]
-    return [
-        {
-            "doc_id": number,
-            "keep_id": normal.index(text),
-            "group_size": normal.count(text),
-            "kept": normal.index(text) == number,
-            "text_sha256": hashlib.sha256(text.encode()).hexdigest(),
-        }
-        for number, text in enumerate(normal)
-    ]
-
-
 @pytest.mark.parametrize(
     "partitions, fan_in, digest_bits",
     [(1, 8, 62), (11, 2, 62), (11, 3, 62), pytest.param(11, 4, 2, id="colliding digests")],
@@ -34,7 +19,7 @@ def test_any_tree_gives_the_groups_of_equal_texts(spark, partitions, fan_in, dig
     texts += [*ODD_TEXTS, " one", "one ", "ONE"] + ["hot"] * 200
     source.shuffle(texts)
     result = exact_duplicates(documents(spark, texts, partitions), fan_in, digest_bits)
-    assert by_id(result) == brute_force(texts)
+    assert by_id(result) == brute_force.equal_texts(texts)
 
 
 def test_one_row_stays_even_if_rows_repeat_or_have_no_id(spark):

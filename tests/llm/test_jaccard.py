@@ -1,10 +1,10 @@
 import random
-from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, edited, prose, split_words
+from tests.llm import brute_force
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, edited, prose
 from tests.support import frame, tuples
 from zonelake.llm.jaccard import (
     Similarity,
@@ -14,23 +14,6 @@ from zonelake.llm.jaccard import (
 )
 
 
-def brute_force(texts: list[str | None], similarity: Similarity) -> list[dict]:
-    size, sets = similarity.shingle_words, []
-    for text in texts:
-        words = [word.encode().lower() for word in split_words(text)]
-        starts = range(max(len(words) - size + 1, 1)) if words else []
-        sets.append({tuple(words[start : start + size]) for start in starts})
-    components = list(range(len(texts)))
-    for (i, a), (j, b) in combinations(enumerate(sets), 2):
-        if a and b and 100 * len(a & b) >= similarity.percent * len(a | b):
-            low, high = sorted((components[i], components[j]))
-            components = [low if component == high else component for component in components]
-    return [
-        {"doc_id": number, "n_shingles": len(own), "component_id": components[number]}
-        for number, own in enumerate(sets)
-    ]
-
-
 @pytest.mark.parametrize("similarity", [Similarity(4, 85), Similarity(5, 80, max_matches=1)])
 def test_components_match_the_brute_force_version(spark, similarity):
     source = random.Random(3)
@@ -43,7 +26,7 @@ def test_components_match_the_brute_force_version(spark, similarity):
     texts = [" ".join(words) for words in texts]
     texts += ODD_TEXTS * 2 + ["two words", "ÄB", "äb", "Äb"]
     source.shuffle(texts)
-    expected = brute_force(texts, similarity)
+    expected = brute_force.near_duplicates(texts, similarity)
     assert 30 < len({row["component_id"] for row in expected}) < len(texts) - 100
     assert by_id(near_duplicates(documents(spark, texts), similarity)) == expected
 
@@ -55,7 +38,7 @@ def test_small_sets_over_few_words_match_the_brute_force_version(spark, percent)
     texts = [" ".join(source.sample(words, source.randint(1, 16))) for _ in range(400)]
     similarity = Similarity(1, percent)
     result = near_duplicates(documents(spark, texts), similarity)
-    assert by_id(result) == brute_force(texts, similarity)
+    assert by_id(result) == brute_force.near_duplicates(texts, similarity)
 
 
 def test_a_pair_exactly_at_the_threshold_links(spark):

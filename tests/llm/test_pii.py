@@ -1,13 +1,13 @@
 """All names, numbers, addresses and credentials here are made up for the tests."""
 
 import random
-import re
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from zonelake.llm.pii import find_pii, fit_pii_model, redact_pii
 from zonelake.llm.pii_patterns import find_spans
@@ -34,37 +34,13 @@ HARMLESS = [
     "call 000-000-0000 for nothing",
     "see Chapter 12 and the Blue Mountains",
 ]
-
-
-def base_spans(text: str) -> list[tuple[str, int, int]]:
-    def digits(value: str) -> list[int]:
-        return [int(character) for character in value if character.isdigit()]
-
-    def is_card(value: str) -> bool:
-        terms = [d * 2 - 9 * (d > 4) if i % 2 else d for i, d in enumerate(digits(value)[::-1])]
-        return 13 <= len(terms) <= 19 and sum(terms) % 10 == 0
-
-    rules = {
-        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", is_card),
-        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
-    }
-    return [
-        (kind, *match.span())
-        for kind, (pattern, passes) in rules.items()
-        for match in re.finditer(pattern, text)
-        if passes(match[0])
-    ]
-
-
 PARTS = [*"@.._+- \n()aé01", "a@b.c", "255", "256", "0007", "1.2.3", "+49 30", "4111111111111111"]
 
 
 @settings(deadline=None, max_examples=2_000)
 @given(st.lists(st.sampled_from(PARTS), max_size=25).map("".join))
 def test_base_spans_are_those_of_the_plain_patterns(text):
-    assert sorted(find_spans(text)[0]) == sorted(base_spans(text))
+    assert sorted(find_spans(text)[0]) == sorted(brute_force.base_spans(text))
 
 
 @pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "a@", "@a", "+1", "Ab ", "a:", "a=", "a("])

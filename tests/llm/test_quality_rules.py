@@ -6,7 +6,8 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import DOCUMENTS, LABELS, ODD_TEXTS, by_id, documents, prose, split_words
+from tests.llm import brute_force
+from tests.llm.corpus import DOCUMENTS, LABELS, ODD_TEXTS, by_id, documents, prose
 from tests.support import frame, rows_of, tuples
 from zonelake.llm.binomial import binomial_p_value
 from zonelake.llm.quality_rules import (
@@ -17,23 +18,6 @@ from zonelake.llm.quality_rules import (
 )
 
 
-def base_counts(text: str | None) -> dict:
-    words = split_words(text)
-    lines = [line for line in (text or "").split("\n") if split_words(line)]
-    windows = list(zip(words, words[1:], words[2:]))
-    seen = Counter(windows)
-    starts = [start for start, window in enumerate(windows) if seen[window] > 1]
-    repeated = {start + step for start in starts for step in range(3)}
-    return {
-        "n_words": len(words),
-        "word_chars": sum(map(len, words)),
-        "n_symbols": sum(character in "#*$%&|<>" for character in text or ""),
-        "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len(repeated),
-        "base_failed": len(words) < 50 or 100 * len(repeated) > 50 * len(words),
-    }
-
-
 def marked_up(source: random.Random, share: float) -> str:
     words = prose(source, 60)
     return " ".join(word + "###" * (source.random() < share) for word in words)
@@ -47,7 +31,7 @@ def test_base_counts_match_the_brute_force_version(spark):
     texts += [" ".join(twice + prose(source, others) + twice) for others in (29, 30)]
     result = by_id(judge_quality(documents(spark, texts), frame(spark, LABELS, [])))
     for number, (text, row) in enumerate(zip(texts, result, strict=True)):
-        counts = base_counts(text)
+        counts = brute_force.base_counts(text)
         verdict = {"kept": not counts["base_failed"], "failed_rules": []}
         assert row == {"doc_id": number, **counts, **verdict}
     assert [row["base_failed"] for row in result[-2:]] == [True, False]

@@ -14,12 +14,10 @@ import pytest
 import tokenizers
 
 import corpus_pipeline
-from tests.events import watch
+from tests.events import SMALL_LIMITS, compute, watch
+from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, LABELS, ODD_TEXTS, by_id, edited, prose
-from tests.llm.test_pii import base_spans
-from tests.llm.test_repeats import brute_force as repeats_by_brute_force
 from tests.support import arrow_table, rows_of, sample_dir, sample_rows, session_settings, tuples
-from tests.test_scale import SMALL_LIMITS, compute
 from zonelake import statements
 from zonelake.llm import queries
 from zonelake.storage.scratch import materialize
@@ -84,15 +82,16 @@ def test_token_digests_match_the_library(spark, small, texts):
 
 
 def test_passage_digests_match_the_brute_force_version(spark, small, texts):
+    expected = brute_force.repeated_passages(texts, 200)
     assert tuples(queries.repeated_passages(spark, small)) == [
         (number, size, size - len(kept), len(spans), sha256(kept))
-        for number, size, spans, kept in map(dict.values, repeats_by_brute_force(texts, 200))
+        for number, size, spans, kept in map(dict.values, expected)
     ]
 
 
 def test_base_span_digests_match_the_plain_patterns(spark, small, texts):
     for text, row in zip(texts, by_id(queries.personal_data(spark, small)), strict=True):
-        spans = [":".join(map(str, span)) for span in base_spans(text)]
+        spans = [":".join(map(str, span)) for span in brute_force.base_spans(text)]
         assert row["base_sha256"] == sha256(",".join(spans).encode())
         assert set(spans) <= set(row["spans"].split(","))
         for kind in ("email", "ip", "card", "phone"):

@@ -1,35 +1,18 @@
 import os
 import random
-import re
-from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, edited, prose
 from tests.support import frame, tuples
 from zonelake.llm.repeats import remove_repeats
 from zonelake.llm.suffix_sort import hash_bases, sort_suffixes
 
 
-def brute_force(texts: list[str | None], length: int) -> list[dict]:
-    contents = [(text or "").encode() for text in texts]
-    windows = [[text[i : i + length] for i in range(len(text) - length + 1)] for text in contents]
-    counts = Counter(window for own in windows for window in own)
-    rows = []
-    for number, text in enumerate(contents):
-        covered = bytearray(len(text))
-        for start, window in enumerate(windows[number]):
-            if counts[window] > 1:
-                covered[start : start + length] = b"x" * length
-        spans = [{"start": run.start(), "stop": run.end()} for run in re.finditer(b"x+", covered)]
-        kept = bytes(byte for byte, gone in zip(text, covered) if not gone)
-        rows.append({"doc_id": number, "n_bytes": len(text), "removed": spans, "kept": kept})
-    return rows
-
-
 def suffixes_of(text: bytes, group_size: int) -> tuple[np.ndarray, ...]:
     starts = np.arange(len(text))
     return np.frombuffer(text, np.uint8), starts, len(text) - starts, starts // group_size
@@ -66,7 +49,7 @@ def test_copies_passages_and_periods_are_removed_exactly(spark, group_size):
     twice = " ".join(prose(source, 60))
     texts.append(f"{twice} in between {twice}")
     result = remove_repeats(documents(spark, texts), group_size=group_size)
-    assert by_id(result) == brute_force(texts, 200)
+    assert by_id(result) == brute_force.repeated_passages(texts, 200)
 
 
 @pytest.mark.parametrize("length", [2, 13, 28])
@@ -74,7 +57,7 @@ def test_texts_of_two_letters_match_the_brute_force_version(spark, length):
     source = random.Random(length)
     texts = ["".join(source.choices("ab", [5, 1], k=source.randrange(120))) for _ in range(120)]
     result = remove_repeats(documents(spark, texts), length, group_size=40)
-    assert by_id(result) == brute_force(texts, length)
+    assert by_id(result) == brute_force.repeated_passages(texts, length)
 
 
 def test_a_match_never_crosses_from_one_text_into_the_next(spark):

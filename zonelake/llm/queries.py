@@ -11,7 +11,6 @@ from zonelake.llm.language_model import fit_language_model, score_documents
 from zonelake.llm.pii_patterns import BASE_KINDS
 from zonelake.llm.quality_classifier import fit_quality_model, score_quality
 
-NEAR_DUPLICATE = jaccard.Similarity(shingle_words=4, percent=85)
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -102,4 +101,5 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component under links of 85 percent Jaccard on four-word shingles."""
-    return jaccard.near_duplicates(read_documents(spark, data_dir), NEAR_DUPLICATE)
+    similarity = jaccard.Similarity(shingle_words=4, percent=85)
+    return jaccard.near_duplicates(read_documents(spark, data_dir), similarity)
