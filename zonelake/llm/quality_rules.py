@@ -2,7 +2,7 @@
 
 The labelled documents are split in two. The first part proposes, for each stratum and rule, the
 cutoff that best tells bad from good. The proposal and ever more lenient versions of it are then
-put to an exact binomial test on the holdout, and the strictest one that passes is used.
+put to an exact binomial test on the holdout. Of those that pass, the one that errs least is used.
 
 Several tests are made, so two corrections apply. The versions of a stratum are nested, which makes
 their tests a fixed sequence that costs nothing. Across strata the error is divided (Bonferroni).
@@ -85,7 +85,10 @@ def drop_low_quality(
 def calibrated_cutoffs(
     docs: DataFrame, labels: DataFrame, guarantee: Guarantee = Guarantee()
 ) -> DataFrame:
-    """The `cutoffs` of each `stratum` that has any, with the holdout figures that justify them."""
+    """The `cutoffs` of each `stratum` that has any, with the figures that justify them.
+
+    Of `n_holdout` good texts they reject `n_rejected`, and of the bad ones `n_caught`.
+    """
     return _calibrate(materialize(_measure(docs, guarantee)), labels, guarantee)
 
 
@@ -148,7 +151,7 @@ def _calibrate(measured: DataFrame, labels: DataFrame, guarantee: Guarantee) ->
         texts = work.save(texts)
         proposals = work.save(_propose(texts.where(proposes), guarantee.false_rejection))
         error = (1 - guarantee.confidence) / max(proposals.count(), 1)
-        holdout = texts.where(~proposes & (F.col("label") == 1))
+        holdout = texts.where(~proposes)
         return materialize(_certify(proposals, holdout, guarantee.false_rejection, error))
 
 
@@ -159,9 +162,7 @@ def _propose(texts: DataFrame, rate: float) -> DataFrame:
     is taken, halfway between two measured values. It comes with the `step` by which it is relaxed.
     """
     values = texts.select("stratum", "label", F.explode("measures").alias("rule", "value"))
-    histogram = values.groupBy("stratum", "rule", "value").agg(
-        F.expr("sum(label) AS good"), F.expr("sum(1 - label) AS bad")
-    )
+    histogram = values.groupBy("stratum", "rule", "value").agg(*_label_counts())
     one_rule = Window.partitionBy("stratum", "rule")
     downwards = one_rule.orderBy(F.desc("value"))
     choices = histogram.withColumns(
@@ -180,7 +181,7 @@ def _propose(texts: DataFrame, rate: float) -> DataFrame:
 
 
 def _certify(proposals: DataFrame, holdout: DataFrame, rate: float, error: float) -> DataFrame:
-    """Per stratum, the strictest version of its proposal that the good holdout texts vouch for."""
+    """Per stratum, the best of the versions of its proposal that the holdout vouches for."""
 
     def needed(rule: Column, proposed: Column) -> Column:
         return F.ceil((F.col("measures")[rule] - proposed["cutoff"]) / proposed["step"])
@@ -190,14 +191,24 @@ def _certify(proposals: DataFrame, holdout: DataFrame, rate: float, error: float
 
     # The least leniency that lets a text pass. A version rejects the texts that need more.
     least = F.greatest(F.array_max(F.map_values(F.transform_values("proposal", needed))), F.lit(0))
-    needs = holdout.join(proposals, "stratum").groupBy("stratum", least.alias("leniency")).count()
+    needs = holdout.join(proposals, "stratum").groupBy("stratum", least.alias("leniency"))
     stratum = Window.partitionBy("stratum")
-    tested, passing = (F.sum("count").over(rows) for rows in (stratum, stratum.orderBy("leniency")))
-    tests = needs.withColumns({"n_holdout": tested, "n_rejected": tested - passing})
+    beyond = stratum.orderBy(F.desc("leniency")).rowsBetween(Window.unboundedPreceding, -1)
+    tests = needs.agg(*_label_counts()).withColumns(
+        {
+            "n_holdout": F.sum("good").over(stratum),
+            "n_rejected": F.coalesce(F.sum("good").over(beyond), F.lit(0)),
+            "n_caught": F.coalesce(F.sum("bad").over(beyond), F.lit(0)),
+        }
+    )
     p_value = binomial_p_value(F.col("n_rejected"), F.col("n_holdout"), rate)
     passed = tests.withColumn("p_value", p_value).where(F.col("p_value") <= error)
-    figures = ["n_holdout", "n_rejected", "p_value"]
-    strictest = passed.groupBy("stratum").agg(F.min(F.struct("leniency", *figures)).alias("test"))
-    chosen = strictest.select("stratum", "test.*").join(proposals, "stratum")
+    figures = ["n_holdout", "n_rejected", "n_caught", "p_value"]
+    test = F.max(F.struct(F.expr("n_caught - n_rejected"), "leniency", *figures)).alias("test")
+    best = passed.groupBy("stratum").agg(test).select("stratum", "test.*")
     cutoffs = F.transform_values("proposal", relaxed).alias("cutoffs")
-    return chosen.select("stratum", cutoffs, *figures)
+    return best.join(proposals, "stratum").select("stratum", cutoffs, *figures)
+
+
+def _label_counts() -> list[Column]:
+    return [F.expr("sum(label) AS good"), F.expr("sum(1 - label) AS bad")]
