@@ -1,11 +1,13 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents
 from tests.support import frame, tuples
-from zonelake.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from zonelake.llm import exact_dedup
+from zonelake.llm.exact_dedup import MergeTree, drop_exact_duplicates, exact_duplicates
 
 
 @pytest.mark.parametrize(
@@ -18,7 +20,7 @@ def test_any_tree_gives_the_groups_of_equal_texts(spark, partitions, fan_in, dig
     texts = [f"text{source.choice(gaps)}{source.randrange(150)}" for _ in range(400)]
     texts += [*ODD_TEXTS, " one", "one ", "ONE"] + ["hot"] * 200
     source.shuffle(texts)
-    result = exact_duplicates(documents(spark, texts, partitions), fan_in, digest_bits)
+    result = exact_duplicates(documents(spark, texts, partitions), MergeTree(fan_in, digest_bits))
     assert by_id(result) == brute_force.equal_texts(texts)
 
 
@@ -37,3 +39,9 @@ def test_one_row_stays_even_if_rows_repeat_or_have_no_id(spark):
     ]
     kept = tuples(drop_exact_duplicates(docs), "doc_id", "text", "lang")
     assert kept == [(None, "c", None), (-1, "b", None), (7, "a", "de")]
+
+
+def test_different_texts_are_never_merged_even_if_their_proofs_collide(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_proof", lambda text: F.lit(bytes(32)))
+    with pytest.raises(RuntimeError, match="Different texts"):
+        exact_duplicates(documents(spark, "abc"), MergeTree(digest_bits=1))

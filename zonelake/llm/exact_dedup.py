@@ -8,22 +8,23 @@ level and no root ever holds all digests.
 
 At every level, entries with one digest become one entry with the smallest ID, but only if their
 SHA-256 proofs show that the texts are the same. A text that fills a third of the corpus is thus a
-single entry of each run, and texts themselves are never exchanged.
+single entry of each run, and the runs carry no texts. The members of the final groups are compared
+once more, byte by byte.
 """
 
 import heapq
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelake.llm.documents import KEY, SPACES, doc_id, one_row_per_key, row_key, whole_text
-from zonelake.operators.joins import look_up
-from zonelake.storage.scratch import materialize
+from zonelake.storage.scratch import Workspace, materialize
 
 # A partition with more rows than this starts several runs.
 RUN_ROWS = 2**16
@@ -46,37 +47,52 @@ _GROUPS = "proof binary, keep_id bigint, keep_serial bigint, group_size bigint"
 Deal = Callable[[int, np.ndarray], pa.Table]
 
 
-def exact_duplicates(docs: DataFrame, fan_in: int = 8, digest_bits: int = 62) -> DataFrame:
+@dataclass(frozen=True)
+class MergeTree:
+    fan_in: int = 8
+    # Fewer bits cost balance, never correctness.
+    digest_bits: int = 62
+    # Whether to compare the texts of each final group byte by byte. That takes one shuffle of the
+    # texts, which those who trust SHA-256 can save.
+    confirm_texts: bool = True
+
+    def __post_init__(self) -> None:
+        if self.fan_in < 2 or not 1 <= self.digest_bits <= 62:
+            raise ValueError("fan_in must be at least 2, and digest_bits between 1 and 62.")
+
+
+def exact_duplicates(docs: DataFrame, tree: MergeTree = MergeTree()) -> DataFrame:
     """For every row: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
     Texts are equal if they are identical once each run of white space is one space. Of equal
     texts, the row with the smallest ID is kept; a null ID comes last. Exactly one row of a group
-    is kept, also if that row is repeated. Fewer `digest_bits` cost balance, never correctness.
+    is kept, also if that row is repeated.
     """
     text_sha256 = F.lower(F.hex("proof")).alias("text_sha256")
-    verdicts = _verdicts(docs, fan_in, digest_bits)
-    return verdicts.select("doc_id", "keep_id", "group_size", "kept", text_sha256)
+    return _verdicts(docs, tree).select("doc_id", "keep_id", "group_size", "kept", text_sha256)
 
 
-def drop_exact_duplicates(docs: DataFrame, fan_in: int = 8, digest_bits: int = 62) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, tree: MergeTree = MergeTree()) -> DataFrame:
     """The documents that `exact_duplicates` keeps."""
-    return one_row_per_key(docs, _verdicts(docs, fan_in, digest_bits).where("kept"))
+    return one_row_per_key(docs, _verdicts(docs, tree).where("kept"))
 
 
-def _verdicts(docs: DataFrame, fan_in: int, digest_bits: int) -> DataFrame:
-    if fan_in < 2 or not 1 <= digest_bits <= 62:
-        raise ValueError("fan_in must be at least 2, and digest_bits between 1 and 62.")
+def _verdicts(docs: DataFrame, tree: MergeTree) -> DataFrame:
     normal = F.regexp_replace(whole_text(), f"[{SPACES}]+", " ").alias("normal")
+    texts = docs.select(*row_key(), doc_id(), normal)
     rows = materialize(
-        docs.select(*row_key(), doc_id(), normal).select(
+        texts.select(
             *KEY,
             "doc_id",
             F.monotonically_increasing_id().alias("serial"),
-            F.shiftrightunsigned(F.xxhash64("normal"), 64 - digest_bits).alias("digest"),
-            F.unhex(F.sha2("normal", 256)).alias("proof"),
+            F.shiftrightunsigned(F.xxhash64("normal"), 64 - tree.digest_bits).alias("digest"),
+            _proof(F.col("normal")).alias("proof"),
         )
     )
-    return look_up(rows, _merge_tree(rows, fan_in, digest_bits), ["proof"]).selectExpr(
+    groups = materialize(_merge_tree(rows, tree.fan_in, tree.digest_bits))
+    if tree.confirm_texts:
+        _confirm(texts, rows.join(groups, "proof", "left_semi"))
+    return rows.join(groups, "proof", "left").selectExpr(
         *KEY,
         "doc_id",
         "proof",
@@ -86,6 +102,18 @@ def _verdicts(docs: DataFrame, fan_in: int, digest_bits: int) -> DataFrame:
     )
 
 
+def _proof(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _confirm(texts: DataFrame, members: DataFrame) -> None:
+    with Workspace(texts.sparkSession) as work:
+        members = work.save(members.select(*KEY, "proof").distinct())
+        versions = texts.join(members, KEY).select("proof", "normal").distinct()
+        if not work.save(versions.groupBy("proof").count().where("count > 1")).isEmpty():
+            raise RuntimeError("Different texts have the same SHA-256, so nothing is dropped.")
+
+
 def _merge_tree(rows: DataFrame, fan_in: int, digest_bits: int) -> DataFrame:
     """One row for each text that occurs more than once."""
     run_count = rows.where(F.col("serial") % RUN_ROWS == 0).count()
