@@ -30,7 +30,7 @@ def test_every_known_notice_is_found_inside_other_text_and_named_alone(spark):
     assert [row["licenses"] for row in result] == expected
 
 
-@pytest.mark.parametrize("broadcast_limit", [500_000, 0])
+@pytest.mark.parametrize("broadcast_limit", [licenses.MAX_BROADCAST_SHINGLES, 0])
 def test_bands_lose_no_match_of_the_brute_force_version(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(licenses, "MAX_BROADCAST_SHINGLES", broadcast_limit)
     source = random.Random(11)

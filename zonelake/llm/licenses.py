@@ -26,7 +26,7 @@ from zonelake.storage.scratch import Workspace, materialize
 SHINGLE_WORDS = 3
 LARGEST_SCALE = 8
 # The tables made from the templates are broadcast up to this many template shingles.
-MAX_BROADCAST_SHINGLES = 500_000
+MAX_BROADCAST_SHINGLES = 100_000
 
 
 @dataclass(frozen=True)
