@@ -76,9 +76,9 @@ def _survey(records: DataFrame) -> DataFrame:
     """Each file's `first` record, and its `header`, `problem` and `layout`."""
     record = F.col("record")
     unquoted = F.replace(record, F.lit('"'))
-    names = [signature[0] for signature in csv_files.SIGNATURES.values()]
+    fits = (F.least(*map(unquoted.contains, names)) for names in csv_files.SIGNATURES.values())
     files = records.groupBy("file_path").agg(
-        F.count_if(F.greatest(*map(unquoted.contains, names))).alias("header_lookalikes"),
+        F.count_if(F.greatest(*fits)).alias("header_lookalikes"),
         F.min(F.when(record != "", F.struct("block", "place", record))).alias("first"),
         F.bool_and(csv_text.quotes_are_closed(record)).alias("is_closed"),
         F.bool_and(F.is_valid_utf8(record)).alias("is_utf8"),
