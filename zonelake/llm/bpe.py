@@ -8,6 +8,7 @@ those that the vocabulary is used with.
 
 import json
 import re
+import string
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,9 +29,9 @@ _ENCODED = "doc_id bigint, n_tokens bigint, token_ids binary"
 # Words, and pieces of words, whose tokens a task remembers.
 _REMEMBERED = 2**18
 
-_IS_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # The bytes with which any white space of Unicode can begin in UTF-8.
 _SPACE_BEGINNINGS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_BEFORE, _BETWEEN = 1, 2
 
 
 @dataclass(frozen=True)
@@ -124,8 +125,7 @@ class _TextEncoder:
         self._special = {text: _packed([token]) for text, token in special_tokens.items()}
         longest_first = sorted(special_tokens, key=len, reverse=True)
         self._find_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        beginnings = [*_SPACE_BEGINNINGS, *(text.encode()[0] for text in special_tokens)]
-        self._begins_word = ~np.isin(np.arange(256), beginnings)
+        self._may_cut = _cut_table(special_tokens)
         encoder = BacktrackingEncoder(merges)
         self._pieces = Memo(lambda piece: _packed(encoder.encode(piece)), _REMEMBERED)
         self._words: dict[bytes, bytes] = {}
@@ -134,10 +134,11 @@ class _TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The packed IDs of all texts back to back, and the offsets around those of each text."""
         data, offsets = raw_bytes(texts)
-        # No piece reaches across the point before the last white space in front of a word.
+        kinds = self._may_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: len(data[1:])] = _IS_ASCII_SPACE[data[:-1]] & self._begins_word[data[1:]]
+        is_cut[: len(kinds)] = kinds == _BEFORE
         is_cut[offsets - 1] = False
+        is_cut[1:][: len(kinds)] |= kinds == _BETWEEN
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
@@ -154,15 +155,33 @@ class _TextEncoder:
             self._words.clear()
             self._pieces.clear()
             self._held_bytes = len(word)
-        ids = []
-        for part in self._find_special.split(word.decode(errors="replace")):
-            if part in self._special:
-                ids.append(self._special[part])
-            else:
-                ids += [self._pieces[piece] for piece, _ in self._split(self._normalize(part))]
-        packed = self._words[word] = b"".join(ids)
+        text = word.decode(errors="replace")
+        if self._find_special.search(text):
+            parts = self._find_special.split(text)
+            packed = b"".join(self._special.get(part) or self._plain(part) for part in parts)
+        else:
+            packed = self._plain(text)
+        self._words[word] = packed
         return packed
 
+    def _plain(self, text: str) -> bytes:
+        return b"".join([self._pieces[piece] for piece, _ in self._split(self._normalize(text))])
+
+
+def _cut_table(special_tokens: dict[str, int]) -> np.ndarray:
+    """For each two bytes in a row, whether no piece reaches across a cut before or between them.
+
+    That holds before the last white space in front of a word, and between a letter and a mark.
+    """
+    special = "".join(special_tokens).encode()
+    table = np.zeros((256, 256), np.uint8)
+    other_starts = [*_SPACE_BEGINNINGS, *(text.encode()[0] for text in special_tokens)]
+    word_starts = np.setdiff1d(np.arange(256), other_starts)
+    marks = np.setdiff1d(list(string.punctuation.encode()), list(special))
+    table[np.ix_(list(string.whitespace.encode()), word_starts)] = _BEFORE
+    table[np.ix_(list(string.ascii_letters.encode()), marks)] = _BETWEEN
+    return table
+
 
 def _packed(tokens: list[int]) -> bytes:
     return struct.pack(f"<{len(tokens)}I", *tokens)
