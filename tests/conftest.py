@@ -36,6 +36,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         # A zone with daylight saving shows that results do not depend on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
+        # As on a cluster, tasks cannot import the package from the working folder.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.log.level": "ERROR",
         **log_settings(tmp_path_factory.mktemp("events")),
     }

@@ -101,7 +101,7 @@ def test_compressed_samples_are_never_inflated_as_a_whole():
     variables = {"srate": 1, "nbchan": 4, "pnts": 1_000_000, "data": [0.0] * 4_000_000}
     payload = memoryview(mat_file({"EEG": variables}, compress=True))
     tracemalloc.start()
-    samples = sum(map(len, matlab.frames(payload)))
+    samples = sum(map(len, matlab.sample_frames(payload)))
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert samples == 1_000_000 and peak < 10_000_000

@@ -9,5 +9,6 @@ import sys
 from pyspark import cloudpickle
 
 # The few Python helpers that run inside tasks travel with those tasks, so executors need no
-# installed copy of this package.
+# installed copy of this package. Such a helper should import names, not modules: it takes all that
+# it refers to along.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from zonelake.functions import paths
 from zonelake.scans import brainvision, edf, matlab
+from zonelake.scans.brainvision import VALUE_TYPES
+from zonelake.scans.matlab import sample_frames
 from zonelake.scans.moments import SPREAD_FIELDS, Moments, in_pieces, whole_frames
 from zonelake.schemas import ddl
 from zonelake.sources.payloads import decode_column
@@ -49,7 +51,7 @@ def _of_single_file(payload: memoryview, layout: dict | None) -> tuple:
 
 def _of_container(payload: memoryview) -> list[Moments]:
     moments = []
-    for frames in matlab.frames(payload):
+    for frames in sample_frames(payload):
         moments = moments or [Moments(frames.shape[1])]
         moments[0].add(frames)
     return moments
@@ -75,7 +77,7 @@ def _of_records(payload: memoryview, layout: dict) -> list[Moments]:
 
 
 def _of_sample_file(payload: memoryview, layout: dict) -> tuple:
-    dtype = np.dtype(brainvision.VALUE_TYPES[layout["binary_format"]])
+    dtype = np.dtype(VALUE_TYPES[layout["binary_format"]])
     resolutions = np.array(layout["resolutions"], float)
 
     def profile(data: memoryview, scales: np.ndarray) -> Moments:

@@ -48,7 +48,7 @@ def validate(scan_files: DataFrame) -> DataFrame:
     return judged.select("file_path", fields_of(F.col("as_container")))
 
 
-def frames(payload: memoryview) -> Iterator[np.ndarray]:
+def sample_frames(payload: memoryview) -> Iterator[np.ndarray]:
     """The samples of a container in pieces, with one column per channel; none if it is invalid."""
     try:
         scope, _, channels, _ = _describe(payload)
