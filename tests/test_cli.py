@@ -43,6 +43,12 @@ def test_a_stream_feeds_the_leaderboard(run, feed):
     assert "anxiety" in run("show", "mention_leaderboard")
 
 
+def test_the_download_queue_needs_to_know_where_to_fetch_from(run):
+    with pytest.raises(SystemExit, match="base_url"):
+        run("job", "track_planned_downloads")
+    assert "0 rows" in run("job", "track_planned_downloads", "--base-url", "https://host.example/")
+
+
 def test_an_option_that_does_not_apply_is_refused(run):
     with pytest.raises(SystemExit, match="takes no entity"):
         run("show", "latest_articles", "--entity", "spain")
