@@ -82,10 +82,13 @@ def test_decoding_copes_with_nulls_unknown_ids_and_half_characters(spark):
     assert tuples(decode(encoded, tokenizer)) == [(0, ""), (1, "ab"), (2, "�")]
 
 
-def test_a_tokenizer_that_would_give_other_ids_is_refused(tmp_path):
+@pytest.mark.parametrize(
+    "change, reason", [({"add_prefix_space": True}, "plain"), ({"use_regex": False}, "borders")]
+)
+def test_a_tokenizer_that_would_give_other_ids_is_refused(tmp_path, change, reason):
     with open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8") as file:
         description = json.load(file)
-    description["pre_tokenizer"]["add_prefix_space"] = True
+    description["pre_tokenizer"] |= change
     (tmp_path / "other.json").write_text(json.dumps(description))
-    with pytest.raises(ValueError, match="byte-level"):
+    with pytest.raises(ValueError, match=reason):
         Tokenizer.from_file(tmp_path / "other.json")

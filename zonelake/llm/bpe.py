@@ -57,6 +57,8 @@ class Tokenizer:
         special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         steps = {step: settings[step] for step in ("normalizer", "pre_tokenizer")}
         splitter = json.dumps({**steps, "model": {"type": "BPE", "vocab": {}, "merges": []}})
+        if not _TextEncoder(merges, splitter, special).cuts_are_harmless():
+            raise ValueError("The tokenizer has pieces that reach across the borders of words.")
 
         # Without a decoder, tokens are written as in the vocabulary, with spaces between them.
         as_bytes, separator = (_byte_alphabet(), b"") if settings["decoder"] else ({}, b" ")
@@ -137,6 +139,7 @@ class _TextEncoder:
         kinds = self._may_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[: len(kinds)] = kinds == _BEFORE
+        # White space at the end of a text is not in front of the next text's first word.
         is_cut[offsets - 1] = False
         is_cut[1:][: len(kinds)] |= kinds == _BETWEEN
         is_cut[offsets] = True
@@ -148,6 +151,11 @@ class _TextEncoder:
         ids, word_offsets = raw_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
         return ids, word_offsets[np.searchsorted(cuts, offsets)]
 
+    def cuts_are_harmless(self) -> bool:
+        """Whether a text with every kind of cut gets the same tokens as it does uncut."""
+        probe = "It's a b.c, d-e!!\n\nF  12\tg.\nh (i)j"
+        return self.encode(pa.array([probe]))[0].tobytes() == self._plain(probe)
+
     def _learn(self, word: bytes) -> bytes:
         # Words can be long, so their bytes are limited as well as their number.
         self._held_bytes += len(word)
