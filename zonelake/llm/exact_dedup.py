@@ -107,9 +107,10 @@ def _proof(text: Column) -> Column:
 
 
 def _confirm(texts: DataFrame, members: DataFrame) -> None:
+    # The members are a share of the corpus, without any bound, so they are never broadcast.
+    members = members.select(*KEY, "proof").distinct().hint("merge")
+    versions = texts.join(members, KEY).select("proof", "normal").distinct()
     with Workspace(texts.sparkSession) as work:
-        members = work.save(members.select(*KEY, "proof").distinct())
-        versions = texts.join(members, KEY).select("proof", "normal").distinct()
         if not work.save(versions.groupBy("proof").count().where("count > 1")).isEmpty():
             raise RuntimeError("Different texts have the same SHA-256, so nothing is dropped.")
 
