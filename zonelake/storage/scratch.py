@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +28,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class Workspace:
-    """The scratch tables of one job. As a context manager it removes those not kept on exit."""
+    """The scratch tables of one job. As a context manager it removes those not kept on exit.
 
-    def __init__(self, spark: SparkSession):
+    Shuffle files fill the executors' disks until some later garbage collection. A job with several
+    large shuffles can ask to `free_shuffle_files` as each table is done. That turns a session
+    setting on meanwhile, under which other threads of the session cannot use MLlib or `.rdd`.
+    """
+
+    def __init__(self, spark: SparkSession, free_shuffle_files: bool = False):
+        self._frees_shuffle_files = free_shuffle_files
         self._root = Folder(spark, _scratch_root(spark))
         self._names: dict[DataFrame, str] = {}
 
@@ -44,7 +50,7 @@ class Workspace:
         """Write the rows to a new table and return that table."""
         spark, name = rows.sparkSession, f"zonelake-stage-{uuid.uuid4().hex}"
         uri = (self._root / name).uri
-        with _freeing_shuffle_files(spark):
+        with _freeing_shuffle_files(spark) if self._frees_shuffle_files else nullcontext():
             rows.write.parquet(uri)
         table = spark.read.schema(rows.schema).parquet(uri)
         self._names[table] = name
@@ -70,10 +76,7 @@ class Workspace:
 
 @contextmanager
 def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a statement's shuffle files when it ends, unless the user chose otherwise.
-
-    By default they fill the executors' disks until some later garbage collection.
-    """
+    """Have Spark drop a statement's shuffle files when it ends, unless the user has chosen."""
     if spark.conf.get(_FREE_SHUFFLE_FILES, None) is not None:
         yield
         return
