@@ -117,7 +117,7 @@ def store_with_all_columns(lake: Lake) -> DataFrame:
     lake.set_aside("clean_csv_all_columns", unusable)
     records = materialize(reduce(DataFrame.union, (clean_cells(parsed, one) for one in LAYOUTS)))
     files = parsed.select("download_id", "layout", "header")
-    lake.replace(catalog.CLEANED_CSV_FILES, _as_csv_files(records, files))
+    lake.table(catalog.CLEANED_CSV_FILES).replace(_as_csv_files(records, files))
 
     cells = records.join(files, "download_id").select("*", F.posexplode("cells"))
     return cells.selectExpr(
