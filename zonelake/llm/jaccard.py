@@ -85,7 +85,7 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Every row's key, ID and `n_shingles`, with the `leader`: the first row of its component."""
     texts = docs.select(*row_key(), doc_id(), whole_text())
     itself = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *KEY)
-    with Workspace(docs.sparkSession) as work:
+    with Workspace(docs.sparkSession, free_shuffle_files=True) as work:
         rows = work.keep(_screen(work, texts, similarity))
         suspects = texts.join(rows.where("may_link").select(KEY), KEY, "left_semi")
         schema = f"{_NAMED}, digest binary, shingles array<bigint>, parity array<bigint>"

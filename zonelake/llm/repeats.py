@@ -42,7 +42,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, group_size: int = 256) ->
     if length < 2 or group_size < 2:
         raise ValueError("length and group_size must be at least 2.")
     texts = docs.select(*row_key(), doc_id(), whole_text().cast("binary").alias("text"))
-    with Workspace(docs.sparkSession) as work:
+    with Workspace(docs.sparkSession, free_shuffle_files=True) as work:
         covered = _covered_stretches(work, texts.drop("doc_id"), length, group_size)
         by_text = materialize(covered.groupBy(KEY).agg(_sorted_set("start", "size").alias("spans")))
     marked = texts.join(by_text, KEY, "left")
