@@ -108,10 +108,10 @@ def _proof(text: Column) -> Column:
 
 def _confirm(texts: DataFrame, members: DataFrame) -> None:
     # The members are a share of the corpus, without any bound, so they are never broadcast.
-    members = members.select(*KEY, "proof").distinct().hint("merge")
-    versions = texts.join(members, KEY).select("proof", "normal").distinct()
+    versions = texts.join(members.hint("merge"), KEY, "left_semi").select("normal").distinct()
+    clashes = versions.groupBy(_proof(F.col("normal")).alias("proof")).count().where("count > 1")
     with Workspace(texts.sparkSession, free_shuffle_files=True) as work:
-        if not work.save(versions.groupBy("proof").count().where("count > 1")).isEmpty():
+        if not work.save(clashes).isEmpty():
             raise RuntimeError("Different texts have the same SHA-256, so nothing is dropped.")
 
 
