@@ -114,19 +114,19 @@ def _draw(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 def _fit_rates(cells: DataFrame, mixture: Mixture) -> DataFrame:
     """The sampling `probability` of each `cell`."""
-    probability = F.least("rate", F.lit(1.0))
+    probability, places = F.least("rate", F.lit(1.0)), range(len(mixture.dimensions))
     with Workspace(cells.sparkSession) as work:
-        cells = work.save(cells.withColumn("rate", F.lit(float(mixture.token_share))))
-        budget = mixture.token_share * _total(cells, F.col("tokens"))
-        goals = [
-            work.save(_goals(cells, place, mixture, budget))
-            for place in range(len(mixture.dimensions))
-        ]
+        counted = work.save(cells)
+        budget = mixture.token_share * _total(counted, F.col("tokens"))
+        cells = counted.withColumn("rate", F.lit(float(mixture.token_share)))
+        for place in places:
+            cells = _join_on_value(cells, place, _goals(counted, place, mixture, budget))
+        cells = work.replace(counted, cells)
+
         for _ in range(mixture.max_sweeps):
-            raked = cells.withColumn("before", probability)
-            for place, goal in enumerate(goals):
-                raked = _rake(raked, place, goal)
-            cells = work.replace(cells, raked)
+            for place in places:
+                marked = cells if place else cells.withColumn("before", probability)
+                cells = work.replace(cells, _rake(marked, place))
             moved = _total(cells, F.col("tokens") * F.abs(probability - F.col("before")))
             if moved <= mixture.tolerance * budget:
                 break
@@ -136,7 +136,7 @@ def _fit_rates(cells: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _goals(cells: DataFrame, place: int, mixture: Mixture, budget: float) -> DataFrame:
-    """The tokens, as `goal`, that each `value` of one dimension should contribute."""
+    """The tokens, as `goal_<place>`, that each `value` of one dimension should contribute."""
     margin = cells.groupBy(F.col("cell")[place].alias("value")).agg(F.sum("tokens").alias("tokens"))
     weight = F.col("tokens") ** mixture.flattening
     if (target := mixture.targets.get(mixture.dimensions[place])) is not None:
@@ -144,19 +144,21 @@ def _goals(cells: DataFrame, place: int, mixture: Mixture, budget: float) -> Dat
         weights = F.create_map(*entries).cast("map<string, double>")
         weight = F.coalesce(F.try_element_at(weights, F.col("value")), F.lit(0.0))
     total = _total(margin.where("tokens > 0"), weight)
-    return margin.select("value", (weight * (budget / (total or 1))).alias("goal"))
+    return margin.select("value", (weight * (budget / (total or 1))).alias(f"goal_{place}"))
 
 
-def _rake(cells: DataFrame, place: int, goals: DataFrame) -> DataFrame:
+def _rake(cells: DataFrame, place: int) -> DataFrame:
     """Scale the rates so that the expected tokens of each value of one dimension meet its goal."""
-    cells = cells.withColumn("value", F.col("cell")[place])
-    reached = cells.groupBy("value").agg(F.expr("sum(tokens * least(rate, 1)) AS reached"))
-    factors = reached.join(goals, "value").selectExpr(
-        "value", "coalesce(try_divide(goal, reached), sign(goal)) AS factor"
-    )
+    goal, reached = F.max(f"goal_{place}"), F.expr("sum(tokens * least(rate, 1))")
+    factor = F.coalesce(F.try_divide(goal, reached), F.sign(goal)).alias("factor")
+    factors = cells.groupBy(F.col("cell")[place].alias("value")).agg(factor)
     # The rates of an exhausted value would grow without end, to no effect.
     rate = F.least(F.col("rate") * F.col("factor"), F.lit(1e100))
-    return cells.join(factors, "value").withColumn("rate", rate).drop("value", "factor")
+    return _join_on_value(cells, place, factors).withColumn("rate", rate).drop("factor")
+
+
+def _join_on_value(cells: DataFrame, place: int, facts: DataFrame) -> DataFrame:
+    return cells.withColumn("value", F.col("cell")[place]).join(facts, "value").drop("value")
 
 
 def _total(rows: DataFrame, value: Column) -> float:
