@@ -12,7 +12,6 @@ from zonelake.lake import Lake
 from zonelake.operators.joins import look_up
 from zonelake.operators.ranking import keep_first, keep_greatest
 from zonelake.scans import brainvision, edf, matlab, nifti, verdicts
-from zonelake.storage.scratch import materialize
 
 # Marker files (.vmrk) are landed with a recording but are not recordings themselves.
 RECORDING_EXTENSIONS = tuple(name for name in paths.EEG_EXTENSIONS if name != ".vmrk")
@@ -99,15 +98,16 @@ def _newest(scans: DataFrame, subject: Sequence[str]) -> DataFrame:
 
 
 def _without_superseded(scan_files: DataFrame, subject: Sequence[str]) -> DataFrame:
-    """The landed MRI files, less older versions where that takes no shuffle of their contents."""
+    """The landed MRI files, less as many older versions as a broadcast can name.
+
+    This only saves work, without shuffling any content. The caller still picks the newest.
+    """
     is_volume = F.col("file_path").endswith(paths.MRI_EXTENSION)
     volumes = scan_files.where(paths.in_dataset_folder("file_path", "nii") & is_volume)
     listed = _with_scan_fields(volumes.select("file_path"))
     older = listed.join(_newest(listed, subject), "file_path", "left_anti")
-    older = materialize(older.select("file_path"))
-    if older.count() > MAX_BROADCAST_PATHS:
-        return volumes
-    return volumes.join(F.broadcast(older), "file_path", "left_anti")
+    skipped = F.broadcast(older.select("file_path").limit(MAX_BROADCAST_PATHS))
+    return volumes.join(skipped, "file_path", "left_anti")
 
 
 def _with_scan_fields(files: DataFrame) -> DataFrame:
