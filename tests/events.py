@@ -66,6 +66,11 @@ class Work:
             stages[stage].append(metrics["Shuffle Read Metrics"]["Total Records Read"])
         return list(stages.values())
 
+    @property
+    def bytes_to_driver(self) -> list[int]:
+        """The size of each task's result, which includes a few kilobytes of metrics."""
+        return [metrics["Result Size"] for _, metrics in self._tasks()]
+
     def _tasks(self) -> list[tuple[int, dict]]:
         ended = (event for event in self.events if "Task Metrics" in event)
         return [(event["Stage ID"], event["Task Metrics"]) for event in ended]

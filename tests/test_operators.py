@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tests import brute_force
-from tests.events import watch
+from tests.events import SMALL_LIMITS, watch
 from tests.support import assert_same_rows, frame, rows_of, session_settings, tuples
 from zonelake.analytics import coauthors
 from zonelake.operators import pagerank
@@ -109,7 +109,10 @@ def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
     assert found == sorted(item for item in least.items() if item[0] != item[1])
 
 
-@pytest.mark.parametrize("max_direct_team, max_broadcast", [(3, 1_000), (100, 1_000), (100, 0)])
+@pytest.mark.parametrize(
+    "max_direct_team, max_broadcast",
+    [(3, 1_000), (100, 1_000), (100, 0), (3, 100_000), (100, 100_000)],
+)
 def test_influence_is_exact_by_every_route(spark, monkeypatch, max_direct_team, max_broadcast):
     monkeypatch.setattr(pagerank, "MAX_BROADCAST_VALUES", max_broadcast)
     rng = random.Random(3)
@@ -119,3 +122,33 @@ def test_influence_is_exact_by_every_route(spark, monkeypatch, max_direct_team,
     papers = frame(spark, {"authors": "string"}, ({"authors": names} for names in lists))
     ranked = coauthors.influence(papers, max_direct_team=max_direct_team)
     assert_same_rows(rows_of(ranked), brute_force.page_rank(brute_force.coauthors(lists)))
+
+
+def rank_star(spark, leaves: int, iterations: int):
+    """PageRank of a graph in which node 0 is the only neighbour of all the others."""
+    spokes = spark.range(1, leaves + 1, numPartitions=12)
+    outwards = spokes.selectExpr("0L AS source", "id AS target", "1 AS weight")
+    edges = outwards.union(outwards.select("target", "source", "weight"))
+    nodes = spark.range(leaves + 1, numPartitions=12).toDF("node")
+    return pagerank.page_rank(nodes, [edges], iterations)
+
+
+def test_the_scores_of_a_large_graph_stay_on_the_executors(spark):
+    leaves, ranked = 120_000, []
+    work = watch(spark, lambda: ranked.append(rank_star(spark, leaves, 20)))
+    assert max(work.bytes_to_driver) < 100_000
+
+    hub = leaf = even = 1 / (leaves + 1)
+    for _ in range(20):
+        hub, leaf = 0.15 * even + 0.85 * leaf * leaves, 0.15 * even + 0.85 * hub / leaves
+    assert tuples(ranked[0].groupBy("degree", "score").count()) == [
+        (1, pytest.approx(leaf), leaves),
+        (leaves, pytest.approx(hub), 1),
+    ]
+
+
+def test_the_shuffled_edges_of_a_hot_node_are_spread_over_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(pagerank, "MAX_BROADCAST_VALUES", 0)
+    with session_settings(spark, SMALL_LIMITS | {"spark.sql.files.maxPartitionBytes": "1m"}):
+        work = watch(spark, lambda: rank_star(spark, 9_000, 3))
+    assert max(map(max, work.shuffled_rows)) < 9_000 / 2

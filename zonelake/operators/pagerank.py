@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.storage.scratch import Workspace, materialize
+from zonelake.storage.scratch import Workspace
 
-# Up to this many values, of 16 bytes each, are broadcast, so that the edges never move.
+# The most values that a run may broadcast, and so pass through the driver, in all its joins.
 MAX_BROADCAST_VALUES = 2_000_000
 
 # Iterations between two written copies of the scores, which is all that a failure can cost.
@@ -23,23 +23,34 @@ def page_rank(
     `target` and `weight`. One hop is a plain edge list; with more, a dense block of the graph can
     pass through a hub instead of through all its pairs. `nodes` lists each node and hub once.
     """
-    with Workspace(nodes.sparkSession) as work:
-        names = work.save(nodes.withColumn("id", F.monotonically_increasing_id()))
-        # Beyond the limit edges are shuffled, and adaptive execution splits those of a hot node.
-        strategy = "broadcast" if names.count() <= MAX_BROADCAST_VALUES else "shuffle_hash"
+    strategy = _join_strategy(nodes.count(), len(hops), iterations)
+    with Workspace(nodes.sparkSession, free_shuffle_files=strategy != "broadcast") as work:
+        names = work.save(nodes.withColumn("id", F.monotonically_increasing_id())).hint(strategy)
         hops = [work.save(_between_ids(hop, names)) for hop in hops]
         neighbours = _spread(names.selectExpr("id", "1D AS value"), hops, strategy)
         degrees = work.save(neighbours.selectExpr("id", "CAST(value AS BIGINT) AS degree"))
+        # Each sum arrives with its node's degree, which spares a join per iteration. It also has
+        # both sides of the next join shuffled, so adaptive execution can split a hot node's edges.
+        of_targets = degrees.withColumnRenamed("id", "target").hint(strategy)
+        hops[-1] = work.replace(hops[-1], hops[-1].join(of_targets, "target"))
 
         even_share = 1 / max(degrees.count(), 1)
         score = ((1 - damping) * even_share + damping * F.col("value")).alias("score")
         scores = saved = degrees.withColumn("score", F.lit(even_share))
         for done in range(1, iterations + 1):
             received = _spread(scores.selectExpr("id", "score / degree AS value"), hops, strategy)
-            scores = received.join(degrees.hint(strategy), "id").select("id", "degree", score)
+            scores = received.select("id", "degree", score)
             if done % _ITERATIONS_PER_STAGE == 0 and done < iterations:
                 scores = saved = work.replace(saved, scores)
-        return materialize(scores.join(names, "id").select("node", "degree", "score"))
+        return work.keep(work.save(scores.join(names, "id").select("node", "degree", "score")))
+
+
+def _join_strategy(node_count: int, hop_count: int, iterations: int) -> str:
+    """Broadcast only if all the joins together, each with a value per node, keep to the limit."""
+    # A hop is joined for its two ends, for the degrees and in each iteration. Two more joins hand
+    # out the degrees and bring the names back.
+    joins = hop_count * (3 + iterations) + 2
+    return "broadcast" if node_count * joins <= MAX_BROADCAST_VALUES else "shuffle_hash"
 
 
 def _between_ids(hop: DataFrame, names: DataFrame) -> DataFrame:
