@@ -1,12 +1,13 @@
 """Trusted-zone jobs. All rows and files here, the deliberately broken ones too, are made up."""
 
 from datetime import date, datetime
-from itertools import permutations
+from itertools import groupby, permutations
 from pathlib import Path
 
 import pytest
 
 from tests.builders import catalog_reply, download, paper, post, prevalence, study
+from tests.events import watch
 from tests.support import NOON, frame, tuples
 from zonelake import catalog
 from zonelake.storage.versioned import VersionedTable
@@ -45,6 +46,27 @@ def test_therapy_is_stored_by_source_file_with_day_first_dates(lake, feed):
     assert file.read_text().splitlines()[1].startswith("a.csv,,,04/03/2020,04/03/2020")
 
 
+def test_many_source_files_share_a_few_folders_and_stay_together(lake, feed):
+    rows = [(f"{number}.csv", year) for year in (2000, 2001) for number in range(300)]
+    feed("prevalence_rows", *({"source_file": name, "year_text": str(year)} for name, year in rows))
+    assert tuples(statistics.store_prevalence(lake), "source_file", "year") == sorted(rows)
+    files = list(Path(lake.table(catalog.PREVALENCE).folder.uri).glob("*/*.csv"))
+    assert len(files) <= 32
+    names = (line.split(",")[0] for file in files for line in file.read_text().splitlines()[1:])
+    assert len(list(groupby(names))) == 300
+
+
+@pytest.mark.parametrize("sources", [20, 300])
+def test_one_source_file_is_read_from_its_folder_alone(lake, feed, sources):
+    rows = ({"source_file": f"data/{n}.csv", "year_text": str(n)} for n in range(sources))
+    feed("prevalence_rows", *rows)
+    statistics.store_prevalence(lake)
+    one, found = statistics.read_source(lake, catalog.PREVALENCE, "data/7.csv"), []
+    work = watch(lake.spark, lambda: found.extend(tuples(one, "source_file", "year")))
+    assert found == [("data/7.csv", 7)]
+    assert "PartitionFilters: [source#" in work.plans
+
+
 def test_csv_files_are_cleaned_by_layout_and_the_rest_quarantined(lake, feed):
     feed(
         "downloads",

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelake import catalog
@@ -22,8 +22,14 @@ from zonelake.schemas import (
     THERAPY_HEADERS,
     THERAPY_MEASURES,
 )
+from zonelake.storage.scratch import Workspace
 from zonelake.storage.tables import TableSpec
 
+# Every folder costs a file to write and a listing task in each read, however few rows it has. So
+# up to this many source files get a folder each, and more than that share a fixed set of folders.
+MAX_OWN_FOLDERS = 256
+_SHARED_FOLDERS = 32
+
 
 def blank_null_tokens(raw: DataFrame, cells: Iterable[str]) -> DataFrame:
     """Turn cells such as 'NA' and '' into null."""
@@ -98,9 +104,28 @@ def store_therapy(lake: Lake) -> DataFrame:
 
 
 def store_by_source(lake: Lake, spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """Replace a trusted table that has a folder for each source file."""
-    filed = rows.withColumn("source", folder_name(file_name("source_file")))
-    return lake.replace(spec, filed).drop("source")
+    """Replace a trusted table in which all rows of a source file lie together in one folder."""
+    with Workspace(lake.spark) as work:
+        rows = work.save(rows)
+        are_few = rows.select("source_file").distinct().count() <= MAX_OWN_FOLDERS
+        folder_of = _own_folder if are_few else _shared_folder
+        filed = rows.withColumn("source", folder_of(F.col("source_file")))
+        return lake.replace(spec, filed).drop("source")
+
+
+def read_source(lake: Lake, spec: TableSpec, source_file: str) -> DataFrame:
+    """The rows of one file in a table that `store_by_source` wrote. Only its folder is opened."""
+    name = F.lit(source_file)
+    in_folder = F.col("source").isin(_own_folder(name), _shared_folder(name))
+    return lake.table(spec).read().where(in_folder & (F.col("source_file") == name)).drop("source")
+
+
+def _own_folder(source_file: Column) -> Column:
+    return folder_name(file_name(source_file))
+
+
+def _shared_folder(source_file: Column) -> Column:
+    return F.concat(F.lit("shared-"), F.pmod(F.xxhash64(source_file), _SHARED_FOLDERS))
 
 
 def _with_numbers(records: DataFrame, measures: Sequence[str]) -> DataFrame:
